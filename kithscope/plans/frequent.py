@@ -22,6 +22,8 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
         .dropna()
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # Combining no sketches is an error. A constant key, unlike no key, gives no group for no rows.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total")
         .select(F.col("item").alias("value"), F.col("count").alias("estimate"), "total")

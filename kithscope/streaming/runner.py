@@ -6,8 +6,7 @@ same number, and the tables replace a batch that is written again, so each row t
 """
 
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kithscope.plans.sizing import partitions_for
+from kithscope.session import spark_settings
 from kithscope.sources import files
 
 _STATE_STORE = {
@@ -38,18 +38,6 @@ class Pace:
     state_partitions: int | None = None
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 class FileStream:
     """The Parquet files that arrive under `source`, oldest first, checkpointed under `target`."""
 
@@ -71,7 +59,7 @@ class FileStream:
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
         # A query copies the session's settings when it starts.
-        with _settings(self._spark, {**defaults, "spark.sql.shuffle.partitions": str(partitions)}):
+        with spark_settings(self._spark, {**defaults, "spark.sql.shuffle.partitions": str(partitions)}):
             query = writer.start(checkpointLocation=f"{self._target}/_checkpoint")
         try:
             query.awaitTermination()

@@ -1,8 +1,8 @@
 """Helpers shared by the tests."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import duckdb
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from kithscope import schemas
 from kithscope.plans.shapes import small_table
 from kithscope.queries.dataset import TABLES
+from kithscope.session import spark_settings
 
 
 def write_parquet(path: Path, rows: Iterable[Sequence], schema: StructType) -> str:
@@ -45,10 +46,6 @@ def follows_of(spark: SparkSession, pairs: Iterable[tuple]) -> DataFrame:
     return small_table(spark, [(n, *pair, n, None) for n, pair in enumerate(pairs)], schemas.FOLLOWS)
 
 
-def visits_of(spark: SparkSession, pairs: Iterable[tuple]) -> DataFrame:
-    return small_table(spark, [(n, *pair, "viewed", n) for n, pair in enumerate(pairs)], schemas.ACTIVITY)
-
-
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for name in TABLES:
@@ -84,11 +81,6 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(actual, rows)
 
 
-@contextmanager
-def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+def without_broadcasts(spark: SparkSession) -> AbstractContextManager:
     """Make small tables take the paths that tables too large to broadcast would take."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        yield
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
