@@ -1,5 +1,7 @@
 """Splitting, trimming and typing the fields of comma-separated lines. Quotes are plain text."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
@@ -7,13 +9,21 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 # Every character up to U+0020: the blank, tabs and control characters, but no no-break space.
 PADDING = "".join(map(chr, range(0x21)))
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL = r"\A[\x00-\x20]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[\x00-\x20]*+\z"
+
+# Spark's cast to an integer ignores padding, but also this character, which is not padding.
+_DELETE = "\x7f"
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
 def trimmed(text: Column | str) -> Column:
-    """The text without padding at either end."""
-    return F.btrim(text, F.lit(PADDING))
+    """The text without padding at either end. Trimming by a character set is slow, so the ends are tested first."""
+    text = _column(text)
+    is_unpadded = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) > F.lit(b" "))
+    return F.when(is_unpadded, text).otherwise(F.btrim(text, F.lit(PADDING)))
 
 
 def folded(text: Column | str) -> Column:
@@ -27,24 +37,27 @@ def null_if_empty(text: Column) -> Column:
 
 def split_fields(line: Column | str) -> Column:
     """The untrimmed fields of a line, without a final carriage return or trailing empty fields."""
-    content = F.regexp_replace(line, r"\r\z", "")
-    return F.split(F.rtrim(content, F.lit(",")), ",")
+    line = _column(line)
+    all_but_last_byte = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    content = F.when(line.endswith("\r"), all_but_last_byte).otherwise(line)
+    ends_empty = line.endswith(",") | line.endswith(",\r")
+    return F.split(F.when(ends_empty, F.rtrim(content, F.lit(","))).otherwise(content), ",")
 
 
 def to_integer(text: Column, kind: DataType | str = "bigint") -> Column:
-    """The value of an optional sign and ASCII digits that fit the type, otherwise null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    """The value of an optional sign and ASCII digits, perhaps padded, if it fits the type; otherwise null."""
+    return F.when((text != "") & ~text.contains(_DELETE), text.try_cast(kind))
 
 
 def to_finite_double(text: Column) -> Column:
-    """The value of a decimal number (sign, fraction and exponent allowed) if finite, otherwise null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(value), value)
+    """The value of a decimal number (padding, sign, fraction and exponent allowed) if finite; otherwise null."""
+    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def is_finite(value: Column | str) -> Column:
     """False for infinities and for NaN, which Spark orders above infinity."""
-    return F.abs(value) < float("inf")
+    return F.abs(value) < math.inf
 
 
 def typed_field(fields: Column | str, position: int, kind: DataType, *, trim_text: bool = True) -> Column:
@@ -53,8 +66,8 @@ def typed_field(fields: Column | str, position: int, kind: DataType, *, trim_tex
     if isinstance(kind, StringType):
         return null_if_empty(trimmed(field) if trim_text else field)
     if isinstance(kind, DoubleType):
-        return to_finite_double(trimmed(field))
-    return to_integer(trimmed(field), kind)
+        return to_finite_double(field)
+    return to_integer(field, kind)
 
 
 def joined_fields(columns: list[str], separator: str) -> Column:

@@ -7,7 +7,6 @@ and its rejected lines go to ``target/quarantine``. Running a job again changes
 `lines` names a line table, or text files that together are the delivery `batch_no`.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from kithscope.functions.ticks import day_of
 from kithscope.operators import increments, parsing
 from kithscope.operators.followers import followers_per_id
 from kithscope.plans.shapes import run_together, union_all
+from kithscope.plans.workspace import materialize
 from kithscope.sources.inputs import read_activity, read_follows, read_profiles
 from kithscope.sources.lines import read_lines
 from kithscope.sources.tables import AppendTable, KeyedTable
@@ -26,23 +26,21 @@ from kithscope.sources.tables import AppendTable, KeyedTable
 FIRST_LOAD = -(2**31) - 1
 
 
-def _apply_deliveries(
-    parsed: DataFrame, target: str, applied: list[int], apply: Callable[[int, DataFrame], None]
-) -> None:
+def _of_delivery(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.where(F.col("batch_no") == batch)
+
+
+def _receive(parsed: DataFrame, target: str, applied: list[int]) -> tuple[list[int], DataFrame]:
+    """Quarantine the rejected lines of the deliveries not yet applied; return their numbers and other lines."""
     spark = parsed.sparkSession
-    quarantine = AppendTable(spark, f"{target}/quarantine", parsing.rejected(parsed).schema)
-    delivered = sorted(row["batch_no"] for row in parsed.select("batch_no").distinct().collect())
-    pending = [batch for batch in delivered if batch not in applied]
+    received = materialize(parsing.without_accepted_text(parsed.where(~F.col("batch_no").isin(applied))))
+    pending = sorted(row["batch_no"] for row in received.select("batch_no").distinct().collect())
     if pending and pending[0] < max(applied):
         raise ValueError(f"delivery {pending[0]} comes too late: delivery {max(applied)} is already applied")
-    for batch in delivered:
-        delivery = parsed.where(F.col("batch_no") == batch)
-        steps = []
-        if batch in pending:
-            steps.append(partial(apply, batch, parsing.accepted(delivery)))
-        if not quarantine.has(batch):
-            steps.append(partial(quarantine.write, batch, parsing.rejected(delivery)))
-        run_together(spark, *steps)
+    rejected = parsing.rejected(received)
+    quarantine = AppendTable(spark, f"{target}/quarantine", rejected.schema)
+    run_together(spark, *[partial(quarantine.write, batch, _of_delivery(rejected, batch)) for batch in pending])
+    return pending, parsing.accepted(received, "batch_no")
 
 
 def upsert_profiles(spark: SparkSession, profiles: str, lines: str, target: str, *, batch_no: int = 1) -> DataFrame:
@@ -51,27 +49,22 @@ def upsert_profiles(spark: SparkSession, profiles: str, lines: str, target: str,
     original = read_profiles(spark, profiles)
     if not table.batches():
         table.replace_all(FIRST_LOAD, original)
-
-    def merge(batch: int, delivered: DataFrame) -> None:
-        table.upsert(batch, increments.last_per_key(delivered, "id").select(schemas.PROFILES.names))
-
-    _apply_deliveries(parsing.parse_profiles(read_lines(spark, lines, batch_no)), target, table.batches(), merge)
+    pending, delivered = _receive(parsing.parse_profiles(read_lines(spark, lines, batch_no)), target, table.batches())
+    for batch in pending:
+        table.upsert(batch, increments.last_per_delivery(_of_delivery(delivered, batch), "id"))
     return increments.with_merge_outcome(table.read(), original, "id")
 
 
 def append_activity(spark: SparkSession, activity: str, lines: str, target: str, *, batch_no: int = 1) -> DataFrame:
     """Append delivered actions to a log that is split by day, storing no action twice."""
     log = AppendTable(spark, f"{target}/activity", f"{schemas.ACTIVITY.toDDL()}, day_no bigint", ["day_no"])
-
-    def dated(actions: DataFrame) -> DataFrame:
-        return actions.withColumn("day_no", day_of("action_time"))
-
-    def append(batch: int, delivered: DataFrame) -> None:
-        log.write(batch, dated(increments.first_unseen(delivered, log.read(before=batch), "action_id")))
-
+    day_no = day_of("action_time")
     if not log.batches():
-        log.write(FIRST_LOAD, dated(read_activity(spark, activity).distinct()))
-    _apply_deliveries(parsing.parse_activity(read_lines(spark, lines, batch_no)), target, log.batches(), append)
+        log.write(FIRST_LOAD, read_activity(spark, activity).distinct().withColumn("day_no", day_no))
+    pending, delivered = _receive(parsing.parse_activity(read_lines(spark, lines, batch_no)), target, log.batches())
+    new = materialize(increments.first_unseen(delivered, log.read(), "action_id").withColumn("day_no", day_no))
+    for batch in pending:
+        log.write(batch, _of_delivery(new, batch))
     return log.read()
 
 
@@ -80,16 +73,18 @@ def refresh_follower_counts(
 ) -> DataFrame:
     """Add newly delivered follows to stored follower counts, without counting the old ones again."""
     counts = KeyedTable(spark, f"{target}/follower_counts", "id bigint, followers bigint, added bigint", key=["id"])
-    counted = AppendTable(spark, f"{target}/delivered_follows", "col_rel bigint, id2 bigint")
-    original = read_follows(spark, follows).select("col_rel", "id2")
-
-    def add(batch: int, delivered: DataFrame) -> None:
-        known = union_all([original, counted.read(before=batch)])
-        new = increments.first_unseen(delivered.select("line_id", *original.columns), known, "col_rel")
-        counted.write(batch, new)
-        counts.upsert(batch, increments.raised_counts(counts.read(before=batch), counted.read_batches([batch])))
-
+    # The record ids that deliveries added. Those of a delivery count only once its counts are stored.
+    counted = AppendTable(spark, f"{target}/counted_follows", "col_rel bigint")
+    original = read_follows(spark, follows)
     if not counts.batches():
         counts.replace_all(FIRST_LOAD, followers_per_id(original).withColumn("added", F.lit(0).cast("bigint")))
-    _apply_deliveries(parsing.parse_follows(read_lines(spark, lines, batch_no)), target, counts.batches(), add)
+    applied = counts.batches()
+    pending, delivered = _receive(parsing.parse_follows(read_lines(spark, lines, batch_no)), target, applied)
+    known = union_all([original, counted.read(before=max(applied) + 1)])
+    delivered = delivered.select("batch_no", "line_id", "col_rel", "id2")
+    new = materialize(increments.first_unseen(delivered, known, "col_rel"))
+    raised = materialize(increments.raised_counts(counts.read(), new))
+    run_together(spark, *[partial(counted.write, batch, _of_delivery(new, batch)) for batch in pending])
+    for batch in pending:
+        counts.upsert(batch, _of_delivery(raised, batch))
     return counts.read()

@@ -1,6 +1,6 @@
 """How much users act, in which sessions, and whether they come back."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kithscope.functions.ticks import day_of, period_of
@@ -43,11 +43,9 @@ def long_silences(spans: DataFrame, newest: int, gap: int) -> DataFrame:
     return pauses.where(F.coalesce("returned_at", F.lit(newest)) > F.try_add("silent_since", F.lit(gap)))
 
 
-def _with_session_no(rows: DataFrame, start: str, end: str, gap: int) -> DataFrame:
-    in_time = Window.partitionBy("by_who").orderBy(start)
-    continues = F.try_subtract(start, F.lag(end).over(in_time)) <= gap
-    opened = rows.withColumn("opens", F.when(continues, 0).otherwise(1))
-    return opened.withColumn("session_no", F.sum("opens").over(in_time))
+def _session_no(pause: Column, in_time: WindowSpec, gap: int) -> Column:
+    opens_session = F.when(pause <= gap, 0).otherwise(1)
+    return F.sum(opens_session).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
 
 
 def _session_totals(actions: DataFrame) -> DataFrame:
@@ -69,13 +67,17 @@ def user_sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         subset=["by_who", "action_time"]
     )
     busy = HotKeys(actions, "by_who")
-    ordinary = actions.where(~busy.matches).repartition("by_who").distinct()
-    sessions = _session_totals(_with_session_no(ordinary, "action_time", "action_time", gap))
+    in_time = Window.partitionBy("by_who").orderBy("action_time", "action_id")
+    is_copy = F.col("action_id").eqNullSafe(F.lag("action_id").over(in_time))
+    pause = F.try_subtract("action_time", F.lag("action_time").over(in_time))
+    ordinary = actions.where(~busy.matches).withColumns({"is_copy": is_copy, "pause": pause}).where(~F.col("is_copy"))
+    sessions = _session_totals(ordinary.withColumn("session_no", _session_no(F.col("pause"), in_time, gap)))
     if not busy.found:
         return sessions
     slotted = actions.where(busy.matches).withColumn("slot", period_of("action_time", gap + 1))
-    spans = _with_session_no(activity_spans(slotted, gap), "first_time", "last_time", gap)
-    numbers = materialize(spans.select("by_who", "slot", "session_no"))
+    by_slot = Window.partitionBy("by_who").orderBy("slot")
+    spans = activity_spans(slotted, gap).withColumn("pause", F.try_subtract("first_time", F.lag("last_time").over(by_slot)))
+    numbers = materialize(spans.select("by_who", "slot", _session_no(F.col("pause"), by_slot, gap).alias("session_no")))
     numbered = lookup(slotted.distinct(), numbers, ["by_who", "slot"], skew_of=slotted)
     return sessions.unionByName(_session_totals(numbered))
 
@@ -85,27 +87,34 @@ def _dated_actions(activity: DataFrame) -> DataFrame:
     return dated.dropna(subset=["by_who", "day_no"])
 
 
+def _distinct_actions_per_day(dated: DataFrame) -> DataFrame:
+    """Ids come in arrival order, so as bits of 64-bit words they shrink up to 64-fold before the shuffle."""
+    bits = F.expr("bit_or(shiftleft(1L, CAST(action_id & 63 AS int))) AS bits")
+    words = dated.groupBy("day_no", F.shiftright("action_id", 6)).agg(bits)
+    return words.groupBy("day_no").agg(F.sum(F.bit_count("bits")).alias("actions"))
+
+
 def daily_active_users(activity: DataFrame) -> DataFrame:
     """Per day with an action: its actions and its active, new and trailing seven-day active users.
 
     Each active day of a user covers the days of the following week that an earlier active day does
     not cover already. That turns the trailing distinct count into a plain sum.
     """
-    user_days = _dated_actions(activity).groupBy("by_who", "day_no").agg(F.count_distinct("action_id").alias("n"))
+    dated = _dated_actions(activity)
+    user_days = dated.select("by_who", "day_no").distinct()
     previous_day = F.lag("day_no").over(Window.partitionBy("by_who").orderBy("day_no"))
     is_new, same_day = F.col("pause").isNull(), F.col("ahead") == 0
-    return (
+    users = (
         user_days.withColumn("pause", F.col("day_no") - previous_day)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(_WEEK - 1))))
         .groupBy((F.col("day_no") + F.col("ahead")).alias("day_no"))
         .agg(
-            F.sum(F.when(same_day, F.col("n"))).alias("actions"),
             F.count_if(same_day).alias("active_users"),
             F.count_if(same_day & is_new).alias("new_users"),
             F.count_if(is_new | (F.col("pause") + F.col("ahead") >= _WEEK)).alias("active_users_7d"),
         )
-        .where(F.col("active_users") > 0)
     )
+    return _distinct_actions_per_day(dated).join(users, "day_no")
 
 
 def cohort_retention(activity: DataFrame) -> DataFrame:

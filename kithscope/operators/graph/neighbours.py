@@ -1,60 +1,55 @@
-"""Exact nearest neighbours by shared links: related pages, accounts to follow and similar users."""
+"""Exact nearest neighbours by shared links: related pages, and accounts to follow."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithscope.operators.network import both_directions, distinct_follows, distinct_visits
+from kithscope.operators.graph.overlap import best_of_both, best_per_origin, strongest_links
+from kithscope.operators.network import distinct_follows, distinct_visits
 from kithscope.plans.ranking import top_per_group
 from kithscope.plans.shapes import union_all
-from kithscope.plans.skew import HotKeys, lookup
+from kithscope.plans.skew import lookup
 from kithscope.plans.two_step import Hubs, mask_matches, paths, shared_hubs
 from kithscope.plans.workspace import materialize, materialize_counted
 
 # How many of the accounts that hubs follow are ranked once for all users who follow the same hubs.
 SHORTLIST = 1000
 
-_SIGNATURE_WORDS = 2
-_ROUNDING_SLACK = 1e-6
+_PAIR = ["origin", "target"]
+_AS_ORIGIN = {"page": "origin", "size": "left_size", "mask": "left_mask"}
+_AS_TARGET = {"page": "target", "size": "right_size", "mask": "right_mask"}
 
 
 def co_visited_pages(activity: DataFrame, k: int = 5, min_common: int = 3) -> DataFrame:
     """For each page, the `k` pages with the most similar audience (Jaccard) and `min_common` shared visitors.
 
-    Pages are paired through ordinary visitors only; the crawlers that a pair shares are added from
-    bit masks. Among pages that share nothing but the same crawlers, the smallest audiences are the
-    most similar, so a few pages per mask stand for all.
+    Pages are linked through ordinary visitors only; the crawlers that they share are added from bit masks.
     """
     visits = materialize(distinct_visits(activity).toDF("via", "page"))
     crawlers = Hubs(visits, visits)
     audiences = visits.groupBy("page").agg(F.count("*").alias("size"), crawlers.mask().alias("mask"))
     audiences = materialize(audiences.where(F.col("size") >= min_common))
     ordinary = materialize(lookup(visits.where(~crawlers.matches), audiences, "page"))
-    as_left = {"page": "page1", "size": "size1", "mask": "left_mask"}
-    as_right = {"page": "page2", "size": "size2", "mask": "right_mask"}
-    sizes = (F.col("size1") + F.col("size2")).alias("sizes")
-
-    def best(pairs: DataFrame) -> DataFrame:
-        scored = pairs.withColumn("similarity", F.col("common") / (F.col("sizes") - F.col("common")))
-        return top_per_group(scored, "page1", k, F.desc("similarity"), "page2")
-
-    linked = (
-        paths(ordinary.withColumnsRenamed(as_left), ordinary.withColumnsRenamed(as_right), "page1")
-        .where(F.col("page1") < F.col("page2"))
-        .groupBy("page1", "page2")
-        .agg(F.max(sizes).alias("sizes"), (F.count("*") + F.max(shared_hubs())).alias("common"))
-        .where(F.col("common") >= min_common)
+    steps = ordinary.withColumnsRenamed(_AS_ORIGIN), ordinary.withColumnsRenamed(_AS_TARGET)
+    related = strongest_links(*steps, k, min_links=min_common)
+    if len(crawlers) >= min_common:
+        related = best_of_both(related, _related_through_crawlers(audiences, k, min_common), k)
+    return related.selectExpr(
+        "origin AS what_page", "place", "target AS other_page", "links AS common_visitors", "strength AS similarity"
     )
-    related = best(both_directions(linked))
-    if crawlers:
-        crawled = audiences.where(F.bit_count("mask") >= min_common)
-        smallest = materialize(top_per_group(crawled, "mask", k + 1, "size", "page").drop("place"))
-        masks = smallest.select(F.col("mask").alias("left_mask")).distinct()
-        matches = mask_matches(masks, smallest.withColumnsRenamed(as_right), min_common).withColumn("common", shared_hubs())
-        offers = materialize(top_per_group(matches, ["left_mask", "common"], k + 1, "size2", "page2"))
-        offered = lookup(crawled.withColumnsRenamed(as_left), offers, "left_mask").where(F.col("page1") != F.col("page2"))
-        both = union_all([related, best(offered.select("page1", "page2", sizes, "common"))])
-        related = best(both.groupBy("page1", "page2", "sizes").agg(F.max("common").alias("common")))
-    return related.selectExpr("page1 AS what_page", "place", "page2 AS other_page", "common AS common_visitors", "similarity")
+
+
+def _related_through_crawlers(audiences: DataFrame, k: int, min_common: int) -> DataFrame:
+    """The most similar pages when only crawlers count as shared visitors.
+
+    Among pages that share equally many crawlers with a page, the smallest audiences are the most
+    similar. So a few pages per mask stand for all, and masks are compared in place of pages.
+    """
+    crawled = audiences.where(F.bit_count("mask") >= min_common)
+    smallest = materialize(top_per_group(crawled, "mask", k + 1, "size", "page").drop("place"))
+    masks = smallest.select(F.col("mask").alias("left_mask")).distinct()
+    matches = mask_matches(masks, smallest.withColumnsRenamed(_AS_TARGET), min_common)
+    offers = top_per_group(matches.withColumn("links", shared_hubs()), ["left_mask", "links"], k + 1, "right_size", "target")
+    return best_per_origin(lookup(crawled.withColumnsRenamed(_AS_ORIGIN), materialize(offers), "left_mask"), k)
 
 
 def follow_suggestions(follows: DataFrame, k: int = 5) -> DataFrame:
@@ -64,37 +59,19 @@ def follow_suggestions(follows: DataFrame, k: int = 5) -> DataFrame:
 
 def two_step_suggestions(pairs: DataFrame, k: int) -> DataFrame:
     """(id, place, suggested_id, n_links) from a stored table of distinct links between different ids."""
-    first, second = pairs.toDF("id", "via"), pairs.toDF("via", "suggested_id")
-    hubs = Hubs(first, second)
-    # A step from an account to itself marks the candidates that a user follows already.
-    stays = first.select("via", F.col("via").alias("suggested_id")).distinct()
-    links = F.count("*")
+    first, second = pairs.toDF("origin", "via"), pairs.toDF("via", "target")
+    if hubs := Hubs(first, second):
+        users = materialize(first.groupBy("origin").agg(hubs.mask().alias("left_mask"), F.count("*").alias("n_follows")))
+        targets = materialize(second.where(hubs.matches).groupBy("target").agg(hubs.mask().alias("right_mask")))
+        first = materialize(lookup(first, users.drop("n_follows"), "origin"))
+        second = materialize(lookup(second.where(~hubs.matches), targets, "target", "left").fillna(0, ["right_mask"]))
+    best = strongest_links(first, second, k, only_indirect=True)
     if hubs:
-        users = materialize(first.groupBy("id").agg(hubs.mask().alias("left_mask"), F.count("*").alias("n_follows")))
-        targets = materialize(second.where(hubs.matches).groupBy("suggested_id").agg(hubs.mask().alias("right_mask")))
-        through_hubs = _suggestions_through_hubs(pairs, hubs, users.where(F.col("left_mask") != 0), targets, k)
-        first = materialize(lookup(first, users.drop("n_follows"), "id"))
-        second = lookup(second.where(~hubs.matches), targets, "suggested_id", "left")
-        links += F.coalesce(F.max(shared_hubs()), F.lit(0))
-    candidates = (
-        paths(first, materialize(union_all([second, stays])), "id")
-        .groupBy("id", "suggested_id")
-        .agg(links.alias("n_links"), F.bool_or(F.col("via") == F.col("suggested_id")).alias("followed"))
-        .where(~F.col("followed"))
-    )
-    suggestions = _best_suggestions(candidates, k)
-    if not hubs:
-        return suggestions
-    both = union_all([suggestions, through_hubs])
-    return _best_suggestions(both.groupBy("id", "suggested_id").agg(F.max("n_links").alias("n_links")), k)
-
+        best = best_of_both(best, _suggested_through_hubs(pairs, hubs, users.where("left_mask != 0"), targets, k), k)
+    return best.selectExpr("origin AS id", "place", "target AS suggested_id", "links AS n_links")
 
-def _best_suggestions(candidates: DataFrame, k: int) -> DataFrame:
-    others = candidates.where(F.col("id") != F.col("suggested_id"))
-    return top_per_group(others, "id", k, F.desc("n_links"), "suggested_id").select("id", "place", "suggested_id", "n_links")
 
-
-def _suggestions_through_hubs(pairs: DataFrame, hubs: Hubs, users: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+def _suggested_through_hubs(pairs: DataFrame, hubs: Hubs, users: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """The best suggestions when only links through hubs are counted.
 
     Users who follow the same hubs share one ranking, of which each needs only `k` entries more than
@@ -102,76 +79,19 @@ def _suggestions_through_hubs(pairs: DataFrame, hubs: Hubs, users: DataFrame, ta
     """
 
     def best_unfollowed(candidates: DataFrame) -> DataFrame:
-        return _best_suggestions(candidates.join(pairs.toDF("id", "suggested_id"), ["id", "suggested_id"], "left_anti"), k)
+        return best_per_origin(candidates.select(*_PAIR, "links").join(pairs.toDF(*_PAIR), _PAIR, "left_anti"), k)
 
-    leaders = materialize(top_per_group(targets, "right_mask", SHORTLIST, "suggested_id").drop("place"))
-    matches = mask_matches(users.select("left_mask").distinct(), leaders).withColumn("n_links", shared_hubs())
-    shortlists = materialize(top_per_group(matches, "left_mask", SHORTLIST, F.desc("n_links"), "suggested_id"))
+    leaders = materialize(top_per_group(targets, "right_mask", SHORTLIST, "target").drop("place"))
+    matches = mask_matches(users.select("left_mask").distinct(), leaders).withColumn("links", shared_hubs())
+    shortlists = materialize(top_per_group(matches, "left_mask", SHORTLIST, F.desc("links"), "target"))
     needed = F.col("n_follows") + k + 1
-    wanted = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.least(needed, F.lit(SHORTLIST)).cast("int"))))
-    found = materialize(best_unfollowed(lookup(wanted, shortlists, ["left_mask", "place"])))
-    unserved, n_unserved = materialize_counted(
-        users.where(needed > SHORTLIST).join(found.where(F.col("place") == k), "id", "left_anti").select("id")
-    )
+    places = F.sequence(F.lit(1), F.least(needed, F.lit(SHORTLIST)).cast("int"))
+    offered = lookup(users.withColumn("place", F.explode(places)), shortlists, ["left_mask", "place"])
+    found = materialize(best_unfollowed(offered))
+    served = found.where(F.col("place") == k)
+    unserved, n_unserved = materialize_counted(users.where(needed > SHORTLIST).join(served, "origin", "left_anti"))
     if not n_unserved:
         return found
-    first = materialize(lookup(pairs.toDF("id", "via").where(hubs.matches), unserved, "id"))
-    searched = paths(first, pairs.toDF("via", "suggested_id").where(hubs.matches), "id")
-    return union_all([found, best_unfollowed(searched.groupBy("id", "suggested_id").agg(F.count("*").alias("n_links")))])
-
-
-def similar_users(follows: DataFrame, threshold: float = 0.5, min_follows: int = 5) -> DataFrame:
-    """All pairs of users whose followed accounts have a Jaccard similarity of at least `threshold`.
-
-    With everyone's follows ordered from rare to popular, two such users must share one of their first
-    few (prefix filtering; Xiao et al., WWW 2008), so popular accounts seldom pair up their followers.
-    Bit signatures rule out most candidates at once, and the rest are counted exactly. No pair is lost.
-    """
-    pairs = materialize(distinct_follows(follows).select(F.col("id1").alias("id"), F.col("id2").alias("via")))
-    candidates = materialize(_similar_candidates(pairs, threshold, min_follows))
-    followed = paths(candidates.withColumnRenamed("id2", "via"), pairs.toDF("via", "account"), "id1")
-    followed = materialize(followed.withColumnRenamed("via", "id2"))
-    common = F.count("*")
-    return (
-        lookup(followed, pairs.toDF("id1", "account"), ["id1", "account"], "left_semi")
-        .groupBy(F.least("id1", "id2").alias("a_id"), F.greatest("id1", "id2").alias("b_id"))
-        .agg(common.alias("common_follows"), (common / (F.max("sizes") - common)).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
-
-
-def _similar_candidates(pairs: DataFrame, threshold: float, min_follows: int) -> DataFrame:
-    """(id1, id2, sizes) for the pairs that may qualify, `id2` being the user with fewer follows."""
-    words = [f"signature_{word}_" for word in range(_SIGNATURE_WORDS)]
-    bit = f"CAST(pmod(xxhash64(via), {64 * _SIGNATURE_WORDS}) AS int)"
-    signature = [F.expr(f"bit_xor(if({bit} div 64 = {n}, shiftleft(1L, {bit}), 0)) AS {word}") for n, word in enumerate(words)]
-    users = materialize(pairs.groupBy("id").agg(F.count("*").alias("size"), *signature).where(F.col("size") >= min_follows))
-    popularity = materialize(pairs.groupBy("via").agg(F.count("*").alias("popularity")))
-
-    # A very busy user's follows are not sorted in one task: they all count as that user's first.
-    busy = HotKeys(pairs, "id")
-    rare_first = Window.partitionBy("id").orderBy("popularity", "via")
-    ordinary = lookup(pairs.where(~busy.matches), popularity, "via").withColumn("position", F.row_number().over(rare_first))
-    ordered = union_all(
-        [ordinary.where(F.col("popularity") > 1).drop("popularity"), pairs.where(busy.matches).withColumn("position", F.lit(1))]
-    )
-
-    def in_prefix(overlap_share: float) -> Column:
-        return F.col("position") <= F.col("size") - F.ceil(F.col("size") * overlap_share - _ROUNDING_SLACK) + 1
-
-    prefixes = materialize(lookup(ordered, users, "id", skew_of=pairs).where(in_prefix(threshold)))
-
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.select("via", *[F.col(name).alias(name + suffix) for name in users.columns])
-
-    sizes = F.col("size1") + F.col("size2")
-    # Each account that only one of the two follows flips at most one bit between their signatures.
-    differing = sum(F.bit_count(F.col(word + "1").bitwiseXOR(F.col(word + "2"))) for word in words)
-    least_unshared = F.greatest(differing, F.col("size1") - F.col("size2"))
-    return (
-        paths(side(prefixes, "1"), side(prefixes.where(in_prefix(2 * threshold / (1 + threshold))), "2"), "id1")
-        .where((F.col("size2") < F.col("size1")) | ((F.col("size2") == F.col("size1")) & (F.col("id2") < F.col("id1"))))
-        .where(least_unshared <= sizes * (1 - threshold) / (1 + threshold) + _ROUNDING_SLACK)
-        .select("id1", "id2", sizes.alias("sizes"))
-        .distinct()
-    )
+    first = materialize(lookup(pairs.toDF("origin", "via").where(hubs.matches), unserved, "origin", "left_semi"))
+    searched = paths(first, pairs.toDF("via", "target").where(hubs.matches), "origin")
+    return union_all([found, best_unfollowed(searched.groupBy(_PAIR).agg(F.count("*").alias("links")))])

@@ -1,19 +1,24 @@
-"""Reconciling newly delivered rows with stored ones."""
+"""Reconciling newly delivered lines with stored rows.
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+Delivered lines come with `batch_no` and `line_id`, and are read in that order. The functions take any
+number of deliveries at once, so a large stored table is read once and not once per delivery.
+"""
+
+from collections.abc import Callable
 
-from kithscope.operators.network import rows_per_id
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def first_per_key(lines: DataFrame, key: str) -> DataFrame:
-    """Of the lines that share a key, the one with the smallest `line_id`."""
-    return lines.groupBy(key).agg(*[F.min_by(name, "line_id").alias(name) for name in lines.columns if name != key])
+def _one_per_key(lines: DataFrame, key: list[str], pick: Callable[[Column], Column]) -> DataFrame:
+    in_reading_order = dict.fromkeys(["batch_no", "line_id", *lines.columns])
+    line = F.struct(*[name for name in in_reading_order if name not in key])
+    return lines.groupBy(key).agg(pick(line).alias("line")).select(*key, "line.*")
 
 
-def last_per_key(lines: DataFrame, key: str) -> DataFrame:
-    """Of the lines that share a key, the one with the greatest `line_id`."""
-    return lines.groupBy(key).agg(*[F.max_by(name, "line_id").alias(name) for name in lines.columns if name != key])
+def last_per_delivery(lines: DataFrame, key: str) -> DataFrame:
+    """The last line of each key in each delivery."""
+    return _one_per_key(lines, [key, "batch_no"], F.max)
 
 
 def first_unseen(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -23,7 +28,7 @@ def first_unseen(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     broadcast the delivery, so a small delivery does not shuffle a large table.
     """
     repeated = stored.select(key).join(lines.select(key).distinct(), key, "left_semi")
-    return first_per_key(lines, key).join(repeated, key, "left_anti")
+    return _one_per_key(lines, [key], F.min).join(repeated, key, "left_anti")
 
 
 def with_merge_outcome(merged: DataFrame, original: DataFrame, key: str) -> DataFrame:
@@ -38,8 +43,8 @@ def with_merge_outcome(merged: DataFrame, original: DataFrame, key: str) -> Data
 
 
 def raised_counts(counts: DataFrame, new_follows: DataFrame) -> DataFrame:
-    """(id, followers, added) after the new follows, for just the ids that they concern."""
-    gains = rows_per_id(new_follows, "id2", "gain")
-    concerned = counts.join(gains, "id", "left_semi")
-    raised = [(F.coalesce(name, F.lit(0)) + F.col("gain")).alias(name) for name in ("followers", "added")]
-    return gains.join(concerned, "id", "left").select("id", *raised)
+    """(batch_no, id, followers, added) after each delivery of new follows, for the ids that it concerns."""
+    gains = new_follows.groupBy("batch_no", F.col("id2").alias("id")).count()
+    gained = F.sum("count").over(Window.partitionBy("id").orderBy("batch_no"))
+    raised = [(F.coalesce(name, F.lit(0)) + gained).alias(name) for name in ("followers", "added")]
+    return gains.join(counts.join(gains, "id", "left_semi"), "id", "left").select("batch_no", "id", *raised)

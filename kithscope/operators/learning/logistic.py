@@ -13,7 +13,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithscope.plans.shapes import cached, small_table
+from kithscope.plans.shapes import small_table
+from kithscope.plans.workspace import materialized
 
 AS_OF = 800_000
 HORIZON = 200_000
@@ -37,19 +38,20 @@ class Forecast(NamedTuple):
     model: LogisticModel
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
-    """Fit by Newton steps, which need only a handful of passes over the examples.
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, copies: str | None = None) -> LogisticModel:
+    """Fit by Newton steps, which need only a handful of passes. `copies` names a count of equal examples.
 
     Four almost weightless anchor rows keep the fit defined when the examples are missing, constant or
-    of one class. Coefficients are rounded, so that the order in which tasks finish cannot show in a score.
+    of one class. Coefficients are rounded, so that the order in which tasks finish does not show in a score.
     """
+    layout = "features array<double>, label double, weight double"
     anchors = [([value] * len(features), outcome, _ANCHOR_WEIGHT) for value in (0.0, 1.0) for outcome in (0.0, 1.0)]
-    rows = small_table(examples.sparkSession, anchors, "features array<double>, label double, weight double").union(
-        examples.select(F.array(*[F.col(name).cast("double") for name in features]), F.col(label).cast("double"), F.lit(1.0))
-    )
+    *values, outcome = [F.col(name).cast("double") for name in (*features, label)]
+    rows = small_table(examples.sparkSession, anchors, layout).coalesce(1)
+    rows = rows.union(examples.select(F.array(*values), outcome, copies or F.lit(1)))
     estimator = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, weightCol="weight", tol=1e-4)
-    with cached(rows):
-        fitted = estimator.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
+    with materialized(rows) as stored:
+        fitted = estimator.fit(stored.withColumn("features", array_to_vector(F.col("features"))))
     weights = {name: round(float(weight), _DECIMALS) for name, weight in zip(features, fitted.coefficients)}
     return LogisticModel(round(fitted.intercept, _DECIMALS), weights)
 

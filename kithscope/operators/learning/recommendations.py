@@ -40,7 +40,8 @@ def recommend_pages(activity: DataFrame, k: int = 10, as_of: int = AS_OF, horizo
     features = {reason: (F.col("reason") == reason).cast("double") for reason in (_NEARBY, _VISITOR, _OWN)}
     for reason in (_POPULAR, _NEARBY, _VISITOR):
         features[f"{reason}_strength"] = F.when(F.col("reason") == reason, F.log("strength")).otherwise(0.0)
-    model = fit_logistic(_with_hit(earlier, history.where(is_recent)).withColumns(features), list(features), "hit")
+    outcomes = _with_hit(earlier, history.where(is_recent)).groupBy("reason", "strength", "hit").count()
+    model = fit_logistic(outcomes.withColumns(features), list(features), "hit", copies="count")
     scored = current.withColumns(features).groupBy(_PAIR).agg(F.max(model.probability()).alias("score"))
     best = top_per_group(scored, "by_who", k, F.desc("score"), "what_page").select("by_who", "place", "what_page")
     return Recommendations(best, current.where(F.col("reason") == _POPULAR).select(_PAIR), model)

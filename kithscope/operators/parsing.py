@@ -43,9 +43,14 @@ def _with_status(typed: DataFrame, faults: Column) -> DataFrame:
     return typed.withColumn("status", faults.otherwise(OK)).drop("fields")
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """`line_id` and the typed values of the lines that passed."""
-    return parsed.where(F.col("status") == OK).drop("batch_no", "file_name", "raw_line", "status")
+def without_accepted_text(parsed: DataFrame) -> DataFrame:
+    """Keep `raw_line` only where a line is rejected, which halves the size of the rows."""
+    return parsed.withColumn("raw_line", F.when(F.col("status") != OK, F.col("raw_line")))
+
+
+def accepted(parsed: DataFrame, *kept: str) -> DataFrame:
+    """The lines that passed: `line_id`, their typed values and any further line columns to be `kept`."""
+    return parsed.where(F.col("status") == OK).drop(*{"batch_no", "file_name", "raw_line", "status"} - set(kept))
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Small plan-building helpers."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -41,19 +40,6 @@ def zero_if_null(*names: str) -> list[Column]:
     return [F.coalesce(name, F.lit(0)).alias(name) for name in names]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once for several uses within a ``with`` block.
-
-    They are computed in full at the start, which a micro-batch needs in order to commit its state.
-    """
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that none leaves executors idle. Returns their results."""
     with ThreadPoolExecutor(_MOST_CONCURRENT_ACTIONS) as pool:

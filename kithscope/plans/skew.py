@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from kithscope.plans.frequent import frequent_values
 from kithscope.plans.sizing import fits_broadcast, partitions_for, shuffle_partitions
 
-HOT_SHARE = 0.001
+# A key is hot if it would fill half a shuffle partition; that share of the rows is kept within these bounds.
+HOT_SHARE_BOUNDS = (0.0001, 0.02)
+
 _SALT = "_salt"
-_FEWEST_SALTS, _MOST_SALTS = 64, 4096
+_SALT_BOUNDS = (64, 4096)
 _NUMBERS_PER_ROW = 4096
 
 Keys = str | Sequence[str]
@@ -25,18 +27,24 @@ def _names(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _within[Number: (int, float)](bounds: tuple[Number, Number], value: Number) -> Number:
+    return min(max(value, bounds[0]), bounds[1])
+
+
 class HotKeys:
-    """The keys that fill at least `HOT_SHARE` of some rows. At most about a thousand can do so."""
+    """The keys that hold too many of some rows for one task. By `HOT_SHARE_BOUNDS`, they are few."""
 
     def __init__(self, rows: DataFrame, on: Keys):
         self.on = _names(on)
         typed = (f"CAST(`{name}` AS {rows.schema[name].dataType.simpleString()})" for name in self.on)
         key_hash = f"xxhash64({', '.join(typed)})"
-        hashes = [f"{row.value}L" for row in frequent_values(rows, F.expr(key_hash), HOT_SHARE).collect()]
+        partitions = shuffle_partitions(rows.sparkSession)
+        share = _within(HOT_SHARE_BOUNDS, 0.5 / partitions)
+        hashes = [f"{row.value}L" for row in frequent_values(rows, F.expr(key_hash), share).collect()]
         self.found = bool(hashes)
         self.matches = F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else F.lit(False)
         self.salted_keys = [*self.on, _SALT] if hashes else self.on
-        self._salts = min(_MOST_SALTS, max(_FEWEST_SALTS, shuffle_partitions(rows.sparkSession)))
+        self._salts = _within(_SALT_BOUNDS, partitions)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the salts."""

@@ -20,7 +20,8 @@ TILE_ROWS = 1024
 HUB_ROWS = 512
 MOST_HUBS = 63
 
-_PATHS_PER_ROW = 16
+# A rough number of paths per input row, for choosing partition counts.
+PATHS_PER_ROW = 16
 
 
 def _rows_per_via(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -35,12 +36,12 @@ def paths(left: DataFrame, right: DataFrame, origin: str) -> DataFrame:
     so that counting them per origin needs no shuffle. Otherwise each crowded `via` is cut into tiles.
     """
     if fits_broadcast(right):
-        return spread(left, origin, growth=_PATHS_PER_ROW).join(F.broadcast(right), "via")
+        return spread(left, origin, growth=PATHS_PER_ROW).join(F.broadcast(right), "via")
     crowded = _rows_per_via(left, right).where(F.greatest("n_left", "n_right") > TILE_ROWS)
     strips = [F.greatest(F.ceil(F.col(f"n_{side}") / TILE_ROWS), F.lit(1)).alias(f"{side}_strips") for side in ("left", "right")]
     grids, n_crowded = materialize_counted(crowded.select("via", *strips))
     if not n_crowded:
-        return spread(left, "via", growth=_PATHS_PER_ROW).join(right, "via")
+        return spread(left, "via", growth=PATHS_PER_ROW).join(right, "via")
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         gridded = lookup(rows, grids, "via", "left").fillna(1, ["left_strips", "right_strips"])
@@ -51,7 +52,7 @@ def paths(left: DataFrame, right: DataFrame, origin: str) -> DataFrame:
         )
 
     tile = ["via", "left_strip", "right_strip"]
-    joined = spread(tiled(left, "left", "right"), *tile, growth=_PATHS_PER_ROW).join(tiled(right, "right", "left"), tile)
+    joined = spread(tiled(left, "left", "right"), *tile, growth=PATHS_PER_ROW).join(tiled(right, "right", "left"), tile)
     return joined.drop(*tile[1:])
 
 
@@ -67,8 +68,8 @@ class Hubs:
         )
         self._ids = [row["via"] for row in busiest.collect()]
 
-    def __bool__(self) -> bool:
-        return bool(self._ids)
+    def __len__(self) -> int:
+        return len(self._ids)
 
     @property
     def matches(self) -> Column:

@@ -2,6 +2,8 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +25,23 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession, purpose: str = "output") -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
+def _application_folder(spark: SparkSession) -> str:
     with _lock:
         root = _checkpoint_root(spark)
         key = (spark.sparkContext.applicationId, root)
         if key not in _application_folders:
-            _application_folders[key] = files.make_temporary_folder(spark, root, "kithscope")
-        return f"{_application_folders[key]}/{files.unique_name(purpose)}"
+            _application_folders[key] = files.TemporaryFolder(spark, root, "kithscope").path
+        return _application_folders[key]
+
+
+def work_folder(spark: SparkSession, purpose: str = "output") -> str:
+    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return f"{_application_folder(spark)}/{files.unique_name(purpose)}"
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,10 +50,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as ``checkpoint()`` does. A Parquet table is also compressed, lets later
     steps read single columns, and gives the optimizer a true size in place of an inherited estimate.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, work_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a ``with`` block, so that a job that never ends leaves nothing behind."""
+    folder = files.TemporaryFolder(rows.sparkSession, _application_folder(rows.sparkSession), "table")
+    try:
+        yield _store(rows, f"{folder.path}/rows")
+    finally:
+        folder.remove()
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithscope.operators.graph import cohesion, influence, neighbours
+from kithscope.operators.graph import cohesion, influence, neighbours, similarity
 from kithscope.queries import sql_parts as sql
 from kithscope.queries.dataset import read
 
@@ -41,7 +41,7 @@ ANTI JOIN follows ON id1 = id AND id2 = suggested_id QUALIFY place <= 5"""
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of users who follow largely the same accounts. The search misses none."""
-    return neighbours.similar_users(*read(spark, data_dir, "follow_edges"))
+    return similarity.similar_users(*read(spark, data_dir, "follow_edges"))
 
 
 APPROX_SIMILAR_USERS_SQL = f"""

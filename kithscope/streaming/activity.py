@@ -14,7 +14,8 @@ from kithscope.operators.network import is_view, with_labels
 from kithscope.operators.pages import FOLLOW_UP_TICKS, TOP_PAGES, complete_actions
 from kithscope.operators.staleness import NINETY_DAYS_IN_HOURS
 from kithscope.plans.ranking import top_per_group
-from kithscope.plans.shapes import cached, run_together, union_all
+from kithscope.plans.shapes import run_together, union_all
+from kithscope.plans.workspace import materialized
 from kithscope.sources.inputs import read_profiles
 from kithscope.sources.tables import AppendTable, KeyedTable, differences
 from kithscope.streaming.runner import FileStream, Pace, first_arrivals
@@ -23,14 +24,14 @@ from kithscope.streaming.runner import FileStream, Pace, first_arrivals
 def ingest_activity(spark: SparkSession, lines: str, target: str, *, pace: Pace = Pace()) -> DataFrame:
     """Validate arriving activity lines, store the first line of each action and quarantine rejected lines."""
     source = FileStream(spark, lines, schemas.LINES, target, pace)
-    parsed = parsing.parse_activity(source.rows)
+    parsed = parsing.without_accepted_text(parsing.parse_activity(source.rows))
     layout = parsed.select(*schemas.ACTIVITY.names, "line_id").schema
     actions = AppendTable(spark, f"{target}/actions", layout)
     quarantine = AppendTable(spark, f"{target}/quarantine", parsing.rejected(parsed).schema)
 
-    def store(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived):
-            new = increments.first_unseen(parsing.accepted(arrived), actions.read(before=batch), "action_id")
+    def store(new_lines: DataFrame, batch: int) -> None:
+        with materialized(new_lines) as arrived:
+            new = increments.first_unseen(parsing.accepted(arrived, "batch_no"), actions.read(before=batch), "action_id")
             run_together(spark, lambda: actions.write(batch, new), lambda: quarantine.write(batch, parsing.rejected(arrived)))
 
     source.run(parsed, "append", store)
@@ -59,11 +60,11 @@ def top_pages(
     board = KeyedTable(spark, f"{target}/leaderboard", layout, key=["window_start", "place"])
     owners = read_profiles(spark, profiles)
 
-    def store(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
+    def store(updates: DataFrame, batch: int) -> None:
+        with materialized(top_per_group(updates, "window_start", k, F.desc("visits"), "what_page")) as changed:
             windows = changed.select("window_start").distinct()
             old_leaders = board.read(before=batch).join(windows, "window_start", "left_semi")
-            contenders = union_all([old_leaders, top_per_group(changed, "window_start", k, F.desc("visits"), "what_page")])
+            contenders = union_all([old_leaders, changed])
             latest = contenders.groupBy("window_start", F.col("what_page").alias("id")).agg(F.max("visits").alias("visits"))
             leaders = top_per_group(latest, "window_start", k, F.desc("visits"), "id")
             board.upsert(batch, with_labels(leaders, owners, "nick_name").withColumnRenamed("id", "what_page"))
@@ -122,8 +123,7 @@ def region_traffic(
         per_user = new.groupBy("by_who", "slot").agg(F.count("*").alias("actions"), F.count_if("is_view").alias("n_views"))
         per_region = per_user.join(regions, "by_who", "left").groupBy("region_code", "slot").agg(*sums)
         starts = F.sequence(F.col("slot") * slide - (window - slide), F.col("slot") * slide, F.lit(slide))
-        with cached(per_region):
-            added = per_region.withColumn("window_start", F.explode(starts))
+        with materialized(per_region.withColumn("window_start", F.explode(starts))) as added:
             so_far = traffic.read(before=batch).join(added.select("window_start").distinct(), "window_start", "left_semi")
             traffic.upsert(batch, union_all([added, so_far]).groupBy(traffic.key).agg(*sums))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithscope import schemas
 from kithscope.operators.followers import exceeds_mean_of, followers_per_id
 from kithscope.operators.network import both_directions, is_mutual, ties, with_both_ends
-from kithscope.plans.shapes import cached
+from kithscope.plans.workspace import materialized
 from kithscope.sources.inputs import read_profiles
 from kithscope.sources.tables import DELETED, KeyedTable
 from kithscope.streaming.runner import FileStream, Pace
@@ -34,8 +34,8 @@ def one_way_same_region(
     unreturned = KeyedTable(spark, f"{target}/one_way", layout, key=["a_id", "b_id"])
     regions = read_profiles(spark, profiles).select("id", "region_code").dropna()
 
-    def store(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
+    def store(updates: DataFrame, batch: int) -> None:
+        with materialized(updates) as changed:
             local = with_both_ends(changed, regions).where(F.col("region_code1") == F.col("region_code2"))
             recorded = both_directions(local).where(F.col("n1") > 0).withColumn(DELETED, is_mutual())
             names = {"id1": "a_id", "id2": "b_id", "region_code1": "region_code", "since1": "followed_since"}

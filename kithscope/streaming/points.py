@@ -10,7 +10,8 @@ from kithscope.operators import parsing
 from kithscope.operators.clustering.centres import Centres
 from kithscope.operators.clustering.points import PointBlocks
 from kithscope.operators.clustering.results import nearest_centre
-from kithscope.plans.shapes import cached, small_table, union_all
+from kithscope.plans.shapes import small_table, union_all
+from kithscope.plans.workspace import materialized
 from kithscope.schemas import AXES
 from kithscope.sources.tables import AppendTable, KeyedTable
 from kithscope.streaming.runner import FileStream, Pace
@@ -67,8 +68,8 @@ def kmeans_online(
     def latest() -> DataFrame:
         return states.read_batches(states.batches()[-1:])
 
-    def store(arrived: DataFrame, micro_batch: int) -> None:
-        with cached(arrived):
+    def store(new: DataFrame, micro_batch: int) -> None:
+        with materialized(new) as arrived:
             for (delivery,) in sorted(arrived.select("batch_no").distinct().collect()):
                 state = sorted(latest().collect(), key=lambda row: row["slot"])
                 if (micro_batch, delivery) <= (state[0]["micro_batch"], state[0]["batch_no"]):
@@ -80,6 +81,5 @@ def kmeans_online(
 
     if not states.batches():
         save((-1, 0), np.zeros(len(start), int), np.zeros_like(start.positions))
-    parsed = parsing.parse_points(source.rows)
-    source.run(parsed.where(F.col("status") == parsing.OK).select("batch_no", *AXES), "append", store)
+    source.run(parsing.accepted(parsing.parse_points(source.rows), "batch_no"), "append", store)
     return latest().select("cid", *AXES, "n_points")

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from kithscope.operators.graph import cohesion, influence, neighbours
+from kithscope.operators.graph import cohesion, influence, neighbours, overlap
 from kithscope.plans import skew, two_step
 from kithscope.queries import graph
 from kithscope.queries.catalogue import sql_of
@@ -33,9 +33,11 @@ def test_hub_masks_tiles_and_shortlists_leave_the_result_exact(spark, hub_dir, m
     monkeypatch.setattr(two_step, "HUB_ROWS", 15)
     monkeypatch.setattr(two_step, "MOST_HUBS", 6)
     monkeypatch.setattr(two_step, "TILE_ROWS", 7)
+    monkeypatch.setattr(overlap, "MOST_LISTED", 28)
     monkeypatch.setattr(neighbours, "SHORTLIST", 12)
-    monkeypatch.setattr(skew, "HOT_SHARE", 0.05)
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+    monkeypatch.setattr(skew, "HOT_SHARE_BOUNDS", (0.05, 0.05))
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, **small_batches}):
         assert_matches_sql(query(spark, hub_dir), sql_of(query), hub_dir)
 
 

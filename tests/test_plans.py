@@ -113,7 +113,7 @@ def test_ties_in_a_top_list_go_to_the_smaller_id_and_null_comes_last(spark):
 
 @pytest.mark.parametrize("hot_share", [0.1, 0.9], ids=["one busy user", "no busy user"])
 def test_sessions_are_the_same_for_busy_and_ordinary_users(spark, odd_dir, monkeypatch, hot_share):
-    monkeypatch.setattr(skew, "HOT_SHARE", hot_share)
+    monkeypatch.setattr(skew, "HOT_SHARE_BOUNDS", (hot_share, hot_share))
     assert_matches_sql(activity_queries.user_sessions(spark, odd_dir), activity_queries.USER_SESSIONS_SQL, odd_dir)
 
 

@@ -31,7 +31,7 @@ def _plain_reading(line: str) -> tuple:
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text("019+-.eE, \t\r\x00 é\"x", max_size=7) | st.integers().map(str), min_size=60, max_size=120))
+@given(st.lists(st.text("019+-.eE, \t\r\x00\x7f\x85 é\"x", max_size=7) | st.integers().map(str), min_size=60, max_size=120))
 def test_fields_are_split_trimmed_and_typed_as_plain_python_does(spark, lines):
     fields = split_fields("line")
     typed = [typed_field(fields, 0, kind) for kind in (StringType(), LongType(), DoubleType())]
