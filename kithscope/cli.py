@@ -31,6 +31,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFra
 
 _BATCH_JOBS = (
     reports.hobby_frequency,
+    reports.hobby_frequency_extract,
     reports.top_pages_labelled,
     reports.top_pages_all,
     reports.top_pages_known,

@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithscope import schemas
-from kithscope.functions.text import joined_fields
 from kithscope.jobs.centre_files import RunFolder, centre_text, save_centres
 from kithscope.operators import parsing
 from kithscope.operators.clustering import results
 from kithscope.operators.clustering.centres import Centres, start_set
 from kithscope.operators.clustering.kmeans import Run, StopRule, fit, iterate
-from kithscope.operators.clustering.points import PointBlocks
+from kithscope.operators.clustering.points import PointBlocks, with_nearest
 from kithscope.operators.clustering.seeding import learn_clusters
 from kithscope.sources.inputs import read_table
 from kithscope.sources.lines import holds_lines, read_lines, read_raw_lines
-from kithscope.sources.sinks import COMMA, TAB, write_text
+from kithscope.sources.sinks import COMMA, TAB, as_text, write_text
 
 CENTRES_MODE, ASSIGNMENTS_MODE = "centers", "assignments"
 
@@ -93,10 +92,15 @@ def kmeans(
     centres = fit_and_save(rows, start, output_base, StopRule(max_rounds, threshold), resume=resume).last.centres
     if mode.lower() == CENTRES_MODE:
         return results.centre_table(spark, centres)
-    labelled = results.assignments(rows, centres)
-    lines = labelled.select(joined_fields(labelled.columns, COMMA).alias("values"), F.lit(1).alias("count"))
-    write_text(lines, RunFolder(spark, output_base).assignments, TAB, replace=True)
-    return labelled
+    _write_assignments(rows, centres, RunFolder(spark, output_base).assignments)
+    return results.assignments(rows, centres)
+
+
+def _write_assignments(points: DataFrame, centres: Centres, folder: str) -> None:
+    """Lines of ``w,x,y,z,cid,cw,cx,cy,cz<TAB>1``. The part after the point is spelt once per centre."""
+    endings = tuple(COMMA.join(map(as_text, centre)) + f"{TAB}1" for centre in centres.rows())
+    lines = with_nearest(points.select(*schemas.AXES), Centres(endings, centres.positions))
+    write_text(lines, folder, COMMA, replace=True)
 
 
 def kmeans_step(

@@ -21,5 +21,6 @@ def generate(
     generated = generators[table]()
     if not text:
         return write_table(generated, output)
-    write_text(generated, output, COMMA, replace=True)
+    whole_numbers = {name: generated[name].cast("bigint") for name, kind in generated.dtypes if kind == "double"}
+    write_text(generated.withColumns(whole_numbers), output, COMMA, replace=True)
     return generated

@@ -35,7 +35,14 @@ def _save_forecast(spark: SparkSession, output: str, forecast: Forecast, score:
 
 
 def forecast_inactivity(
-    spark: SparkSession, activity: str, follows: str, profiles: str, output: str, *, as_of: int = AS_OF, horizon: int = HORIZON
+    spark: SparkSession,
+    activity: str,
+    follows: str,
+    profiles: str,
+    output: str,
+    *,
+    as_of: int = AS_OF,
+    horizon: int = HORIZON,
 ) -> DataFrame:
     """Predict which users are about to fall silent, from their behaviour before a point in time."""
     tables = read_activity(spark, activity), read_follows(spark, follows), read_profiles(spark, profiles)
@@ -46,7 +53,8 @@ def forecast_follow_backs(
     spark: SparkSession, follows: str, profiles: str, output: str, *, as_of: int = AS_OF, horizon: int = HORIZON
 ) -> DataFrame:
     """Predict which of the follows that are one-way at a point in time will be returned."""
-    forecast = forecasts.follow_back_forecast(read_follows(spark, follows), read_profiles(spark, profiles), as_of, horizon)
+    tables = read_follows(spark, follows), read_profiles(spark, profiles)
+    forecast = forecasts.follow_back_forecast(*tables, as_of, horizon)
     return _save_forecast(spark, output, forecast, "score", "followed_back")
 
 
@@ -58,7 +66,8 @@ def recommend_pages(
     found = recommendations.recommend_pages(log, k, as_of, horizon)
     stored = write_table(found.rows, f"{output}/{RESULT}")
     _save_model(spark, output, found.model)
-    hits = recommendations.count_hits(log.where(F.col("action_time") >= as_of), hits=stored, baseline_hits=found.baseline)
+    later = log.where(F.col("action_time") >= as_of)
+    hits = recommendations.count_hits(later, hits=stored, baseline_hits=found.baseline)
     write_summary(spark, f"{output}/{QUALITY}", hits)
     return stored
 
@@ -72,7 +81,14 @@ def infer_hobbies(spark: SparkSession, profiles: str, follows: str, output: str)
 
 
 def segment_users(
-    spark: SparkSession, profiles: str, follows: str, activity: str, output: str, *, k: int = 6, model: str | None = None
+    spark: SparkSession,
+    profiles: str,
+    follows: str,
+    activity: str,
+    output: str,
+    *,
+    k: int = 6,
+    model: str | None = None,
 ) -> DataFrame:
     """Group users into segments by usage; `model` names an earlier output whose segments to apply instead."""
     tables = read_profiles(spark, profiles), read_follows(spark, follows), read_activity(spark, activity)

@@ -53,7 +53,13 @@ def load_centres(spark: SparkSession, lines: str, report: str) -> DataFrame:
 
 
 def check_delivery(
-    spark: SparkSession, profile_lines: str, follow_lines: str, activity_lines: str, report: str, *, strict: bool = False
+    spark: SparkSession,
+    profile_lines: str,
+    follow_lines: str,
+    activity_lines: str,
+    report: str,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Report which delivered files hold short or unreadable lines; in strict mode, fail on the first."""
     deliveries = {

@@ -34,7 +34,7 @@ def _receive(parsed: DataFrame, target: str, applied: list[int]) -> tuple[list[i
     """Quarantine the rejected lines of the deliveries not yet applied; return their numbers and other lines."""
     spark = parsed.sparkSession
     received = materialize(parsing.without_accepted_text(parsed.where(~F.col("batch_no").isin(applied))))
-    pending = sorted(row["batch_no"] for row in received.select("batch_no").distinct().collect())
+    pending = parsing.delivery_numbers(received)
     if pending and pending[0] < max(applied):
         raise ValueError(f"delivery {pending[0]} comes too late: delivery {max(applied)} is already applied")
     rejected = parsing.rejected(received)

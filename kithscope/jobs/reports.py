@@ -61,6 +61,11 @@ def hobby_frequency(spark: SparkSession, profiles: str, output: str) -> DataFram
     return _publish(hobbies.hobby_frequency(read_profiles(spark, profiles, fail_without("hobby"))), output)
 
 
+def hobby_frequency_extract(spark: SparkSession, profiles: str, output: str) -> DataFrame:
+    """Count the hobbies leniently, into comma-separated text; lines without an id add nothing to a count."""
+    return _extract(hobbies.hobby_frequency(read_profiles(spark, profiles), only_with_id=True), output)
+
+
 def top_pages_labelled(
     spark: SparkSession, activity: str, profiles: str, intermediate: str, output: str, *, k: int = TOP_PAGES
 ) -> DataFrame:

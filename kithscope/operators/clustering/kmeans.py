@@ -48,10 +48,10 @@ class Iteration:
     def moved_to(self, centres: Centres, scale: np.ndarray | None = None) -> "Iteration":
         """The next iteration. A repeated start `cid` is measured from its last position."""
         before = dict(zip(self.centres.ids, self.centres.positions))
-        unit = 1.0 if scale is None else scale
-        shifts = tuple(math.hypot(*(position - before[cid]) / unit) for cid, position in zip(centres.ids, centres.positions))
-        unchanged = all(shift <= UNCHANGED_SHIFT for shift in shifts)
-        return Iteration(self.number + 1, centres, shifts, unchanged_streak=self.unchanged_streak + 1 if unchanged else 0)
+        moves = [position - before[cid] for cid, position in zip(centres.ids, centres.positions)]
+        shifts = tuple(math.hypot(*(move if scale is None else move / scale)) for move in moves)
+        streak = self.unchanged_streak + 1 if all(shift <= UNCHANGED_SHIFT for shift in shifts) else 0
+        return Iteration(self.number + 1, centres, shifts, unchanged_streak=streak)
 
     def moved_to_means(self, totals: ClusterTotals, scale: np.ndarray | None = None) -> "Iteration":
         """The next iteration, from this one's totals. Centres that share a `cid` pool their points."""
@@ -98,8 +98,8 @@ def iterate(points: PointBlocks, runs: Sequence[Run], scale: np.ndarray | None =
     """
     while active := [run for run in runs if not run.finished]:
         standing = {run.last.centres: run.last for run in active}
-        totals = points.totals(list(standing), scale)
-        following = {centres: last.moved_to_means(total, scale) for (centres, last), total in zip(standing.items(), totals)}
+        totals = dict(zip(standing, points.totals(list(standing), scale)))
+        following = {centres: last.moved_to_means(totals[centres], scale) for centres, last in standing.items()}
         for run in active:
             run.history.append(following[run.last.centres])
         yield active

@@ -1,6 +1,7 @@
 """What K-means tells about its centres, its points and itself, as tables."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +43,11 @@ def history_table(spark: SparkSession, run: Run) -> DataFrame:
 def convergence_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     """Whether and when each run stopped."""
     rows = [
-        (run.rule.max_rounds, run.rule.threshold, run.converged, run.last.number, run.last.max_shift, run.last.unchanged_streak)
+        (*astuple(run.rule), run.converged, run.last.number, run.last.max_shift, run.last.unchanged_streak)
         for run in runs
     ]
-    return small_table(
-        spark,
-        rows,
-        "max_rounds int, threshold double, converged boolean, rounds_run int, max_shift_last double, unchanged_streak int",
-    )
+    outcome = "converged boolean, rounds_run int, max_shift_last double, unchanged_streak int"
+    return small_table(spark, rows, f"max_rounds int, threshold double, {outcome}")
 
 
 def clustering_table(spark: SparkSession, clustering: Clustering) -> DataFrame:

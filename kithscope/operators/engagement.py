@@ -43,8 +43,8 @@ def long_silences(spans: DataFrame, newest: int, gap: int) -> DataFrame:
     return pauses.where(F.coalesce("returned_at", F.lit(newest)) > F.try_add("silent_since", F.lit(gap)))
 
 
-def _session_no(pause: Column, in_time: WindowSpec, gap: int) -> Column:
-    opens_session = F.when(pause <= gap, 0).otherwise(1)
+def _session_no(in_time: WindowSpec, gap: int) -> Column:
+    opens_session = F.when(F.col("pause") <= gap, 0).otherwise(1)
     return F.sum(opens_session).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
 
 
@@ -67,19 +67,27 @@ def user_sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         subset=["by_who", "action_time"]
     )
     busy = HotKeys(actions, "by_who")
+    sessions = _session_totals(_numbered_in_place(actions.where(~busy.matches), gap))
+    if not busy.found:
+        return sessions
+    return sessions.unionByName(_session_totals(_numbered_by_slot(actions.where(busy.matches), gap)))
+
+
+def _numbered_in_place(actions: DataFrame, gap: int) -> DataFrame:
     in_time = Window.partitionBy("by_who").orderBy("action_time", "action_id")
     is_copy = F.col("action_id").eqNullSafe(F.lag("action_id").over(in_time))
     pause = F.try_subtract("action_time", F.lag("action_time").over(in_time))
-    ordinary = actions.where(~busy.matches).withColumns({"is_copy": is_copy, "pause": pause}).where(~F.col("is_copy"))
-    sessions = _session_totals(ordinary.withColumn("session_no", _session_no(F.col("pause"), in_time, gap)))
-    if not busy.found:
-        return sessions
-    slotted = actions.where(busy.matches).withColumn("slot", period_of("action_time", gap + 1))
-    by_slot = Window.partitionBy("by_who").orderBy("slot")
-    spans = activity_spans(slotted, gap).withColumn("pause", F.try_subtract("first_time", F.lag("last_time").over(by_slot)))
-    numbers = materialize(spans.select("by_who", "slot", _session_no(F.col("pause"), by_slot, gap).alias("session_no")))
-    numbered = lookup(slotted.distinct(), numbers, ["by_who", "slot"], skew_of=slotted)
-    return sessions.unionByName(_session_totals(numbered))
+    distinct = actions.withColumns({"is_copy": is_copy, "pause": pause}).where(~F.col("is_copy"))
+    return distinct.withColumn("session_no", _session_no(in_time, gap))
+
+
+def _numbered_by_slot(actions: DataFrame, gap: int) -> DataFrame:
+    in_time = Window.partitionBy("by_who").orderBy("slot")
+    pause = F.try_subtract("first_time", F.lag("last_time").over(in_time))
+    spans = activity_spans(actions, gap).withColumn("pause", pause)
+    numbers = materialize(spans.select("by_who", "slot", _session_no(in_time, gap).alias("session_no")))
+    slotted = actions.withColumn("slot", period_of("action_time", gap + 1))
+    return lookup(slotted.distinct(), numbers, ["by_who", "slot"], skew_of=slotted)
 
 
 def _dated_actions(activity: DataFrame) -> DataFrame:

@@ -69,13 +69,11 @@ def popular_within_region(follows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def follower_distribution(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per follower count: its profiles, and the share of profiles and of follows at that count or above."""
-    counts = followers_per_profile(follows, profiles).groupBy("followers").agg(F.count("*").alias("n_profiles"))
-    totals = with_running_totals(
-        counts, [F.desc("followers")], profiles=F.col("n_profiles"), follows=F.col("followers") * F.col("n_profiles")
-    )
-    whole = totals.agg(
-        F.struct(F.sum("n_profiles").alias("profiles"), F.sum(F.col("followers") * F.col("n_profiles")).alias("follows"))
-    ).scalar()
+    counted = followers_per_profile(follows, profiles)
+    histogram = counted.groupBy("followers").agg(F.count("*").alias("n_profiles"))
+    amounts = {"profiles": F.col("n_profiles"), "follows": F.col("followers") * F.col("n_profiles")}
+    totals = with_running_totals(histogram, [F.desc("followers")], **amounts)
+    whole = totals.agg(F.struct(*[F.sum(amount).alias(name) for name, amount in amounts.items()])).scalar()
     return totals.withColumn("whole", whole).select(
         "followers",
         "n_profiles",

@@ -1,69 +1,96 @@
 """How the network hangs together: triangles, connected groups and communities."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.operators.network import both_directions, ties, with_both_ends
 from kithscope.operators.reciprocity import friendships
 from kithscope.plans.shapes import union_all, with_computed_once
+from kithscope.plans.sizing import fits_broadcast
 from kithscope.plans.skew import RepeatedLookup, lookup, spread
+from kithscope.plans.two_step import PATHS_PER_ROW
 from kithscope.plans.workspace import materialize, materialize_counted
 
 
 def follow_triangles(follows: DataFrame) -> DataFrame:
-    """Per user: their neighbours in either direction, the triangles they are in, and the clustering coefficient.
-
-    Each tie points to the end with more neighbours. Then nobody points to more than sqrt(2 * ties)
-    users, a celebrity to almost none, and each triangle is found once by intersecting two such lists.
-    """
+    """Per user: their neighbours in either direction, the triangles they are in, and the clustering coefficient."""
     edges = materialize(ties(follows).select("id1", "id2"))
-    degrees = materialize(edges.select(F.explode(F.array("id1", "id2")).alias("id")).groupBy("id").count())
-    points_up = F.col("count1") <= F.col("count2")
-    upward = materialize(
-        with_both_ends(edges, degrees)
-        .groupBy(F.when(points_up, F.col("id1")).otherwise(F.col("id2")).alias("low"))
-        .agg(F.collect_list(F.when(points_up, F.col("id2")).otherwise(F.col("id1"))).alias("above_low"))
-    )
-    sides = spread(upward, "low", growth=16).withColumn("middle", F.explode("above_low"))
-    closed = with_computed_once(
-        lookup(sides, upward.toDF("middle", "above_middle"), "middle", skew_of=upward.selectExpr("explode(above_low) AS middle")),
-        tops=F.array_intersect("above_low", "above_middle"),
-    ).where(F.size("tops") > 0)
-    corners = closed.select(F.size("tops").alias("n"), F.posexplode(F.concat(F.array("low", "middle"), "tops")))
-    counts = corners.groupBy(F.col("col").alias("id")).agg(F.sum(F.when(F.col("pos") < 2, F.col("n")).otherwise(1)).alias("triangles"))
+    ends = edges.select(F.explode(F.array("id1", "id2")).alias("id"))
+    degrees = materialize(ends.groupBy("id").agg(F.count("*").alias("neighbours")))
     possible = F.col("neighbours") / 2 * (F.col("neighbours") - 1)
     return (
-        degrees.toDF("id", "neighbours")
-        .join(counts, "id", "left")
+        degrees.join(_triangles_per_id(edges, degrees), "id", "left")
         .fillna(0, ["triangles"])
         .withColumn("coefficient", F.coalesce(F.try_divide("triangles", possible), F.lit(0.0)))
     )
 
 
+def _triangles_per_id(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Find each triangle once, by intersecting the lists of the ids above its low and its middle corner.
+
+    Of two neighbours, the one with more neighbours is above. No list is then longer than the square
+    root of twice the edges, and that of a celebrity is almost empty.
+    """
+    first_is_low = F.col("neighbours1") <= F.col("neighbours2")
+    low = F.when(first_is_low, F.col("id1")).otherwise(F.col("id2"))
+    high = F.when(first_is_low, F.col("id2")).otherwise(F.col("id1"))
+    lists = with_both_ends(edges, degrees).groupBy(low.alias("low")).agg(F.collect_list(high).alias("above_low"))
+    lists = materialize(lists)
+
+    middle = F.explode("above_low").alias("middle")
+    sides = spread(lists, "low", growth=PATHS_PER_ROW).select("*", middle)
+    sides = lookup(sides, lists.toDF("middle", "above_middle"), "middle", skew_of=lists.select(middle))
+    closed = with_computed_once(sides, tops=F.array_intersect("above_low", "above_middle")).where(F.size("tops") > 0)
+
+    corners = F.posexplode(F.concat(F.array("low", "middle"), "tops")).alias("corner", "id")
+    share = F.when(F.col("corner") < 2, F.col("n_tops")).otherwise(1)
+    return closed.select(F.size("tops").alias("n_tops"), corners).groupBy("id").agg(F.sum(share).alias("triangles"))
+
+
 def friend_groups(follows: DataFrame) -> DataFrame:
-    """(id, group_id, group_size) for the groups connected by mutual follows, named after their smallest id.
+    """(id, group_id, group_size) for the groups connected by mutual follows, named after their smallest id."""
+    labels = _compose(_contract(friendships(follows)))
+    groups = labels.groupBy("label").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup(labels, groups, "label").select("id", "group_id", "group_size")
+
 
-    Randomised contraction (Bögeholz et al., ICDE 2020): every node merges into the neighbour that comes
-    first in a fresh hash order. The graph shrinks by a constant factor per step, even along long chains.
+def _contract(edges: DataFrame) -> list[DataFrame]:
+    """Shrink each connected group to one node, and return the (id, label) merges of every step.
+
+    This is randomised contraction (Bögeholz et al., ICDE 2020): every node merges into whichever of itself
+    and its neighbours comes first in a fresh hash order. The graph shrinks by a constant factor per
+    step, even along long chains.
     """
-    edges, remaining = materialize_counted(friendships(follows))
-    merges: list[DataFrame] = []
-    while remaining or not merges:
-        own, neighbour = (F.xxhash64(F.lit(len(merges)), end) for end in ("id1", "id2"))
-        first = F.min_by(F.when(own < neighbour, F.col("id1")).otherwise(F.col("id2")), F.least(own, neighbour))
-        merges.append(materialize(both_directions(edges).groupBy(F.col("id1").alias("id")).agg(first.alias("label"))))
+    edges, remaining = materialize_counted(edges)
+    steps: list[DataFrame] = []
+    while remaining or not steps:
+        own, other = (F.xxhash64(F.lit(len(steps)), end) for end in ("id1", "id2"))
+        first = F.min_by(F.when(own < other, F.col("id1")).otherwise(F.col("id2")), F.least(own, other))
+        steps.append(materialize(both_directions(edges).groupBy(F.col("id1").alias("id")).agg(first.alias("label"))))
         edges, remaining = materialize_counted(
-            with_both_ends(edges, merges[-1])
+            with_both_ends(edges, steps[-1])
             .where(F.col("label1") != F.col("label2"))
             .select(F.least("label1", "label2").alias("id1"), F.greatest("label1", "label2").alias("id2"))
             .distinct()
         )
-    labels = merges.pop()
-    for merge in reversed(merges):
-        followed = lookup(merge, labels.toDF("label", "final"), "label", "left")
-        labels = materialize(followed.select("id", F.coalesce("final", "label").alias("label")))
-    groups = labels.groupBy("label").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(labels, groups, "label").select("id", "group_id", "group_size")
+    return steps
+
+
+def _compose(steps: list[DataFrame]) -> DataFrame:
+    """Each id's last label. Going backwards joins each large step once; the small ones share one pass."""
+
+    def relabel(labels: DataFrame, step: DataFrame) -> DataFrame:
+        followed = lookup(labels, step.toDF("label", "next_label"), "label", "left")
+        return followed.select("id", F.coalesce("next_label", "label").alias("label"))
+
+    waiting: list[DataFrame] = []
+    for step in reversed(steps):
+        waiting.insert(0, step)
+        if step is steps[0] or not fits_broadcast(step):
+            waiting = [materialize(reduce(relabel, waiting))]
+    return waiting[0]
 
 
 def follow_communities(follows: DataFrame, iterations: int = 10) -> DataFrame:
@@ -75,10 +102,10 @@ def follow_communities(follows: DataFrame, iterations: int = 10) -> DataFrame:
     friends = both_directions(materialize(friendships(follows))).toDF("id", "voter")
     ballots = materialize(union_all([friends, friends.select("id", F.col("id").alias("voter")).distinct()]))
     labels = ballots.where(F.col("id") == F.col("voter")).toDF("id", "label")
+    winner = F.min_by("label", F.struct(-F.col("count"), "label"))
     with RepeatedLookup(ballots, "voter") as voters:
         for _ in range(iterations):
             votes = voters.join(labels.toDF("voter", "label")).groupBy("id", "label").count()
-            winner = F.min_by("label", F.struct(-F.col("count"), "label"))
             labels = materialize(votes.groupBy("id").agg(winner.alias("label")))
     sizes = labels.groupBy("label").agg(F.count("*").alias("community_size"))
     return lookup(labels, sizes, "label").select("id", F.col("label").alias("community"), "community_size")

@@ -15,14 +15,13 @@ def influence_rank(follows: DataFrame, iterations: int = 20, damping: float = 0.
     """(id, score): PageRank over distinct follows. Scores start at 1 and keep a mean of 1.
 
     The score of users who follow nobody is shared among everyone. It is summed while an iteration's
-    scores are stored, so each iteration is a single job.
+    scores are stored, so each iteration is a single pass.
     """
     pairs = materialize(distinct_follows(follows).drop("since"))
     is_idle = F.col("n_follows") == 0
     ends = pairs.select(F.posexplode(F.array("id1", "id2")).alias("end", "id"))
-    users, totals = materialize_measured(
-        ends.groupBy("id").agg(F.count_if(F.col("end") == 0).alias("n_follows")), n=F.count("*"), idle=F.count_if(is_idle)
-    )
+    degrees = ends.groupBy("id").agg(F.count_if(F.col("end") == 0).alias("n_follows"))
+    users, totals = materialize_measured(degrees, n=F.count("*"), idle=F.count_if(is_idle))
     scores, n_users = users.withColumn("score", F.lit(1.0)), totals["n"]
     with RepeatedLookup(pairs, "id1") as links:
         for _ in range(iterations if n_users else 0):

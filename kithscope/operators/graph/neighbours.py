@@ -48,8 +48,9 @@ def _related_through_crawlers(audiences: DataFrame, k: int, min_common: int) ->
     smallest = materialize(top_per_group(crawled, "mask", k + 1, "size", "page").drop("place"))
     masks = smallest.select(F.col("mask").alias("left_mask")).distinct()
     matches = mask_matches(masks, smallest.withColumnsRenamed(_AS_TARGET), min_common)
-    offers = top_per_group(matches.withColumn("links", shared_hubs()), ["left_mask", "links"], k + 1, "right_size", "target")
-    return best_per_origin(lookup(crawled.withColumnsRenamed(_AS_ORIGIN), materialize(offers), "left_mask"), k)
+    matches = matches.withColumn("links", shared_hubs())
+    offers = materialize(top_per_group(matches, ["left_mask", "links"], k + 1, "right_size", "target"))
+    return best_per_origin(lookup(crawled.withColumnsRenamed(_AS_ORIGIN), offers, "left_mask"), k)
 
 
 def follow_suggestions(follows: DataFrame, k: int = 5) -> DataFrame:
@@ -61,8 +62,9 @@ def two_step_suggestions(pairs: DataFrame, k: int) -> DataFrame:
     """(id, place, suggested_id, n_links) from a stored table of distinct links between different ids."""
     first, second = pairs.toDF("origin", "via"), pairs.toDF("via", "target")
     if hubs := Hubs(first, second):
-        users = materialize(first.groupBy("origin").agg(hubs.mask().alias("left_mask"), F.count("*").alias("n_follows")))
-        targets = materialize(second.where(hubs.matches).groupBy("target").agg(hubs.mask().alias("right_mask")))
+        mask = hubs.mask()
+        users = materialize(first.groupBy("origin").agg(mask.alias("left_mask"), F.count("*").alias("n_follows")))
+        targets = materialize(second.where(hubs.matches).groupBy("target").agg(mask.alias("right_mask")))
         first = materialize(lookup(first, users.drop("n_follows"), "origin"))
         second = materialize(lookup(second.where(~hubs.matches), targets, "target", "left").fillna(0, ["right_mask"]))
     best = strongest_links(first, second, k, only_indirect=True)

@@ -1,4 +1,9 @@
-"""Users who follow largely the same accounts."""
+"""Users who follow largely the same accounts.
+
+With everyone's follows ordered from rare to popular, two such users must share one of their first few
+(prefix filtering; Xiao et al., WWW 2008), so popular accounts seldom pair up their followers. Bit
+signatures rule out most candidates at once, and the rest are counted exactly. No pair is lost.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,62 +14,70 @@ from kithscope.plans.skew import HotKeys, lookup
 from kithscope.plans.two_step import paths
 from kithscope.plans.workspace import materialize
 
-_SIGNATURE_WORDS = 2
-_ROUNDING_SLACK = 1e-6
+_SIGNATURE = ("low_bits", "high_bits")
+
+# Bounds are loosened by this much, so that a rounding error cannot rule out a pair at the threshold.
+_SLACK = 1e-6
 
 
 def similar_users(follows: DataFrame, threshold: float = 0.5, min_follows: int = 5) -> DataFrame:
-    """All pairs of users whose followed accounts have a Jaccard similarity of at least `threshold`.
-
-    With everyone's follows ordered from rare to popular, two such users must share one of their first
-    few (prefix filtering; Xiao et al., WWW 2008), so popular accounts seldom pair up their followers.
-    Bit signatures rule out most candidates at once, and the rest are counted exactly. No pair is lost.
-    """
-    pairs = materialize(distinct_follows(follows).select(F.col("id1").alias("id"), F.col("id2").alias("via")))
-    candidates = materialize(_similar_candidates(pairs, threshold, min_follows))
-    followed = paths(candidates.withColumnRenamed("id2", "via"), pairs.toDF("via", "account"), "id1")
-    followed = materialize(followed.withColumnRenamed("via", "id2"))
+    """All pairs of users whose followed accounts have a Jaccard similarity of at least `threshold`."""
+    pairs = materialize(distinct_follows(follows).selectExpr("id1 AS id", "id2 AS via"))
+    users = materialize(_sizes_and_signatures(pairs).where(F.col("size") >= min_follows))
+    candidates = materialize(_candidates(lookup(_rare_first(pairs), users, "id", skew_of=pairs), threshold))
+
+    follows_of_smaller = paths(candidates.withColumnRenamed("id2", "via"), pairs.toDF("via", "account"), "id1")
+    follows_of_smaller = materialize(follows_of_smaller.withColumnRenamed("via", "id2"))
     common = F.count("*")
     return (
-        lookup(followed, pairs.toDF("id1", "account"), ["id1", "account"], "left_semi")
+        lookup(follows_of_smaller, pairs.toDF("id1", "account"), ["id1", "account"], "left_semi")
         .groupBy(F.least("id1", "id2").alias("a_id"), F.greatest("id1", "id2").alias("b_id"))
         .agg(common.alias("common_follows"), (common / (F.max("sizes") - common)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _similar_candidates(pairs: DataFrame, threshold: float, min_follows: int) -> DataFrame:
-    """(id1, id2, sizes) for the pairs that may qualify, `id2` being the user with fewer follows."""
-    words = [f"signature_{word}_" for word in range(_SIGNATURE_WORDS)]
-    bit = f"CAST(pmod(xxhash64(via), {64 * _SIGNATURE_WORDS}) AS int)"
-    signature = [F.expr(f"bit_xor(if({bit} div 64 = {n}, shiftleft(1L, {bit}), 0)) AS {word}") for n, word in enumerate(words)]
-    users = materialize(pairs.groupBy("id").agg(F.count("*").alias("size"), *signature).where(F.col("size") >= min_follows))
-    popularity = materialize(pairs.groupBy("via").agg(F.count("*").alias("popularity")))
+def _sizes_and_signatures(pairs: DataFrame) -> DataFrame:
+    """Each user's number of follows, and a signature in which every followed account flips one bit."""
+    bit = f"CAST(pmod(xxhash64(via), {64 * len(_SIGNATURE)}) AS int)"
+    words = [
+        F.expr(f"bit_xor(if({bit} div 64 = {n}, shiftleft(1L, {bit} % 64), 0))").alias(word)
+        for n, word in enumerate(_SIGNATURE)
+    ]
+    return pairs.groupBy("id").agg(F.count("*").alias("size"), *words)
+
 
-    # A very busy user's follows are not sorted in one task: they all count as that user's first.
+def _rare_first(pairs: DataFrame) -> DataFrame:
+    """Each follow's `position` among its user's follows. Those of a very busy user are not sorted: all come first."""
     busy = HotKeys(pairs, "id")
-    rare_first = Window.partitionBy("id").orderBy("popularity", "via")
-    ordinary = lookup(pairs.where(~busy.matches), popularity, "via").withColumn("position", F.row_number().over(rare_first))
-    ordered = union_all(
-        [ordinary.where(F.col("popularity") > 1).drop("popularity"), pairs.where(busy.matches).withColumn("position", F.lit(1))]
-    )
+    popularity = materialize(pairs.groupBy("via").agg(F.count("*").alias("followers")))
+    position = F.row_number().over(Window.partitionBy("id").orderBy("followers", "via"))
+    ordered = lookup(pairs.where(~busy.matches), popularity, "via").withColumn("position", position)
+    shareable = ordered.where(F.col("followers") > 1).drop("followers")
+    return union_all([shareable, pairs.where(busy.matches).withColumn("position", F.lit(1))])
+
 
-    def in_prefix(overlap_share: float) -> Column:
-        return F.col("position") <= F.col("size") - F.ceil(F.col("size") * overlap_share - _ROUNDING_SLACK) + 1
+def _in_prefix(shared_part: float) -> Column:
+    """The first follows of a user, one of which must be among any `shared_part` of them."""
+    return F.col("position") <= F.col("size") - F.ceil(F.col("size") * shared_part - _SLACK) + 1
 
-    prefixes = materialize(lookup(ordered, users, "id", skew_of=pairs).where(in_prefix(threshold)))
+
+def _candidates(ordered: DataFrame, threshold: float) -> DataFrame:
+    """(id1, id2, sizes) for the pairs that may qualify, `id2` being the user with fewer follows."""
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.select("via", *[F.col(name).alias(name + suffix) for name in users.columns])
+        return rows.select("via", *[F.col(name).alias(name + suffix) for name in ("id", "size", *_SIGNATURE)])
 
+    prefixes = materialize(ordered.where(_in_prefix(threshold)))
+    # The smaller user of a pair must share a greater part of their follows.
+    short_prefixes = prefixes.where(_in_prefix(2 * threshold / (1 + threshold)))
     sizes = F.col("size1") + F.col("size2")
-    # Each account that only one of the two follows flips at most one bit between their signatures.
-    differing = sum(F.bit_count(F.col(word + "1").bitwiseXOR(F.col(word + "2"))) for word in words)
-    least_unshared = F.greatest(differing, F.col("size1") - F.col("size2"))
+    differing_bits = sum(F.bit_count(F.col(word + "1").bitwiseXOR(F.col(word + "2"))) for word in _SIGNATURE)
+    least_unshared = F.greatest(differing_bits, F.col("size1") - F.col("size2"))
     return (
-        paths(side(prefixes, "1"), side(prefixes.where(in_prefix(2 * threshold / (1 + threshold))), "2"), "id1")
-        .where((F.col("size2") < F.col("size1")) | ((F.col("size2") == F.col("size1")) & (F.col("id2") < F.col("id1"))))
-        .where(least_unshared <= sizes * (1 - threshold) / (1 + threshold) + _ROUNDING_SLACK)
+        paths(side(prefixes, "1"), side(short_prefixes, "2"), "id1")
+        .where("size2 < size1 OR (size2 = size1 AND id2 < id1)")
+        .where(least_unshared <= sizes * (1 - threshold) / (1 + threshold) + _SLACK)
         .select("id1", "id2", sizes.alias("sizes"))
         .distinct()
     )

@@ -11,9 +11,9 @@ from kithscope.plans.skew import lookup
 DEFAULT_HOBBY = "Swimming"
 
 
-def hobby_frequency(profiles: DataFrame) -> DataFrame:
+def hobby_frequency(profiles: DataFrame, *, only_with_id: bool = False) -> DataFrame:
     """(hobby, frequency) for each hobby exactly as stored; null is a hobby of its own."""
-    return profiles.groupBy("hobby").agg(F.count("*").alias("frequency"))
+    return profiles.groupBy("hobby").agg(F.count("id" if only_with_id else "*").alias("frequency"))
 
 
 def users_with_hobby(profiles: DataFrame, hobby: str = DEFAULT_HOBBY) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithscope.plans.skew import narrowed
+
 
 def _one_per_key(lines: DataFrame, key: list[str], pick: Callable[[Column], Column]) -> DataFrame:
     in_reading_order = dict.fromkeys(["batch_no", "line_id", *lines.columns])
@@ -22,13 +24,13 @@ def last_per_delivery(lines: DataFrame, key: str) -> DataFrame:
 
 
 def first_unseen(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The first line of each key that the stored table lacks. Only that table's key column is read.
+    """The first line of each integer key that the stored table lacks. The lines should be stored too.
 
-    The stored keys are first narrowed to the delivered ones. Unlike a direct anti join, that step can
-    broadcast the delivery, so a small delivery does not shuffle a large table.
+    Only the table's key column is read, and only from files that reach into the range of the new keys.
     """
-    repeated = stored.select(key).join(lines.select(key).distinct(), key, "left_semi")
-    return _one_per_key(lines, [key], F.min).join(repeated, key, "left_anti")
+    lowest, highest = lines.agg(F.min(key), F.max(key)).first()
+    nearby = stored.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return _one_per_key(lines, [key], F.min).join(narrowed(nearby, lines, key), key, "left_anti")
 
 
 def with_merge_outcome(merged: DataFrame, original: DataFrame, key: str) -> DataFrame:
@@ -47,4 +49,4 @@ def raised_counts(counts: DataFrame, new_follows: DataFrame) -> DataFrame:
     gains = new_follows.groupBy("batch_no", F.col("id2").alias("id")).count()
     gained = F.sum("count").over(Window.partitionBy("id").orderBy("batch_no"))
     raised = [(F.coalesce(name, F.lit(0)) + gained).alias(name) for name in ("followers", "added")]
-    return gains.join(counts.join(gains, "id", "left_semi"), "id", "left").select("batch_no", "id", *raised)
+    return gains.join(narrowed(counts, gains, "id"), "id", "left").select("batch_no", "id", *raised)

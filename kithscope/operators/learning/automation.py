@@ -18,10 +18,14 @@ _ORDINARY_DEVIATIONS = 2.5
 _NO_PROFILE_EVIDENCE = 0.25
 _EVIDENCE_AT_EVEN_ODDS = 2.5
 
+# People who follow nobody visit only strangers too, so that sign can support a verdict but not carry it.
+_MOST_STRANGER_EVIDENCE = 1.0
+
 
 def _behaviour(activity: DataFrame, follows: DataFrame) -> DataFrame:
-    columns = ["action_id", "by_who", "what_page", period_of("action_time", _HOUR).alias("hour"), is_view().alias("is_view")]
-    actions = materialize(activity.where(F.col("by_who").isNotNull()).select(columns).distinct())
+    hour = period_of("action_time", _HOUR).alias("hour")
+    actions = activity.select("action_id", "by_who", "what_page", hour, is_view().alias("is_view"))
+    actions = materialize(actions.dropna(subset="by_who").distinct())
     followed = distinct_follows(follows).selectExpr("id1 AS by_who", "id2 AS what_page", "true AS followed")
     where = (
         actions.groupBy("by_who", "what_page")
@@ -61,7 +65,8 @@ def automated_accounts(activity: DataFrame, follows: DataFrame, profiles: DataFr
         median, high = found or (0.0, 0.0)
         deviation = max((high - median) / _DEVIATIONS_AT_P90, _LEAST_DEVIATION)
         excess[name] = F.greatest((sign - median) / deviation - _ORDINARY_DEVIATIONS, F.lit(0.0))
-    strongest = F.greatest(*[F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items()])
+    excess["visits_strangers"] = F.least(excess["visits_strangers"], F.lit(_MOST_STRANGER_EVIDENCE))
+    strongest = F.greatest(*[F.struct(excess[name].alias("excess"), F.lit(name).alias("name")) for name in signs])
     evidence = sum(excess.values(), F.when(F.col("has_profile"), 0.0).otherwise(_NO_PROFILE_EVIDENCE))
     return (
         behaviour.join(profiles.selectExpr("id AS by_who", "true AS has_profile"), "by_who", "left")

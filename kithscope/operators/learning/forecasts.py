@@ -23,6 +23,7 @@ def inactivity_forecast(
 
 
 def _user_examples(activity: DataFrame, follows: DataFrame, profiles: DataFrame, now: int, horizon: int) -> DataFrame:
+    """Each user's features from before `now`, and whether the given activity lacks any later action of theirs."""
     habits = (
         activity_spans(activity.where(F.col("action_time") < now), SESSION_GAP)
         .groupBy(F.col("by_who").alias("id"))
@@ -36,7 +37,10 @@ def _user_examples(activity: DataFrame, follows: DataFrame, profiles: DataFrame,
     following = (
         follows.where(F.col("date_of_relation") < now)
         .groupBy(F.col("id1").alias("id"))
-        .agg(F.count("*").alias("follows"), F.count_if(F.col("date_of_relation") >= now - horizon).alias("recent_follows"))
+        .agg(
+            F.count("*").alias("follows"),
+            F.count_if(F.col("date_of_relation") >= now - horizon).alias("recent_follows"),
+        )
     )
     return (
         habits.join(following, "id", "left")
@@ -54,7 +58,9 @@ def _user_examples(activity: DataFrame, follows: DataFrame, profiles: DataFrame,
     )
 
 
-def follow_back_forecast(follows: DataFrame, profiles: DataFrame, as_of: int = AS_OF, horizon: int = HORIZON) -> Forecast:
+def follow_back_forecast(
+    follows: DataFrame, profiles: DataFrame, as_of: int = AS_OF, horizon: int = HORIZON
+) -> Forecast:
     """(id1, id2, score, followed_back) for the follows still unreturned at `as_of`."""
     directed = both_directions(materialize(ties(follows.dropna(subset="date_of_relation")).drop("n1", "n2")))
     training = _follow_examples(directed, profiles, as_of - horizon).withColumn(
@@ -68,13 +74,15 @@ def follow_back_forecast(follows: DataFrame, profiles: DataFrame, as_of: int = A
 
 
 def _follow_examples(directed: DataFrame, profiles: DataFrame, now: int) -> DataFrame:
+    """The follows that are one-way at `now`, with features from before then and the date of any follow-back."""
     follows, is_followed = (F.coalesce(F.col(date) < now, F.lit(False)) for date in ("since1", "since2"))
     degrees = directed.groupBy(F.col("id1").alias("id")).agg(
         F.count_if(follows).alias("follows"),
         F.count_if(is_followed).alias("followers"),
         F.count_if(follows & is_followed).alias("friends"),
     )
-    users = materialize(degrees.join(profiles.select("id", "region_code", folded("hobby").alias("hobby")), "id", "left"))
+    traits = profiles.select("id", "region_code", folded("hobby").alias("hobby"))
+    users = materialize(degrees.join(traits, "id", "left"))
     return with_both_ends(directed.where(follows & ~is_followed), users).select(
         "id1",
         "id2",
@@ -82,5 +90,6 @@ def _follow_examples(directed: DataFrame, profiles: DataFrame, now: int) -> Data
         F.log1p((float(now) - F.col("since1")) / SESSION_GAP).alias("log_wait"),
         *[F.log1p(name + end).alias(f"log_{name}{end}") for name in ("follows", "followers") for end in "12"],
         ((F.col("friends2") + 1) / (F.col("followers2") + 2)).alias("return_habit"),
-        *[F.coalesce(F.col(f"{name}1") == F.col(f"{name}2"), F.lit(False)).alias(f"same_{name}") for name in ("region_code", "hobby")],
+        F.expr("(region_code1 = region_code2) IS TRUE AS same_region"),
+        F.expr("(hobby1 = hobby2) IS TRUE AS same_hobby"),
     )

@@ -1,6 +1,6 @@
 """Guessing hobbies from the people around a user."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.functions.text import folded
@@ -18,7 +18,7 @@ def _split(profiles: DataFrame, hold_out_every: int) -> tuple[DataFrame, DataFra
     return labelled.where(~hidden), labelled.where(hidden).withColumnRenamed("hobby", "actual_hobby")
 
 
-def _commonest(training: DataFrame):
+def _commonest(training: DataFrame) -> Column:
     return training.groupBy("hobby").count().orderBy(F.desc("count"), "hobby").limit(1).select("hobby").scalar()
 
 
@@ -35,11 +35,13 @@ def infer_hobbies(profiles: DataFrame, follows: DataFrame, hold_out_every: int =
     votes = informed.groupBy("id", "hobby").agg(F.count_distinct("contact").alias("votes"))
     votes = lookup(votes, training.groupBy("hobby").count(), "hobby", skew_of=training)
     by_contacts = top_per_group(votes, "id", 1, F.desc("votes"), F.desc("count"), "hobby")
-    by_region = top_per_group(training.groupBy("region_code", "hobby").count(), "region_code", 1, F.desc("count"), "hobby")
+    regional = training.groupBy("region_code", "hobby").count()
+    by_region = top_per_group(regional, "region_code", 1, F.desc("count"), "hobby")
+    guess = F.coalesce("of_contacts", "of_region", _commonest(training))
     return (
         lookup(hidden, by_region.selectExpr("region_code", "hobby AS of_region"), "region_code", "left")
         .join(by_contacts.selectExpr("id", "hobby AS of_contacts"), "id", "left")
-        .select("id", "actual_hobby", F.coalesce("of_contacts", "of_region", _commonest(training)).alias("predicted_hobby"))
+        .select("id", "actual_hobby", guess.alias("predicted_hobby"))
     )
 
 
@@ -47,6 +49,9 @@ def held_out_accuracy(predictions: DataFrame, profiles: DataFrame, hold_out_ever
     """The share of held-out hobbies guessed right, beside that of always answering the commonest hobby."""
     training, _ = _split(profiles, hold_out_every)
     held_out = predictions.dropna(subset="actual_hobby").withColumn("commonest", _commonest(training))
-    right = {"accuracy": "predicted_hobby", "baseline_accuracy": "commonest"}
-    shares = [F.avg((F.col(guess) == F.col("actual_hobby")).cast("double")).alias(name) for name, guess in right.items()]
-    return held_out.agg(F.count("*").alias("held_out"), *shares).first().asDict()
+    shares = held_out.selectExpr(
+        "count(*) AS held_out",
+        "avg(double(predicted_hobby = actual_hobby)) AS accuracy",
+        "avg(double(commonest = actual_hobby)) AS baseline_accuracy",
+    )
+    return shares.first().asDict()

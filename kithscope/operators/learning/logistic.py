@@ -7,6 +7,7 @@ A forecast at time T may know nothing later than T. So its model learns from the
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -22,6 +23,11 @@ HORIZON = 200_000
 _RIDGE = 1e-5
 _ANCHOR_WEIGHT = 0.01
 _DECIMALS = 6
+_RUNAWAY = 1e3
+
+# Spark starts the fit of a heavy row at its own label, from where Newton's method overshoots. Only the
+# ratios of weights matter to the result, and with tiny ones every row starts at even odds.
+_WEIGHT_UNIT = 2.0**-50
 
 
 class LogisticModel(NamedTuple):
@@ -39,7 +45,7 @@ class Forecast(NamedTuple):
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, copies: str | None = None) -> LogisticModel:
-    """Fit by Newton steps, which need only a handful of passes. `copies` names a count of equal examples.
+    """Fit the odds of a true `label`. `copies` names a count of equal examples.
 
     Four almost weightless anchor rows keep the fit defined when the examples are missing, constant or
     of one class. Coefficients are rounded, so that the order in which tasks finish does not show in a score.
@@ -49,13 +55,22 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, copie
     *values, outcome = [F.col(name).cast("double") for name in (*features, label)]
     rows = small_table(examples.sparkSession, anchors, layout).coalesce(1)
     rows = rows.union(examples.select(F.array(*values), outcome, copies or F.lit(1)))
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, weightCol="weight", tol=1e-4)
     with materialized(rows) as stored:
-        fitted = estimator.fit(stored.withColumn("features", array_to_vector(F.col("features"))))
+        fitted = _solve(stored.withColumn("features", array_to_vector(F.col("features"))))
     weights = {name: round(float(weight), _DECIMALS) for name, weight in zip(features, fitted.coefficients)}
     return LogisticModel(round(fitted.intercept, _DECIMALS), weights)
 
 
+def _solve(rows: DataFrame):
+    """Newton's method needs only a handful of passes. Should it overshoot, L-BFGS takes more but cannot."""
+    settings = {"family": "binomial", "regParam": _RIDGE, "weightCol": "weight"}
+    scaled = rows.withColumn("weight", F.col("weight") * _WEIGHT_UNIT)
+    fitted = GeneralizedLinearRegression(tol=1e-4, **settings).fit(scaled)
+    if all(abs(value) < _RUNAWAY for value in (fitted.intercept, *fitted.coefficients)):
+        return fitted
+    return LogisticRegression(standardization=False, **settings).fit(rows)
+
+
 def forecast_quality(scored: DataFrame, score: str, label: str) -> dict[str, float | None]:
     """The area under the ROC curve, and the mean squared error beside that of the best constant."""
     outcomes = scored.select(F.col(score).alias("rawPrediction"), F.col(label).cast("double").alias("label"))

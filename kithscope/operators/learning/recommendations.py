@@ -1,9 +1,14 @@
-"""Pages that users have not visited yet but are likely to."""
+"""Pages that users have not visited yet but are likely to.
+
+There are four reasons to visit a page: it is popular, the owners of pages that the user visits visit it,
+its owner visits the user, or it is the user's own. A model learns how often each reason leads to a visit
+at a given strength, and a page scores by its best reason. So as long as strength helps, the `k` strongest
+pages of each reason contain the `k` best overall, and no user has to be scored against all pages.
+"""
 
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.operators.graph.neighbours import two_step_suggestions
@@ -27,54 +32,65 @@ class Recommendations(NamedTuple):
 
 
 def recommend_pages(activity: DataFrame, k: int = 10, as_of: int = AS_OF, horizon: int = HORIZON) -> Recommendations:
-    """For each user of the history before `as_of`, the `k` likeliest history pages that are new to them.
-
-    There are four reasons to visit a page: it is popular, the owners of pages that the user visits
-    visit it, its owner visits the user, or it is the user's own. The model learns how often each
-    reason leads to a visit at a given strength, and a page scores by its best reason. So the `k`
-    strongest pages of each reason contain the `k` best overall.
-    """
+    """For each user of the history before `as_of`, the `k` likeliest history pages that are new to them."""
     history = activity.where(F.col("action_time") < as_of).dropna(subset=_PAIR)
     is_recent = F.col("action_time") >= as_of - horizon
-    earlier, current = run_together(activity.sparkSession, partial(_reasons, history.where(~is_recent), k), partial(_reasons, history, k))
-    features = {reason: (F.col("reason") == reason).cast("double") for reason in (_NEARBY, _VISITOR, _OWN)}
-    for reason in (_POPULAR, _NEARBY, _VISITOR):
-        features[f"{reason}_strength"] = F.when(F.col("reason") == reason, F.log("strength")).otherwise(0.0)
-    outcomes = _with_hit(earlier, history.where(is_recent)).groupBy("reason", "strength", "hit").count()
-    model = fit_logistic(outcomes.withColumns(features), list(features), "hit", copies="count")
-    scored = current.withColumns(features).groupBy(_PAIR).agg(F.max(model.probability()).alias("score"))
+    model, candidates = run_together(
+        activity.sparkSession,
+        lambda: _learn(_candidates(history.where(~is_recent), k), history.where(is_recent)),
+        lambda: _candidates(history, k),
+    )
+    scored = candidates.withColumns(_features()).groupBy(_PAIR).agg(F.max(model.probability()).alias("score"))
     best = top_per_group(scored, "by_who", k, F.desc("score"), "what_page").select("by_who", "place", "what_page")
-    return Recommendations(best, current.where(F.col("reason") == _POPULAR).select(_PAIR), model)
+    return Recommendations(best, candidates.where(F.col("reason") == _POPULAR).select(_PAIR), model)
 
 
-def _reasons(history: DataFrame, k: int) -> DataFrame:
-    """(by_who, what_page, reason, strength): each user's `k` strongest unvisited pages per reason."""
-    visits = materialize(history.groupBy(_PAIR).agg(F.count("*").alias("n")))
-    users, n_users = materialize_counted(visits.groupBy("by_who").agg((F.count("*") + k).alias("depth")))
-    audiences = visits.groupBy("what_page").agg((F.count("*") / max(n_users, 1)).alias("strength"))
-    pages = materialize(with_running_totals(audiences, [F.desc("strength"), F.col("what_page")], rank=F.lit(1)))
-    links = visits.where(F.col("by_who") != F.col("what_page")).selectExpr("by_who AS id1", "what_page AS id2")
-    personal = union_all(
-        [
-            visits.selectExpr("what_page AS by_who", "by_who AS what_page", f"'{_VISITOR}' AS reason", "n AS strength"),
-            users.selectExpr("by_who", "by_who AS what_page", f"'{_OWN}' AS reason", "1 AS strength"),
-        ]
-    )
-    personal = lookup(lookup(personal, users, "by_who", "left_semi"), pages, "what_page", "left_semi", skew_of=personal)
-    # A user's k most popular unvisited pages lie within the first k more than they have visited.
-    popular = lookup(count_up(users, "depth", "rank"), pages, "rank").withColumn("reason", F.lit(_POPULAR))
-    nearby = two_step_suggestions(links, k).selectExpr("id AS by_who", "suggested_id AS what_page", f"'{_NEARBY}' AS reason", "n_links AS strength")
-    unvisited = union_all([personal, popular.select(personal.columns)]).join(visits, _PAIR, "left_anti")
-    strongest = top_per_group(unvisited, ["by_who", "reason"], k, F.desc("strength"), "what_page").drop("place")
-    return materialize(union_all([strongest, nearby]))
+def count_hits(later: DataFrame, **lists: DataFrame) -> dict[str, int]:
+    """For each named list of (by_who, what_page), how many of its pairs occur in the later activity."""
+    named = union_all(rows.select(*_PAIR, F.lit(name).alias("list")) for name, rows in lists.items())
+    counts = [F.count_if(F.col("hit") & (F.col("list") == name)).alias(name) for name in lists]
+    return _with_hit(named, later).agg(*counts).first().asDict()
 
 
 def _with_hit(pairs: DataFrame, later: DataFrame) -> DataFrame:
     return pairs.join(distinct_visits(later).withColumn("hit", F.lit(True)), _PAIR, "left").fillna({"hit": False})
 
 
-def count_hits(later: DataFrame, **lists: DataFrame) -> dict[str, int]:
-    """For each named list of (by_who, what_page), how many of its pairs occur in the later activity."""
-    named = union_all(rows.select(*_PAIR, F.lit(name).alias("list")) for name, rows in lists.items())
-    counts = [F.count_if(F.col("hit") & (F.col("list") == name)).alias(name) for name in lists]
-    return _with_hit(named, later).agg(*counts).first().asDict()
+def _features() -> dict[str, Column]:
+    """An offset and a slope for each reason; the intercept is the offset of popular pages."""
+    offsets = {reason: F.col("reason") == reason for reason in (_NEARBY, _VISITOR, _OWN)}
+    slopes = {
+        f"{reason}_strength": F.when(F.col("reason") == reason, F.log("strength")).otherwise(0.0)
+        for reason in (_POPULAR, _NEARBY, _VISITOR)
+    }
+    return offsets | slopes
+
+
+def _learn(candidates: DataFrame, later: DataFrame) -> LogisticModel:
+    features = _features()
+    outcomes = _with_hit(candidates, later).groupBy("reason", "strength", "hit").count()
+    return fit_logistic(outcomes.withColumns(features), list(features), "hit", copies="count")
+
+
+def _as_candidates(rows: DataFrame, reason: str, user: str, page: str, strength: str) -> DataFrame:
+    return rows.selectExpr(user, page, f"'{reason}'", f"double({strength})").toDF(*_PAIR, "reason", "strength")
+
+
+def _candidates(history: DataFrame, k: int) -> DataFrame:
+    """(by_who, what_page, reason, strength): each user's `k` strongest unvisited pages per reason."""
+    visits = materialize(history.groupBy(_PAIR).agg(F.count("*").alias("n")))
+    # A user's k most popular unvisited pages lie within the first k more than they have visited.
+    users, n_users = materialize_counted(visits.groupBy("by_who").agg((F.count("*") + k).alias("depth")))
+    audiences = visits.groupBy("what_page").agg((F.count("*") / max(n_users, 1)).alias("share"))
+    pages = materialize(with_running_totals(audiences, [F.desc("share"), F.col("what_page")], rank=F.lit(1)))
+    popular = _as_candidates(lookup(count_up(users, "depth", "rank"), pages, "rank"), _POPULAR, *_PAIR, "share")
+
+    visitors = _as_candidates(visits, _VISITOR, "what_page", "by_who", "n")
+    own = _as_candidates(users, _OWN, "by_who", "by_who", "1")
+    personal = lookup(visitors.union(own), users, "by_who", "left_semi")
+    personal = lookup(personal, pages, "what_page", "left_semi", skew_of=visitors)
+    unvisited = union_all([popular, personal]).join(visits, _PAIR, "left_anti")
+    strongest = top_per_group(unvisited, ["by_who", "reason"], k, F.desc("strength"), "what_page").drop("place")
+
+    nearby = two_step_suggestions(visits.where(F.col("by_who") != F.col("what_page")).select(_PAIR), k)
+    return materialize(union_all([strongest, _as_candidates(nearby, _NEARBY, "id", "suggested_id", "n_links")]))

@@ -8,7 +8,9 @@ from kithscope.functions.ticks import day_of
 from kithscope.operators.network import distinct_follows, is_view, rows_per_id, with_labels
 from kithscope.plans.ranking import top_per_group, top_ranked
 from kithscope.plans.shapes import with_computed_once
-from kithscope.plans.skew import lookup
+from kithscope.plans.skew import lookup, narrowed
+from kithscope.plans.workspace import materialize
+from kithscope.schemas import ACTIVITY_HEADER, PROFILE_HEADER
 
 TOP_PAGES = 10
 MOST_TOP_PAGES = 100_000
@@ -16,9 +18,6 @@ MOST_TOP_PAGES = 100_000
 # A follow-up belongs to a view if it comes at most this many ticks later.
 FOLLOW_UP_TICKS = 5
 
-# The values that mark a header line: field three of the log, field one of the profiles.
-ACTIVITY_HEADER, PROFILE_HEADER = "WhatPage", "ID"
-
 
 def page_visits(activity: DataFrame) -> DataFrame:
     """(id, visits) of every visited page. Each row of the log is a visit, repeats included."""
@@ -91,8 +90,8 @@ def top_pages_per_region(activity: DataFrame, profiles: DataFrame, k: int = TOP_
         .groupBy("region_code", "id")
         .agg(F.count("*").alias("visits"))
     )
-    leaders = top_per_group(visits, "region_code", k, F.desc("visits"), "id")
-    return with_labels(leaders, profiles, "nick_name").select(
+    leaders = materialize(top_per_group(visits, "region_code", k, F.desc("visits"), "id"))
+    return with_labels(leaders, narrowed(profiles, leaders, "id"), "nick_name").select(
         "region_code", "place", F.col("id").alias("what_page"), "nick_name", "visits"
     )
 
@@ -107,8 +106,9 @@ def trending_pages(activity: DataFrame, k: int = TOP_PAGES) -> DataFrame:
     )
     by_day = Window.partitionBy("what_page").orderBy("day_no")
     visited_yesterday = F.lag("day_no").over(by_day) == F.col("day_no") - 1
+    previous = F.when(visited_yesterday, F.lag("visitors").over(by_day)).otherwise(0)
     growing = (
-        audiences.withColumn("previous_visitors", F.when(visited_yesterday, F.lag("visitors").over(by_day)).otherwise(0))
+        audiences.withColumn("previous_visitors", previous)
         .withColumn("gain", F.col("visitors") - F.col("previous_visitors"))
         .where(F.col("gain") > 0)
     )

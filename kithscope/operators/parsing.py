@@ -14,7 +14,6 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from kithscope import schemas
 from kithscope.functions.text import split_fields, trimmed, typed_field
-from kithscope.operators.pages import ACTIVITY_HEADER
 from kithscope.plans.ranking import with_running_totals
 from kithscope.plans.shapes import union_all, with_computed_once
 from kithscope.plans.skew import lookup
@@ -43,6 +42,10 @@ def _with_status(typed: DataFrame, faults: Column) -> DataFrame:
     return typed.withColumn("status", faults.otherwise(OK)).drop("fields")
 
 
+def delivery_numbers(lines: DataFrame) -> list[int]:
+    return sorted(row["batch_no"] for row in lines.select("batch_no").distinct().collect())
+
+
 def without_accepted_text(parsed: DataFrame) -> DataFrame:
     """Keep `raw_line` only where a line is rejected, which halves the size of the rows."""
     return parsed.withColumn("raw_line", F.when(F.col("status") != OK, F.col("raw_line")))
@@ -73,7 +76,7 @@ def parse_activity(lines: DataFrame) -> DataFrame:
     """An action needs exactly five fields, four of them integers. A rejected line keeps no values."""
     faults = (
         F.when(F.size("fields") != len(schemas.ACTIVITY), FIELD_COUNT)
-        .when(trimmed(F.get("fields", 2)) == ACTIVITY_HEADER, HEADER)
+        .when(trimmed(F.get("fields", 2)) == schemas.ACTIVITY_HEADER, HEADER)
         .when(~_numbers_readable(schemas.ACTIVITY), BAD_NUMBER)
     )
     parsed = _with_status(_typed(lines, schemas.ACTIVITY), faults)

@@ -11,8 +11,8 @@ from kithscope.plans.frequent import frequent_values
 from kithscope.plans.skew import lookup
 from kithscope.plans.workspace import materialize
 
-# HyperLogLog with 2**14 registers: 0.8% standard error and at most 16 KiB; small sets take far less.
-PRECISION = 14
+# HyperLogLog with 2**13 registers: about 1.1% standard error and at most 8 KiB; small sets take far less.
+PRECISION = 13
 
 IDLE_PERCENTILES = (10, 25, 50, 75, 90, 99)
 _QUANTILE_ACCURACY = 10_000

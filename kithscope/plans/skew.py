@@ -76,6 +76,18 @@ def lookup(
     return hot.join(hot.scatter(facts), dimension, how)
 
 
+def narrowed(table: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
+    """Prepare a large table for a left or anti join from a stored one, by dropping rows that cannot match.
+
+    Such a join cannot broadcast its left side, so even a few rows would make Spark shuffle the whole
+    table. If their keys are small enough, they are broadcast to filter it at the scan.
+    """
+    keys = stored.select(_names(on))
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys.distinct()), _names(on), "left_semi")
+
+
 class RepeatedLookup:
     """A stored table prepared for many `lookup` joins on one key, as iterative algorithms make.
 

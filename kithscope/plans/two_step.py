@@ -8,10 +8,9 @@ not joined at all: each end records its hubs as bits, and ends with equal bits a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithscope.plans.shapes import union_all
 from kithscope.plans.sizing import fits_broadcast
 from kithscope.plans.skew import lookup, spread
-from kithscope.plans.workspace import materialize_counted
+from kithscope.plans.workspace import materialize, materialize_counted
 
 # A task joins at most about this many rows of one `via` from each side.
 TILE_ROWS = 1024
@@ -23,10 +22,13 @@ MOST_HUBS = 63
 # A rough number of paths per input row, for choosing partition counts.
 PATHS_PER_ROW = 16
 
+_TILE = ["via", "left_strip", "right_strip"]
+
 
 def _rows_per_via(left: DataFrame, right: DataFrame) -> DataFrame:
-    sides = union_all(rows.select("via", F.lit(flag).alias("is_left")) for rows, flag in ((left, True), (right, False)))
-    return sides.groupBy("via").agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+    sides = left.selectExpr("via", "true AS is_left").union(right.selectExpr("via", "false"))
+    is_left = F.col("is_left")
+    return sides.groupBy("via").agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
 
 
 def paths(left: DataFrame, right: DataFrame, origin: str) -> DataFrame:
@@ -37,23 +39,25 @@ def paths(left: DataFrame, right: DataFrame, origin: str) -> DataFrame:
     """
     if fits_broadcast(right):
         return spread(left, origin, growth=PATHS_PER_ROW).join(F.broadcast(right), "via")
-    crowded = _rows_per_via(left, right).where(F.greatest("n_left", "n_right") > TILE_ROWS)
-    strips = [F.greatest(F.ceil(F.col(f"n_{side}") / TILE_ROWS), F.lit(1)).alias(f"{side}_strips") for side in ("left", "right")]
-    grids, n_crowded = materialize_counted(crowded.select("via", *strips))
+    is_crowded = F.greatest("n_left", "n_right") > TILE_ROWS
+    crowded, n_crowded = materialize_counted(_rows_per_via(left, right).where(is_crowded))
     if not n_crowded:
         return spread(left, "via", growth=PATHS_PER_ROW).join(right, "via")
+    left, right = _tiled(left, crowded, "left", "right"), _tiled(right, crowded, "right", "left")
+    return spread(left, *_TILE, growth=PATHS_PER_ROW).join(right, _TILE).drop("left_strip", "right_strip")
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        gridded = lookup(rows, grids, "via", "left").fillna(1, ["left_strips", "right_strips"])
-        return gridded.select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_strips")).alias(f"{own}_strip"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1)).alias(f"{other}_strip"),
-        )
 
-    tile = ["via", "left_strip", "right_strip"]
-    joined = spread(tiled(left, "left", "right"), *tile, growth=PATHS_PER_ROW).join(tiled(right, "right", "left"), tile)
-    return joined.drop(*tile[1:])
+def _tiled(rows: DataFrame, crowded: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row in one strip of its own side, and repeat it for every strip of the other side."""
+
+    def strips(side: str) -> Column:
+        return F.greatest(F.ceil(F.col(f"n_{side}") / TILE_ROWS), F.lit(1))
+
+    return lookup(rows, crowded, "via", "left").select(
+        *rows.columns,
+        F.pmod(F.xxhash64(*rows.columns), strips(own)).alias(f"{own}_strip"),
+        F.explode(F.sequence(F.lit(0), strips(other) - 1)).alias(f"{other}_strip"),
+    )
 
 
 class Hubs:
@@ -94,9 +98,9 @@ def mask_matches(left: DataFrame, right: DataFrame, at_least: int = 1) -> DataFr
     """
 
     def by_bit(rows: DataFrame, mask: str) -> DataFrame:
-        bits = F.filter(F.sequence(F.lit(0), F.lit(MOST_HUBS - 1)), lambda bit: F.getbit(mask, bit) == 1)
+        bits = F.filter(F.sequence(F.lit(MOST_HUBS - 1), F.lit(0)), lambda bit: F.getbit(mask, bit) == 1)
         # The lowest of several shared bits cannot be among a mask's highest.
-        return rows.withColumn("via", F.explode(F.slice(F.reverse(bits), at_least, MOST_HUBS)))
+        return materialize(rows.withColumn("via", F.explode(F.slice(bits, at_least, MOST_HUBS))))
 
     is_lowest_shared = F.expr("left_mask & right_mask & (shiftleft(1L, via) - 1) = 0")
     matched = paths(by_bit(left, "left_mask"), by_bit(right, "right_mask"), "left_mask")

@@ -31,7 +31,8 @@ def page_visits_by_followers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAGE_VISITS_BY_FOLLOWERS_SQL = f"""
 WITH {sql.ACTIONS}, {sql.FOLLOWS}
-SELECT what_page, count(*) AS visits, count(*) FILTER (kind = 1) AS by_owner, count(*) FILTER (kind = 2) AS by_followers,
+SELECT what_page, count(*) AS visits, count(*) FILTER (kind = 1) AS by_owner,
+       count(*) FILTER (kind = 2) AS by_followers,
        count(*) FILTER (kind = 3) AS by_later_followers, count(*) FILTER (kind = 4) AS by_strangers
 FROM (SELECT what_page, CASE WHEN by_who = what_page THEN 1 WHEN since <= action_time THEN 2
                              WHEN since > action_time THEN 3 ELSE 4 END AS kind
@@ -47,7 +48,8 @@ def view_follow_up_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VIEW_FOLLOW_UP_RATE_SQL = f"""
 WITH {sql.ACTIONS}
-SELECT what_page, count(*) AS n_views, count(*) FILTER (engaged) AS engaged_views, engaged_views / n_views AS engaged_share
+SELECT what_page, count(*) AS n_views, count(*) FILTER (engaged) AS engaged_views,
+       engaged_views / n_views AS engaged_share
 FROM (SELECT what_page, EXISTS (
           FROM actions f WHERE f.by_who = v.by_who AND f.what_page = v.what_page
           AND NOT starts_with(f.action_type, 'viewed') AND f.action_time - v.action_time BETWEEN 0 AND 5) AS engaged
@@ -63,7 +65,8 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_SESSIONS_SQL = f"""
 WITH {_DATED},
 marked AS (
-    SELECT *, coalesce(action_time - lag(action_time) OVER (PARTITION BY by_who ORDER BY action_time) > 1800, true) AS opens
+    SELECT *, coalesce(action_time - lag(action_time) OVER (PARTITION BY by_who ORDER BY action_time) > 1800,
+           true) AS opens
     FROM dated)
 SELECT by_who, session_no, min(action_time) AS start_time, max(action_time) AS end_time, count(*) AS total_actions,
        count(DISTINCT what_page) AS distinct_pages
@@ -104,7 +107,8 @@ def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRENDING_PAGES_SQL = f"""
 WITH {_DATED},
-daily AS (SELECT day_no, what_page, count(DISTINCT by_who) AS visitors FROM dated WHERE what_page IS NOT NULL GROUP BY 1, 2)
+daily AS (SELECT day_no, what_page, count(DISTINCT by_who) AS visitors FROM dated WHERE what_page IS NOT NULL
+          GROUP BY 1, 2)
 SELECT day_no, (row_number() OVER (PARTITION BY day_no ORDER BY gain DESC, what_page))::INT AS place, * EXCLUDE (day_no)
 FROM (SELECT d.*, coalesce(e.visitors, 0) AS previous_visitors, d.visitors - previous_visitors AS gain
       FROM daily d LEFT JOIN daily e ON e.what_page = d.what_page AND e.day_no = d.day_no - 1)

@@ -28,7 +28,8 @@ def _iterations_sql(
     steps = "".join(
         f"""
     step{n} AS MATERIALIZED (
-        SELECT {n} AS iteration, cid, cid AS precedence, m.* EXCLUDE (cid), sqrt({sql.squared_distance("m", "c", scale)}) AS shift
+        SELECT {n} AS iteration, cid, cid AS precedence, m.* EXCLUDE (cid),
+               sqrt({sql.squared_distance("m", "c", scale)}) AS shift
         FROM (SELECT cid, avg(w) AS w, avg(x) AS x, avg(y) AS y, avg(z) AS z, count(*) AS n_points
               FROM (SELECT p.*, first(cid ORDER BY {sql.squared_distance("p", "c", scale)}, precedence) AS cid
                     FROM points p, (FROM step{n - 1} WHERE {sql.FINITE}) c, scale GROUP BY ALL) GROUP BY cid) m
@@ -46,7 +47,8 @@ def _iterations_sql(
     moves AS (
         SELECT n::INT AS n, (SELECT coalesce(max(shift), 0) FROM path WHERE iteration = n) AS shift
         FROM generate_series(1, {limit}) numbers(n)),
-    ending AS (SELECT coalesce(min(n), {limit}) AS rounds_run, count(*) > 0 AS converged FROM moves WHERE shift <= 0.001),
+    ending AS (SELECT coalesce(min(n), {limit}) AS rounds_run, count(*) > 0 AS converged FROM moves
+    WHERE shift <= 0.001),
     history AS (FROM path WHERE iteration <= (SELECT rounds_run FROM ending)),
     final AS (FROM path WHERE iteration = (SELECT rounds_run FROM ending)),
     labelled AS (
@@ -57,7 +59,9 @@ def _iterations_sql(
 
 
 def _run_job(spark: SparkSession, inputs: list[str], start_name: str, mode: str) -> DataFrame:
-    return clustering.kmeans(spark, *inputs, work_folder(spark), _RULE.max_rounds, _RULE.threshold, mode, start_name=start_name)
+    return clustering.kmeans(
+        spark, *inputs, work_folder(spark), _RULE.max_rounds, _RULE.threshold, mode, start_name=start_name
+    )
 
 
 def kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +156,8 @@ def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KMEANS_CHOOSE_K_SQL = " UNION ALL ".join(
     f"""({_iterations_sql(name)}
-    SELECT '{name}' AS set_name, (SELECT count(*) FROM step0)::INT AS k_start, (SELECT count(*) FROM final)::INT AS k_final,
+    SELECT '{name}' AS set_name, (SELECT count(*) FROM step0)::INT AS k_start,
+           (SELECT count(*) FROM final)::INT AS k_final,
            rounds_run, converged, (SELECT coalesce(sum(squared[1]), 0) FROM labelled) AS sse FROM ending)"""
     for name in _COMPARED_SETS
 )

@@ -13,7 +13,8 @@ _PROFILES = f"""delivered AS (
     FROM (SELECT *, {sql.fields()} AS f FROM profile_lines) WHERE len(f) >= 5 AND id IS NOT NULL)"""
 
 _FOLLOWS = f"""delivered AS (
-    SELECT line_id, batch_no, {sql.integer("f[1]")} AS col_rel, {sql.integer("f[2]")} AS id1, {sql.integer("f[3]")} AS id2,
+    SELECT line_id, batch_no, {sql.integer("f[1]")} AS col_rel, {sql.integer("f[2]")} AS id1,
+           {sql.integer("f[3]")} AS id2,
            {sql.integer("f[4]")} AS date_of_relation, nullif(f[5], '') AS descr
     FROM (SELECT *, {sql.fields()} AS f FROM follow_lines))"""
 
@@ -98,7 +99,8 @@ WITH {_PROFILES},
 merged AS (
     SELECT DISTINCT ON (id) id, nick_name, job_title, region_code, hobby
     FROM (FROM delivered UNION ALL BY NAME FROM user_profiles) ORDER BY batch_no DESC NULLS LAST, line_id DESC)
-SELECT m.*, CASE WHEN p.id IS NULL THEN 'inserted' WHEN p IS NOT DISTINCT FROM m THEN 'unchanged' ELSE 'updated' END AS outcome
+SELECT m.*, CASE WHEN p.id IS NULL THEN 'inserted' WHEN p IS NOT DISTINCT FROM m THEN 'unchanged'
+                 ELSE 'updated' END AS outcome
 FROM merged m LEFT JOIN user_profiles p ON p.id = m.id"""
 
 
@@ -109,7 +111,8 @@ def activity_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ACTIVITY_APPEND_SQL = f"""
 WITH {sql.PARSED_ACTIVITY}
-SELECT DISTINCT ON (action_id) action_id, by_who, what_page, action_type, action_time, {sql.period("action_time")} AS day_no
+SELECT DISTINCT ON (action_id) action_id, by_who, what_page, action_type, action_time,
+       {sql.period("action_time")} AS day_no
 FROM (FROM parsed WHERE status = 'ok' UNION ALL BY NAME FROM activity_log) ORDER BY batch_no NULLS FIRST, line_id"""
 
 

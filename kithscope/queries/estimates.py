@@ -11,7 +11,8 @@ from kithscope.queries.dataset import paths, read
 
 def approx_page_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's distinct visitors, estimated from stored daily sketches."""
-    return sketches.page_audience(upkeep.summarize_audiences(spark, *paths(data_dir, "activity_log"), work_folder(spark)))
+    daily = upkeep.summarize_audiences(spark, *paths(data_dir, "activity_log"), work_folder(spark))
+    return sketches.page_audience(daily)
 
 
 def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FOLLOW_SUGGESTIONS_SQL = f"""
 WITH {sql.FOLLOWS}
-SELECT id, (row_number() OVER (PARTITION BY id ORDER BY n_links DESC, suggested_id))::INT AS place, suggested_id, n_links
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY n_links DESC, suggested_id))::INT AS place, suggested_id,
+       n_links
 FROM (SELECT a.id1 AS id, b.id2 AS suggested_id, count(*) AS n_links
       FROM follows a JOIN follows b ON a.id2 = b.id1 AND a.id1 <> b.id2 GROUP BY 1, 2)
 ANTI JOIN follows ON id1 = id AND id2 = suggested_id QUALIFY place <= 5"""
@@ -46,7 +47,8 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPROX_SIMILAR_USERS_SQL = f"""
 WITH {sql.FOLLOWS}, sized AS (SELECT *, count(*) OVER (PARTITION BY id1) AS size FROM follows QUALIFY size >= 5)
-SELECT a.id1 AS a_id, b.id1 AS b_id, count(*) AS common_follows, count(*) / (max(a.size + b.size) - count(*)) AS similarity
+SELECT a.id1 AS a_id, b.id1 AS b_id, count(*) AS common_follows,
+       count(*) / (max(a.size + b.size) - count(*)) AS similarity
 FROM sized a JOIN sized b ON a.id2 = b.id2 AND a.id1 < b.id1 GROUP BY 1, 2 HAVING similarity >= 0.5"""
 
 
@@ -77,7 +79,8 @@ _RANK_STEPS = "".join(
 scores{n + 1} AS MATERIALIZED (
     SELECT id, n_follows, 0.15 + 0.85 * (coalesce(received, 0) + avg(if(n_follows = 0, score, 0)) OVER ()) AS score
     FROM scores{n} LEFT JOIN (
-        SELECT id2 AS id, sum(score / n_follows) AS received FROM follows JOIN scores{n} ON id = id1 GROUP BY 1) USING (id))"""
+        SELECT id2 AS id, sum(score / n_follows) AS received FROM follows JOIN scores{n} ON id = id1
+        GROUP BY 1) USING (id))"""
     for n in range(20)
 )
 INFLUENCE_RANK_SQL = f"""

@@ -34,7 +34,8 @@ def profile_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 PROFILE_REFERENCE_AUDIT_SQL = " UNION ALL ".join(
     f"""
     SELECT '{column}' AS column_name, count(*) AS n_rows, count(*) - count({column}) AS null_rows,
-           count({column}) FILTER (id IS NULL) AS unknown_rows, count(DISTINCT {column}) FILTER (id IS NULL) AS unknown_ids,
+           count({column}) FILTER (id IS NULL) AS unknown_rows,
+           count(DISTINCT {column}) FILTER (id IS NULL) AS unknown_ids,
            (SELECT count(*) FROM user_profiles ANTI JOIN {table} ON id = {column}) AS unused_profiles
     FROM {table} LEFT JOIN user_profiles ON id = {column}"""
     for table, columns in {"follow_edges": ("id1", "id2"), "activity_log": ("by_who", "what_page")}.items()
@@ -49,12 +50,15 @@ def profile_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROFILE_SCORECARD_SQL = f"""
 WITH {sql.FOLLOWED_PROFILES}
-SELECT id, nick_name, followers, (SELECT count(*) FROM follow_edges WHERE id1 = id) AS follows_made, acting.*, visited.*,
+SELECT id, nick_name, followers, (SELECT count(*) FROM follow_edges WHERE id1 = id) AS follows_made, acting.*,
+       visited.*,
        followers > avg(followers) OVER () AS is_popular, coalesce(last_action_time < 997840, true) AS is_outdated
 FROM followed_profiles,
-     LATERAL (SELECT count(*) AS actions, count(DISTINCT what_page) AS pages_visited, max(action_time) AS last_action_time
+     LATERAL (SELECT count(*) AS actions, count(DISTINCT what_page) AS pages_visited,
+                     max(action_time) AS last_action_time
               FROM activity_log WHERE by_who = id) acting,
-     LATERAL (SELECT count(*) AS visits, count(DISTINCT by_who) AS visitors FROM activity_log WHERE what_page = id) visited"""
+     LATERAL (SELECT count(*) AS visits, count(DISTINCT by_who) AS visitors FROM activity_log
+              WHERE what_page = id) visited"""
 
 
 def profile_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +71,8 @@ WITH {sql.ACTIVE}
 SELECT ['region_code,hobby,job_title', 'region_code,hobby', 'region_code,job_title', 'region_code', 'hobby,job_title',
         'hobby', 'job_title', 'all'][grouping(region_code, hobby, job_title) + 1] AS grouped_by,
        region_code, hobby, job_title, count(*) AS n_profiles, count(*) - count(active.id) AS n_outdated
-FROM user_profiles p LEFT JOIN active ON active.id = p.id GROUP BY CUBE (region_code, hobby, job_title) HAVING count(*) > 0"""
+FROM user_profiles p LEFT JOIN active ON active.id = p.id
+GROUP BY CUBE (region_code, hobby, job_title) HAVING count(*) > 0"""
 
 
 def top_followed_per_hobby(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +82,10 @@ def top_followed_per_hobby(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_FOLLOWED_PER_HOBBY_SQL = f"""
 WITH {sql.FOLLOWED_PROFILES}
-SELECT hobby, (row_number() OVER (PARTITION BY hobby ORDER BY followers DESC, id))::INT AS place, id, nick_name, followers
-FROM (SELECT * REPLACE ({sql.folded("hobby")} AS hobby) FROM followed_profiles) WHERE hobby IS NOT NULL QUALIFY place <= 10"""
+SELECT hobby, (row_number() OVER (PARTITION BY hobby ORDER BY followers DESC, id))::INT AS place, id, nick_name,
+       followers
+FROM (SELECT * REPLACE ({sql.folded("hobby")} AS hobby) FROM followed_profiles) WHERE hobby IS NOT NULL
+QUALIFY place <= 10"""
 
 
 def popular_within_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def hobby_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOBBY_FREQUENCY_SQL = "SELECT hobby, count(*) AS frequency FROM user_profiles GROUP BY hobby"
 
-_VISITS = "visits AS (SELECT what_page AS id, count(*) AS visits FROM activity_log WHERE what_page IS NOT NULL GROUP BY 1)"
+_VISITS = """visits AS (
+    SELECT what_page AS id, count(*) AS visits FROM activity_log WHERE what_page IS NOT NULL GROUP BY 1)"""
 
 
 def top_pages_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,8 @@ def follower_count_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FOLLOWER_COUNT_ALL_SQL = f"""
 SELECT {sql.label("nick_name")}, coalesce(n, 0) AS followers
-FROM (SELECT id2, count(*) AS n FROM follow_edges WHERE id2 IS NOT NULL GROUP BY 1) FULL JOIN user_profiles p ON id = id2"""
+FROM (SELECT id2, count(*) AS n FROM follow_edges WHERE id2 IS NOT NULL GROUP BY 1)
+FULL JOIN user_profiles p ON id = id2"""
 
 
 def follower_count_known(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +183,8 @@ def outdated_relative(spark: SparkSession, data_dir: str) -> DataFrame:
 OUTDATED_RELATIVE_SQL = """
 SELECT * FROM (SELECT unnest([7776000, 2160])::BIGINT AS window_ticks, id, nick_name FROM user_profiles)
 WHERE NOT EXISTS (
-    FROM activity_log WHERE by_who = id AND action_time >= (SELECT max(action_time) FROM activity_log) - window_ticks)"""
+    FROM activity_log WHERE by_who = id AND action_time >= (SELECT max(action_time)
+    FROM activity_log) - window_ticks)"""
 
 
 def one_way_same_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def stream_user_access_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_USER_ACCESS_STATS_SQL = """
-SELECT by_who, count(*) AS total_actions, count(DISTINCT what_page) AS distinct_pages, max(action_time) AS last_action_time
+SELECT by_who, count(*) AS total_actions, count(DISTINCT what_page) AS distinct_pages,
+       max(action_time) AS last_action_time
 FROM activity_log WHERE by_who IS NOT NULL GROUP BY 1"""
 
 
@@ -84,7 +85,8 @@ def stream_view_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_VIEW_FOLLOW_UPS_SQL = f"""
 WITH {sql.ACTIONS}
-SELECT v.action_id AS view_id, f.action_id AS follow_up_id, by_who, what_page, f.action_time - v.action_time AS lag_ticks
+SELECT v.action_id AS view_id, f.action_id AS follow_up_id, by_who, what_page,
+       f.action_time - v.action_time AS lag_ticks
 FROM actions v JOIN actions f USING (by_who, what_page)
 WHERE starts_with(v.action_type, 'viewed') AND NOT starts_with(f.action_type, 'viewed') AND lag_ticks BETWEEN 0 AND 5"""
 

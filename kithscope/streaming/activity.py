@@ -15,6 +15,7 @@ from kithscope.operators.pages import FOLLOW_UP_TICKS, TOP_PAGES, complete_actio
 from kithscope.operators.staleness import NINETY_DAYS_IN_HOURS
 from kithscope.plans.ranking import top_per_group
 from kithscope.plans.shapes import run_together, union_all
+from kithscope.plans.skew import narrowed
 from kithscope.plans.workspace import materialized
 from kithscope.sources.inputs import read_profiles
 from kithscope.sources.tables import AppendTable, KeyedTable, differences
@@ -22,17 +23,21 @@ from kithscope.streaming.runner import FileStream, Pace, first_arrivals
 
 
 def ingest_activity(spark: SparkSession, lines: str, target: str, *, pace: Pace = Pace()) -> DataFrame:
-    """Validate arriving activity lines, store the first line of each action and quarantine rejected lines."""
+    """Validate arriving activity lines, store the first line of each action and quarantine rejected lines.
+
+    Files must arrive in `line_id` order. The stored table itself tells which actions are known.
+    """
     source = FileStream(spark, lines, schemas.LINES, target, pace)
     parsed = parsing.without_accepted_text(parsing.parse_activity(source.rows))
-    layout = parsed.select(*schemas.ACTIVITY.names, "line_id").schema
-    actions = AppendTable(spark, f"{target}/actions", layout)
+    actions = AppendTable(spark, f"{target}/actions", parsed.select(*schemas.ACTIVITY.names, "line_id").schema)
     quarantine = AppendTable(spark, f"{target}/quarantine", parsing.rejected(parsed).schema)
 
     def store(new_lines: DataFrame, batch: int) -> None:
         with materialized(new_lines) as arrived:
-            new = increments.first_unseen(parsing.accepted(arrived, "batch_no"), actions.read(before=batch), "action_id")
-            run_together(spark, lambda: actions.write(batch, new), lambda: quarantine.write(batch, parsing.rejected(arrived)))
+            accepted = parsing.accepted(arrived, "batch_no")
+            unseen = increments.first_unseen(accepted, actions.read(before=batch), "action_id")
+            rejected = parsing.rejected(arrived)
+            run_together(spark, lambda: actions.write(batch, unseen), lambda: quarantine.write(batch, rejected))
 
     source.run(parsed, "append", store)
     return actions.read()
@@ -54,20 +59,22 @@ def top_pages(
     """
     source = FileStream(spark, activity, schemas.ACTIVITY, target, pace)
     window_start = (period_of("action_time", window) * window).alias("window_start")
-    visits = first_arrivals(source.rows.select("action_id", window_start, "what_page").dropna(), "action_id")
-    counts = visits.groupBy("window_start", "what_page").agg(F.count("*").alias("visits"))
+    visits = source.rows.select("action_id", window_start, F.col("what_page").alias("id")).dropna()
+    counts = first_arrivals(visits, "action_id").groupBy("window_start", "id").agg(F.count("*").alias("visits"))
     layout = "window_start bigint, place int, what_page bigint, nick_name string, visits bigint"
     board = KeyedTable(spark, f"{target}/leaderboard", layout, key=["window_start", "place"])
-    owners = read_profiles(spark, profiles)
+    owners = read_profiles(spark, profiles).select("id", "nick_name")
 
-    def store(updates: DataFrame, batch: int) -> None:
-        with materialized(top_per_group(updates, "window_start", k, F.desc("visits"), "what_page")) as changed:
-            windows = changed.select("window_start").distinct()
-            old_leaders = board.read(before=batch).join(windows, "window_start", "left_semi")
-            contenders = union_all([old_leaders, changed])
-            latest = contenders.groupBy("window_start", F.col("what_page").alias("id")).agg(F.max("visits").alias("visits"))
-            leaders = top_per_group(latest, "window_start", k, F.desc("visits"), "id")
-            board.upsert(batch, with_labels(leaders, owners, "nick_name").withColumnRenamed("id", "what_page"))
+    def store(changed: DataFrame, batch: int) -> None:
+        with materialized(top_per_group(changed, "window_start", k, F.desc("visits"), "id")) as risers:
+            named = with_labels(risers, narrowed(owners, risers, "id"), "nick_name")
+            old_leaders = board.read(before=batch).join(risers, "window_start", "left_semi")
+            contenders = (
+                union_all([old_leaders, named.withColumnRenamed("id", "what_page")])
+                .groupBy("window_start", "what_page")
+                .agg(F.max("visits").alias("visits"), F.max_by("nick_name", "visits").alias("nick_name"))
+            )
+            board.upsert(batch, top_per_group(contenders, "window_start", k, F.desc("visits"), "what_page"))
 
     source.run(counts, "update", store)
     return board.read()
@@ -82,11 +89,11 @@ def user_access_stats(spark: SparkSession, activity: str, target: str, *, pace:
     actions = source.rows.where(F.col("by_who").isNotNull())
     new_pages = first_arrivals(actions.select("by_who", "what_page").dropna(), "by_who", "what_page")
     totals = (
-        union_all([actions.select("by_who", "action_time"), new_pages])
+        union_all([actions.select("by_who", "action_time"), new_pages.toDF("by_who", "new_page")])
         .groupBy("by_who")
         .agg(
-            F.count_if(F.col("what_page").isNull()).alias("total_actions"),
-            F.count("what_page").alias("distinct_pages"),
+            F.count_if(F.col("new_page").isNull()).alias("total_actions"),
+            F.count("new_page").alias("distinct_pages"),
             F.max("action_time").alias("last_action_time"),
         )
     )
@@ -113,21 +120,25 @@ def region_traffic(
     if window % slide:
         raise ValueError("the window must be a multiple of the slide")
     source = FileStream(spark, activity, schemas.ACTIVITY, target, pace)
-    actions = source.rows.select("action_id", "by_who", period_of("action_time", slide).alias("slot"), is_view().alias("is_view"))
+    slide_start = (period_of("action_time", slide) * slide).alias("slide_start")
+    actions = source.rows.select("action_id", F.col("by_who").alias("id"), slide_start, is_view().alias("is_view"))
     layout = "window_start bigint, region_code int, actions bigint, n_views bigint"
     traffic = KeyedTable(spark, f"{target}/traffic", layout, key=["window_start", "region_code"])
-    regions = read_profiles(spark, profiles).select(F.col("id").alias("by_who"), "region_code")
+    regions = read_profiles(spark, profiles).select("id", "region_code")
+    counts = [F.count("*").alias("actions"), F.count_if("is_view").alias("n_views")]
     sums = [F.sum(name).alias(name) for name in ("actions", "n_views")]
+    starts = F.sequence(F.col("slide_start") - (window - slide), "slide_start", F.lit(slide))
+    window_start = F.explode(starts).alias("window_start")
 
     def store(new: DataFrame, batch: int) -> None:
-        per_user = new.groupBy("by_who", "slot").agg(F.count("*").alias("actions"), F.count_if("is_view").alias("n_views"))
-        per_region = per_user.join(regions, "by_who", "left").groupBy("region_code", "slot").agg(*sums)
-        starts = F.sequence(F.col("slot") * slide - (window - slide), F.col("slot") * slide, F.lit(slide))
-        with materialized(per_region.withColumn("window_start", F.explode(starts))) as added:
-            so_far = traffic.read(before=batch).join(added.select("window_start").distinct(), "window_start", "left_semi")
+        with materialized(new.groupBy("id", "slide_start").agg(*counts)) as per_user:
+            located = per_user.join(narrowed(regions, per_user, "id"), "id", "left")
+            added = located.groupBy("region_code", "slide_start").agg(*sums).select("*", window_start)
+            windows = per_user.select("slide_start").distinct().select(window_start)
+            so_far = traffic.read(before=batch).join(windows, "window_start", "left_semi")
             traffic.upsert(batch, union_all([added, so_far]).groupBy(traffic.key).agg(*sums))
 
-    source.run(first_arrivals(actions.dropna(subset="slot"), "action_id"), "append", store)
+    source.run(first_arrivals(actions.dropna(subset="slide_start"), "action_id"), "append", store)
     return traffic.read()
 
 
@@ -145,15 +156,15 @@ def inactivity_alerts(
     layout = "by_who bigint, silent_since bigint, returned_at bigint"
     alerts = KeyedTable(spark, f"{target}/alerts", layout, key=["by_who", "silent_since"])
 
-    def store(changed: DataFrame, batch: int) -> None:
-        spans.upsert(batch, changed)
+    def store(updates: DataFrame, batch: int) -> None:
+        spans.upsert(batch, updates)
         earlier, changed = spans.read(before=batch), spans.changed_in(batch)
         was_newest, just_seen = (rows.agg(F.max("last_time")).first()[0] for rows in (earlier, changed))
         if just_seen is None:
             return
-        newest = just_seen if was_newest is None else max(was_newest, just_seen)
-        current, standing = spans.read(before=batch + 1), alerts.read(before=batch)
+        newest, current, standing = just_seen, spans.read(before=batch + 1), alerts.read(before=batch)
         if was_newest is not None:
+            newest = max(was_newest, just_seen)
             now_overdue = earlier.where(F.col("last_time").between(was_newest - silence, newest - silence - 1))
             users = union_all([changed, now_overdue]).select("by_who").distinct()
             current, standing = (rows.join(users, "by_who", "left_semi") for rows in (current, standing))
@@ -173,12 +184,12 @@ def view_follow_ups(
     """
     source = FileStream(spark, activity, schemas.ACTIVITY, target, pace)
     actions = complete_actions(source.rows)
+    slot_ticks = within + 1
 
-    def side(role: str, wanted: bool, reach: int) -> DataFrame:
-        rows = first_arrivals(actions.where(F.col("is_view") == wanted).drop("is_view"), "action_id")
-        slot = period_of("action_time", within + 1)
-        reaches_previous = F.pmod("action_time", F.lit(within + 1)) < reach
-        return rows.select(
+    def side(rows: DataFrame, role: str, reach: int) -> DataFrame:
+        slot = period_of("action_time", slot_ticks)
+        reaches_previous = F.pmod("action_time", F.lit(slot_ticks)) < reach
+        return first_arrivals(rows.drop("is_view"), "action_id").select(
             "by_who",
             "what_page",
             F.explode(F.sequence(slot - reaches_previous.cast("bigint"), slot)).alias("slot"),
@@ -186,9 +197,10 @@ def view_follow_ups(
             F.col("action_time").alias(f"{role}_time"),
         )
 
+    views = side(actions.where(F.col("is_view")), "view", reach=0)
+    follow_ups = side(actions.where(~F.col("is_view")), "follow_up", reach=within)
     matched = (
-        side("view", True, 0)
-        .join(side("follow_up", False, within), ["by_who", "what_page", "slot"])
+        views.join(follow_ups, ["by_who", "what_page", "slot"])
         .selectExpr("view_id", "follow_up_id", "by_who", "what_page", "follow_up_time - view_time AS lag_ticks")
         .where(F.col("lag_ticks").between(0, within))
     )

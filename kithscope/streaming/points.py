@@ -8,7 +8,7 @@ from kithscope import schemas
 from kithscope.jobs.clustering import read_start
 from kithscope.operators import parsing
 from kithscope.operators.clustering.centres import Centres
-from kithscope.operators.clustering.points import PointBlocks
+from kithscope.operators.clustering.online import OnlineKMeans
 from kithscope.operators.clustering.results import nearest_centre
 from kithscope.plans.shapes import small_table, union_all
 from kithscope.plans.workspace import materialized
@@ -16,8 +16,6 @@ from kithscope.schemas import AXES
 from kithscope.sources.tables import AppendTable, KeyedTable
 from kithscope.streaming.runner import FileStream, Pace
 
-_SUMS = [f"sum_{axis}" for axis in AXES]
-
 
 def cluster_totals(
     spark: SparkSession, points: str, centres: str, target: str, *, start_name: str | None = None, pace: Pace = Pace()
@@ -42,44 +40,47 @@ def cluster_totals(
     return totals.read().selectExpr("cid", "n_points", "sum_distance / n_points AS mean_distance", "max_distance")
 
 
+class _SavedCentres:
+    """Every state of an online K-means, each marked with the (micro-batch, delivery) that led to it."""
+
+    def __init__(self, spark: SparkSession, path: str, start: Centres):
+        position = ", ".join(f"{axis} double" for axis in AXES)
+        layout = f"applied array<bigint>, slot int, cid string, {position}, n_points bigint, sums array<double>"
+        self._states = AppendTable(spark, path, layout)
+        if rows := sorted(self.latest().collect(), key=lambda row: row["slot"]):
+            sizes, sums = (np.array([row[name] for row in rows]) for name in ("n_points", "sums"))
+            self.model, self.applied = OnlineKMeans(start, sizes, sums), tuple(rows[0]["applied"])
+        else:
+            self.save(OnlineKMeans.starting_at(start), applied=())
+
+    def latest(self) -> DataFrame:
+        return self._states.read_batches(self._states.batches()[-1:])
+
+    def save(self, model: OnlineKMeans, applied: tuple[int, ...]) -> None:
+        facts = zip(model.centres.rows(), model.sizes.tolist(), model.sums.tolist())
+        rows = [(applied, slot, *centre, size, sums) for slot, (centre, size, sums) in enumerate(facts)]
+        state = small_table(self._states.spark, rows, self._states.schema)
+        self._states.write(max(self._states.batches(), default=-1) + 1, state.coalesce(1))
+        self.model, self.applied = model, applied
+
+
 def kmeans_online(
     spark: SparkSession, lines: str, centres: str, target: str, *, start_name: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Move each centre to the mean of all points it has received, one delivery of point lines at a time.
 
-    The centres are saved after each delivery together with the micro-batch and delivery that they
-    include, which is how a replayed micro-batch knows what to skip. Lines of a delivery that arrive
-    in a later micro-batch than the rest are applied as a delivery of their own.
+    The centres are saved after each delivery, and a replayed micro-batch skips the deliveries that they
+    include. Lines that arrive in a later micro-batch than the rest of their delivery count as a new one.
     """
     source = FileStream(spark, lines, schemas.LINES, target, pace)
-    start = read_start(spark, centres, start_name)
-    if not start:
-        raise ValueError("K-means needs at least one start centre")
-    doubles = ", ".join(f"{name} double" for name in (*AXES, *_SUMS))
-    layout = f"micro_batch bigint, batch_no int, slot int, cid string, n_points bigint, {doubles}"
-    states = AppendTable(spark, f"{target}/centres", layout)
-
-    def save(applied: tuple[int, int], sizes: np.ndarray, sums: np.ndarray) -> None:
-        positions = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], start.positions)
-        values = zip(start.ids, sizes.tolist(), np.hstack([positions, sums]).tolist())
-        rows = [(*applied, slot, cid, size, *numbers) for slot, (cid, size, numbers) in enumerate(values)]
-        states.write(len(states.batches()), small_table(spark, rows, layout).coalesce(1))
-
-    def latest() -> DataFrame:
-        return states.read_batches(states.batches()[-1:])
+    saved = _SavedCentres(spark, f"{target}/centres", read_start(spark, centres, start_name))
 
     def store(new: DataFrame, micro_batch: int) -> None:
         with materialized(new) as arrived:
-            for (delivery,) in sorted(arrived.select("batch_no").distinct().collect()):
-                state = sorted(latest().collect(), key=lambda row: row["slot"])
-                if (micro_batch, delivery) <= (state[0]["micro_batch"], state[0]["batch_no"]):
-                    continue
-                positions, sums = (np.array([[row[name] for name in names] for row in state]) for names in (AXES, _SUMS))
-                with PointBlocks(arrived.where(F.col("batch_no") == delivery)) as blocks:
-                    [gained] = blocks.totals([Centres(start.ids, positions)])
-                save((micro_batch, delivery), gained.sizes + [row["n_points"] for row in state], gained.sums + sums)
-
-    if not states.batches():
-        save((-1, 0), np.zeros(len(start), int), np.zeros_like(start.positions))
+            for delivery in parsing.delivery_numbers(arrived):
+                if (micro_batch, delivery) > saved.applied:
+                    delivered = arrived.where(F.col("batch_no") == delivery)
+                    saved.save(saved.model.after(delivered), applied=(micro_batch, delivery))
+
     source.run(parsing.accepted(parsing.parse_points(source.rows), "batch_no"), "append", store)
-    return latest().select("cid", *AXES, "n_points")
+    return saved.latest().select("cid", *AXES, "n_points")

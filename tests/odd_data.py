@@ -5,12 +5,16 @@ import random
 
 _BIG = 2**53 + 1
 _IDS = [-7, 0, *range(1, 31), 2**33, _BIG, _BIG + 1, 2**63 - 1, -(2**63)]
-_NAMES = [None, "", "N/A", " ann ", "\tann", "ann ", "Ann", "zoë", "～", "🦊", 'say "hi"', "a,b", "x" * 300]
-_HOBBIES = [None, "", " ", "Swimming", "Swimming", "SWIMMING", "\tswimming ", "Swimming ", "Swimming laps", "Écoute"]
+_NAMES = [None, "", "N/A", " ann ", "\tann", "ann\xa0", "Ann", "zoë", "～", "🦊", 'say "hi"', "a,b", "x" * 300]
+_HOBBIES = [None, "", " ", "Swimming", "Swimming", "SWIMMING", "\tswimming ", "Swimming\xa0", "Swimming laps", "Écoute"]
 _TYPES = [None, "viewed it", "viewed it", "viewed", " viewed it", "Viewed it", "poked", ""]
 # Times at and around the edges of days, windows, sessions, silences, forecasts and the cutoff.
-_TIMES = [None, -86_401, -1, 0, 900, 1800, 3600, 3601, 5761, 7922, 86_399, 604_800, 799_999, 997_835, 997_840, 1_000_000]
-_NUMBERS = ["", " 7 ", "+12", "0012", "-3", "12.0", "12x", "n/a", "1e3", "١٢", "3000000000", "9223372036854775808", "\x7f5"]
+_TIMES = [
+    None, -86_401, -1, 0, 900, 1800, 3600, 3601, 5761, 7922, 86_399, 604_800, 799_999, 997_835, 997_840, 1_000_000
+]
+_NUMBERS = [
+    "", " 7 ", "+12", "0012", "-3", "12.0", "12x", "n/a", "1e3", "١٢", "3000000000", "9223372036854775808", "\x7f5"
+]
 _DECIMALS = ["", "NaN", "Infinity", "1e999", "1.", ".5", "-2.5E+2", "+4", " 3\t", "1d", "0x10", ".", "1e"]
 
 
@@ -43,7 +47,11 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     def point():
         return tuple(float(generator.randint(-3, 3) * scale) for scale in (1, 100, 0, 10))
 
-    profiles = [(n, pick(_NAMES), pick(_NAMES), pick([None, -1, 1, 1, 1, 2, 99]), pick(_HOBBIES)) for n in [*_IDS[::-1][:-4], 77]]
+    profiles = [
+        (n, pick(_NAMES), pick(_NAMES), pick([None, -1, 1, 1, 1, 2, 99]), pick(_HOBBIES)) for n in [
+            *_IDS[::-1][:-4], 77
+        ]
+    ]
     actions = [(n, user(), user(), pick(_TYPES), time()) for n in range(500)]
     actions += [(500 + n, 3, 3, pick(_TYPES), 100 + n // 2) for n in range(20)]
     points = [point() for _ in range(120)] + [(1.0, 100.0, 0.0, 10.0)] * 40 + [(90.0, 9000.0, 0.0, 0.0)]
@@ -70,13 +78,25 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "data_points": points,
         "start_centres": centres,
         "profile_lines": _lines(
-            generator, "p", "ID,Nick,Job,Region,Hobby", lambda: [pick([*_IDS, 500]), pick(text), "cook", 1, pick(text)], _NUMBERS
+            generator,
+            "p",
+            "ID,Nick,Job,Region,Hobby",
+            lambda: [pick([*_IDS, 500]), pick(text), "cook", 1, pick(text)],
+            _NUMBERS,
         ),
         "follow_lines": _lines(
-            generator, "f", "ColRel,ID1,ID2,Date,Desc", lambda: [generator.randint(590, 650), pick(_IDS), pick([*_IDS, 500]), 5, pick(text)], _NUMBERS
+            generator,
+            "f",
+            "ColRel,ID1,ID2,Date,Desc",
+            lambda: [generator.randint(590, 650), pick(_IDS), pick([*_IDS, 500]), 5, pick(text)],
+            _NUMBERS,
         ),
         "activity_lines": _lines(
-            generator, "a", "ActionId,ByWho,WhatPage,Type,Time", lambda: [generator.randint(510, 560), pick(_IDS), pick(_IDS), pick(text), pick(_TIMES[1:])], [*_NUMBERS, " WhatPage"]
+            generator,
+            "a",
+            "ActionId,ByWho,WhatPage,Type,Time",
+            lambda: [generator.randint(510, 560), pick(_IDS), pick(_IDS), pick(text), pick(_TIMES[1:])],
+            [*_NUMBERS, " WhatPage"],
         ),
         "point_lines": _lines(generator, "x", "w,x,y,z", point, _DECIMALS),
         "centre_lines": [(n, 1, *line) for n, line in enumerate(centre_lines)],

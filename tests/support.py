@@ -39,7 +39,9 @@ def write_lines(path: Path, *lines: str, end: str = "\n") -> str:
 
 def output_lines(folder: Path | str) -> list[str]:
     """The lines of a text output, part after part."""
-    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]
+    return [
+        line for part in sorted(Path(folder).glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]
+    ]
 
 
 def follows_of(spark: SparkSession, pairs: Iterable[tuple]) -> DataFrame:

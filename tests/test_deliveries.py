@@ -9,7 +9,9 @@ from kithscope.sources.tables import AppendTable
 from tests.support import assert_matches_sql, assert_rows, write_lines
 
 
-@pytest.mark.parametrize(("job", "table"), [(loading.load_profiles, "profile_lines"), (loading.load_activity, "activity_lines")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(loading.load_profiles, "profile_lines"), (loading.load_activity, "activity_lines")]
+)
 def test_every_line_is_either_stored_or_quarantined_also_on_a_second_load(spark, odd_dir, tmp_path, job, table):
     outputs = str(tmp_path / "table"), str(tmp_path / "quarantine")
     for _ in range(2):
@@ -46,15 +48,23 @@ def test_a_strict_check_names_the_first_bad_file_and_line(spark, tmp_path):
     [
         (merging.upsert_profiles, ("user_profiles", "profile_lines"), "changes", deliveries.PROFILE_UPSERT_SQL),
         (merging.append_activity, ("activity_log", "activity_lines"), "activity", deliveries.ACTIVITY_APPEND_SQL),
-        (merging.refresh_follower_counts, ("follow_edges", "follow_lines"), "changes", deliveries.FOLLOWER_COUNT_REFRESH_SQL),
+        (
+            merging.refresh_follower_counts,
+            ("follow_edges", "follow_lines"),
+            "changes",
+            deliveries.FOLLOWER_COUNT_REFRESH_SQL,
+        ),
     ],
     ids=["profiles", "activity", "follower counts"],
 )
-def test_a_merge_stopped_within_a_delivery_ends_as_an_unbroken_one(spark, odd_dir, tmp_path, job, tables, last_write, statement):
+def test_a_merge_stopped_within_a_delivery_ends_as_an_unbroken_one(
+    spark, odd_dir, tmp_path, job, tables, last_write, statement
+):
     write = AppendTable.write
 
     def stop_in_second_delivery(table, batch, rows):
         if batch == 2 and table.path.endswith(last_write):
+            # Made-up content that stands for an interrupted write.
             write_lines(tmp_path / table.path / "batch=2" / "part-0.parquet", "half written")
             raise InterruptedError
         write(table, batch, rows)
@@ -82,7 +92,10 @@ def test_text_files_are_merged_as_numbered_deliveries(spark, tmp_path):
 
     deliver(1, "1,ann,pilot,7,Dancing", "2,bob,pilot,7,Dancing")
     merged = deliver(3, "3,cy,cook,7,Dancing", "2,bob,cook,7,Dancing", "3,cy,baker,7,Dancing")
-    assert_rows(merged.select("id", "job_title", "outcome"), [(1, "pilot", "updated"), (2, "cook", "unchanged"), (3, "baker", "inserted")])
+    assert_rows(
+        merged.select("id", "job_title", "outcome"),
+        [(1, "pilot", "updated"), (2, "cook", "unchanged"), (3, "baker", "inserted")],
+    )
     with pytest.raises(ValueError, match="too late"):
         deliver(2, "1,ann,baker,7,Dancing")
 

@@ -37,7 +37,9 @@ def test_page_audiences(spark, data_dir):
 
 def test_stored_sketches_answer_for_any_span_of_days(spark, small_dir, tmp_path):
     upkeep.summarize_audiences(spark, *paths(small_dir, "activity_log"), str(tmp_path / "daily"))
-    estimated = upkeep.estimate_audiences(spark, str(tmp_path / "daily"), str(tmp_path / "out"), first_day=3, last_day=6)
+    estimated = upkeep.estimate_audiences(
+        spark, str(tmp_path / "daily"), str(tmp_path / "out"), first_day=3, last_day=6
+    )
     assert_close_counts(estimated, audience_sql("day_no BETWEEN 3 AND 6"), small_dir)
 
 
@@ -74,8 +76,11 @@ def test_idle_time_quantiles(spark, data_dir):
     SELECT region_code, list((SELECT max(action_time) FROM activity_log) - last_time)
     FROM (SELECT by_who AS id, max(action_time) AS last_time FROM activity_log GROUP BY 1) JOIN user_profiles USING (id)
     WHERE region_code IS NOT NULL AND last_time IS NOT NULL GROUP BY 1"""
-    idle_times, found = dict(run_sql(statement, data_dir)[1]), estimates.approx_idle_time_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == [(region, pct) for region in sorted(idle_times) for pct in (10, 25, 50, 75, 90, 99)]
+    idle_times = dict(run_sql(statement, data_dir)[1])
+    found = estimates.approx_idle_time_quantiles(spark, data_dir).collect()
+    assert sorted(row[:2] for row in found) == [
+        (region, pct) for region in sorted(idle_times) for pct in (10, 25, 50, 75, 90, 99)
+    ]
     for region, pct, n_users, idle in found:
         times = idle_times[region]
         assert n_users == len(times) and idle in times

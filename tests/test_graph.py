@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from kithscope.operators.graph import cohesion, influence, neighbours, overlap
 from kithscope.plans import skew, two_step
@@ -43,7 +42,7 @@ def test_hub_masks_tiles_and_shortlists_leave_the_result_exact(spark, hub_dir, m
 
 def test_an_account_that_follows_back_everyone_does_not_pair_up_its_followers(spark):
     fans = spark.range(1, 100_001)
-    follows = fans.selectExpr("id AS id1", "0L AS id2").union(fans.selectExpr("0L", "id")).withColumn("date_of_relation", F.lit(0))
+    follows = fans.selectExpr("id AS id1", "0L AS id2", "0 AS date_of_relation").union(fans.selectExpr("0", "id", "0"))
     suggestions = neighbours.follow_suggestions(follows).groupBy("suggested_id").count()
     assert_rows(suggestions, [*[(n, 99_999) for n in range(1, 6)], (6, 5)])
 

@@ -68,11 +68,15 @@ def test_standardized_clusters_do_not_depend_on_units(sample):
 
 def test_the_job_writes_every_iteration_the_report_and_the_assignments(spark, tmp_path):
     # Made-up points, the last five lines damaged on purpose.
-    points = write_lines(tmp_path / "p.csv", "0,0,0,0", "2,0,0,0,9", "2.4E7,0,0,0", "w,x,y,z", "", "1,2,3", "NaN,0,0,0", "1e999,0,0,0")
+    points = write_lines(
+        tmp_path / "p.csv", "0,0,0,0", "2,0,0,0,9", "2.4E7,0,0,0", "w,x,y,z", "", "1,2,3", "NaN,0,0,0", "1e999,0,0,0"
+    )
     start = write_lines(tmp_path / "s.csv", "b,0,0,0,0", "", "a\t2.4e7,0,0,0", "far,-9e9,0,0,0", "short,1")
     base = tmp_path / "run"
     assert main(["kmeans", points, start, str(base), "20", "0.001", "AssignMents"]) == 0
-    assert output_lines(base / "centers/iter_0") == ["b\t0.0,0.0,0.0,0.0", "a\t2.4E7,0.0,0.0,0.0", "far\t-9.0E9,0.0,0.0,0.0"]
+    assert output_lines(base / "centers/iter_0") == [
+        "b\t0.0,0.0,0.0,0.0", "a\t2.4E7,0.0,0.0,0.0", "far\t-9.0E9,0.0,0.0,0.0"
+    ]
     assert output_lines(base / "centers/iter_2") == ["a\t2.4E7,0.0,0.0,0.0", "b\t1.0,0.0,0.0,0.0"]
     assert (base / "meta/convergence.txt").read_text().split() == [
         "converged=true", "roundsRun=2", "maxRoundsR=20", "threshold=0.001", "maxShiftLast=0.0", "unchangedStreak=1",
@@ -110,6 +114,7 @@ def test_a_resumed_run_repeats_no_iteration_and_ignores_a_half_written_one(sampl
     unbroken = clustering.fit_and_save(*sample, str(tmp_path / "unbroken"), rule)
     clustering.fit_and_save(*sample, str(base), rule, pause_after=unbroken.last.number - 1)
     assert not (base / "meta").exists()
+    # A made-up, cut-off line that stands for an interrupted write.
     write_lines(base / f"centers/iter_{unbroken.last.number}/part-00000", "c0\t1.0,2.0", end="")
     passes, totals = [], PointBlocks.totals
     monkeypatch.setattr(PointBlocks, "totals", lambda *arguments: passes.append(1) or totals(*arguments))
@@ -130,7 +135,8 @@ def test_learned_centres_are_good_settled_and_reproducible(spark, medium_dir, tm
     points, positions = np.array(rows.collect()), learned[list(schemas.AXES)].to_numpy()
     squared = squared_distances(points, positions)
     owner = squared.argmin(axis=1)
-    assert learned.n_points.tolist() == np.bincount(owner).tolist() and len(learned) == 10 and learned.n_points.min() > 0
+    assert learned.n_points.tolist() == np.bincount(owner).tolist()
+    assert len(learned) == 10 and learned.n_points.min() > 0
     assert np.allclose(learned.sse, np.bincount(owner, squared.min(axis=1)))
     assert learned.sse.sum() <= 0.07 * points.var(axis=0).sum() * len(points)
     assert sum(points[owner == n].var(axis=0).sum() * (owner == n).sum() for n in range(10)) >= 0.99 * learned.sse.sum()

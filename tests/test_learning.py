@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithscope.jobs import learning
-from kithscope.operators.learning import automation, forecasts, hobby_inference, recommendations
+from kithscope.operators.learning import automation, forecasts, hobby_inference, logistic, recommendations
 from kithscope.operators.learning.logistic import AS_OF, fit_logistic
 from kithscope.operators.learning.segments import COUNTS
+from kithscope.plans.shapes import small_table
 from kithscope.queries.dataset import paths, read
 from kithscope.sources.sinks import read_summary
 from tests.support import assert_rows, run_sql
@@ -39,7 +40,9 @@ def test_the_inactivity_forecast_beats_a_constant(spark, medium_dir, tmp_path):
 def test_the_inactivity_forecast_does_not_see_the_future(spark, odd_dir):
     profiles, follows, activity = read(spark, odd_dir, *NETWORK)
     full = forecasts.inactivity_forecast(activity, follows, profiles).rows.collect()
-    past = forecasts.inactivity_forecast(activity.where(F.col("action_time") < AS_OF), follows.where(F.col("date_of_relation") < AS_OF), profiles)
+    past = forecasts.inactivity_forecast(
+        activity.where(F.col("action_time") < AS_OF), follows.where(F.col("date_of_relation") < AS_OF), profiles
+    )
     assert_rows(past.rows.drop("went_quiet"), [row[:2] for row in full])
     assert all(0 <= row["risk"] <= 1 for row in full)
     statement = """SELECT by_who, max(action_time) < 800000 FROM activity_log WHERE by_who IS NOT NULL
@@ -48,7 +51,8 @@ def test_the_inactivity_forecast_does_not_see_the_future(spark, odd_dir):
 
 
 def test_the_follow_back_forecast_ranks_returned_follows_higher(spark, medium_dir, tmp_path):
-    pairs = learning.forecast_follow_backs(spark, *paths(medium_dir, "follow_edges", "user_profiles"), str(tmp_path)).toPandas()
+    inputs = paths(medium_dir, "follow_edges", "user_profiles")
+    pairs = learning.forecast_follow_backs(spark, *inputs, str(tmp_path)).toPandas()
     area = area_under_roc(pairs.score, pairs.followed_back)
     assert area >= 0.68 and reported(spark, tmp_path)["area_under_roc"] == pytest.approx(area)
 
@@ -72,6 +76,16 @@ def test_a_model_can_be_fitted_to_a_single_outcome(spark):
     assert examples.agg(F.min(model.probability())).first()[0] > 0.9
 
 
+@pytest.mark.parametrize("overshoots", [False, True])
+def test_counted_examples_give_the_observed_rates(spark, monkeypatch, overshoots):
+    if overshoots:
+        monkeypatch.setattr(logistic, "_WEIGHT_UNIT", 1.0)
+    counts = [(0, True, 10**7), (0, False, 99 * 10**7), (1, True, 10**6), (1, False, 4 * 10**6)]
+    examples = small_table(spark, counts, "kind int, hit boolean, n bigint")
+    model = fit_logistic(examples, ["kind"], "hit", copies="n")
+    assert dict(examples.select("kind", model.probability()).collect()) == pytest.approx({0: 0.01, 1: 0.2}, rel=0.05)
+
+
 def test_inferred_hobbies_beat_the_commonest_one(spark, medium_dir, tmp_path):
     guesses = learning.infer_hobbies(spark, *paths(medium_dir, *NETWORK[:2]), str(tmp_path)).dropna().toPandas()
     accuracy, quality = (guesses.actual_hobby == guesses.predicted_hobby).mean(), reported(spark, tmp_path)
@@ -113,7 +127,8 @@ def test_recommendations_beat_the_most_visited_pages(spark, medium_dir, tmp_path
     _assert_full_lists_of_new_pages(rows, history, 10)
     audiences = Counter(page for pages in history.values() for page in pages)
     popular = sorted(audiences, key=lambda page: (-audiences[page], page))
-    baseline = sum(len(later[user] & set([page for page in popular if page not in visited][:10])) for user, visited in history.items())
+    offers = {user: [page for page in popular if page not in visited][:10] for user, visited in history.items()}
+    baseline = sum(page in later[user] for user, pages in offers.items() for page in pages)
     hits = sum(page in later[user] for user, _, page in rows)
     assert hits >= 1.1 * baseline
     assert reported(spark, tmp_path) == {"hits": hits, "baseline_hits": baseline}
@@ -142,7 +157,8 @@ def test_segments_are_tight_and_the_saved_model_scores_other_users(spark, medium
     others = learning.segment_users(spark, *paths(odd_dir, *NETWORK), str(tmp_path / "others"), model=model)
     statement = """
     SELECT id, (SELECT count(*) FROM follow_edges WHERE id2 = id), (SELECT count(*) FROM follow_edges WHERE id1 = id),
-           (SELECT count(*) FROM activity_log WHERE by_who = id), (SELECT count(*) FROM activity_log WHERE what_page = id)
+           (SELECT count(*) FROM activity_log WHERE by_who = id),
+           (SELECT count(*) FROM activity_log WHERE what_page = id)
     FROM user_profiles"""
     assert_rows(others.where("segment BETWEEN 0 AND 5").drop("segment"), run_sql(statement, odd_dir)[1])
 
@@ -152,12 +168,15 @@ def test_planted_robots_are_found_and_people_are_left_alone(spark, medium_dir):
     # Two made-up accounts: one polls three pages around the clock, the other sweeps 600 pages at once.
     poller = spark.range(600).selectExpr("-id - 1", "-1L", "id % 3", "'viewed'", "id * 1500")
     crawler = spark.range(600).selectExpr("-id - 1001", "-2L", "id", "'viewed'", "id * 2")
-    scores = automation.automated_accounts(activity.union(poller).union(crawler), follows, profiles).toPandas().set_index("by_who")
+    activity = activity.union(poller).union(crawler)
+    scores = automation.automated_accounts(activity, follows, profiles).toPandas().set_index("by_who")
     assert scores.is_automated[[-1, -2]].all() and scores.is_automated.mean() < 0.01
 
 
 def test_robot_scores_cover_every_acting_user_and_ignore_copies(spark, odd_dir):
     profiles, follows, activity = read(spark, odd_dir, *NETWORK)
     scores = automation.automated_accounts(activity, follows, profiles).where("score BETWEEN 0 AND 1")
-    statement = "SELECT by_who, count(DISTINCT action_id), count(DISTINCT what_page) FROM activity_log WHERE by_who IS NOT NULL GROUP BY 1"
+    statement = """
+    SELECT by_who, count(DISTINCT action_id), count(DISTINCT what_page)
+    FROM activity_log WHERE by_who IS NOT NULL GROUP BY 1"""
     assert_rows(scores.select("by_who", "actions", "distinct_pages"), run_sql(statement, odd_dir)[1])

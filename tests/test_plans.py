@@ -72,7 +72,9 @@ def test_reports_use_neither_python_nor_cross_joins(tables):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
-    facts = spark.range(3000).selectExpr("id", "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN -5 ELSE id END AS key")
+    facts = spark.range(3000).selectExpr(
+        "id", "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN -5 ELSE id END AS key"
+    )
     dimension = spark.range(2000).selectExpr("CAST(id AS int) AS key", "id * 2 AS value")
     with without_broadcasts(spark):
         assert_rows(skew.lookup(facts, dimension, "key", how), facts.join(dimension, "key", how).collect())

@@ -10,18 +10,23 @@ from tests.support import output_lines, write_lines
 
 PROFILES = ["1,ann,cook,7,Swimming", "2, bob ,pilot,7, swimming ", "3,abe,cook,8,Swimming", "4,dee,baker,7,Dancing"]
 FOLLOWS = ["1,1,2,5,x", "2,1,2,6,x", "3,4,2,7,x", "4,2,4,8,x", "5,3,9,9,x", "6,1,3,9,x"]
-ACTIVITY = ["1,1,9,viewed,5", "2,1,9,viewed,999000", "3,2,9,poked,997839", "4,8,3,viewed,20", "5,1,3,viewed,7", "6,2,1,viewed,8"]
+ACTIVITY = [
+    "1,1,9,viewed,5", "2,1,9,viewed,999000", "3,2,9,poked,997839", "4,8,3,viewed,20", "5,1,3,viewed,7", "6,2,1,viewed,8"
+]
 
 # Per command: its inputs, the result's folder within the output, and the lines expected there.
 EXPECTED = {
     "hobby-frequency": ("p", "", [" swimming \t1", "Dancing\t1", "Swimming\t2"]),
-    "top-pages-all": ("ap", "output", ["9\tN/A\tN/A", "3\tabe\tcook", "1\tann\tcook", "2\t bob \tpilot", "4\tdee\tbaker"]),
+    "top-pages-all": (
+        "ap", "output", ["9\tN/A\tN/A", "3\tabe\tcook", "1\tann\tcook", "2\t bob \tpilot", "4\tdee\tbaker"]
+    ),
     "users-with-hobby": ("p", "", ["abe\tcook", "ann\tcook", "bob\tpilot"]),
     "users-with-hobby-sorted": ("p", "", ["abe\tcook", "ann\tcook", "bob\tpilot"]),
     "follower-count-all": ("fp", "", [" bob \t3", "N/A\t1", "abe\t1", "ann\t0", "dee\t1"]),
     "user-access-stats": ("a", "", ["1\t3\t2", "2\t2\t2", "8\t1\t1"]),
     "popular-among-followed": ("f", "output", ["2\t"]),
     "outdated-fixed-cutoff": ("ap", "", ["2\t bob ", "3\tabe", "4\tdee", "8\tN/A"]),
+    "hobby-frequency-extract": ("p", "", [" swimming ,1", "Dancing,1", "Swimming,2"]),
     "top-pages-known": ("ap", "", ["1,ann,cook", "3,abe,cook"]),
     "users-with-hobby-exact": ("p", "", ["abe,cook", "ann,cook"]),
     "follower-count-known": ("fp", "", [" bob ,3", "abe,1", "ann,0", "dee,1"]),
@@ -96,7 +101,9 @@ def test_a_wrong_number_of_paths_is_a_usage_error(n_paths, capsys):
         (reports.outdated_fixed_cutoff, "ap", "a", "7,,2,viewed,noon"),
     ],
 )
-def test_a_malformed_line_fails_a_strict_job_and_spares_earlier_output(spark, text, tmp_path, job, sources, damaged, line):
+def test_a_malformed_line_fails_a_strict_job_and_spares_earlier_output(
+    spark, text, tmp_path, job, sources, damaged, line
+):
     Path(text[damaged]).write_text(f"{Path(text[damaged]).read_text()}{line}\n")
     write_lines(tmp_path / "out" / "part-0", "earlier")
     with pytest.raises(Exception, match="malformed line"):

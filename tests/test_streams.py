@@ -28,7 +28,12 @@ JOBS = {
     "follow-ups": (activity.view_follow_ups, "activity_log", [], streams.STREAM_VIEW_FOLLOW_UPS_SQL),
     "followers": (follows.follower_counts, "follow_edges", [], streams.STREAM_FOLLOWER_COUNTS_SQL),
     "one way": (follows.one_way_same_region, "follow_edges", ["user_profiles"], streams.STREAM_ONE_WAY_SAME_REGION_SQL),
-    "clusters": (partial(points.cluster_totals, start_name="k24"), "data_points", ["start_centres"], streams.STREAM_CLUSTER_TOTALS_SQL),
+    "clusters": (
+        partial(points.cluster_totals, start_name="k24"),
+        "data_points",
+        ["start_centres"],
+        streams.STREAM_CLUSTER_TOTALS_SQL,
+    ),
 }
 
 
@@ -46,7 +51,9 @@ def crash_after_first_write(run) -> None:
 
 
 @pytest.mark.parametrize(("job", "table", "static", "statement"), JOBS.values(), ids=JOBS)
-def test_the_table_is_right_after_each_run_whatever_the_arrival_order(spark, odd_dir, tmp_path, monkeypatch, job, table, static, statement):
+def test_the_table_is_right_after_each_run_whatever_the_arrival_order(
+    spark, odd_dir, tmp_path, monkeypatch, job, table, static, statement
+):
     monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
     tables = odd_tables()
     rows = tables[table]
@@ -55,7 +62,9 @@ def test_the_table_is_right_after_each_run_whatever_the_arrival_order(spark, odd
     third = len(rows) // 3
 
     def run():
-        return job(spark, str(tmp_path / "arrivals"), *paths(odd_dir, *static), str(tmp_path / "target"), pace=FILE_BY_FILE)
+        return job(
+            spark, str(tmp_path / "arrivals"), *paths(odd_dir, *static), str(tmp_path / "target"), pace=FILE_BY_FILE
+        )
 
     write_parquet(tmp_path / "arrivals" / "0.parquet", rows[:third], TABLES[table])
     assert_matches_sql(run(), statement, write_dataset(tmp_path / "so_far", **{**tables, table: rows[:third]}))
@@ -76,14 +85,17 @@ def test_an_alert_is_raised_closed_corrected_and_withdrawn(spark, tmp_path):
     ]
     for n, ((user, time), expected) in enumerate(steps):
         write_parquet(tmp_path / "in" / f"{n}.parquet", [(n, user, None, None, time)], schemas.ACTIVITY)
-        alerts = activity.inactivity_alerts(spark, str(tmp_path / "in"), str(tmp_path / "out"), silence=100, pace=FILE_BY_FILE)
+        alerts = activity.inactivity_alerts(
+            spark, str(tmp_path / "in"), str(tmp_path / "out"), silence=100, pace=FILE_BY_FILE
+        )
         assert_rows(alerts, expected)
 
 
 def test_a_job_without_input_gives_an_empty_table_and_leaves_the_settings_alone(spark, tmp_path):
     (tmp_path / "in").mkdir()
     settings = spark.conf.getAll
-    assert follows.follower_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), pace=FILE_BY_FILE).collect() == []
+    counts = follows.follower_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), pace=FILE_BY_FILE)
+    assert counts.collect() == []
     assert spark.conf.getAll == settings
 
 
@@ -106,7 +118,9 @@ def test_online_kmeans_applies_no_delivery_twice_after_a_crash_between_deliverie
     lines = odd_tables()["point_lines"]
 
     def run():
-        return points.kmeans_online(spark, str(tmp_path / "in"), *paths(odd_dir, "start_centres"), str(tmp_path / "out"), start_name="main")
+        return points.kmeans_online(
+            spark, str(tmp_path / "in"), *paths(odd_dir, "start_centres"), str(tmp_path / "out"), start_name="main"
+        )
 
     write_parquet(tmp_path / "in" / "0.parquet", [line for line in lines if line[1] == 1], schemas.LINES)
     run()

@@ -1,4 +1,4 @@
-"""Tables that grow by batches."""
+"""Tables that grow by batches. The half-written files are made up to stand for an interrupted write."""
 
 import random
 

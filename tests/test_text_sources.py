@@ -31,7 +31,9 @@ def _plain_reading(line: str) -> tuple:
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text("019+-.eE, \t\r\x00\x7f\x85 é\"x", max_size=7) | st.integers().map(str), min_size=60, max_size=120))
+@given(
+    st.lists(st.text("019+-.eE, \t\r\x00\x7f\x85 é\"x", max_size=7) | st.integers().map(str), min_size=60, max_size=120)
+)
 def test_fields_are_split_trimmed_and_typed_as_plain_python_does(spark, lines):
     fields = split_fields("line")
     typed = [typed_field(fields, 0, kind) for kind in (StringType(), LongType(), DoubleType())]
@@ -56,7 +58,12 @@ def test_lenient_reading_keeps_text_as_written_and_nulls_the_rest(spark, tmp_pat
     lines = ["1, ann ,cook,3,Swimming,extra", "2,,cook,north,", "3,cy", '4,"d,e",5,x']
     assert_rows(
         inputs.read_profiles(spark, write_lines(tmp_path / "p.csv", *lines, end="\r\n")),
-        [(1, " ann ", "cook", 3, "Swimming"), (2, None, "cook", None, None), (3, "cy", None, None, None), (4, '"d', 'e"', 5, "x")],
+        [
+            (1, " ann ", "cook", 3, "Swimming"),
+            (2, None, "cook", None, None),
+            (3, "cy", None, None, None),
+            (4, '"d', 'e"', 5, "x"),
+        ],
     )
 
 
