@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 # Every character up to U+0020: the blank, tabs and control characters, but no no-break space.
 PADDING = "".join(map(chr, range(0x21)))
 
+_FINAL_COMMAS = r"(?<!,),++\z"
 _DECIMAL = r"\A[\x00-\x20]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[\x00-\x20]*+\z"
 
 # Spark's cast to an integer ignores padding, but also this character, which is not padding.
@@ -41,7 +42,7 @@ def split_fields(line: Column | str) -> Column:
     all_but_last_byte = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
     content = F.when(line.endswith("\r"), all_but_last_byte).otherwise(line)
     ends_empty = line.endswith(",") | line.endswith(",\r")
-    return F.split(F.when(ends_empty, F.rtrim(content, F.lit(","))).otherwise(content), ",")
+    return F.split(F.when(ends_empty, F.regexp_replace(content, _FINAL_COMMAS, "")).otherwise(content), ",")
 
 
 def to_integer(text: Column, kind: DataType | str = "bigint") -> Column:

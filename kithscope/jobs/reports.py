@@ -9,6 +9,7 @@ fails on its input leaves the previous report in place.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from kithscope.operators import engagement, followers, hobbies, pages, reciprocity, staleness
 from kithscope.operators.hobbies import DEFAULT_HOBBY
 from kithscope.operators.pages import TOP_PAGES
+from kithscope.plans.shapes import run_together
 from kithscope.plans.workspace import materialize
 from kithscope.sources import files
 from kithscope.sources.inputs import (
@@ -41,8 +43,11 @@ def _publish(rows: DataFrame, output: str) -> DataFrame:
 
 def _publish_with_intermediate(intermediate: DataFrame, lines: DataFrame, output: str) -> None:
     files.set_aside(lines.sparkSession, output)
-    write_text(intermediate, f"{output}/{INTERMEDIATE_FOLDER}", TAB, replace=False)
-    write_text(lines, f"{output}/{RESULT_FOLDER}", TAB, replace=False)
+    run_together(
+        lines.sparkSession,
+        lambda: write_text(intermediate, f"{output}/{INTERMEDIATE_FOLDER}", TAB, replace=False),
+        lambda: write_text(lines, f"{output}/{RESULT_FOLDER}", TAB, replace=False),
+    )
 
 
 def _extract(rows: DataFrame, output: str) -> DataFrame:
@@ -56,6 +61,16 @@ def _in_place_order(leaders: DataFrame) -> DataFrame:
     return leaders.coalesce(1).sortWithinPartitions("place").drop("place")
 
 
+def _write_top_list(visits: DataFrame, leaders: DataFrame, intermediate: str, output: str) -> DataFrame:
+    def write_leaders() -> DataFrame:
+        result = materialize(leaders)
+        write_text(_in_place_order(result), output, TAB, replace=False)
+        return result
+
+    write_visits = partial(write_text, visits, intermediate, TAB, replace=False)
+    return run_together(visits.sparkSession, write_leaders, write_visits)[0]
+
+
 def hobby_frequency(spark: SparkSession, profiles: str, output: str) -> DataFrame:
     """Count how many profiles name each hobby."""
     return _publish(hobbies.hobby_frequency(read_profiles(spark, profiles, fail_without("hobby"))), output)
@@ -72,10 +87,8 @@ def top_pages_labelled(
     """List the most visited pages with visits and owners. Fails if either folder exists."""
     files.require_absent(spark, intermediate, output)
     visits = materialize(pages.page_visits(read_activity(spark, activity)))
-    leaders = materialize(pages.top_pages_labelled(visits, read_profiles(spark, profiles), k))
-    write_text(visits, intermediate, TAB, replace=False)
-    write_text(_in_place_order(leaders), output, TAB, replace=False)
-    return leaders
+    leaders = pages.top_pages_labelled(visits, read_profiles(spark, profiles), k)
+    return _write_top_list(visits, leaders, intermediate, output)
 
 
 def top_pages_from_text(
@@ -84,10 +97,8 @@ def top_pages_from_text(
     """List the most visited pages of raw text, skipping headers and malformed lines. Fails if either folder exists."""
     files.require_absent(spark, intermediate, output)
     visits = materialize(pages.page_visits_in_text(read_raw_lines(spark, activity)))
-    leaders = materialize(pages.top_pages_in_text(visits, read_lines(spark, profiles), k))
-    write_text(visits, intermediate, TAB, replace=False)
-    write_text(_in_place_order(leaders), output, TAB, replace=False)
-    return leaders
+    leaders = pages.top_pages_in_text(visits, read_lines(spark, profiles), k)
+    return _write_top_list(visits, leaders, intermediate, output)
 
 
 def top_pages_all(spark: SparkSession, activity: str, profiles: str, output: str, *, k: int = TOP_PAGES) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kithscope.functions.text import is_finite
 from kithscope.operators.clustering import kernels
 from kithscope.operators.clustering.centres import Centres
-from kithscope.plans.sizing import partitions_for
+from kithscope.plans.sizing import right_sized
 from kithscope.schemas import AXES
 
 # Up to this many subtotals (tasks times centres) are added up without a shuffle of their own.
@@ -63,12 +63,9 @@ class PointBlocks:
         self._weighted = weight is not None
         self._totals = [f"total_{n}" for n in range(len(axes) + 2)]
         values = [F.col(name).cast("double") for name in (*axes, weight) if name]
-        self._blocks = finite_points(points, axes).select(values).mapInArrow(kernels.pack, "block binary")
+        blocks = finite_points(points, axes).select(values).mapInArrow(kernels.pack, "block binary")
+        self._blocks = right_sized(blocks, growth=0.25)
         self._tasks = self._blocks.rdd.getNumPartitions()
-        # A few large files would otherwise leave most cores idle in every pass.
-        cores = min(points.sparkSession.sparkContext.defaultParallelism, partitions_for(points, growth=0.25))
-        if cores > 2 * self._tasks:
-            self._blocks, self._tasks = self._blocks.repartition(cores), cores
 
     def __enter__(self) -> "PointBlocks":
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)

@@ -7,6 +7,7 @@ from kithscope.functions.text import folded, trimmed
 from kithscope.operators.network import with_row_count
 from kithscope.plans.ranking import top_per_group, with_running_totals
 from kithscope.plans.skew import lookup
+from kithscope.plans.workspace import materialize
 
 DEFAULT_HOBBY = "Swimming"
 
@@ -16,6 +17,14 @@ def hobby_frequency(profiles: DataFrame, *, only_with_id: bool = False) -> DataF
     return profiles.groupBy("hobby").agg(F.count("id" if only_with_id else "*").alias("frequency"))
 
 
+def hobby_spellings(profiles: DataFrame) -> DataFrame:
+    """Each stored spelling of a hobby beside its most common one, to show what an exact match overlooks."""
+    counted = profiles.groupBy(F.col("hobby").alias("spelling")).agg(F.count("*").alias("n_profiles"))
+    spellings = materialize(counted.withColumn("hobby", folded("spelling")).dropna(subset="hobby"))
+    usual = top_per_group(spellings, "hobby", 1, F.desc("n_profiles"), "spelling")
+    return lookup(spellings, usual.selectExpr("hobby", "spelling AS usual_spelling"), "hobby")
+
+
 def users_with_hobby(profiles: DataFrame, hobby: str = DEFAULT_HOBBY) -> DataFrame:
     """(id, nick_name, job_title), trimmed, of the users with the hobby in any case or padding."""
     return profiles.where(folded("hobby") == folded(F.lit(hobby))).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithscope.plans.skew import lookup
+from kithscope.plans.skew import prepare_lookup
 
 # Shown in place of a nickname or job title when an id has no profile.
 NO_PROFILE = "N/A"
@@ -40,10 +40,11 @@ def with_both_ends(
     pairs: DataFrame, users: DataFrame, how: str = "inner", *, skew_of: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of `users` for `id1` and for `id2`, with 1 and 2 appended to their names."""
-    skew_of = pairs if skew_of is None else skew_of
+    ends = (pairs if skew_of is None else skew_of).select(F.explode(F.array("id1", "id2")).alias("id"))
+    look_up = prepare_lookup(users, "id", skew_of=ends)
     for end in "12":
-        side = users.toDF(*[name + end for name in users.columns])
-        pairs = lookup(pairs, side, f"id{end}", how, skew_of=skew_of)
+        joined = look_up(pairs.withColumnRenamed(f"id{end}", "id"), how)
+        pairs = joined.withColumnsRenamed({name: name + end for name in users.columns})
     return pairs
 
 

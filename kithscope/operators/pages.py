@@ -58,6 +58,20 @@ def top_pages_known(activity: DataFrame, profiles: DataFrame, k: int = TOP_PAGES
     return _rows_of_leaders(profiles, most_visited(visits, k)).select("id", "nick_name", "job_title")
 
 
+def top_pages_excluding(activity: DataFrame, profiles: DataFrame, excluded: DataFrame, k: int = TOP_PAGES) -> DataFrame:
+    """The `k` most visited pages when the distinct users in `excluded` do not count, with the visits left out."""
+    flagged = excluded.select("by_who", F.lit(True).alias("is_excluded"))
+    visits = activity.select("by_who", F.col("what_page").alias("id")).dropna(subset="id")
+    counts = (
+        lookup(visits, flagged, "by_who", "left")
+        .groupBy("id")
+        .agg(F.count_if(F.isnull("is_excluded")).alias("visits"), F.count("is_excluded").alias("excluded_visits"))
+    )
+    leaders = materialize(most_visited(counts.where(F.col("visits") > 0), k))
+    labelled = with_labels(leaders, _rows_of_leaders(profiles, leaders), "nick_name")
+    return labelled.select("place", "id", "nick_name", "visits", "excluded_visits")
+
+
 def page_visits_in_text(activity_lines: DataFrame) -> DataFrame:
     """`page_visits` of the lines with exactly five fields, headers aside. Page ids stay text."""
     page = F.get("fields", 2)

@@ -50,8 +50,7 @@ def mutual_follow_pairs(follows: DataFrame) -> DataFrame:
 def region_follow_matrix(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Distinct follows from each region to each region, and the share that is not returned."""
     regions = profiles.select("id", "region_code").dropna()
-    ends = follows.select(F.least("id1", "id2").alias("id1"), F.greatest("id1", "id2").alias("id2"))
-    located = with_both_ends(ties(follows).select("id1", "id2", "n1", "n2"), regions, skew_of=ends)
+    located = with_both_ends(ties(follows).select("id1", "id2", "n1", "n2"), regions, skew_of=follows)
     return (
         both_directions(located.drop("id1", "id2"))
         .where(F.col("n1") > 0)

@@ -14,13 +14,13 @@ def _plan_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows stay within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether the rows stay within so many times the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
     The size is the optimizer's: true for stored tables, and generous after joins and aggregates.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _plan_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
+    return _plan_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit * times
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -44,3 +44,13 @@ def partitions_for(rows: DataFrame, growth: float = 1) -> int:
     work = size * growth
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, work / _SMALLEST_USEFUL_TASK)
     return math.ceil(min(_MOST_PARTITIONS, max(1, busy_cores, work / _LARGEST_TASK)))
+
+
+def right_sized(rows: DataFrame, growth: float = 1) -> DataFrame:
+    """Rows that will be read many times, in about `partitions_for` partitions whatever their file layout.
+
+    Many tiny files would cost a task each in every pass, and a few large ones would leave cores idle.
+    """
+    present, wanted = rows.rdd.getNumPartitions(), partitions_for(rows, growth)
+    busy_cores = min(wanted, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(busy_cores) if busy_cores > 2 * present else rows.coalesce(wanted)

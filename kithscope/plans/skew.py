@@ -4,7 +4,7 @@ A salt is a hash of the row and its input partition, never a random number, so a
 after the loss of an executor sends each row to the same place as before.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from kithscope.plans.frequent import frequent_values
 from kithscope.plans.sizing import fits_broadcast, partitions_for, shuffle_partitions
+from kithscope.plans.workspace import materialize
 
 # A key is hot if it would fill half a shuffle partition; that share of the rows is kept within these bounds.
 HOT_SHARE_BOUNDS = (0.0001, 0.02)
 
+# A dimension whose estimated size is within this factor of a broadcast is stored, to learn its true size.
+_OVERESTIMATE = 16
+
 _SALT = "_salt"
 _SALT_BOUNDS = (64, 4096)
 _NUMBERS_PER_ROW = 4096
@@ -61,6 +65,16 @@ class HotKeys:
         return scattered.join(dimension, self.salted_keys, how).drop(_SALT)
 
 
+def prepare_lookup(dimension: DataFrame, on: Keys, skew_of: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """A function of (facts, how) that does a `lookup`, for joining one dimension more than once."""
+    if not fits_broadcast(dimension) and fits_broadcast(dimension, times=_OVERESTIMATE):
+        dimension = materialize(dimension)
+    if fits_broadcast(dimension):
+        return lambda facts, how: facts.join(F.broadcast(dimension), _names(on), how)
+    hot = HotKeys(skew_of, on)
+    return lambda facts, how: hot.join(hot.scatter(facts), dimension, how)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Keys, how: str = "inner", *, skew_of: DataFrame | None = None
 ) -> DataFrame:
@@ -70,10 +84,7 @@ def lookup(
     `skew_of` names a cheaper table in which to look for them, such as the stored table that the
     facts derive from. `how` is inner, left, left_semi or left_anti.
     """
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), _names(on), how)
-    hot = HotKeys(facts if skew_of is None else skew_of, on)
-    return hot.join(hot.scatter(facts), dimension, how)
+    return prepare_lookup(dimension, on, facts if skew_of is None else skew_of)(facts, how)
 
 
 def narrowed(table: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:

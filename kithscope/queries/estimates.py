@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithscope.jobs import learning, upkeep
-from kithscope.operators import sketches
+from kithscope.operators import pages, sketches
 from kithscope.operators.learning import automation
 from kithscope.plans.workspace import work_folder
 from kithscope.queries.dataset import paths, read
@@ -60,3 +60,10 @@ def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def automated_account_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each acting user behaves like a robot or a crawler."""
     return automation.automated_accounts(*read(spark, data_dir, "activity_log", "follow_edges", "user_profiles"))
+
+
+def top_pages_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most visited pages when the accounts judged to be automated do not count."""
+    activity, follows, profiles = read(spark, data_dir, "activity_log", "follow_edges", "user_profiles")
+    robots = automation.automated_accounts(activity, follows, profiles).where("is_automated")
+    return pages.top_pages_excluding(activity, profiles, robots)

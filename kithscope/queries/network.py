@@ -75,6 +75,18 @@ FROM user_profiles p LEFT JOIN active ON active.id = p.id
 GROUP BY CUBE (region_code, hobby, job_title) HAVING count(*) > 0"""
 
 
+def hobby_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cased and padded spellings of each hobby, which split its count and escape an exact match."""
+    return hobbies.hobby_spellings(*read(spark, data_dir, "user_profiles"))
+
+
+HOBBY_SPELLINGS_SQL = f"""
+SELECT *, first_value(spelling) OVER (PARTITION BY hobby ORDER BY n_profiles DESC, spelling) AS usual_spelling
+FROM (SELECT {sql.folded("p.hobby")} AS hobby, p.hobby AS spelling, count(*) AS n_profiles
+      FROM user_profiles p GROUP BY ALL)
+WHERE hobby IS NOT NULL"""
+
+
 def top_followed_per_hobby(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most followed users of each hobby."""
     return hobbies.top_followed_per_hobby(*read(spark, data_dir, "user_profiles", "follow_edges"))

@@ -10,8 +10,10 @@ def session_builder(app_name: str = "kithscope") -> SparkSession.Builder:
     """A builder that leaves master, sizing and ``spark.checkpoint.dir`` to the cluster's settings."""
     return (
         SparkSession.builder.appName(app_name)
-        # Recording the Python call site of every column expression triples the time to build a plan.
+        # Recording the Python call site of every column expression slows down building a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Iterative jobs and report suites go through more than the default of 100 generated classes.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
 
 

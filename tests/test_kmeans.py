@@ -56,6 +56,7 @@ def test_many_tasks_and_shuffled_subtotals_give_the_same_centres(sample, monkeyp
     points, start = sample
     expected = fitted_centres(points, start, StopRule(max_rounds=4)).rows()
     monkeypatch.setattr(point_passes, "_MOST_GATHERED_SUBTOTALS", 0)
+    monkeypatch.setattr(point_passes, "right_sized", lambda blocks, growth: blocks)
     assert fitted_centres(points.repartition(7), start, StopRule(max_rounds=4)).rows() == expected
 
 

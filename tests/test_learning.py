@@ -12,6 +12,7 @@ from kithscope.operators.learning import automation, forecasts, hobby_inference,
 from kithscope.operators.learning.logistic import AS_OF, fit_logistic
 from kithscope.operators.learning.segments import COUNTS
 from kithscope.plans.shapes import small_table
+from kithscope.queries import estimates, sql_parts
 from kithscope.queries.dataset import paths, read
 from kithscope.sources.sinks import read_summary
 from tests.support import assert_rows, run_sql
@@ -180,3 +181,18 @@ def test_robot_scores_cover_every_acting_user_and_ignore_copies(spark, odd_dir):
     SELECT by_who, count(DISTINCT action_id), count(DISTINCT what_page)
     FROM activity_log WHERE by_who IS NOT NULL GROUP BY 1"""
     assert_rows(scores.select("by_who", "actions", "distinct_pages"), run_sql(statement, odd_dir)[1])
+
+
+@pytest.mark.parametrize("dataset", ["small_dir", "odd_dir"])
+def test_top_pages_leave_out_exactly_the_robots(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    scores = estimates.automated_account_detection(spark, data_dir).collect()
+    robots = [row["by_who"] for row in scores if row["is_automated"]]
+    statement = f"""
+    SELECT row_number() OVER (ORDER BY visits DESC, what_page) AS place, what_page, {sql_parts.label("nick_name")},
+           visits, excluded
+    FROM (SELECT what_page, count(*) FILTER (by_who IN {robots}) AS excluded, count(*) - excluded AS visits
+          FROM activity_log WHERE what_page IS NOT NULL GROUP BY 1)
+    LEFT JOIN user_profiles p ON id = what_page WHERE visits > 0 QUALIFY place <= 10"""
+    assert robots
+    assert_rows(estimates.top_pages_without_robots(spark, data_dir), run_sql(statement, data_dir)[1])
