@@ -53,6 +53,7 @@ _BATCH_JOBS = (
     clustering.kmeans,
     clustering.kmeans_step,
     clustering.kmeans_auto_start,
+    loading.number_lines,
     loading.load_profiles,
     loading.load_follows,
     loading.load_activity,

@@ -22,6 +22,11 @@ def _store_and_quarantine(parsed: DataFrame, table: str, quarantine: str) -> lis
     )
 
 
+def number_lines(spark: SparkSession, text: str, batch_no: int, table: str) -> DataFrame:
+    """Store a delivery of text files as a new line table, the form in which streaming jobs take text."""
+    return write_table(read_lines(spark, text, batch_no), table, replace=False)
+
+
 def load_profiles(spark: SparkSession, lines: str, table: str, quarantine: str) -> DataFrame:
     """Type profile lines, quarantining headers, short lines and lines without an id."""
     stored, _ = _store_and_quarantine(parsing.parse_profiles(read_lines(spark, lines)), table, quarantine)

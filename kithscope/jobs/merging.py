@@ -18,7 +18,7 @@ from kithscope.operators import increments, parsing
 from kithscope.operators.followers import followers_per_id
 from kithscope.plans.shapes import run_together, union_all
 from kithscope.plans.workspace import materialize
-from kithscope.sources.inputs import read_activity, read_follows, read_profiles
+from kithscope.sources.inputs import is_table, read_activity, read_follows, read_profiles
 from kithscope.sources.lines import read_lines
 from kithscope.sources.tables import AppendTable, KeyedTable
 
@@ -26,6 +26,14 @@ from kithscope.sources.tables import AppendTable, KeyedTable
 FIRST_LOAD = -(2**31) - 1
 
 
+def _read(spark: SparkSession, lines: str, batch_no: int | None) -> DataFrame:
+    if is_table(spark, lines):
+        return read_lines(spark, lines)
+    if batch_no is None:
+        raise ValueError("text files need a batch_no, which tells a new delivery from a repeated one")
+    return read_lines(spark, lines, batch_no)
+
+
 def _of_delivery(rows: DataFrame, batch: int) -> DataFrame:
     return rows.where(F.col("batch_no") == batch)
 
@@ -43,25 +51,29 @@ def _receive(parsed: DataFrame, target: str, applied: list[int]) -> tuple[list[i
     return pending, parsing.accepted(received, "batch_no")
 
 
-def upsert_profiles(spark: SparkSession, profiles: str, lines: str, target: str, *, batch_no: int = 1) -> DataFrame:
+def upsert_profiles(
+    spark: SparkSession, profiles: str, lines: str, target: str, *, batch_no: int | None = None
+) -> DataFrame:
     """Merge delivered profiles into the stored ones, the last version of an id winning, and tell what changed."""
     table = KeyedTable(spark, f"{target}/profiles", schemas.PROFILES, key=["id"])
     original = read_profiles(spark, profiles)
     if not table.batches():
         table.replace_all(FIRST_LOAD, original)
-    pending, delivered = _receive(parsing.parse_profiles(read_lines(spark, lines, batch_no)), target, table.batches())
+    pending, delivered = _receive(parsing.parse_profiles(_read(spark, lines, batch_no)), target, table.batches())
     for batch in pending:
         table.upsert(batch, increments.last_per_delivery(_of_delivery(delivered, batch), "id"))
     return increments.with_merge_outcome(table.read(), original, "id")
 
 
-def append_activity(spark: SparkSession, activity: str, lines: str, target: str, *, batch_no: int = 1) -> DataFrame:
+def append_activity(
+    spark: SparkSession, activity: str, lines: str, target: str, *, batch_no: int | None = None
+) -> DataFrame:
     """Append delivered actions to a log that is split by day, storing no action twice."""
     log = AppendTable(spark, f"{target}/activity", f"{schemas.ACTIVITY.toDDL()}, day_no bigint", ["day_no"])
     day_no = day_of("action_time")
     if not log.batches():
         log.write(FIRST_LOAD, read_activity(spark, activity).distinct().withColumn("day_no", day_no))
-    pending, delivered = _receive(parsing.parse_activity(read_lines(spark, lines, batch_no)), target, log.batches())
+    pending, delivered = _receive(parsing.parse_activity(_read(spark, lines, batch_no)), target, log.batches())
     new = materialize(increments.first_unseen(delivered, log.read(), "action_id").withColumn("day_no", day_no))
     for batch in pending:
         log.write(batch, _of_delivery(new, batch))
@@ -69,7 +81,7 @@ def append_activity(spark: SparkSession, activity: str, lines: str, target: str,
 
 
 def refresh_follower_counts(
-    spark: SparkSession, follows: str, lines: str, target: str, *, batch_no: int = 1
+    spark: SparkSession, follows: str, lines: str, target: str, *, batch_no: int | None = None
 ) -> DataFrame:
     """Add newly delivered follows to stored follower counts, without counting the old ones again."""
     counts = KeyedTable(spark, f"{target}/follower_counts", "id bigint, followers bigint, added bigint", key=["id"])
@@ -79,7 +91,7 @@ def refresh_follower_counts(
     if not counts.batches():
         counts.replace_all(FIRST_LOAD, followers_per_id(original).withColumn("added", F.lit(0).cast("bigint")))
     applied = counts.batches()
-    pending, delivered = _receive(parsing.parse_follows(read_lines(spark, lines, batch_no)), target, applied)
+    pending, delivered = _receive(parsing.parse_follows(_read(spark, lines, batch_no)), target, applied)
     known = union_all([original, counted.read(before=max(applied) + 1)])
     delivered = delivered.select("batch_no", "line_id", "col_rel", "id2")
     new = materialize(increments.first_unseen(delivered, known, "col_rel"))

@@ -10,12 +10,15 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Rows unpacked at a time. With their bounded lists, that is about a million paths at most.
+_ROWS = 1024
+
 
 def _whole_origins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by `origin`, so that no origin spans two of them."""
+    """Recut batches that are sorted by `origin`, so that they are small and no origin spans two of them."""
     held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
+    for piece in (batch.slice(start, _ROWS) for batch in batches for start in range(0, len(batch), _ROWS)):
+        rows = pa.concat_batches([*held, piece])
         origins = rows["origin"].to_numpy()
         cut = np.searchsorted(origins, origins[-1])
         held = [rows[cut:]]

@@ -131,7 +131,7 @@ def check_delivered_files(deliveries: Mapping[str, tuple[DataFrame, StructType]]
     Any integer within 64 bits is readable.
     """
 
-    def judged(source: str, lines: DataFrame, schema: StructType) -> DataFrame:
+    def checked(source: str, lines: DataFrame, schema: StructType) -> DataFrame:
         widened = StructType([StructField(f.name, LongType()) if f.dataType == IntegerType() else f for f in schema])
         faults = F.when(F.size("fields") < len(schema), FIELD_COUNT).when(~_numbers_readable(schema), BAD_NUMBER)
         return _with_status(_typed(lines, widened), faults).select(
@@ -140,7 +140,7 @@ def check_delivered_files(deliveries: Mapping[str, tuple[DataFrame, StructType]]
 
     status = F.col("status")
     return (
-        union_all(judged(source, *delivery) for source, delivery in deliveries.items())
+        union_all(checked(source, *delivery) for source, delivery in deliveries.items())
         .groupBy("source_table", "file_name")
         .agg(
             F.count("*").alias("n_lines"),

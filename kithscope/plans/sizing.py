@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SMALLEST_USEFUL_TASK = 256 * 1024
 _LARGEST_TASK = 32 * 1024 * 1024
-_MOST_PARTITIONS = 200_000
 _UNKNOWN_SIZE = 2**63 - 1
 
 
@@ -36,21 +35,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def partitions_for(rows: DataFrame, growth: float = 1) -> int:
     """A partition count for shuffles that adaptive execution cannot or should not resize.
 
-    `growth` says how much more work follows than reading the rows' sources once.
+    `growth` says how much more work follows than reading the rows' sources once. Small inputs get only
+    as many tasks as pay off, and large ones at most `growth` times the session's shuffle partitions.
     """
-    size = source_bytes(rows)
+    size, configured = source_bytes(rows), shuffle_partitions(rows.sparkSession)
     if size >= _UNKNOWN_SIZE:
-        return shuffle_partitions(rows.sparkSession)
-    work = size * growth
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, work / _SMALLEST_USEFUL_TASK)
-    return math.ceil(min(_MOST_PARTITIONS, max(1, busy_cores, work / _LARGEST_TASK)))
+        return configured
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, growth * size / _SMALLEST_USEFUL_TASK)
+    return math.ceil(max(1, busy_cores, growth * min(configured, size / _LARGEST_TASK)))
 
 
 def right_sized(rows: DataFrame, growth: float = 1) -> DataFrame:
-    """Rows that will be read many times, in about `partitions_for` partitions whatever their file layout.
+    """Rows that will be read many times, in a sensible number of partitions whatever their file layout.
 
-    Many tiny files would cost a task each in every pass, and a few large ones would leave cores idle.
+    A few large files would leave cores idle in every pass, and many tiny ones would cost a task each.
     """
-    present, wanted = rows.rdd.getNumPartitions(), partitions_for(rows, growth)
-    busy_cores = min(wanted, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(busy_cores) if busy_cores > 2 * present else rows.coalesce(wanted)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    present, busy_cores = rows.rdd.getNumPartitions(), min(cores, partitions_for(rows, growth))
+    if busy_cores > 2 * present:
+        return rows.repartition(busy_cores)
+    return rows.coalesce(busy_cores) if busy_cores < cores else rows

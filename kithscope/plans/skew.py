@@ -31,7 +31,7 @@ def _names(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _within[Number: (int, float)](bounds: tuple[Number, Number], value: Number) -> Number:
+def _within(bounds: tuple[float, float], value: float) -> float:
     return min(max(value, bounds[0]), bounds[1])
 
 
@@ -40,6 +40,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, on: Keys):
         self.on = _names(on)
+        # Keys are known by their hash, so that one test serves any number and type of key columns.
         typed = (f"CAST(`{name}` AS {rows.schema[name].dataType.simpleString()})" for name in self.on)
         key_hash = f"xxhash64({', '.join(typed)})"
         partitions = shuffle_partitions(rows.sparkSession)
@@ -48,7 +49,7 @@ class HotKeys:
         self.found = bool(hashes)
         self.matches = F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else F.lit(False)
         self.salted_keys = [*self.on, _SALT] if hashes else self.on
-        self._salts = _within(_SALT_BOUNDS, partitions)
+        self._salts = int(_within(_SALT_BOUNDS, partitions))
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the salts."""

@@ -10,7 +10,7 @@ from tests.support import write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    session = local_session(cores=8)
     yield session
     session.stop()
 

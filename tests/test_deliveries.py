@@ -86,7 +86,7 @@ def test_a_merge_stopped_within_a_delivery_ends_as_an_unbroken_one(
 def test_text_files_are_merged_as_numbered_deliveries(spark, tmp_path):
     stored = write_lines(tmp_path / "stored.csv", "1,ann,cook,7,Dancing", "2,bob,cook,7,Dancing")
 
-    def deliver(batch_no: int, *lines: str):
+    def deliver(batch_no: int | None, *lines: str):
         delivery = write_lines(tmp_path / f"delivery{batch_no}.csv", *lines)
         return merging.upsert_profiles(spark, stored, delivery, str(tmp_path / "target"), batch_no=batch_no)
 
@@ -98,6 +98,8 @@ def test_text_files_are_merged_as_numbered_deliveries(spark, tmp_path):
     )
     with pytest.raises(ValueError, match="too late"):
         deliver(2, "1,ann,baker,7,Dancing")
+    with pytest.raises(ValueError, match="need a batch_no"):
+        deliver(None, "1,ann,baker,7,Dancing")
 
 
 def test_a_purge_loses_and_doubles_no_row_even_when_run_again(spark, odd_dir, tmp_path):

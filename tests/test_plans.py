@@ -1,6 +1,7 @@
 """The shapes of the plans, and the helpers that keep hot keys from landing in one task."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from kithscope.plans.shapes import small_table
 from kithscope.queries import activity as activity_queries
 from kithscope.queries.dataset import read, start
 from kithscope.session import spark_settings
+from kithscope.sources import files
 from tests.support import assert_matches_sql, assert_rows, without_broadcasts
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -87,6 +89,23 @@ def test_a_lookup_spreads_even_identical_rows(spark):
         assert largest_task_share(skew.lookup(facts, spark.range(60_000), "id")) < 0.2
 
 
+def test_a_repeated_lookup_shuffles_only_the_other_side(spark):
+    edges = workspace.materialize(
+        spark.range(400_000).selectExpr("xxhash64(id) AS other", "if(id % 3 = 0, 0, id) AS id")
+    )
+    with without_broadcasts(spark), spark_settings(spark, UNMERGED_TASKS), skew.RepeatedLookup(edges, "id") as links:
+        joined = links.join(spark.range(400_000))
+        above_the_cache, _ = plan_of(joined).split("InMemoryTableScan")
+        assert "Exchange" not in above_the_cache
+        assert joined.count() == 400_000 and largest_task_share(joined) < 0.3
+
+
+def test_a_few_rows_narrow_a_large_table_without_shuffling_it(spark):
+    kept = skew.narrowed(spark.range(5_000_000), small_table(spark, [(3,), (3,), (-1,)], "id bigint"), "id")
+    assert "BroadcastHashJoin" in plan_of(kept)
+    assert_rows(kept, [(3,)])
+
+
 def test_the_paths_through_one_value_are_spread(spark, monkeypatch):
     monkeypatch.setattr(two_step, "TILE_ROWS", 50)
     left, right = (spark.range(20_000).selectExpr(f"id AS {end}", "if(id < 500, 0, id) AS via") for end in "ab")
@@ -123,3 +142,16 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     stored = workspace.materialize(spark.range(3))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(root.removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_table_stored_for_a_block_is_gone_after_it(spark):
+    with workspace.materialized(spark.range(3)) as stored:
+        path = stored.inputFiles()[0]
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.work_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kithscope import schemas
+from kithscope.cli import main
 from kithscope.queries import sql_parts, streams
 from kithscope.queries.dataset import TABLES, paths, start
 from kithscope.sources.tables import AppendTable, KeyedTable
 from kithscope.streaming import activity, follows, points
 from kithscope.streaming.runner import Pace
 from tests.odd_data import odd_tables
-from tests.support import assert_matches_sql, assert_rows, run_sql, write_dataset, write_parquet
+from tests.support import assert_matches_sql, assert_rows, run_sql, write_dataset, write_lines, write_parquet
 
 FILE_BY_FILE = Pace(files_per_batch=1, state_partitions=2)
 
@@ -91,6 +92,18 @@ def test_an_alert_is_raised_closed_corrected_and_withdrawn(spark, tmp_path):
         assert_rows(alerts, expected)
 
 
+def test_numbered_text_deliveries_are_ingested_from_the_command_line(spark, tmp_path):
+    # Made-up deliveries; the second repeats an action and holds a cut-off line.
+    deliveries = {1: ["1,7,8,viewed,5"], 2: ["1,7,8,viewed,6", "2,7,9,viewed,7", "3,7"]}
+    for batch, lines in deliveries.items():
+        text = write_lines(tmp_path / f"day{batch}.csv", *lines)
+        assert main(["number-lines", text, str(batch), f"{tmp_path}/lines/{batch}"]) == 0
+        assert main(["stream-ingest-activity", f"{tmp_path}/lines/*", f"{tmp_path}/out", "--files-per-batch", "1"]) == 0
+    actions, quarantine = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("actions", "quarantine"))
+    assert_rows(actions.select("action_id", "action_time"), [(1, 5), (2, 7)])
+    assert_rows(quarantine.select("file_name", "line_id", "raw_line"), [("day2.csv", 2 * 10**13 + 3, "3,7")])
+
+
 def test_a_job_without_input_gives_an_empty_table_and_leaves_the_settings_alone(spark, tmp_path):
     (tmp_path / "in").mkdir()
     settings = spark.conf.getAll
