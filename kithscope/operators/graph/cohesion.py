@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithscope.operators.network import both_directions, ties, with_both_ends
+from kithscope.operators.network import both_directions, ends_of, ties, with_both_ends
 from kithscope.operators.reciprocity import friendships
 from kithscope.plans.shapes import union_all, with_computed_once
 from kithscope.plans.sizing import fits_broadcast
@@ -17,8 +17,7 @@ from kithscope.plans.workspace import materialize, materialize_counted
 def follow_triangles(follows: DataFrame) -> DataFrame:
     """Per user: their neighbours in either direction, the triangles they are in, and the clustering coefficient."""
     edges = materialize(ties(follows).select("id1", "id2"))
-    ends = edges.select(F.explode(F.array("id1", "id2")).alias("id"))
-    degrees = materialize(ends.groupBy("id").agg(F.count("*").alias("neighbours")))
+    degrees = materialize(ends_of(edges).groupBy("id").agg(F.count("*").alias("neighbours")))
     possible = F.col("neighbours") / 2 * (F.col("neighbours") - 1)
     return (
         degrees.join(_triangles_per_id(edges, degrees), "id", "left")

@@ -36,12 +36,16 @@ def with_labels(rows: DataFrame, profiles: DataFrame, *labels: str, how: str = "
     return rows.join(known, "id", how).withColumns(shown).drop("_known")
 
 
+def ends_of(pairs: DataFrame) -> DataFrame:
+    """One `id` row for each `id1` and each `id2`."""
+    return pairs.select(F.explode(F.array("id1", "id2")).alias("id"))
+
+
 def with_both_ends(
     pairs: DataFrame, users: DataFrame, how: str = "inner", *, skew_of: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of `users` for `id1` and for `id2`, with 1 and 2 appended to their names."""
-    ends = (pairs if skew_of is None else skew_of).select(F.explode(F.array("id1", "id2")).alias("id"))
-    look_up = prepare_lookup(users, "id", skew_of=ends)
+    look_up = prepare_lookup(users, "id", skew_of=ends_of(pairs if skew_of is None else skew_of))
     for end in "12":
         joined = look_up(pairs.withColumnRenamed(f"id{end}", "id"), how)
         pairs = joined.withColumnsRenamed({name: name + end for name in users.columns})

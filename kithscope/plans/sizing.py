@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SMALLEST_USEFUL_TASK = 256 * 1024
 _LARGEST_TASK = 32 * 1024 * 1024
+_OVERESTIMATE = 16
 _UNKNOWN_SIZE = 2**63 - 1
 
 
@@ -13,13 +14,26 @@ def _plan_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
-    """Whether the rows stay within so many times the session's ``spark.sql.autoBroadcastJoinThreshold``.
+def _estimated_bytes(rows: DataFrame) -> int:
+    return _plan_bytes(rows._jdf.queryExecution().optimizedPlan())
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows stay within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
     The size is the optimizer's: true for stored tables, and generous after joins and aggregates.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _plan_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit * times
+    return _estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def may_fit_broadcast_once_stored(rows: DataFrame) -> bool:
+    """Whether the rows seem too large to broadcast, but only by an estimate that is near the limit."""
+    size, limit = _estimated_bytes(rows), _broadcast_limit(rows.sparkSession)
+    return limit < size <= limit * _OVERESTIMATE and size != source_bytes(rows)
 
 
 def source_bytes(rows: DataFrame) -> int:

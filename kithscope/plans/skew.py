@@ -11,15 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.plans.frequent import frequent_values
-from kithscope.plans.sizing import fits_broadcast, partitions_for, shuffle_partitions
+from kithscope.plans.sizing import fits_broadcast, may_fit_broadcast_once_stored, partitions_for, shuffle_partitions
 from kithscope.plans.workspace import materialize
 
 # A key is hot if it would fill half a shuffle partition; that share of the rows is kept within these bounds.
 HOT_SHARE_BOUNDS = (0.0001, 0.02)
 
-# A dimension whose estimated size is within this factor of a broadcast is stored, to learn its true size.
-_OVERESTIMATE = 16
-
 _SALT = "_salt"
 _SALT_BOUNDS = (64, 4096)
 _NUMBERS_PER_ROW = 4096
@@ -68,7 +65,7 @@ class HotKeys:
 
 def prepare_lookup(dimension: DataFrame, on: Keys, skew_of: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
     """A function of (facts, how) that does a `lookup`, for joining one dimension more than once."""
-    if not fits_broadcast(dimension) and fits_broadcast(dimension, times=_OVERESTIMATE):
+    if may_fit_broadcast_once_stored(dimension):
         dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return lambda facts, how: facts.join(F.broadcast(dimension), _names(on), how)

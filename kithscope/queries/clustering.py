@@ -47,8 +47,8 @@ def _iterations_sql(
     moves AS (
         SELECT n::INT AS n, (SELECT coalesce(max(shift), 0) FROM path WHERE iteration = n) AS shift
         FROM generate_series(1, {limit}) numbers(n)),
-    ending AS (SELECT coalesce(min(n), {limit}) AS rounds_run, count(*) > 0 AS converged FROM moves
-    WHERE shift <= 0.001),
+    ending AS (
+        SELECT coalesce(min(n), {limit}) AS rounds_run, count(*) > 0 AS converged FROM moves WHERE shift <= 0.001),
     history AS (FROM path WHERE iteration <= (SELECT rounds_run FROM ending)),
     final AS (FROM path WHERE iteration = (SELECT rounds_run FROM ending)),
     labelled AS (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kithscope import schemas
 from kithscope.operators.followers import exceeds_mean_of, followers_per_id
 from kithscope.operators.network import both_directions, is_mutual, ties, with_both_ends
+from kithscope.plans.skew import narrowed
 from kithscope.plans.workspace import materialized
 from kithscope.sources.inputs import read_profiles
 from kithscope.sources.tables import DELETED, KeyedTable
@@ -33,13 +34,15 @@ def one_way_same_region(
     layout = "a_id bigint, b_id bigint, region_code int, followed_since bigint"
     unreturned = KeyedTable(spark, f"{target}/one_way", layout, key=["a_id", "b_id"])
     regions = read_profiles(spark, profiles).select("id", "region_code").dropna()
+    names = {"id1": "a_id", "id2": "b_id", "region_code1": "region_code", "since1": "followed_since"}
 
     def store(updates: DataFrame, batch: int) -> None:
         with materialized(updates) as changed:
-            local = with_both_ends(changed, regions).where(F.col("region_code1") == F.col("region_code2"))
-            recorded = both_directions(local).where(F.col("n1") > 0).withColumn(DELETED, is_mutual())
-            names = {"id1": "a_id", "id2": "b_id", "region_code1": "region_code", "since1": "followed_since"}
-            unreturned.upsert(batch, recorded.withColumnsRenamed(names))
+            users = changed.selectExpr("id1 AS id").union(changed.select("id2"))
+            with materialized(narrowed(regions, users, "id")) as located:
+                local = with_both_ends(changed, located).where(F.col("region_code1") == F.col("region_code2"))
+                recorded = both_directions(local).where(F.col("n1") > 0).withColumn(DELETED, is_mutual())
+                unreturned.upsert(batch, recorded.withColumnsRenamed(names))
 
     source.run(ties(source.rows), "update", store)
     return unreturned.read()

@@ -47,11 +47,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     def point():
         return tuple(float(generator.randint(-3, 3) * scale) for scale in (1, 100, 0, 10))
 
-    profiles = [
-        (n, pick(_NAMES), pick(_NAMES), pick([None, -1, 1, 1, 1, 2, 99]), pick(_HOBBIES)) for n in [
-            *_IDS[::-1][:-4], 77
-        ]
-    ]
+    # Four ids have no profile, and one profile is never mentioned.
+    profiled = [*reversed(_IDS[4:]), 77]
+    profiles = [(n, pick(_NAMES), pick(_NAMES), pick([None, -1, 1, 1, 1, 2, 99]), pick(_HOBBIES)) for n in profiled]
     actions = [(n, user(), user(), pick(_TYPES), time()) for n in range(500)]
     actions += [(500 + n, 3, 3, pick(_TYPES), 100 + n // 2) for n in range(20)]
     points = [point() for _ in range(120)] + [(1.0, 100.0, 0.0, 10.0)] * 40 + [(90.0, 9000.0, 0.0, 0.0)]

@@ -1,6 +1,8 @@
 """Streaming jobs under shuffled arrival, several micro-batches, crashes and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
@@ -112,6 +114,27 @@ def test_a_job_without_input_gives_an_empty_table_and_leaves_the_settings_alone(
     assert spark.conf.getAll == settings
 
 
+def test_a_job_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    def arrive(n: int) -> None:
+        write_parquet(tmp_path / "in" / "_draft", [(n, n, 7, n, None)], schemas.FOLLOWS)
+        (tmp_path / "in" / "_draft").rename(tmp_path / "in" / f"{n}.parquet")
+
+    arrive(0)
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="100 milliseconds", state_partitions=2)
+        job = pool.submit(follows.follower_counts, spark, str(tmp_path / "in"), str(tmp_path / "out"), pace=pace)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrive(1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_rows(job.result(), [(7, 2, False)])
+
+
 def _online_centres(spark, data_dir: str) -> list[tuple]:
     centres = start(spark, data_dir, "main")
     _, delivered = run_sql(f"SELECT batch_no, w, x, y, z FROM ({sql_parts.PARSED_POINTS})", data_dir)
