@@ -26,36 +26,56 @@ def _whole_origins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from held
 
 
+def _numbered(ids: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each id's rank among the distinct ids, and their count. Hashing first leaves only those to be sorted."""
+    encoded = pa.array(ids).dictionary_encode()
+    ranks = encoded.dictionary.to_numpy().argsort().argsort()
+    return ranks[encoded.indices.to_numpy()], len(ranks)
+
+
+def _one_position_each(numbers: np.ndarray, count: int) -> np.ndarray:
+    positions = np.zeros(count, np.int64)
+    positions[numbers] = np.arange(len(numbers))
+    return positions
+
+
+def _linked_pairs(rows: pa.RecordBatch, min_links: int, only_indirect: bool) -> dict[str, np.ndarray]:
+    """The eligible pairs with their links and any sizes, ordered by origin and target."""
+    left = {name: rows[name].to_numpy() for name in rows.schema.names if not pa.types.is_list(rows[name].type)}
+    right = {name: rows[name].flatten().to_numpy() for name in rows.schema.names if name not in left}
+    origin_no, n_origins = _numbered(left["origin"])
+    id_no, n_ids = _numbered(np.concatenate([left["via"], right["target"]]))
+    via_no, target_no = np.split(id_no, [len(rows)])
+
+    # With one integer per pair, a plain sort counts the paths.
+    row_of_path = rows["target"].value_parent_indices().to_numpy()
+    pairs, links = np.unique(origin_no[row_of_path] * n_ids + target_no, return_counts=True)
+    row = _one_position_each(origin_no, n_origins)[pairs // n_ids]
+    path = _one_position_each(target_no, n_ids)[pairs % n_ids]
+    if "left_mask" in left:
+        links += np.bitwise_count(left["left_mask"][row] & right["right_mask"][path])
+
+    eligible = (links >= min_links) & (left["origin"][row] != right["target"][path])
+    if only_indirect:
+        direct = origin_no * n_ids + via_no
+        start, end = np.searchsorted(pairs, [direct, direct + 1])
+        eligible[start[start < end]] = False
+    row, path = row[eligible], path[eligible]
+    found = {"links": links[eligible], "origin": left["origin"][row], "target": right["target"][path]}
+    if "left_size" in left:
+        found.update(left_size=left["left_size"][row], right_size=right["right_size"][path])
+    return found
+
+
 def strongest_targets(
     batches: Iterable[pa.RecordBatch], k: int, min_links: int, only_indirect: bool
 ) -> Iterator[pa.RecordBatch]:
     """Each origin's `k` best targets, as `overlap.strongest_links` defines them."""
     for rows in _whole_origins(batches):
-        left = {name: rows[name].to_numpy() for name in rows.schema.names if not pa.types.is_list(rows[name].type)}
-        right = {name: rows[name].flatten().to_numpy() for name in rows.schema.names if name not in left}
-        row_of_path = rows["target"].value_parent_indices().to_numpy()
-
-        # One integer per (origin, id), ordered as the pairs are, lets a plain sort count the paths.
-        origin_no = np.unique(left["origin"], return_inverse=True)[1]
-        ids, id_no = np.unique(np.concatenate([right["target"], left["via"]]), return_inverse=True)
-        codes = np.concatenate([origin_no[row_of_path], origin_no]) * len(ids) + id_no
-        reached, direct = np.split(codes, [len(row_of_path)])
-        pairs, path, links = np.unique(reached, return_index=True, return_counts=True)
-        row = row_of_path[path]
-
-        if "left_mask" in left:
-            links += np.bitwise_count(left["left_mask"][row] & right["right_mask"][path])
-        found = {"origin": left["origin"][row], "target": right["target"][path], "links": links}
-        strength = links
-        if "left_size" in left:
-            found.update(left_size=left["left_size"][row], right_size=right["right_size"][path])
-            strength = links / (found["left_size"] + found["right_size"] - links)
-
-        eligible = (links >= min_links) & (found["origin"] != found["target"])
-        if only_indirect:
-            eligible &= ~np.isin(pairs, direct, assume_unique=True)
-        ranked = np.flatnonzero(eligible)
-        ranked = ranked[np.lexsort((-strength[ranked], found["origin"][ranked]))]
-        origins = found["origin"][ranked]
-        best = ranked[np.arange(len(ranked)) - np.searchsorted(origins, origins) < k]
+        found = _linked_pairs(rows, min_links, only_indirect)
+        origins, strength = found["origin"], found["links"]
+        if "left_size" in found:
+            strength = strength / (found["left_size"] + found["right_size"] - strength)
+        place = np.arange(len(origins)) - np.searchsorted(origins, origins)
+        best = np.lexsort((-strength, origins))[place < k]
         yield pa.record_batch({name: values[best] for name, values in found.items()})

@@ -1,12 +1,14 @@
 """Exact nearest neighbours by shared links: related pages, and accounts to follow."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.operators.graph.overlap import best_of_both, best_per_origin, strongest_links
 from kithscope.operators.network import distinct_follows, distinct_visits
 from kithscope.plans.ranking import top_per_group
-from kithscope.plans.shapes import union_all
+from kithscope.plans.shapes import run_together, union_all
 from kithscope.plans.skew import lookup
 from kithscope.plans.two_step import Hubs, mask_matches, paths, shared_hubs
 from kithscope.plans.workspace import materialize, materialize_counted
@@ -28,16 +30,24 @@ def co_visited_pages(activity: DataFrame, k: int = 5, min_common: int = 3) -> Da
     crawlers = Hubs(visits, visits)
     audiences = visits.groupBy("page").agg(F.count("*").alias("size"), crawlers.mask().alias("mask"))
     audiences = materialize(audiences.where(F.col("size") >= min_common))
-    ordinary = materialize(lookup(visits.where(~crawlers.matches), audiences, "page"))
-    steps = ordinary.withColumnsRenamed(_AS_ORIGIN), ordinary.withColumnsRenamed(_AS_TARGET)
-    related = strongest_links(*steps, k, min_links=min_common)
-    if len(crawlers) >= min_common:
-        related = best_of_both(related, _related_through_crawlers(audiences, k, min_common), k)
+    through_people = partial(_related_through_people, visits.where(~crawlers.matches), audiences, k, min_common)
+    if len(crawlers) < min_common:
+        related = through_people()
+    else:
+        through_crawlers = partial(_related_through_crawlers, audiences, k, min_common)
+        related = best_of_both(*run_together(activity.sparkSession, through_people, through_crawlers), k)
     return related.selectExpr(
         "origin AS what_page", "place", "target AS other_page", "links AS common_visitors", "strength AS similarity"
     )
 
 
+def _related_through_people(visits: DataFrame, audiences: DataFrame, k: int, min_common: int) -> DataFrame:
+    """The most similar pages among those that share at least one ordinary visitor."""
+    sized = materialize(lookup(visits, audiences, "page"))
+    first, second = sized.withColumnsRenamed(_AS_ORIGIN), sized.withColumnsRenamed(_AS_TARGET)
+    return strongest_links(first, second, k, min_links=min_common)
+
+
 def _related_through_crawlers(audiences: DataFrame, k: int, min_common: int) -> DataFrame:
     """The most similar pages when only crawlers count as shared visitors.
 
@@ -65,14 +75,21 @@ def two_step_suggestions(pairs: DataFrame, k: int) -> DataFrame:
         mask = hubs.mask()
         users = materialize(first.groupBy("origin").agg(mask.alias("left_mask"), F.count("*").alias("n_follows")))
         targets = materialize(second.where(hubs.matches).groupBy("target").agg(mask.alias("right_mask")))
-        first = materialize(lookup(first, users.drop("n_follows"), "origin"))
-        second = materialize(lookup(second.where(~hubs.matches), targets, "target", "left").fillna(0, ["right_mask"]))
-    best = strongest_links(first, second, k, only_indirect=True)
-    if hubs:
-        best = best_of_both(best, _suggested_through_hubs(pairs, hubs, users.where("left_mask != 0"), targets, k), k)
+        routes = (_suggested_through_people, _suggested_through_hubs)
+        found = run_together(pairs.sparkSession, *[partial(route, pairs, hubs, users, targets, k) for route in routes])
+        best = best_of_both(*found, k)
+    else:
+        best = strongest_links(first, second, k, only_indirect=True)
     return best.selectExpr("origin AS id", "place", "target AS suggested_id", "links AS n_links")
 
 
+def _suggested_through_people(pairs: DataFrame, hubs: Hubs, users: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """The best suggestions among those with at least one link through an ordinary account."""
+    first = lookup(pairs.toDF("origin", "via"), users.drop("n_follows"), "origin")
+    second = lookup(pairs.toDF("via", "target").where(~hubs.matches), targets, "target", "left")
+    return strongest_links(materialize(first), materialize(second.fillna(0, ["right_mask"])), k, only_indirect=True)
+
+
 def _suggested_through_hubs(pairs: DataFrame, hubs: Hubs, users: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """The best suggestions when only links through hubs are counted.
 
@@ -83,6 +100,7 @@ def _suggested_through_hubs(pairs: DataFrame, hubs: Hubs, users: DataFrame, targ
     def best_unfollowed(candidates: DataFrame) -> DataFrame:
         return best_per_origin(candidates.select(*_PAIR, "links").join(pairs.toDF(*_PAIR), _PAIR, "left_anti"), k)
 
+    users = users.where(F.col("left_mask") != 0)
     leaders = materialize(top_per_group(targets, "right_mask", SHORTLIST, "target").drop("place"))
     matches = mask_matches(users.select("left_mask").distinct(), leaders).withColumn("links", shared_hubs())
     shortlists = materialize(top_per_group(matches, "left_mask", SHORTLIST, F.desc("links"), "target"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithscope.operators.graph import kernels
 from kithscope.plans.ranking import top_per_group
-from kithscope.plans.shapes import union_all
+from kithscope.plans.shapes import run_together, union_all
 from kithscope.plans.skew import lookup, spread
 from kithscope.plans.two_step import PATHS_PER_ROW, paths, shared_hubs
 from kithscope.plans.workspace import materialize, materialize_counted
@@ -20,13 +20,11 @@ from kithscope.plans.workspace import materialize, materialize_counted
 # An origin is counted within one task if neither it nor any of its vias has more rows than this.
 MOST_LISTED = 512
 
-_SIZES = ("left_size", "right_size")
-
 
 def best_per_origin(candidates: DataFrame, k: int) -> DataFrame:
     """The `k` rows of each origin with the greatest `strength`, and their `place`; ties go to the smaller target."""
     strength = F.col("links")
-    if _SIZES[0] in candidates.columns:
+    if "left_size" in candidates.columns:
         strength = strength / (F.col("left_size") + F.col("right_size") - strength)
     others = candidates.where(F.col("origin") != F.col("target")).withColumn("strength", strength)
     return top_per_group(others, "origin", k, F.desc("strength"), "target")
@@ -34,8 +32,8 @@ def best_per_origin(candidates: DataFrame, k: int) -> DataFrame:
 
 def best_of_both(exact: DataFrame, through_hubs: DataFrame, k: int) -> DataFrame:
     """Merge `strongest_links` with a ranking that counts only links through hubs, and so may count too few."""
-    pair = ["origin", "target", *[name for name in _SIZES if name in exact.columns]]
-    return best_per_origin(union_all([exact, through_hubs]).groupBy(pair).agg(F.max("links").alias("links")), k)
+    pairs = union_all([exact, through_hubs]).groupBy(_pair_columns(exact))
+    return best_per_origin(pairs.agg(F.max("links").alias("links")), k)
 
 
 def strongest_links(
@@ -46,33 +44,47 @@ def strongest_links(
     Ordinary origins receive one short list of targets per via and count their paths in place, so no
     path is shuffled. The paths of the other origins are spread over the cluster and counted by key.
     """
-    crowded = second.groupBy("via").count().where(F.col("count") > MOST_LISTED).select("via")
-    crowded, n_crowded = materialize_counted(crowded)
-    large = first.groupBy("origin").count().where(F.col("count") > MOST_LISTED).select("origin")
-    listable = second
+    crowded, n_crowded = materialize_counted(_with_too_many_rows(second, "via"))
+    large, listable = _with_too_many_rows(first, "origin"), second
     if n_crowded:
         large = large.union(lookup(first, crowded, "via").select("origin")).distinct()
         listable = lookup(second, crowded, "via", "left_anti")
-    large, n_large = materialize_counted(large)
-    ordinary = lookup(first, large, "origin", "left_anti") if n_large else first
-
-    carried = second.drop("via").columns
-    lists = listable.groupBy("via").agg(F.collect_list(F.struct(*carried)).alias("listed"))
-    lists = materialize(lists.select("via", *[f"listed.{name}" for name in carried]))
-    sizes = [name for name in _SIZES if name in (*first.columns, *carried)]
-    counted = (
-        spread(lookup(ordinary, lists, "via", "left", skew_of=first), "origin", growth=PATHS_PER_ROW)
-        .sortWithinPartitions("origin")
-        .mapInArrow(
-            partial(kernels.strongest_targets, k=k, min_links=min_links, only_indirect=only_indirect),
-            ", ".join(f"{name} bigint" for name in ("origin", "target", "links", *sizes)),
-        )
+    (large, n_large), lists = run_together(
+        first.sparkSession, lambda: materialize_counted(large), lambda: materialize(_lists_per_via(listable))
     )
+    ordinary = lookup(first, large, "origin", "left_anti") if n_large else first
+    counted = _counted_in_place(lookup(ordinary, lists, "via", "left", skew_of=first), k, min_links, only_indirect)
     if n_large:
-        steps = materialize(lookup(first, large, "origin"))
-        links = F.count("*") + (F.max(shared_hubs()) if "left_mask" in first.columns else 0)
-        by_key = paths(steps, second, "origin").groupBy("origin", "target", *sizes).agg(links.alias("links"))
-        if only_indirect:
-            by_key = by_key.join(steps.selectExpr("origin", "via AS target"), ["origin", "target"], "left_anti")
+        by_key = _counted_by_key(materialize(lookup(first, large, "origin")), second, only_indirect)
         counted = counted.unionByName(by_key.where(F.col("links") >= min_links))
     return best_per_origin(counted, k)
+
+
+def _pair_columns(rows: DataFrame) -> list[str]:
+    return ["origin", "target", *[name for name in ("left_size", "right_size") if name in rows.columns]]
+
+
+def _with_too_many_rows(step: DataFrame, key: str) -> DataFrame:
+    return step.groupBy(key).count().where(F.col("count") > MOST_LISTED).select(key)
+
+
+def _lists_per_via(second: DataFrame) -> DataFrame:
+    """One row per via, with each other column as a list. The lists of a row are in the same order."""
+    carried = second.drop("via").columns
+    listed = second.groupBy("via").agg(F.collect_list(F.struct(*carried)).alias("listed"))
+    return listed.select("via", *[f"listed.{name}" for name in carried])
+
+
+def _counted_in_place(listed: DataFrame, k: int, min_links: int, only_indirect: bool) -> DataFrame:
+    task = partial(kernels.strongest_targets, k=k, min_links=min_links, only_indirect=only_indirect)
+    layout = ", ".join(f"{name} bigint" for name in ("links", *_pair_columns(listed)))
+    return spread(listed, "origin", growth=PATHS_PER_ROW).sortWithinPartitions("origin").mapInArrow(task, layout)
+
+
+def _counted_by_key(first: DataFrame, second: DataFrame, only_indirect: bool) -> DataFrame:
+    links = F.count("*") + (F.max(shared_hubs()) if "left_mask" in first.columns else 0)
+    joined = paths(first, second, "origin")
+    counted = joined.groupBy(_pair_columns(joined)).agg(links.alias("links"))
+    if not only_indirect:
+        return counted
+    return counted.join(first.selectExpr("origin", "via AS target"), ["origin", "target"], "left_anti")
