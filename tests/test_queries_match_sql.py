@@ -1,30 +1,50 @@
 """Every query that has an SQL statement returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kithscope.queries.catalogue import QUERIES, sql_of
-from tests.support import assert_matches_sql, without_broadcasts
+from tests.support import assert_rows, run_sql
+
+SAMPLE, ODD, EMPTY = "sample", "odd rows through salted joins", "empty tables"
+STATED = [name for name, query in QUERIES.items() if sql_of(query)]
+
+
+@pytest.fixture(scope="module")
+def folders(small_dir, odd_dir, empty_dir) -> dict[str, str]:
+    return {SAMPLE: small_dir, ODD: odd_dir, EMPTY: empty_dir}
+
 
-stated_queries = pytest.mark.parametrize(
-    "query", [query for query in QUERIES.values() if sql_of(query)], ids=lambda query: query.__name__
-)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """The pending columns and rows of each selected case. Tiny queries mostly wait, so several run at once."""
 
+    def run(name: str, dataset: str) -> tuple[list[str], list]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "8")
+        if dataset == ODD:
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        result = QUERIES[name](session, folders[dataset])
+        return result.columns, result.collect()
 
-@stated_queries
-def test_on_the_sample_dataset(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), sql_of(query), small_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@stated_queries
-def test_on_odd_rows_through_salted_joins(spark, odd_dir, query):
-    with without_broadcasts(spark):
-        assert_matches_sql(query(spark, odd_dir), sql_of(query), odd_dir)
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("dataset", [SAMPLE, ODD, EMPTY])
+def test_the_result_is_that_of_the_statement(outcomes, folders, name, dataset):
+    columns, rows = outcomes[name, dataset].result()
+    expected_columns, expected_rows = run_sql(sql_of(QUERIES[name]), folders[dataset])
+    assert columns == expected_columns
+    assert_rows(rows, expected_rows)
 
 
-@pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
-def test_on_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
-    if sql_of(query):
-        assert_matches_sql(result, sql_of(query), empty_dir)
-    else:
-        assert all(row.asDict().get("n_points") == 0 for row in result.collect())
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+@pytest.mark.parametrize("dataset", [EMPTY])
+def test_the_other_queries_find_nothing_in_empty_tables(outcomes, name, dataset):
+    _, rows = outcomes[name, dataset].result()
+    assert all(row.asDict().get("n_points") == 0 for row in rows)
