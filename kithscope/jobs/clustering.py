@@ -15,7 +15,7 @@ from kithscope.operators.clustering.kmeans import Run, StopRule, fit, iterate
 from kithscope.operators.clustering.points import PointBlocks, with_nearest
 from kithscope.operators.clustering.seeding import learn_clusters
 from kithscope.sources.inputs import read_table
-from kithscope.sources.lines import holds_lines, read_lines, read_raw_lines
+from kithscope.sources.lines import holds_lines, read_raw_lines
 from kithscope.sources.sinks import COMMA, TAB, as_text, write_text
 
 CENTRES_MODE, ASSIGNMENTS_MODE = "centers", "assignments"
@@ -25,7 +25,7 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
     """(w, x, y, z). Lines without four finite numbers are skipped."""
     if not holds_lines(spark, path):
         return read_table(spark, path, schemas.POINTS)
-    return parsing.accepted(parsing.parse_points(read_raw_lines(spark, path)))
+    return parsing.accepted(parsing.parse_points(read_raw_lines(spark, path))).select(*schemas.AXES)
 
 
 def read_start(spark: SparkSession, path: str, name: str | None = None) -> Centres:
@@ -36,7 +36,7 @@ def read_start(spark: SparkSession, path: str, name: str | None = None) -> Centr
     if not holds_lines(spark, path):
         table = read_table(spark, path, schemas.START_CENTRES)
         return start_set(table, name) if name else Centres.from_table(table, "centre_no")
-    lines = read_lines(spark, path)
+    lines = read_raw_lines(spark, path)
     parsed = parsing.parse_centres(lines.where(F.col("file_name") == name) if name else lines)
     if bad := parsed.where(F.col("status") == parsing.BAD_NUMBER).orderBy("line_id").first():
         raise ValueError(f"a coordinate in {bad['file_name']} is not a number: {bad['raw_line']!r}")

@@ -28,7 +28,7 @@ from kithscope.sources.inputs import (
     read_profiles,
     skip_without,
 )
-from kithscope.sources.lines import read_lines, read_raw_lines
+from kithscope.sources.lines import read_raw_lines
 from kithscope.sources.sinks import COMMA, TAB, write_text
 
 # Reports with an intermediate result keep it and the final one in these folders of their output.
@@ -97,7 +97,7 @@ def top_pages_from_text(
     """List the most visited pages of raw text, skipping headers and malformed lines. Fails if either folder exists."""
     files.require_absent(spark, intermediate, output)
     visits = materialize(pages.page_visits_in_text(read_raw_lines(spark, activity)))
-    leaders = pages.top_pages_in_text(visits, read_lines(spark, profiles), k)
+    leaders = pages.top_pages_in_text(visits, read_raw_lines(spark, profiles), k)
     return _write_top_list(visits, leaders, intermediate, output)
 
 

@@ -12,17 +12,31 @@ from kithscope.sources.inputs import is_table, read_table, read_text, table_colu
 # Line ids of a delivery start after its number times this, so later deliveries have greater ids.
 LINES_PER_DELIVERY = 10**13
 
+_SPLIT = ["file_path", "file_block_start"]
+
 
 def holds_lines(spark: SparkSession, path: str) -> bool:
     """Whether a path names text files or a line table, and not a typed table."""
     return not is_table(spark, path) or "raw_line" in table_columns(spark, path)
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines with their file split, and a `scan_id` that counts up within the split."""
+    return read_text(spark, path).select(
+        *[f"_metadata.{name}" for name in (*_SPLIT, "file_name")],
+        F.monotonically_increasing_id().alias("scan_id"),
+        F.col("value").alias("raw_line"),
+    )
+
+
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Only `raw_line`, from a line table or text files, for jobs to which order does not matter."""
+    """(line_id, file_name, raw_line) for jobs that only compare line ids, which saves numbering the lines.
+
+    For text files, `line_id` is no number but a value that sorts in reading order.
+    """
     if is_table(spark, path):
-        return read_table(spark, path, schemas.LINES).select("raw_line")
-    return read_text(spark, path).toDF("raw_line")
+        return read_table(spark, path, schemas.LINES).drop("batch_no")
+    return _scan(spark, path).select(F.struct(*_SPLIT, "scan_id").alias("line_id"), "file_name", "raw_line")
 
 
 def read_lines(spark: SparkSession, path: str, batch_no: int = 1) -> DataFrame:
@@ -33,18 +47,11 @@ def read_lines(spark: SparkSession, path: str, batch_no: int = 1) -> DataFrame:
     """
     if is_table(spark, path):
         return read_table(spark, path, schemas.LINES)
-    split = ["file_path", "file_block_start"]
-    scanned = materialize(
-        read_text(spark, path).select(
-            *[f"_metadata.{name}" for name in (*split, "file_name")],
-            F.monotonically_increasing_id().alias("scan_id"),
-            F.col("value").alias("raw_line"),
-        )
-    )
-    splits = scanned.groupBy(split).agg(F.max("scan_id").alias("last_scan_id"), F.count("*").alias("n"))
-    ends = with_running_totals(splits, [F.col(name) for name in split], last_line=F.col("n"))
+    scanned = materialize(_scan(spark, path))
+    splits = scanned.groupBy(_SPLIT).agg(F.max("scan_id").alias("last_scan_id"), F.count("*").alias("n"))
+    ends = with_running_totals(splits, [F.col(name) for name in _SPLIT], last_line=F.col("n"))
     line_no = F.col("last_line") - (F.col("last_scan_id") - F.col("scan_id"))
-    return lookup(scanned, ends, split).select(
+    return lookup(scanned, ends, _SPLIT).select(
         (line_no + batch_no * LINES_PER_DELIVERY).alias("line_id"),
         F.lit(batch_no).alias("batch_no"),
         "file_name",

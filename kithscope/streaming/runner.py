@@ -6,6 +6,7 @@ same number, and the tables replace a batch that is written again, so each row t
 """
 
 import re
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -61,8 +64,8 @@ class FileStream:
         defaults = {key: self._spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
-        # A query copies the session's settings when it starts.
-        with spark_settings(self._spark, {**defaults, "spark.sql.shuffle.partitions": str(partitions)}):
+        # A query copies the session's settings when it starts, so jobs in other threads must wait their turn.
+        with _starting, spark_settings(self._spark, {**defaults, "spark.sql.shuffle.partitions": str(partitions)}):
             query = writer.start(checkpointLocation=f"{self._target}/_checkpoint")
         try:
             query.awaitTermination()

@@ -80,6 +80,14 @@ def test_labelled_top_pages_need_two_new_folders(spark, text, tmp_path, job):
     assert not Path(unused).exists()
 
 
+def test_the_last_profile_line_labels_a_page_and_headers_do_not_count(spark, tmp_path):
+    write_lines(tmp_path / "profiles" / "a.csv", "ID,Nick,Job", *["7,old,cook"] * 50)
+    write_lines(tmp_path / "profiles" / "b.csv", "7,older,cook", " 7 , new ,pilot", "7,short")
+    log = write_lines(tmp_path / "log.csv", "Id,Who,WhatPage,Type,Time", "1,1,7,x,5", "2,1,007,x,5", "3,1,7,x,5,extra")
+    reports.top_pages_from_text(spark, log, *[str(tmp_path / name) for name in ("profiles", "counts", "out")])
+    assert output_lines(tmp_path / "out") == ["007\tN/A\tN/A\t1", "7\tnew\tpilot\t1"]
+
+
 @pytest.mark.parametrize("n_paths", [3, 5])
 def test_a_wrong_number_of_paths_is_a_usage_error(n_paths, capsys):
     with pytest.raises(SystemExit) as stop:

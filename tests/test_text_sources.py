@@ -17,7 +17,7 @@ from kithscope.operators.network import require_unique_ids
 from kithscope.plans.shapes import small_table
 from kithscope.session import spark_settings
 from kithscope.sources import inputs
-from kithscope.sources.lines import LINES_PER_DELIVERY, read_lines
+from kithscope.sources.lines import LINES_PER_DELIVERY, read_lines, read_raw_lines
 from kithscope.sources.sinks import as_text
 from tests.support import assert_rows, write_lines, write_parquet
 
@@ -90,6 +90,8 @@ def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
     write_lines(tmp_path / "b.csv", *second)
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         lines = read_lines(spark, str(tmp_path), batch_no=2)
+        unnumbered = read_raw_lines(spark, str(tmp_path)).orderBy("line_id").collect()
+    assert [row["raw_line"] for row in unnumbered] == first + second
     named = [("a.csv", line) for line in first] + [("b.csv", line) for line in second]
     assert_rows(lines, [(2 * LINES_PER_DELIVERY + n, 2, *line) for n, line in enumerate(named, 1)])
 
