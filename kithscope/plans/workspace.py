@@ -4,6 +4,7 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from kithscope.sources import files
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -39,28 +41,37 @@ def work_folder(spark: SparkSession, purpose: str = "output") -> str:
     return f"{_application_folder(spark)}/{files.unique_name(purpose)}"
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and continue from a stored copy.
+def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
+    """Compute the rows now and continue from a stored copy, which lasts until `release` or the application's end.
 
     This cuts the lineage as ``checkpoint()`` does. A Parquet table is also compressed, lets later
     steps read single columns, and gives the optimizer a true size in place of an inherited estimate.
     """
-    return _store(rows, work_folder(rows.sparkSession, "table"))
+    spark = rows.sparkSession
+    folder = files.TemporaryFolder(spark, _application_folder(spark), "table")
+    path = f"{folder.path}/rows"
+    writer = rows.write.options(**write_options)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the stored copies that `materialize` returned, once nothing reads them. Other rows are left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a ``with`` block, so that a job that never ends leaves nothing behind."""
-    folder = files.TemporaryFolder(rows.sparkSession, _application_folder(rows.sparkSession), "table")
+    stored = materialize(rows)
     try:
-        yield _store(rows, f"{folder.path}/rows")
+        yield stored
     finally:
-        folder.remove()
+        release(stored)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -22,6 +22,12 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
