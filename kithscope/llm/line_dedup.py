@@ -82,8 +82,8 @@ class LineDedup:
         if not 2 <= self.min_documents <= _MAX_COUNT:
             raise ValueError(f"min_documents must be from 2 to {_MAX_COUNT}")
 
-    def apply(self, docs: DataFrame) -> DataFrame:
-        """Every row with its remaining lines as `text`, and with n_lines (before) and n_dropped."""
+    def apply(self, docs: DataFrame, with_counts: bool = True) -> DataFrame:
+        """Every row with its remaining lines as `text`. The counts are n_lines (before) and n_dropped."""
         lines = self._lines(docs)
         index, shards, size = self._index(lines)
         result = unused_name(docs, "cleaned")
@@ -94,9 +94,8 @@ class LineDedup:
             cut = F.arrow_udf(_without_lines, _CLEANED)
             rows = with_finding(docs, drops, result).withColumn(result, cut(text_bytes(), result))
         release(index)
-        cleaned = F.col(result)
-        columns = {"text": cleaned.text.cast("string"), "n_lines": cleaned.n_lines, "n_dropped": cleaned.n_dropped}
-        return rows.withColumns(columns).drop(result)
+        counts = {name: F.col(result)[name] for name in ("n_lines", "n_dropped") if with_counts}
+        return rows.withColumns({"text": F.col(result).text.cast("string"), **counts}).drop(result)
 
     def _hash_lines(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, the line number and the hash of every line whose key is long enough."""

@@ -5,12 +5,16 @@ They read ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, qualit
 Where SQL can state a result, the constant beside the query does so in DuckDB's dialect.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithscope.llm import pivot_search, quality_rules, simhash
+from kithscope.llm import identifiers, pivot_search, quality_rules, simhash, tokenizing, training_shards
 from kithscope.llm.line_dedup import LineDedup
 from kithscope.llm.mixing import Mix, cyclic_weights
+from kithscope.llm.passage_dedup import PassageDedup
+from kithscope.llm.resampling import Resampler
+from kithscope.llm.sanitising import Sanitiser
+from kithscope.plans.workspace import work_folder
 
 STANDARD_MIX = Mix(cyclic_weights([1, 2, 3]), scale=1.0, max_copies=3)
 
@@ -22,7 +26,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth embedding, with components floored to 64ths."""
 
-    def quantised(x):
+    def quantised(x: Column) -> Column:
         scaled = x.cast("double") * 64
         return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
@@ -42,6 +46,39 @@ FROM scores QUALIFY rank <= 20
 """
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's direct identifiers, and all its spans: those and the terms that reveal one."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return (
+        Sanitiser()
+        .find(read(spark, data_dir, "documents"))
+        .select(
+            "doc_id",
+            *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in identifiers.FINDERS),
+            F.sha2(listed(of_kinds(*identifiers.FINDERS)), 256).alias("base_sha256"),
+            listed(F.col("spans")).alias("spans"),
+        )
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    vocabulary = tokenizing.Vocabulary.load()
+    encoded = tokenizing.encode(read(spark, data_dir, "documents"), vocabulary, id_bytes=4)
+    return tokenizing.decode(encoded, vocabulary, id_bytes=4).select(
+        "doc_id",
+        F.expr("octet_length(token_ids) DIV 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it passes the rules of its language and source."""
     verdicts = quality_rules.judge(read(spark, data_dir, "documents"))
@@ -62,6 +99,33 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled sequences of 2048 ids, under ``spark.checkpoint.dir``, and list them."""
+    docs, folder = read(spark, data_dir, "documents"), work_folder(spark, "shards")
+    return training_shards.write_shards(docs, tokenizing.Vocabulary.load(), folder, key="epoch-1", sequence_length=2048)
+
+
+def resampled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight against those labelled good, and whether the resampling keeps it."""
+    return Resampler().judge(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 bytes or more that an earlier one has."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return (
+        PassageDedup(min_bytes=50)
+        .apply(read(spark, data_dir, "documents"))
+        .select(
+            "doc_id",
+            n_bytes.alias("n_bytes"),
+            (n_bytes - F.octet_length("kept")).alias("n_removed"),
+            F.size("removed").cast("long").alias("n_spans"),
+            F.sha2("kept", 256).alias("kept_sha256"),
+        )
+    )
+
+
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document when a line found in three documents stays only in the last."""
     cleaned = LineDedup(min_chars=20, min_documents=3).apply(read(spark, data_dir, "documents"))
