@@ -3,20 +3,26 @@
 from functools import cache
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from kithscope.llm.arrays import unflatten
 
 OTHER, SPACE, LETTER, NUMBER = range(4)
 
-_PATTERNS = {SPACE: r"\p{White_Space}+", LETTER: r"\p{L}+", NUMBER: r"\p{N}+"}
+# Arrow counts these four control characters as white space, but Unicode's White_Space property does not.
+_INFORMATION_SEPARATORS = slice(0x1C, 0x20)
 
 
 @cache
 def _class_of_code_point() -> np.ndarray:
-    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(everything), OTHER, np.uint8)
-    for kind, pattern in _PATTERNS.items():
-        for run in regex.finditer(pattern, everything):
-            classes[run.start() : run.end()] = kind
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "replace")
+    data = np.frombuffer(everything.encode(), np.uint8)
+    characters = unflatten(data, np.append(np.flatnonzero(~is_continuation(data)), len(data))).cast(pa.large_string())
+    classes = np.full(len(characters), OTHER, np.uint8)
+    for kind, belongs in {SPACE: pc.utf8_is_space, LETTER: pc.utf8_is_alpha, NUMBER: pc.utf8_is_numeric}.items():
+        classes[belongs(characters).to_numpy(zero_copy_only=False)] = kind
+    classes[_INFORMATION_SEPARATORS] = OTHER
     return classes
 
 

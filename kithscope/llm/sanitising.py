@@ -52,7 +52,7 @@ class _Terms:
         cuts = np.flatnonzero(changes(in_term, self._offsets))
         self._bounds = np.stack([cuts[:-1], cuts[1:]])[:, in_term[cuts[:-1]]]
         spellings = unflatten(self._data[in_term], offsets_of(self._bounds[1] - self._bounds[0])).dictionary_encode()
-        self.names: list[str] = pc.utf8_lower(spellings.dictionary.cast(pa.large_string())).to_numpy(False).tolist()
+        self.names: list[str] = pc.utf8_lower(spellings.dictionary.cast(pa.large_string())).to_numpy(zero_copy_only=False).tolist()
         self.codes, self.rows = spellings.indices.to_numpy(), owners(self._offsets, self._bounds[0])
 
     @cached_property
@@ -167,7 +167,7 @@ class Sanitiser:
                 concepts = pa.array(terms.names + list(map(self.generalise, terms.names)), pa.string())
                 names, codes = (encoded := concepts.dictionary_encode()).dictionary, encoded.indices.to_numpy()
                 held = codes.reshape(2, -1)[:, terms.codes]
-                passing = sieve.value.may_hold(names.to_numpy(False))[held]
+                passing = sieve.value.may_hold(names.to_numpy(zero_copy_only=False))[held]
                 once_per_text = pc.unique((terms.rows << 32 | held)[passing]).to_numpy() & 0xFFFFFFFF
                 found, counts = np.unique(once_per_text, return_counts=True)
                 yield pa.record_batch({"concept": names.take(found), "n": counts})

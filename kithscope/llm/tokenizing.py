@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,19 +62,29 @@ class Codec:
     def transducer(self) -> Transducer:
         return Transducer(self._ranks)
 
+    @cached_property
+    def _packed_ids(self) -> tuple[pa.Array, pa.Array]:
+        ids = np.fromiter(self._ranks.values(), np.uint32)
+        return pa.array(list(self._ranks), pa.large_binary()), unflatten(ids, 4 * np.arange(len(ids) + 1))
+
     @cached_property
     def _tokens(self) -> pa.Array:
         by_id = {rank: token for token, rank in self._ranks.items()}
         return pa.array([by_id.get(n, "\N{REPLACEMENT CHARACTER}".encode()) for n in range(max(by_id) + 2)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of well-formed texts end to end, and the offsets that divide them. Equal pieces are read once."""
+        """The ids of well-formed texts end to end, and the offsets that divide them.
+
+        Equal pieces are read once. A piece that is itself a token is that token, even if no merges lead to it.
+        """
         data, offsets = flatten(texts)
         cuts = piece_offsets(data, offsets)
         pieces = unflatten(data, cuts).dictionary_encode()
-        encoded = pa.array(list(map(self.transducer.encode, pieces.dictionary.to_numpy(False))), pa.large_binary())
+        ids, id_offsets = self.transducer.encode(*flatten(pieces.dictionary))
+        tokens, token_ids = self._packed_ids
+        encoded = pc.coalesce(token_ids.take(pc.index_in(pieces.dictionary, tokens)), unflatten(ids, 4 * id_offsets))
         packed, piece_starts = flatten(encoded.take(pieces.indices))
-        return packed.view("<u4"), piece_starts[np.searchsorted(cuts, offsets)] // 4
+        return packed.view(np.uint32), piece_starts[np.searchsorted(cuts, offsets)] // 4
 
     def bytes_of(self, ids: Sequence[int]) -> bytes:
         """The tokens end to end. An id that names no token stands for U+FFFD."""

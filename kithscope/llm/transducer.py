@@ -7,19 +7,29 @@ still open, each with the tokens that it has not yet emitted, and a token is emi
 on it. The lookahead needed for that depends on the vocabulary alone (Berglund and van der Merwe 2023).
 
 The full automaton would be vast, so each arc is compiled when it is first taken. After that, a byte costs
-one table lookup, and no merge is ever applied to the text.
+a few table lookups, and no merge is ever applied to the text.
 """
 
 import math
-from collections.abc import Iterable, Mapping
+import pickle
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+
+from kithscope.llm.arrays import ranges
+
 # Tokens that are complete but not yet emitted, then the start of the token being read.
 Guess = tuple[bytes, ...]
 
 _BYTES = [bytes([value]) for value in range(256)]
+_END_OF_PIECE = 256
+_PAGES_PER_STATE = 17
+_PIECES_ABREAST = 1 << 15
+_FEW_PIECES = 16
 
 
 class _Stage(NamedTuple):
@@ -69,64 +79,119 @@ class MergeRules:
 
 
 class Transducer:
-    """Turns bytes into token ids, packed as little-endian unsigned 32-bit integers.
+    """Turns pieces of text into token ids. Many pieces advance together, one symbol per step.
 
     When `max_arcs` are compiled, all are forgotten and compiled anew as needed, which bounds the memory.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 400_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 600_000):
         if any(value not in ranks for value in _BYTES):
             raise ValueError("a byte-level vocabulary must have a token for every byte")
-        self._rules, self._max_arcs = MergeRules(ranks), max_arcs
-        self._ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self._prefixes = {prefix: prefix for token in ranks for n in range(len(token)) if (prefix := token[: n + 1])}
-        # A state's number is a multiple of 256, so that adding a byte to it names an arc.
-        self._arcs: dict[int, tuple[int, bytes]] = {}
+        self._ranks, self._rules, self._max_arcs = ranks, MergeRules(ranks), max_arcs
+        self._prefixes = {token[: n + 1] for token in ranks for n in range(len(token))}
         self._forget()
 
-    def _forget(self) -> None:
-        self._arcs.clear()
-        self._state_of_pending: dict[bytes, int] = {b"": 0}
-        # The first guess of a state is the one that holds if the input ends there.
-        self._guesses: list[tuple[Guess, ...]] = [((),)]
-        self._final_output: list[bytes] = [b""]
-
-    def encode(self, piece: bytes) -> bytes:
-        """The ids of a piece. One that is itself a token is that token, even if no merges lead to it."""
-        if whole := self._ids.get(piece):
-            return whole
-        arcs, state, output = self._arcs, 0, bytearray()
-        for value in piece:
-            state, emitted = arcs.get(state + value) or self._compile_arc(state, value)
-            output += emitted
-        return bytes(output) + self._final_output[state >> 8]
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of flattened pieces end to end, and the offsets that divide them."""
+        symbols = np.insert(data.astype(np.int32), offsets[1:], _END_OF_PIECE)
+        starts = offsets + np.arange(len(offsets))
+        emitted = [(np.empty(0, np.int64), np.empty(0, np.uint32))]
+        for first in range(0, len(offsets) - 1, _PIECES_ABREAST):
+            emitted += self._run(symbols, starts[:-1][first : first + _PIECES_ABREAST])
+        positions, ids = map(np.concatenate, zip(*emitted))
+        order = np.sort(positions << 32 | np.arange(len(ids)))
+        return ids[order & 0xFFFFFFFF], np.searchsorted(order, starts << 32)
 
     def longest_lookahead(self) -> int:
         """The most bytes that any compiled state has read and not yet emitted."""
         return max(map(len, self._state_of_pending))
 
-    def _compile_arc(self, state: int, value: int) -> tuple[int, bytes]:
-        before, byte = self._guesses[state >> 8], _BYTES[value]
-        if len(self._arcs) >= self._max_arcs:
-            self._forget()
-            state = self._state_of(before)
+    def _run(self, symbols: np.ndarray, positions: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Read the pieces that start at `positions`, and yield ids with the positions at which they are emitted."""
+        states = np.zeros(len(positions), np.int32)
+        while len(positions) > _FEW_PIECES:
+            if self._is_full():
+                states = np.array(self._forget(states.tolist()))
+            read = symbols[positions]
+            arcs = self._arc(states, read)
+            if len(missing := np.flatnonzero(arcs == 0)):
+                for state, symbol in set(zip(states[missing].tolist(), read[missing].tolist())):
+                    self._compile(state, symbol)
+                arcs = self._arc(states, read)
+            yield self._output(positions, arcs)
+            going_on = read != _END_OF_PIECE
+            positions, states = positions[going_on] + 1, self._targets[arcs[going_on]]
+        for position, guesses in zip(positions.tolist(), [self._guesses(state) for state in states]):
+            yield from self._run_alone(symbols, position, self._state_of(guesses))
+
+    def _run_alone(self, symbols: np.ndarray, start: int, state: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Finish a piece that outlasts the others, for which array steps would cost more than they save."""
+        symbol = None
+        while symbol != _END_OF_PIECE:
+            if self._is_full():
+                [state] = self._forget([state])
+            arcs = []
+            for symbol in symbols[start : start + _PIECES_ABREAST].data:
+                arcs.append(self._arc(state, symbol) or self._compile(state, symbol))
+                state = self._targets.item(arcs[-1])
+                if symbol == _END_OF_PIECE:
+                    break
+            yield self._output(start + np.arange(len(arcs)), np.array(arcs))
+            start += len(arcs)
+
+    def _arc(self, state, symbol):
+        """The number of an arc, or of many; 0 if it is not compiled. Arcs lie in pages of 16 neighbouring symbols."""
+        return self._arcs[self._pages[state * _PAGES_PER_STATE + (symbol >> 4)] + (symbol & 15)]
+
+    def _output(self, positions: np.ndarray, arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = self._output_ends[arcs - 1]
+        counts = self._output_ends[arcs] - starts
+        return np.repeat(positions, counts), np.frombuffer(self._outputs, np.uint32)[ranges(starts, counts)]
+
+    def _compile(self, state: int, symbol: int) -> int:
+        """Determinise one arc: every open guess reads the byte, and the one that may end also starts a token."""
+        before = self._guesses(state)
+        if symbol == _END_OF_PIECE:
+            return self._add_arc(state, symbol, 0, before[0])
+        byte = _BYTES[symbol]
         guesses = [(*before[0], byte)]
-        guesses += [(*old[:-1], longer) for old in before if old and (longer := self._prefixes.get(old[-1] + byte))]
+        guesses += [(*old[:-1], old[-1] + byte) for old in before if old and old[-1] + byte in self._prefixes]
         agreed = 0
         while all(len(guess) > agreed + 1 and guess[agreed] == guesses[0][agreed] for guess in guesses):
             agreed += 1
-        arc = self._state_of([guess[agreed:] for guess in guesses]), self._packed(guesses[0][:agreed])
-        self._arcs[state + value] = arc
-        return arc
-
-    def _state_of(self, guesses: list[Guess] | tuple[Guess, ...]) -> int:
+        return self._add_arc(state, symbol, self._state_of([guess[agreed:] for guess in guesses]), guesses[0][:agreed])
+
+    def _add_arc(self, state: int, symbol: int, target: int, tokens: Iterable[bytes]) -> int:
+        entry = state * _PAGES_PER_STATE + (symbol >> 4)
+        if not self._pages[entry]:
+            self._n_pages += 1
+            self._pages[entry] = 16 * self._n_pages
+        self._n_arcs += 1
+        self._outputs.extend(map(self._ranks.__getitem__, tokens))
+        self._arcs[self._pages[entry] + (symbol & 15)] = self._n_arcs
+        self._targets[self._n_arcs], self._output_ends[self._n_arcs] = target, len(self._outputs)
+        return self._n_arcs
+
+    def _guesses(self, state: int) -> list[Guess]:
+        """A state's open guesses. The first is the one that holds if the piece ends there."""
+        return pickle.loads(self._packed_states[state])
+
+    def _state_of(self, guesses: list[Guess]) -> int:
         pending = b"".join(guesses[0])
         if pending not in self._state_of_pending:
             ending = next(filter(self._rules.may_end, guesses))
-            self._state_of_pending[pending] = len(self._guesses) << 8
-            self._guesses.append((ending, *(guess for guess in guesses if guess is not ending)))
-            self._final_output.append(self._packed(ending))
+            self._state_of_pending[pending] = len(self._packed_states)
+            self._packed_states.append(pickle.dumps([ending, *(guess for guess in guesses if guess is not ending)]))
         return self._state_of_pending[pending]
 
-    def _packed(self, tokens: Iterable[bytes]) -> bytes:
-        return b"".join(map(self._ids.__getitem__, tokens))
+    def _is_full(self) -> bool:
+        return self._n_arcs >= self._max_arcs
+
+    def _forget(self, states: Iterable[int] = ()) -> list[int]:
+        """Start with empty tables, and return the new numbers of the given states."""
+        kept, room = [self._guesses(state) for state in states], self._max_arcs + 3 * _PIECES_ABREAST
+        self._state_of_pending, self._packed_states = {b"": 0}, [pickle.dumps([()])]
+        self._pages, self._arcs = np.zeros(room * _PAGES_PER_STATE, np.int32), np.zeros(room * 16, np.int32)
+        self._targets, self._output_ends = np.zeros((2, room), np.int32)
+        self._outputs, self._n_pages, self._n_arcs = array("I"), 0, 0
+        return [self._state_of(guesses) for guesses in kept]
