@@ -1,6 +1,8 @@
 """Columns and plan steps that the document operators share."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithscope.plans.workspace import materialize
@@ -9,8 +11,6 @@ from kithscope.session import spark_settings
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -54,7 +54,12 @@ def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return docs.withColumn(key, F.struct(long_id(), text_key())).drop(name).join(found, key, "left").drop(key)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within a ``with`` block, a write frees its shuffle files when it ends, not at some later garbage collection."""
+    return spark_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Store a step of a job that moves much data, and free its shuffle files before the next step makes more."""
-    with spark_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, compression="zstd")

@@ -46,7 +46,7 @@ class PassageDedup:
     """
 
     min_bytes: int = 50
-    block_bytes: int = 1 << 18
+    block_bytes: int = 1 << 17
     max_group: int = 1 << 14
 
     def apply(self, docs: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ class PassageDedup:
     def _search_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Take snippets in anchor order, and search a block whenever enough of them end with a whole anchor."""
         block: list[pa.RecordBatch] = []
-        for batch in small_batches(batches, self.block_bytes // 2):
+        for batch in small_batches(batches, self.block_bytes):
             yield batch.select(_SPAN_COLUMNS).filter(batch["text"].is_null())
             batch = batch.filter(batch["text"].is_valid())
             is_copy = _Distinct(batch["text"], batch["doc_id"].to_numpy()).is_copy

@@ -9,6 +9,7 @@ The folder holds ``shard-NNNNNN.bin``, a Parquet table ``index`` and, written la
 
 import hashlib
 import json
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
@@ -74,7 +75,8 @@ def write_shards(
     *,
     key: str,
     sequence_length: int = 2048,
-    shard_sequences: int = 8192,
+    shard_sequences: int = 4096,
+    waves: int = 3,
 ) -> DataFrame:
     """Write the shards into a new `folder` and return their index, with one row per sequence.
 
@@ -84,7 +86,8 @@ def write_shards(
     one spans sequences, and a repeated row is written again. No rows give a manifest without shards.
 
     The bytes depend on the rows and the `key`, not on their order or partitioning. The folder must be on a
-    file system that PyArrow reaches from every executor: a shared mount, HDFS or an object store.
+    file system that PyArrow reaches from every executor: a shared mount, HDFS or an object store. Shards are
+    written in `waves`, so that the executors' disks hold only that part of the shuffled ids at a time.
     """
     spark = docs.sparkSession
     files.require_absent(spark, folder)
@@ -96,15 +99,10 @@ def write_shards(
     placed, tokens = _with_global_starts(stretches)
 
     manifest = Manifest(tokens, sequence_length, shard_sequences, id_bytes, end_id, key)
-    writers = max(1, min(manifest.shards, shuffle_partitions(spark)))
-    writer = F.expr(f"int((slot DIV {shard_sequences}) * {writers} DIV {max(1, manifest.shards)})")
-    (
-        placed.mapInArrow(partial(_cut_at_sequences, manifest), _PIECES)
-        .repartitionById(writers, writer)
-        .sortWithinPartitions("slot", "position")
-        .mapInArrow(partial(_write_range, manifest, files.qualified(spark, folder)), _INDEX)
-        .write.parquet(f"{folder}/index")
-    )
+    pieces = placed.mapInArrow(partial(_cut_at_sequences, manifest), _PIECES)
+    per_wave = max(math.ceil(manifest.shards / waves), spark.sparkContext.defaultParallelism)
+    for first in range(0, max(1, manifest.shards), per_wave):
+        _write_wave(pieces, manifest, folder, range(first, max(1, min(first + per_wave, manifest.shards))))
     release(stretches)
     files.write_small_file(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(manifest), indent=2))
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
@@ -164,6 +162,20 @@ def _cut_at_sequences(manifest: Manifest, batches: Iterable[pa.RecordBatch]) ->
         )
 
 
+def _write_wave(pieces: DataFrame, manifest: Manifest, folder: str, shards: range) -> None:
+    """Write a range of shards, each task a range of its own, and add their rows to the index."""
+    spark = pieces.sparkSession
+    writers, shard = min(len(shards), shuffle_partitions(spark)), f"(slot DIV {manifest.shard_sequences})"
+    index = (
+        pieces.where(f"{shard} >= {shards.start} AND {shard} < {shards.stop}")
+        .repartitionById(writers, F.expr(f"int(({shard} - {shards.start}) * {writers} DIV {len(shards)})"))
+        .sortWithinPartitions("slot", "position")
+        .mapInArrow(partial(_write_range, manifest, files.qualified(spark, folder)), _INDEX)
+    )
+    with freeing_shuffles(spark):
+        index.write.mode("append").parquet(f"{folder}/index")
+
+
 def _write_range(manifest: Manifest, folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream sorted pieces into their shards. A shard gets its name only when whole, so a task can be run again."""
     system, path = FileSystem.from_uri(folder)
