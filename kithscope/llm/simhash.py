@@ -100,7 +100,7 @@ class Grid:
     def __init__(self, segments: int, max_distance: int):
         if not 1 <= segments <= 32:
             raise ValueError("a fingerprint is cut into 1 to 32 segments")
-        self.max_distance = max_distance
+        self.segments, self.max_distance = segments, max_distance
         self._bounds = list(pairwise(64 * n // segments for n in range(segments + 1)))
         self._radix = math.ceil(64 / segments) + 1
 
