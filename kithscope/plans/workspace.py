@@ -1,9 +1,12 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import io
 import tempfile
 import threading
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,7 +16,8 @@ from kithscope.sources import files
 
 _application_folders: dict[tuple[str, str], str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
-_lock = threading.Lock()
+_supplied_applications: set[str] = set()
+_lock = threading.RLock()
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -41,6 +45,21 @@ def work_folder(spark: SparkSession, purpose: str = "output") -> str:
     return f"{_application_folder(spark)}/{files.unique_name(purpose)}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this library on executors that lack it. Imported from an archive, it has been sent already."""
+    package, application = Path(__file__).parents[1], spark.sparkContext.applicationId
+    with _lock:
+        if application in _supplied_applications or not package.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{work_folder(spark, package.name)}.zip"
+        files.create(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(files.qualified(spark, path))
+        _supplied_applications.add(application)
+
+
 def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute the rows now and continue from a stored copy, which lasts until `release` or the application's end.
 

@@ -85,26 +85,27 @@ def set_aside(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not move {path} to {shelf}")
 
 
-def _create(spark: SparkSession, path: str, text: str) -> None:
+def create(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Write a small file that does not exist yet."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
 
 
 def write_complete_folder(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make a folder of one small file and mark it complete, as a Spark write would, but without a job."""
-    _create(spark, f"{folder}/{name}", text)
-    _create(spark, f"{folder}/{SUCCESS_MARKER}", "")
+    create(spark, f"{folder}/{name}", text)
+    create(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a few lines, such as a run report, so that readers never see half of them."""
     system, location = _locate(spark, path)
     draft = f"{system.makeQualified(location).getParent().toString()}/{unique_name('_draft')}"
-    _create(spark, draft, text)
+    create(spark, draft, text)
     set_aside(spark, path)
     if not system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"could not write {path}")
