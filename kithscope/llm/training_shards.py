@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kithscope.llm import tokenizing
 from kithscope.llm.arrays import flatten, ranges, unflatten
-from kithscope.llm.corpus import long_id, staged, text_key
+from kithscope.llm.corpus import freeing_shuffles, long_id, staged, text_key
 from kithscope.llm.feistel import FeistelPermutation
 from kithscope.plans.shapes import small_table
 from kithscope.plans.sizing import shuffle_partitions
