@@ -40,10 +40,13 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose column ``text`` holds about `limit` bytes, or one longer text."""
+    """The same rows in batches whose column ``text`` holds about `limit` bytes, or one longer text.
+
+    All columns are marked nullable, as in batches that a task builds, so that it may return both kinds.
+    """
     for batch in batches:
         for part in text_slices(batch["text"], limit):
-            yield batch[part]
+            yield pa.record_batch(batch[part].columns, batch.column_names)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
