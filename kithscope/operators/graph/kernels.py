@@ -1,7 +1,8 @@
-"""Counting two-step paths inside a task, on Arrow batches in which each row carries a list of targets."""
+"""Counting two-step paths inside a task, on Arrow batches in which rows carry lists."""
 
 import sys
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,17 +11,42 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PAIR_COLUMNS = ["origin", "left_size", "left_hubs", "target", "right_size", "right_hubs"]
+
+# Added to the links of a pair that is ruled out, so that the sum over any other counts stays negative.
+RULED_OUT = -(2**48)
+
 # Rows unpacked at a time. With their bounded lists, that is about a million paths at most.
 _ROWS = 1024
+_SEARCHES_AT_ONCE = 128
+_HUBS_AT_ONCE = 1024
+
+
+@dataclass(frozen=True)
+class Ranking:
+    """The `k` strongest targets with `min_links` or more, ties to the smaller id. An origin is never its own target.
+
+    Strength is the number of links, or with `jaccard` their share of the vias of both ends.
+    `only_indirect` rules out an origin's own vias as its targets.
+    """
+
+    k: int
+    min_links: int = 1
+    jaccard: bool = False
+    only_indirect: bool = False
 
+    def strength(self, links, left_size, right_size):
+        """Works alike on columns and on arrays."""
+        return links / (left_size + right_size - links) if self.jaccard else links
 
-def _whole_origins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by `origin`, so that they are small and no origin spans two of them."""
+
+def _whole_origins(batches: Iterable[pa.RecordBatch], most_vias: int) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by `origin`, so that they are small and only a split origin spans two."""
     held = []
     for piece in (batch.slice(start, _ROWS) for batch in batches for start in range(0, len(batch), _ROWS)):
         rows = pa.concat_batches([*held, piece])
         origins = rows["origin"].to_numpy()
-        cut = np.searchsorted(origins, origins[-1])
+        cut = len(rows) if rows["left_size"][-1].as_py() > most_vias else np.searchsorted(origins, origins[-1])
         held = [rows[cut:]]
         yield rows[:cut]
     yield from held
@@ -39,43 +65,94 @@ def _one_position_each(numbers: np.ndarray, count: int) -> np.ndarray:
     return positions
 
 
-def _linked_pairs(rows: pa.RecordBatch, min_links: int, only_indirect: bool) -> dict[str, np.ndarray]:
-    """The eligible pairs with their links and any sizes, ordered by origin and target."""
-    left = {name: rows[name].to_numpy() for name in rows.schema.names if not pa.types.is_list(rows[name].type)}
-    right = {name: rows[name].flatten().to_numpy() for name in rows.schema.names if name not in left}
+def _linked_pairs(rows: pa.RecordBatch, only_indirect: bool) -> dict[str, np.ndarray]:
+    """The `PAIR_COLUMNS` and the links of all pairs that the listed paths join, ordered by origin and target."""
+    left = {name: rows[name].to_numpy() for name in PAIR_COLUMNS[:3]}
+    right = {name: rows[name].flatten().to_numpy() for name in PAIR_COLUMNS[3:]}
     origin_no, n_origins = _numbered(left["origin"])
-    id_no, n_ids = _numbered(np.concatenate([left["via"], right["target"]]))
+    id_no, n_ids = _numbered(np.concatenate([rows["via"].to_numpy(), right["target"]]))
     via_no, target_no = np.split(id_no, [len(rows)])
 
     # With one integer per pair, a plain sort counts the paths.
     row_of_path = rows["target"].value_parent_indices().to_numpy()
     pairs, links = np.unique(origin_no[row_of_path] * n_ids + target_no, return_counts=True)
-    row = _one_position_each(origin_no, n_origins)[pairs // n_ids]
-    path = _one_position_each(target_no, n_ids)[pairs % n_ids]
-    if "left_mask" in left:
-        links += np.bitwise_count(left["left_mask"][row] & right["right_mask"][path])
-
-    eligible = (links >= min_links) & (left["origin"][row] != right["target"][path])
     if only_indirect:
         direct = origin_no * n_ids + via_no
         start, end = np.searchsorted(pairs, [direct, direct + 1])
-        eligible[start[start < end]] = False
-    row, path = row[eligible], path[eligible]
-    found = {"links": links[eligible], "origin": left["origin"][row], "target": right["target"][path]}
-    if "left_size" in left:
-        found.update(left_size=left["left_size"][row], right_size=right["right_size"][path])
-    return found
+        links[start[start < end]] = RULED_OUT
+    row = _one_position_each(origin_no, n_origins)[pairs // n_ids]
+    path = _one_position_each(target_no, n_ids)[pairs % n_ids]
+    ends = {name: values[row] for name, values in left.items()} | {name: values[path] for name, values in right.items()}
+    return ends | {"links": links}
 
 
-def strongest_targets(
-    batches: Iterable[pa.RecordBatch], k: int, min_links: int, only_indirect: bool
+def contenders(
+    batches: Iterable[pa.RecordBatch], ranking: Ranking, n_hubs: int, most_vias: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each origin's `k` best targets, as `overlap.strongest_links` defines them."""
-    for rows in _whole_origins(batches):
-        found = _linked_pairs(rows, min_links, only_indirect)
-        origins, strength = found["origin"], found["links"]
-        if "left_size" in found:
-            strength = strength / (found["left_size"] + found["right_size"] - strength)
-        place = np.arange(len(origins)) - np.searchsorted(origins, origins)
-        best = np.lexsort((-strength, origins))[place < k]
-        yield pa.record_batch({name: values[best] for name, values in found.items()})
+    """The pairs that can be among their origin's best, whatever hubs they share, with their other links.
+
+    An origin with more than `most_vias` is split over tasks, so all its pairs go on as partial counts.
+    """
+    for rows in _whole_origins(batches, most_vias):
+        found = _linked_pairs(rows, ranking.only_indirect)
+        most = found["links"] + np.minimum(found["left_hubs"], found["right_hubs"])
+        needed = np.where(found["left_size"] > most_vias, 1, ranking.min_links)
+        possible = (most >= needed) & (found["origin"] != found["target"])
+        found, most = {name: values[possible] for name, values in found.items()}, most[possible]
+
+        origins, targets, sizes = found["origin"], found["target"], (found["left_size"], found["right_size"])
+        least = found["links"] + np.maximum(found["left_hubs"] + found["right_hubs"] - n_hubs, 0)
+        assured = np.where(least >= ranking.min_links, ranking.strength(least, *sizes), 0)
+        _, firsts, counts = np.unique(origins, return_index=True, return_counts=True)
+        kth = np.repeat(np.lexsort((-assured, origins))[firsts + np.minimum(counts, ranking.k) - 1], counts)
+        reach = ranking.strength(most, *sizes)
+        contending = (reach > assured[kth]) | (reach == assured[kth]) & (targets <= targets[kth])
+        yield pa.record_batch(found).filter(contending | (sizes[0] > most_vias))
+
+
+def _hub_entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hubs in some rows' lists, and the row of each."""
+    return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths())
+
+
+def _incidence(rows: np.ndarray, columns: np.ndarray, height: int, span: range) -> np.ndarray:
+    matrix, inside = np.zeros((height, len(span)), np.float32), (columns >= span.start) & (columns < span.stop)
+    matrix[rows[inside], columns[inside] - span.start] = 1
+    return matrix
+
+
+def _shared_hubs(searches: pa.ListArray, offered: np.ndarray, offered_by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a block that share a hub with any search, and a matrix of how many each search shares with each."""
+    asked, asked_by = _hub_entries(searches)
+    hubs, asked = np.unique(asked, return_inverse=True)
+    columns = np.minimum(np.searchsorted(hubs, offered), len(hubs) - 1)
+    is_asked = hubs[columns] == offered
+    touched, rows = np.unique(offered_by[is_asked], return_inverse=True)
+    links = np.zeros((len(searches), len(touched)))
+    for first in range(0, len(hubs), _HUBS_AT_ONCE):
+        span = range(len(hubs))[first : first + _HUBS_AT_ONCE]
+        offers = _incidence(rows, columns[is_asked], len(touched), span)
+        links += _incidence(asked_by, asked, len(searches), span) @ offers.T
+    return touched, links
+
+
+def search_block(searches: pa.Table, block: pa.Table, ranking: Ranking) -> pa.Table:
+    """For each search, its `depth` strongest targets in a block when only hubs count. A pair is compared once."""
+    searches, block = searches.sort_by("depth"), block.sort_by("target")
+    depths, left_sizes, right_sizes = (searches["depth"].to_numpy(), searches["left_size"], block["right_size"])
+    offered, lists = _hub_entries(block["hubs"].combine_chunks()), searches["hubs"].combine_chunks()
+    found = [np.empty((3, 0), np.int64)]
+    for first in range(0, len(searches), _SEARCHES_AT_ONCE):
+        part = slice(first, first + _SEARCHES_AT_ONCE)
+        touched, links = _shared_hubs(lists[part], *offered)
+        strength = ranking.strength(links, left_sizes[part].to_numpy()[:, None], right_sizes.to_numpy()[touched])
+        strength = np.where(links >= ranking.min_links, strength, 0)
+        depth = min(depths[part].max(), len(touched))
+        last = np.partition(strength, -depth, axis=1)[:, [-depth]]
+        better, tied = strength > last, (strength == last) & (last > 0)
+        room = depth - better.sum(axis=1, keepdims=True)
+        rows, columns = np.nonzero(better | tied & (tied.cumsum(axis=1, dtype=np.int32) <= room))
+        found.append(np.stack([rows + first, touched[columns], links[rows, columns].astype(np.int64)]))
+    rows, columns, links = np.hstack(found)
+    offers = block.select(["target", "right_size"]).take(columns)
+    return offers.append_column("search", searches["search"].take(rows)).append_column("links", [links])

@@ -1,117 +1,23 @@
 """Exact nearest neighbours by shared links: related pages, and accounts to follow."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kithscope.operators.graph.overlap import best_of_both, best_per_origin, strongest_links
+from kithscope.operators.graph.kernels import Ranking
+from kithscope.operators.graph.overlap import strongest_links
 from kithscope.operators.network import distinct_follows, distinct_visits
-from kithscope.plans.ranking import top_per_group
-from kithscope.plans.shapes import run_together, union_all
-from kithscope.plans.skew import lookup
-from kithscope.plans.two_step import Hubs, mask_matches, paths, shared_hubs
-from kithscope.plans.workspace import materialize, materialize_counted
-
-# How many of the accounts that hubs follow are ranked once for all users who follow the same hubs.
-SHORTLIST = 1000
-
-_PAIR = ["origin", "target"]
-_AS_ORIGIN = {"page": "origin", "size": "left_size", "mask": "left_mask"}
-_AS_TARGET = {"page": "target", "size": "right_size", "mask": "right_mask"}
+from kithscope.plans.workspace import materialized
 
 
 def co_visited_pages(activity: DataFrame, k: int = 5, min_common: int = 3) -> DataFrame:
-    """For each page, the `k` pages with the most similar audience (Jaccard) and `min_common` shared visitors.
-
-    Pages are linked through ordinary visitors only; the crawlers that they share are added from bit masks.
-    """
-    visits = materialize(distinct_visits(activity).toDF("via", "page"))
-    crawlers = Hubs(visits, visits)
-    audiences = visits.groupBy("page").agg(F.count("*").alias("size"), crawlers.mask().alias("mask"))
-    audiences = materialize(audiences.where(F.col("size") >= min_common))
-    through_people = partial(_related_through_people, visits.where(~crawlers.matches), audiences, k, min_common)
-    if len(crawlers) < min_common:
-        related = through_people()
-    else:
-        through_crawlers = partial(_related_through_crawlers, audiences, k, min_common)
-        related = best_of_both(*run_together(activity.sparkSession, through_people, through_crawlers), k)
-    return related.selectExpr(
-        "origin AS what_page", "place", "target AS other_page", "links AS common_visitors", "strength AS similarity"
-    )
-
-
-def _related_through_people(visits: DataFrame, audiences: DataFrame, k: int, min_common: int) -> DataFrame:
-    """The most similar pages among those that share at least one ordinary visitor."""
-    sized = materialize(lookup(visits, audiences, "page"))
-    first, second = sized.withColumnsRenamed(_AS_ORIGIN), sized.withColumnsRenamed(_AS_TARGET)
-    return strongest_links(first, second, k, min_links=min_common)
-
-
-def _related_through_crawlers(audiences: DataFrame, k: int, min_common: int) -> DataFrame:
-    """The most similar pages when only crawlers count as shared visitors.
-
-    Among pages that share equally many crawlers with a page, the smallest audiences are the most
-    similar. So a few pages per mask stand for all, and masks are compared in place of pages.
-    """
-    crawled = audiences.where(F.bit_count("mask") >= min_common)
-    smallest = materialize(top_per_group(crawled, "mask", k + 1, "size", "page").drop("place"))
-    masks = smallest.select(F.col("mask").alias("left_mask")).distinct()
-    matches = mask_matches(masks, smallest.withColumnsRenamed(_AS_TARGET), min_common)
-    matches = matches.withColumn("links", shared_hubs())
-    offers = materialize(top_per_group(matches, ["left_mask", "links"], k + 1, "right_size", "target"))
-    return best_per_origin(lookup(crawled.withColumnsRenamed(_AS_ORIGIN), offers, "left_mask"), k)
+    """For each page, the `k` pages with the most similar audience (Jaccard) and `min_common` shared visitors."""
+    with materialized(distinct_visits(activity)) as visits:
+        ranking = Ranking(k, min_common, jaccard=True)
+        related = strongest_links(visits.toDF("via", "origin"), visits.toDF("via", "target"), ranking)
+    return related.toDF("what_page", "place", "other_page", "common_visitors", "similarity")
 
 
 def follow_suggestions(follows: DataFrame, k: int = 5) -> DataFrame:
     """For each user, the `k` accounts not yet followed that most of the accounts they follow do follow."""
-    return two_step_suggestions(materialize(distinct_follows(follows).drop("since")), k)
-
-
-def two_step_suggestions(pairs: DataFrame, k: int) -> DataFrame:
-    """(id, place, suggested_id, n_links) from a stored table of distinct links between different ids."""
-    first, second = pairs.toDF("origin", "via"), pairs.toDF("via", "target")
-    if hubs := Hubs(first, second):
-        mask = hubs.mask()
-        users = materialize(first.groupBy("origin").agg(mask.alias("left_mask"), F.count("*").alias("n_follows")))
-        targets = materialize(second.where(hubs.matches).groupBy("target").agg(mask.alias("right_mask")))
-        routes = (_suggested_through_people, _suggested_through_hubs)
-        found = run_together(pairs.sparkSession, *[partial(route, pairs, hubs, users, targets, k) for route in routes])
-        best = best_of_both(*found, k)
-    else:
-        best = strongest_links(first, second, k, only_indirect=True)
-    return best.selectExpr("origin AS id", "place", "target AS suggested_id", "links AS n_links")
-
-
-def _suggested_through_people(pairs: DataFrame, hubs: Hubs, users: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """The best suggestions among those with at least one link through an ordinary account."""
-    first = lookup(pairs.toDF("origin", "via"), users.drop("n_follows"), "origin")
-    second = lookup(pairs.toDF("via", "target").where(~hubs.matches), targets, "target", "left")
-    return strongest_links(materialize(first), materialize(second.fillna(0, ["right_mask"])), k, only_indirect=True)
-
-
-def _suggested_through_hubs(pairs: DataFrame, hubs: Hubs, users: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """The best suggestions when only links through hubs are counted.
-
-    Users who follow the same hubs share one ranking, of which each needs only `k` entries more than
-    they can rule out. The rare user who rules out a whole shortlist gets a full search.
-    """
-
-    def best_unfollowed(candidates: DataFrame) -> DataFrame:
-        return best_per_origin(candidates.select(*_PAIR, "links").join(pairs.toDF(*_PAIR), _PAIR, "left_anti"), k)
-
-    users = users.where(F.col("left_mask") != 0)
-    leaders = materialize(top_per_group(targets, "right_mask", SHORTLIST, "target").drop("place"))
-    matches = mask_matches(users.select("left_mask").distinct(), leaders).withColumn("links", shared_hubs())
-    shortlists = materialize(top_per_group(matches, "left_mask", SHORTLIST, F.desc("links"), "target"))
-    needed = F.col("n_follows") + k + 1
-    places = F.sequence(F.lit(1), F.least(needed, F.lit(SHORTLIST)).cast("int"))
-    offered = lookup(users.withColumn("place", F.explode(places)), shortlists, ["left_mask", "place"])
-    found = materialize(best_unfollowed(offered))
-    served = found.where(F.col("place") == k)
-    unserved, n_unserved = materialize_counted(users.where(needed > SHORTLIST).join(served, "origin", "left_anti"))
-    if not n_unserved:
-        return found
-    first = materialize(lookup(pairs.toDF("origin", "via").where(hubs.matches), unserved, "origin", "left_semi"))
-    searched = paths(first, pairs.toDF("via", "target").where(hubs.matches), "origin")
-    return union_all([found, best_unfollowed(searched.groupBy(_PAIR).agg(F.count("*").alias("links")))])
+    with materialized(distinct_follows(follows).drop("since")) as pairs:
+        best = strongest_links(pairs.toDF("origin", "via"), pairs.toDF("via", "target"), Ranking(k, only_indirect=True))
+    return best.drop("strength").toDF("id", "place", "suggested_id", "n_links")

@@ -1,8 +1,9 @@
-"""For each origin, the few targets to which most two-step paths lead.
+"""For each origin, the few targets to which most two-step paths lead. The result is exact.
 
-The first step is a table of distinct (origin, via) rows and the second one of distinct (via, target) rows.
-Two optional pairs of columns refine the count: `left_mask` and `right_mask` add the links through hubs
-that were left out of the second step, and `left_size` and `right_size` rank by Jaccard similarity.
+The first step is a stored table of distinct (origin, via) rows and the second one of distinct (via, target)
+rows. An ordinary via hands its short list of targets to its origins, which count their paths in place. A via
+with a long list, a hub, is never joined. Its links are bounded by the number of hubs at both ends, and counted
+only for the pairs that this bound keeps in the running. Targets that only hubs lead to are left to `hubs`.
 """
 
 from functools import partial
@@ -11,80 +12,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.operators.graph import kernels
+from kithscope.operators.graph.hubs import count_shared_hubs, strongest_through_hubs
+from kithscope.operators.graph.kernels import PAIR_COLUMNS, Ranking
 from kithscope.plans.ranking import top_per_group
 from kithscope.plans.shapes import run_together, union_all
 from kithscope.plans.skew import lookup, spread
-from kithscope.plans.two_step import PATHS_PER_ROW, paths, shared_hubs
-from kithscope.plans.workspace import materialize, materialize_counted
+from kithscope.plans.two_step import PATHS_PER_ROW
+from kithscope.plans.workspace import materialize, materialize_counted, release
 
-# An origin is counted within one task if neither it nor any of its vias has more rows than this.
+# The longest list of one via or one origin that a task takes whole.
 MOST_LISTED = 512
 
-
-def best_per_origin(candidates: DataFrame, k: int) -> DataFrame:
-    """The `k` rows of each origin with the greatest `strength`, and their `place`; ties go to the smaller target."""
-    strength = F.col("links")
-    if "left_size" in candidates.columns:
-        strength = strength / (F.col("left_size") + F.col("right_size") - strength)
-    others = candidates.where(F.col("origin") != F.col("target")).withColumn("strength", strength)
-    return top_per_group(others, "origin", k, F.desc("strength"), "target")
-
-
-def best_of_both(exact: DataFrame, through_hubs: DataFrame, k: int) -> DataFrame:
-    """Merge `strongest_links` with a ranking that counts only links through hubs, and so may count too few."""
-    pairs = union_all([exact, through_hubs]).groupBy(_pair_columns(exact))
-    return best_per_origin(pairs.agg(F.max("links").alias("links")), k)
-
-
-def strongest_links(
-    first: DataFrame, second: DataFrame, k: int, *, min_links: int = 1, only_indirect: bool = False
-) -> DataFrame:
-    """`best_per_origin` among the targets with `min_links`; `only_indirect` rules out an origin's own vias.
-
-    Ordinary origins receive one short list of targets per via and count their paths in place, so no
-    path is shuffled. The paths of the other origins are spread over the cluster and counted by key.
-    """
-    crowded, n_crowded = materialize_counted(_with_too_many_rows(second, "via"))
-    large, listable = _with_too_many_rows(first, "origin"), second
-    if n_crowded:
-        large = large.union(lookup(first, crowded, "via").select("origin")).distinct()
-        listable = lookup(second, crowded, "via", "left_anti")
-    (large, n_large), lists = run_together(
-        first.sparkSession, lambda: materialize_counted(large), lambda: materialize(_lists_per_via(listable))
-    )
-    ordinary = lookup(first, large, "origin", "left_anti") if n_large else first
-    counted = _counted_in_place(lookup(ordinary, lists, "via", "left", skew_of=first), k, min_links, only_indirect)
-    if n_large:
-        by_key = _counted_by_key(materialize(lookup(first, large, "origin")), second, only_indirect)
-        counted = counted.unionByName(by_key.where(F.col("links") >= min_links))
-    return best_per_origin(counted, k)
-
-
-def _pair_columns(rows: DataFrame) -> list[str]:
-    return ["origin", "target", *[name for name in ("left_size", "right_size") if name in rows.columns]]
-
-
-def _with_too_many_rows(step: DataFrame, key: str) -> DataFrame:
-    return step.groupBy(key).count().where(F.col("count") > MOST_LISTED).select(key)
+_PAIR = ["origin", "target"]
 
 
-def _lists_per_via(second: DataFrame) -> DataFrame:
-    """One row per via, with each other column as a list. The lists of a row are in the same order."""
-    carried = second.drop("via").columns
-    listed = second.groupBy("via").agg(F.collect_list(F.struct(*carried)).alias("listed"))
+def strongest_links(first: DataFrame, second: DataFrame, ranking: Ranking) -> DataFrame:
+    """A stored table of (origin, place, target, links, strength) for each origin's strongest targets."""
+    spark = first.sparkSession
+    hubs, n_hubs = materialize_counted(second.groupBy("via").count().where(F.col("count") > MOST_LISTED))
+    origins, targets = run_together(
+        spark, partial(_ends, first, hubs, "origin", "left"), partial(_ends, second, hubs, "target", "right")
+    )
+    lists = materialize(_lists_per_via(lookup(second, hubs, "via", "left_anti"), targets))
+    pairs = _contenders(first, origins, lists, ranking, n_hubs)
+    steps = [hubs, origins, targets, lists]
+    if n_hubs:
+        contending = materialize(pairs)
+        near = materialize(_best(count_shared_hubs(contending, origins, targets, n_hubs), ranking))
+        far = strongest_through_hubs(_still_open(origins, near, ranking), targets, ranking)
+        eligible = far.where(F.col("origin") != F.col("target"))
+        if ranking.only_indirect:
+            eligible = eligible.join(first.selectExpr("origin", "via AS target"), _PAIR, "left_anti")
+        from_both = union_all([near, eligible]).groupBy(*_PAIR, "left_size", "right_size")
+        pairs = from_both.agg(F.max("links").alias("links"))
+        steps += [contending, near, far]
+    best = materialize(_best(pairs, ranking).select("origin", "place", "target", "links", "strength"))
+    release(*steps)
+    return best
+
+
+def _best(pairs: DataFrame, ranking: Ranking) -> DataFrame:
+    strength = ranking.strength(F.col("links"), F.col("left_size"), F.col("right_size"))
+    qualified = pairs.where(F.col("links") >= ranking.min_links).withColumn("strength", strength)
+    return top_per_group(qualified, "origin", ranking.k, F.desc("strength"), "target")
+
+
+def _ends(step: DataFrame, hubs: DataFrame, end: str, side: str) -> DataFrame:
+    """Per origin or target: how many vias it has, how many of them are hubs, and the sorted list of these."""
+    hub = F.when(F.col("count").isNotNull(), F.col("via"))
+    sizes = F.count("*").alias(f"{side}_size"), F.count(hub).alias(f"{side}_hubs")
+    marked = lookup(step, hubs, "via", "left")
+    listed = marked.dropna().groupBy(end).agg(F.sort_array(F.collect_list("via")).alias("hubs"))
+    return materialize(marked.groupBy(end).agg(*sizes).join(listed, end, "left"))
+
+
+def _lists_per_via(second: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row per via, with its targets and their sizes as lists in the same order."""
+    carried = PAIR_COLUMNS[3:]
+    sized = lookup(second, targets.select(carried), "target")
+    listed = sized.groupBy("via").agg(F.collect_list(F.struct(*carried)).alias("listed"))
     return listed.select("via", *[f"listed.{name}" for name in carried])
 
 
-def _counted_in_place(listed: DataFrame, k: int, min_links: int, only_indirect: bool) -> DataFrame:
-    task = partial(kernels.strongest_targets, k=k, min_links=min_links, only_indirect=only_indirect)
-    layout = ", ".join(f"{name} bigint" for name in ("links", *_pair_columns(listed)))
-    return spread(listed, "origin", growth=PATHS_PER_ROW).sortWithinPartitions("origin").mapInArrow(task, layout)
-
-
-def _counted_by_key(first: DataFrame, second: DataFrame, only_indirect: bool) -> DataFrame:
-    links = F.count("*") + (F.max(shared_hubs()) if "left_mask" in first.columns else 0)
-    joined = paths(first, second, "origin")
-    counted = joined.groupBy(_pair_columns(joined)).agg(links.alias("links"))
-    if not only_indirect:
-        return counted
-    return counted.join(first.selectExpr("origin", "via AS target"), ["origin", "target"], "left_anti")
+def _contenders(first: DataFrame, origins: DataFrame, lists: DataFrame, ranking: Ranking, n_hubs: int) -> DataFrame:
+    """The `kernels.contenders`. A large origin is dealt out in parts, whose counts are added up afterwards."""
+    sized = lookup(first, origins.drop("hubs"), "origin")
+    part = F.pmod(F.xxhash64("via"), F.ceil(F.col("left_size") / MOST_LISTED))
+    task = partial(kernels.contenders, ranking=ranking, n_hubs=n_hubs, most_vias=MOST_LISTED)
+    counted = (
+        spread(lookup(sized, lists, "via", "left", skew_of=first), "origin", part, growth=PATHS_PER_ROW)
+        .sortWithinPartitions("origin")
+        .mapInArrow(task, ", ".join(f"{name} bigint" for name in (*PAIR_COLUMNS, "links")))
+    )
+    if ranking.only_indirect:
+        of_split_origins = sized.where(F.col("left_size") > MOST_LISTED)
+        vetoes = of_split_origins.selectExpr("origin", "via AS target", f"{kernels.RULED_OUT}L AS links")
+        counted = union_all([counted, vetoes])
+    sizes = [F.max(name).alias(name) for name in PAIR_COLUMNS if name not in _PAIR]
+    totals = counted.groupBy(_PAIR).agg(F.sum("links").alias("links"), *sizes)
+    return totals.where(F.col("links") + F.least("left_hubs", "right_hubs") >= ranking.min_links)
+
+
+def _still_open(origins: DataFrame, near: DataFrame, ranking: Ranking) -> DataFrame:
+    """The origins for which a target with all their hubs and no other via would reach their k-th place."""
+    last_places = near.where(F.col("place") == ranking.k).select("origin", "strength")
+    hubs = F.col("left_hubs")
+    reach = ranking.strength(hubs, F.col("left_size"), hubs)
+    return (
+        origins.where(hubs >= ranking.min_links)
+        .join(last_places, "origin", "left")
+        .where(F.isnull("strength") | (reach >= F.col("strength")))
+        .drop("strength")
+    )

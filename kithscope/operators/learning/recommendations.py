@@ -1,9 +1,9 @@
 """Pages that users have not visited yet but are likely to.
 
-There are four reasons to visit a page: it is popular, the owners of pages that the user visits visit it,
-its owner visits the user, or it is the user's own. A model learns how often each reason leads to a visit
-at a given strength, and a page scores by its best reason. So as long as strength helps, the `k` strongest
-pages of each reason contain the `k` best overall, and no user has to be scored against all pages.
+There are four reasons to visit a page: it is popular, it is a favourite of the owners of pages that the user
+visits, its owner visits the user, or it is the user's own. A model learns how often each reason leads to a
+visit at a given strength, and a page scores by its best reason. So as long as strength helps, the `k`
+strongest pages of each reason contain the `k` best overall, and no user has to be scored against all pages.
 """
 
 from typing import NamedTuple
@@ -11,13 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithscope.operators.graph.neighbours import two_step_suggestions
+from kithscope.operators.graph.kernels import Ranking
+from kithscope.operators.graph.overlap import strongest_links
 from kithscope.operators.learning.logistic import AS_OF, HORIZON, LogisticModel, fit_logistic
 from kithscope.operators.network import distinct_visits
 from kithscope.plans.ranking import top_per_group, with_running_totals
 from kithscope.plans.shapes import run_together, union_all
 from kithscope.plans.skew import count_up, lookup
-from kithscope.plans.workspace import materialize, materialize_counted
+from kithscope.plans.workspace import materialize, materialize_counted, release
+
+# A user's favourites are the pages that they visit most. This many per user keep the work linear in the visits.
+FAVOURITES = 50
 
 _PAIR = ["by_who", "what_page"]
 _POPULAR, _NEARBY, _VISITOR, _OWN = "popular", "visited_by_hosts", "visitor", "own_page"
@@ -69,7 +73,9 @@ def _features() -> dict[str, Column]:
 def _learn(candidates: DataFrame, later: DataFrame) -> LogisticModel:
     features = _features()
     outcomes = _with_hit(candidates, later).groupBy("reason", "strength", "hit").count()
-    return fit_logistic(outcomes.withColumns(features), list(features), "hit", copies="count")
+    model = fit_logistic(outcomes.withColumns(features), list(features), "hit", copies="count")
+    release(candidates)
+    return model
 
 
 def _as_candidates(rows: DataFrame, reason: str, user: str, page: str, strength: str) -> DataFrame:
@@ -92,5 +98,10 @@ def _candidates(history: DataFrame, k: int) -> DataFrame:
     unvisited = union_all([popular, personal]).join(visits, _PAIR, "left_anti")
     strongest = top_per_group(unvisited, ["by_who", "reason"], k, F.desc("strength"), "what_page").drop("place")
 
-    nearby = two_step_suggestions(visits.where(F.col("by_who") != F.col("what_page")).select(_PAIR), k)
-    return materialize(union_all([strongest, _as_candidates(nearby, _NEARBY, "id", "suggested_id", "n_links")]))
+    to_others = visits.where(F.col("by_who") != F.col("what_page"))
+    favourites = materialize(top_per_group(to_others, "by_who", FAVOURITES, F.desc("n"), "what_page").select(_PAIR))
+    steps = to_others.select(_PAIR).toDF("origin", "via"), favourites.toDF("via", "target")
+    nearby = strongest_links(*steps, Ranking(k, only_indirect=True))
+    candidates = materialize(union_all([strongest, _as_candidates(nearby, _NEARBY, "origin", "target", "links")]))
+    release(visits, users, pages, favourites, nearby)
+    return candidates

@@ -1,11 +1,14 @@
 """Top-k lists and running totals that never sort a large group in one task."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithscope.plans.workspace import materialize
+from kithscope.plans.skew import lookup
+from kithscope.plans.workspace import materialize, materialized
 
 
 def top_ranked(rows: DataFrame, k: int, by: str, tie: str) -> DataFrame:
@@ -38,7 +41,25 @@ def with_running_totals(rows: DataFrame, order: list[Column], **amounts: Column)
     The order must be unique. Rows are split into ranges that are summed separately; only one
     subtotal per range is gathered, to give each range its starting offset.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return _running_totals(materialize(_in_ranges(rows, order)), order, amounts)
+
+
+@contextmanager
+def with_places(rows: DataFrame, group: str, order: list[Column]) -> Iterator[DataFrame]:
+    """For a ``with`` block, the rows with their `place` in their group and their `position` among all, both from 1."""
+    order = [F.col(group), *order]
+    with materialized(_in_ranges(rows, order)) as ranged:
+        numbered = _running_totals(ranged, order, {"position": F.lit(1)})
+        starts = numbered.groupBy(group).agg(F.min("position").alias("_start"))
+        placed = lookup(numbered, starts, group, skew_of=ranged)
+        yield placed.withColumn("place", F.col("position") - F.col("_start") + 1).drop("_start")
+
+
+def _in_ranges(rows: DataFrame, order: list[Column]) -> DataFrame:
+    return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+
+
+def _running_totals(ranged: DataFrame, order: list[Column], amounts: dict[str, Column]) -> DataFrame:
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     subtotals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -4,15 +4,16 @@ A salt is a hash of the row and its input partition, never a random number, so a
 after the loss of an executor sends each row to the same place as before.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from kithscope.plans.frequent import frequent_values
 from kithscope.plans.sizing import fits_broadcast, may_fit_broadcast_once_stored, partitions_for, shuffle_partitions
-from kithscope.plans.workspace import materialize
+from kithscope.plans.workspace import materialize, materialize_measured, release
 
 # A key is hot if it would fill half a shuffle partition; that share of the rows is kept within these bounds.
 HOT_SHARE_BOUNDS = (0.0001, 0.02)
@@ -20,6 +21,7 @@ HOT_SHARE_BOUNDS = (0.0001, 0.02)
 _SALT = "_salt"
 _SALT_BOUNDS = (64, 4096)
 _NUMBERS_PER_ROW = 4096
+_LANE_TASKS_PER_PARTITION = 16
 
 Keys = str | Sequence[str]
 
@@ -127,12 +129,34 @@ def spread(rows: DataFrame, *keys: Column | str, growth: float = 1) -> DataFrame
     return rows.repartition(partitions_for(rows, growth), *keys)
 
 
-def count_up(rows: DataFrame, to: str, name: str) -> DataFrame:
+@contextmanager
+def in_lanes(probes: DataFrame, table: DataFrame, on: str, lane_rows: int) -> Iterator[PandasCogroupedOps]:
+    """For a ``with`` block, cogroup stored probes with a table that has a bounded number of rows per key.
+
+    The probes of a key are dealt into lanes of about `lane_rows`, and each lane gets the key's table rows.
+    """
+    needed = probes.groupBy(on).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
+    lanes, measured = materialize_measured(needed, total=F.sum("_lanes"))
+    tasks = min(measured["total"] or 1, _LANE_TASKS_PER_PARTITION * shuffle_partitions(probes.sparkSession))
+
+    def dealt(rows: DataFrame, lane: Column):
+        laned = lookup(rows, lanes, on).withColumn("_lane", lane).drop("_lanes")
+        return laned.repartition(tasks, on, "_lane").groupBy(on, "_lane")
+
+    try:
+        own_lane = F.pmod(F.xxhash64(*probes.columns, F.spark_partition_id()), "_lanes")
+        yield dealt(probes, own_lane).cogroup(dealt(table, F.expr("explode(sequence(0, _lanes - 1))")))
+    finally:
+        release(lanes)
+
+
+def count_up(stored: DataFrame, to: str, name: str) -> DataFrame:
     """Repeat each row with `name` running from 1 to its value of `to`, which may be huge.
 
-    Long runs are cut into stretches that are shuffled apart before they are expanded.
+    Short runs are expanded in place. Long ones are cut into stretches that are shuffled apart first.
     """
+    short = stored.where(F.col(to).between(1, _NUMBERS_PER_ROW)).withColumn("_start", F.lit(1))
     starts = F.sequence(F.lit(1), F.col(to), F.lit(_NUMBERS_PER_ROW))
-    stretches = rows.where(F.col(to) >= 1).withColumn("_start", F.explode(starts))
-    end = F.least(F.col(to), F.col("_start") + (_NUMBERS_PER_ROW - 1))
-    return spread(stretches, *stretches.columns).withColumn(name, F.explode(F.sequence("_start", end))).drop("_start")
+    long = stored.where(F.col(to) > _NUMBERS_PER_ROW).withColumn("_start", F.explode(starts))
+    numbers = F.sequence("_start", F.least(F.col(to), F.col("_start") + (_NUMBERS_PER_ROW - 1)))
+    return short.union(spread(long, *long.columns)).withColumn(name, F.explode(numbers)).drop("_start")

@@ -1,24 +1,15 @@
-"""Many-to-many joins: the paths from left rows through a shared `via` value to right rows.
-
-A `via` with many rows on one side only yields few paths per row, and merely needs spreading over tasks.
-One with many rows on both sides, a hub, would yield quadratically many. The busiest hubs are therefore
-not joined at all: each end records its hubs as bits, and ends with equal bits are handled as one.
-"""
+"""Many-to-many joins: the paths from left rows through a shared `via` value to right rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.plans.sizing import fits_broadcast
 from kithscope.plans.skew import lookup, spread
-from kithscope.plans.workspace import materialize, materialize_counted
+from kithscope.plans.workspace import materialize_counted
 
 # A task joins at most about this many rows of one `via` from each side.
 TILE_ROWS = 1024
 
-# A `via` with more rows than this on both sides is a hub; so many hubs fit the bits of a long.
-HUB_ROWS = 512
-MOST_HUBS = 63
-
 # A rough number of paths per input row, for choosing partition counts.
 PATHS_PER_ROW = 16
 
@@ -31,14 +22,14 @@ def _rows_per_via(left: DataFrame, right: DataFrame) -> DataFrame:
     return sides.groupBy("via").agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
 
 
-def paths(left: DataFrame, right: DataFrame, origin: str) -> DataFrame:
-    """The inner join on `via`, with the output spread evenly over tasks. Both sides should be stored.
+def paths(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """The inner join on `via`, with the output spread evenly over tasks. Both sides should be cheap to read.
 
-    A small right side is broadcast, and the paths then come partitioned by the left column `origin`,
-    so that counting them per origin needs no shuffle. Otherwise each crowded `via` is cut into tiles.
+    A small right side is broadcast, and the paths then come partitioned by the left columns `keys`,
+    which should have no hot value. Otherwise each crowded `via` is cut into tiles.
     """
     if fits_broadcast(right):
-        return spread(left, origin, growth=PATHS_PER_ROW).join(F.broadcast(right), "via")
+        return spread(left, *keys, growth=PATHS_PER_ROW).join(F.broadcast(right), "via")
     is_crowded = F.greatest("n_left", "n_right") > TILE_ROWS
     crowded, n_crowded = materialize_counted(_rows_per_via(left, right).where(is_crowded))
     if not n_crowded:
@@ -58,50 +49,3 @@ def _tiled(rows: DataFrame, crowded: DataFrame, own: str, other: str) -> DataFra
         F.pmod(F.xxhash64(*rows.columns), strips(own)).alias(f"{own}_strip"),
         F.explode(F.sequence(F.lit(0), strips(other) - 1)).alias(f"{other}_strip"),
     )
-
-
-class Hubs:
-    """The hubs with most paths, each owning one bit. Any further hubs are left to `paths`."""
-
-    def __init__(self, left: DataFrame, right: DataFrame):
-        busiest = (
-            _rows_per_via(left, right)
-            .where(F.least("n_left", "n_right") > HUB_ROWS)
-            .orderBy(F.desc(F.col("n_left").cast("double") * F.col("n_right")), "via")
-            .limit(MOST_HUBS)
-        )
-        self._ids = [row["via"] for row in busiest.collect()]
-
-    def __len__(self) -> int:
-        return len(self._ids)
-
-    @property
-    def matches(self) -> Column:
-        return F.col("via").isin(self._ids)
-
-    def mask(self) -> Column:
-        """An aggregate: the bits of the hubs among a group's `via` values."""
-        position = F.array_position(F.lit(self._ids).cast("array<bigint>"), F.col("via")).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position - 1)
-        return F.bit_or(F.when(self.matches, bit).otherwise(0))
-
-
-def shared_hubs() -> Column:
-    """How many hubs link the two ends of a row, from its `left_mask` and `right_mask`."""
-    return F.bit_count(F.col("left_mask").bitwiseAND(F.col("right_mask"))).cast("bigint")
-
-
-def mask_matches(left: DataFrame, right: DataFrame, at_least: int = 1) -> DataFrame:
-    """Each left row with each right row whose mask shares `at_least` bits with it, once.
-
-    Pass one left row per distinct mask and a bounded number of right rows per mask.
-    """
-
-    def by_bit(rows: DataFrame, mask: str) -> DataFrame:
-        bits = F.filter(F.sequence(F.lit(MOST_HUBS - 1), F.lit(0)), lambda bit: F.getbit(mask, bit) == 1)
-        # The lowest of several shared bits cannot be among a mask's highest.
-        return materialize(rows.withColumn("via", F.explode(F.slice(bits, at_least, MOST_HUBS))))
-
-    is_lowest_shared = F.expr("left_mask & right_mask & (shiftleft(1L, via) - 1) = 0")
-    matched = paths(by_bit(left, "left_mask"), by_bit(right, "right_mask"), "left_mask")
-    return matched.where(is_lowest_shared & (shared_hubs() >= at_least)).drop("via")
