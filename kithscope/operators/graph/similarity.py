@@ -1,18 +1,26 @@
 """Users who follow largely the same accounts.
 
-With everyone's follows ordered from rare to popular, two such users must share one of their first few
-(prefix filtering; Xiao et al., WWW 2008), so popular accounts seldom pair up their followers. Bit
+With everyone's follows ordered from rare to popular, the first account that two such users share lies within
+the first few follows of both (prefix filtering; Xiao et al., WWW 2008), their second shared account at most
+one place later, and so on. Users meet under their first shared account. Where that would pair up too many, as
+among users who follow only popular accounts, they meet under their first two instead, or three, or more. Bit
 signatures rule out most candidates at once, and the rest are counted exactly. No pair is lost.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.operators.network import distinct_follows
+from kithscope.plans.ranking import with_places
 from kithscope.plans.shapes import union_all
-from kithscope.plans.skew import HotKeys, lookup
+from kithscope.plans.skew import count_up, lookup
 from kithscope.plans.two_step import paths
-from kithscope.plans.workspace import materialize
+from kithscope.plans.workspace import materialize, materialize_counted, materialize_measured, release
+
+# Keys are lengthened until they pair up no more users than this for each follow, or until that stops helping.
+PAIRS_PER_FOLLOW = 4
 
 _SIGNATURE = ("low_bits", "high_bits")
 
@@ -22,12 +30,15 @@ _SLACK = 1e-6
 
 def similar_users(follows: DataFrame, threshold: float = 0.5, min_follows: int = 5) -> DataFrame:
     """All pairs of users whose followed accounts have a Jaccard similarity of at least `threshold`."""
-    pairs = materialize(distinct_follows(follows).selectExpr("id1 AS id", "id2 AS via"))
+    pairs, n_follows = materialize_counted(distinct_follows(follows).selectExpr("id1 AS id", "id2 AS via"))
     users = materialize(_sizes_and_signatures(pairs).where(F.col("size") >= min_follows))
-    candidates = materialize(_candidates(lookup(_rare_first(pairs), users, "id", skew_of=pairs), threshold))
+    ordered = _rare_first(pairs)
+    keys = meeting_keys(ordered, users, threshold, PAIRS_PER_FOLLOW * n_follows)
+    candidates = materialize(_candidates(keys, threshold))
 
-    follows_of_smaller = paths(candidates.withColumnRenamed("id2", "via"), pairs.toDF("via", "account"), "id1")
+    follows_of_smaller = paths(candidates.withColumnRenamed("id2", "via"), pairs.toDF("via", "account"), "id1", "via")
     follows_of_smaller = materialize(follows_of_smaller.withColumnRenamed("via", "id2"))
+    release(users, ordered, keys, candidates)
     common = F.count("*")
     return (
         lookup(follows_of_smaller, pairs.toDF("id1", "account"), ["id1", "account"], "left_semi")
@@ -48,34 +59,74 @@ def _sizes_and_signatures(pairs: DataFrame) -> DataFrame:
 
 
 def _rare_first(pairs: DataFrame) -> DataFrame:
-    """Each follow's `position` among its user's follows. Those of a very busy user are not sorted: all come first."""
-    busy = HotKeys(pairs, "id")
-    popularity = materialize(pairs.groupBy("via").agg(F.count("*").alias("followers")))
-    position = F.row_number().over(Window.partitionBy("id").orderBy("followers", "via"))
-    ordered = lookup(pairs.where(~busy.matches), popularity, "via").withColumn("position", position)
-    shareable = ordered.where(F.col("followers") > 1).drop("followers")
-    return union_all([shareable, pairs.where(busy.matches).withColumn("position", F.lit(1))])
+    """A stored table of (id, place, account) for the follows of accounts that someone else follows too."""
+    popularity = pairs.groupBy("via").agg(F.count("*").alias("followers"))
+    rated = materialize(lookup(pairs, popularity, "via"))
+    with with_places(rated, "id", [F.col("followers"), F.col("via")]) as placed:
+        ordered = materialize(placed.where(F.col("followers") > 1).selectExpr("id", "place", "via AS account"))
+    release(rated)
+    return ordered
+
 
+def _meetings() -> Column:
+    """An aggregate: how many pairs a group of keys would join."""
+    return (F.count_if("as_smaller").cast("double") * (F.count("*") - 1)).alias("meetings")
 
-def _in_prefix(shared_part: float) -> Column:
-    """The first follows of a user, one of which must be among any `shared_part` of them."""
-    return F.col("position") <= F.col("size") - F.ceil(F.col("size") * shared_part - _SLACK) + 1
 
+def meeting_keys(ordered: DataFrame, users: DataFrame, threshold: float, enough: float) -> DataFrame:
+    """A stored table of the users' columns with each key `via` under which they meet others.
+
+    A key is a hash of a user's possible first shared accounts. The user with fewer follows of a pair must share
+    a greater part of theirs, so only some keys serve `as_smaller`. Lengthening stops at `enough` meetings.
+    """
+    must_share, must_share_as_smaller = (
+        F.ceil(F.col("size") * part - _SLACK) for part in (threshold, 2 * threshold / (1 + threshold))
+    )
 
-def _candidates(ordered: DataFrame, threshold: float) -> DataFrame:
+    def with_roles(rows: DataFrame, length: int) -> DataFrame:
+        spare = F.col("size") + length - F.col("place")
+        choices = F.least(spare - must_share + 1, F.col("size") - F.col("place"))
+        roles = (spare >= must_share_as_smaller).alias("as_smaller"), choices.alias("choices")
+        return rows.where(spare >= must_share).select("*", *roles).drop("account")
+
+    keys = materialize(with_roles(lookup(ordered, users, "id").withColumn("via", F.xxhash64("account")), 1))
+    final, steps = [], [keys]
+    for length in count(1):
+        groups = keys.groupBy("via").agg(_meetings(), F.sum("choices").alias("choices")).where("meetings > choices")
+        crowded, measured = materialize_measured(groups.selectExpr("via", "meetings AS before"), all=F.sum("before"))
+        steps.append(crowded)
+        if (measured["all"] or 0) <= enough:
+            break
+        moved_on = count_up(lookup(keys, crowded, "via", "left_semi"), "choices", "step")
+        moved_on = moved_on.select(*users.columns, F.expr("place + step AS place"), F.col("via").alias("parent"))
+        longer = lookup(moved_on, ordered, ["id", "place"], skew_of=keys)
+        longer = materialize(with_roles(longer.withColumn("via", F.xxhash64("parent", "account")), length + 1))
+        # Users with nearly the same follows would meet again under every longer key, so their key stays.
+        after = longer.groupBy("parent", "via").agg(_meetings()).groupBy("parent").agg(F.sum("meetings").alias("after"))
+        halved = materialize(after.join(crowded.toDF("parent", "before"), "parent").where("2 * after <= before"))
+        replaced = lookup(keys, halved.selectExpr("parent AS via", "after"), "via", "left")
+        # Under a replaced key, only those still meet who need share no more than it holds.
+        stays = F.isnull("after")
+        as_smaller = F.col("as_smaller") & (stays | (must_share_as_smaller <= length))
+        final.append(replaced.where(stays | (must_share <= length)).withColumn("as_smaller", as_smaller))
+        keys = lookup(longer, halved, "parent", "left_semi")
+        steps += [longer, halved]
+    result = materialize(union_all([*final, keys]).select(*users.columns, "via", "as_smaller"))
+    release(*steps)
+    return result
+
+
+def _candidates(keys: DataFrame, threshold: float) -> DataFrame:
     """(id1, id2, sizes) for the pairs that may qualify, `id2` being the user with fewer follows."""
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
         return rows.select("via", *[F.col(name).alias(name + suffix) for name in ("id", "size", *_SIGNATURE)])
 
-    prefixes = materialize(ordered.where(_in_prefix(threshold)))
-    # The smaller user of a pair must share a greater part of their follows.
-    short_prefixes = prefixes.where(_in_prefix(2 * threshold / (1 + threshold)))
     sizes = F.col("size1") + F.col("size2")
     differing_bits = sum(F.bit_count(F.col(word + "1").bitwiseXOR(F.col(word + "2"))) for word in _SIGNATURE)
     least_unshared = F.greatest(differing_bits, F.col("size1") - F.col("size2"))
     return (
-        paths(side(prefixes, "1"), side(short_prefixes, "2"), "id1")
+        paths(side(keys, "1"), side(keys.where("as_smaller"), "2"), "id1", "via")
         .where("size2 < size1 OR (size2 = size1 AND id2 < id1)")
         .where(least_unshared <= sizes * (1 - threshold) / (1 + threshold) + _SLACK)
         .select("id1", "id2", sizes.alias("sizes"))
