@@ -11,7 +11,7 @@ from kithscope.plans.shapes import union_all, with_computed_once
 from kithscope.plans.sizing import fits_broadcast
 from kithscope.plans.skew import RepeatedLookup, lookup, spread
 from kithscope.plans.two_step import PATHS_PER_ROW
-from kithscope.plans.workspace import materialize, materialize_counted
+from kithscope.plans.workspace import materialize, materialize_counted, materialized, release
 
 
 def follow_triangles(follows: DataFrame) -> DataFrame:
@@ -68,12 +68,15 @@ def _contract(edges: DataFrame) -> list[DataFrame]:
         own, other = (F.xxhash64(F.lit(len(steps)), end) for end in ("id1", "id2"))
         first = F.min_by(F.when(own < other, F.col("id1")).otherwise(F.col("id2")), F.least(own, other))
         steps.append(materialize(both_directions(edges).groupBy(F.col("id1").alias("id")).agg(first.alias("label"))))
-        edges, remaining = materialize_counted(
+        contracted, remaining = materialize_counted(
             with_both_ends(edges, steps[-1])
             .where(F.col("label1") != F.col("label2"))
             .select(F.least("label1", "label2").alias("id1"), F.greatest("label1", "label2").alias("id2"))
             .distinct()
         )
+        release(edges)
+        edges = contracted
+    release(edges)
     return steps
 
 
@@ -88,7 +91,9 @@ def _compose(steps: list[DataFrame]) -> DataFrame:
     for step in reversed(steps):
         waiting.insert(0, step)
         if step is steps[0] or not fits_broadcast(step):
-            waiting = [materialize(reduce(relabel, waiting))]
+            composed = materialize(reduce(relabel, waiting))
+            release(*waiting)
+            waiting = [composed]
     return waiting[0]
 
 
@@ -98,13 +103,16 @@ def follow_communities(follows: DataFrame, iterations: int = 10) -> DataFrame:
     In each iteration everyone takes the most frequent of their friends' labels and their own, the
     smallest on a tie. Votes are counted per user and label, so no user's friends are gathered.
     """
-    friends = both_directions(materialize(friendships(follows))).toDF("id", "voter")
-    ballots = materialize(union_all([friends, friends.select("id", F.col("id").alias("voter")).distinct()]))
+    with materialized(friendships(follows)) as pairs:
+        friends = both_directions(pairs).toDF("id", "voter")
+        ballots = materialize(union_all([friends, friends.select("id", F.col("id").alias("voter")).distinct()]))
     labels = ballots.where(F.col("id") == F.col("voter")).toDF("id", "label")
     winner = F.min_by("label", F.struct(-F.col("count"), "label"))
     with RepeatedLookup(ballots, "voter") as voters:
         for _ in range(iterations):
             votes = voters.join(labels.toDF("voter", "label")).groupBy("id", "label").count()
-            labels = materialize(votes.groupBy("id").agg(winner.alias("label")))
+            previous, labels = labels, materialize(votes.groupBy("id").agg(winner.alias("label")))
+            release(previous)
+    release(ballots)
     sizes = labels.groupBy("label").agg(F.count("*").alias("community_size"))
     return lookup(labels, sizes, "label").select("id", F.col("label").alias("community"), "community_size")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithscope.operators.network import distinct_follows, rows_per_id
 from kithscope.plans.shapes import union_all
 from kithscope.plans.skew import RepeatedLookup
-from kithscope.plans.workspace import materialize, materialize_counted, materialize_measured
+from kithscope.plans.workspace import materialize, materialize_counted, materialize_measured, release
 
 _LEVELS_PER_TABLE = 12
 
@@ -32,7 +32,10 @@ def influence_rank(follows: DataFrame, iterations: int = 20, damping: float = 0.
                 .groupBy("id")
                 .agg(F.max("n_follows").alias("n_follows"), (1 - damping + damping * received).alias("score"))
             )
+            previous = scores
             scores, totals = materialize_measured(updated, idle=F.sum(F.when(is_idle, F.col("score"))))
+            release(previous)
+    release(pairs)
     return scores.select("id", "score")
 
 
@@ -54,7 +57,10 @@ def follower_reach_hops(follows: DataFrame) -> DataFrame:
                 .agg(F.lit(hops).alias("hops"), F.min("id2").alias("via_id"))
             )
             frontier, n_new = materialize_counted(reached.join(union_all(levels), "id", "left_anti"))
+            if len(levels) >= _LEVELS_PER_TABLE:
+                merged = materialize(union_all(levels))
+                release(*levels)
+                levels = [merged]
             levels.append(frontier)
-            if len(levels) > _LEVELS_PER_TABLE:
-                levels = [materialize(union_all(levels))]
+    release(pairs)
     return union_all(levels)

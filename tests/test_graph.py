@@ -1,11 +1,13 @@
 """Graph analyses on shapes that are hard for them: hubs, stars and long chains."""
 
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from kithscope.operators.graph import cohesion, influence, neighbours, overlap
-from kithscope.plans import skew, two_step
+from kithscope.operators.graph import cohesion, hubs, influence, neighbours, overlap, similarity
+from kithscope.plans import skew, two_step, workspace
 from kithscope.queries import graph
 from kithscope.queries.catalogue import sql_of
 from kithscope.session import spark_settings
@@ -28,18 +30,61 @@ def hub_dir(request, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
 @pytest.mark.parametrize("query", [graph.co_visited_pages, graph.follow_suggestions, graph.approx_similar_users])
-def test_hub_masks_tiles_and_shortlists_leave_the_result_exact(spark, hub_dir, monkeypatch, query, broadcast_limit):
-    monkeypatch.setattr(two_step, "HUB_ROWS", 15)
-    monkeypatch.setattr(two_step, "MOST_HUBS", 6)
+def test_hubs_blocks_and_tiles_leave_the_result_exact(spark, hub_dir, monkeypatch, query, broadcast_limit):
     monkeypatch.setattr(two_step, "TILE_ROWS", 7)
-    monkeypatch.setattr(overlap, "MOST_LISTED", 28)
-    monkeypatch.setattr(neighbours, "SHORTLIST", 12)
+    monkeypatch.setattr(overlap, "MOST_LISTED", 15)
+    monkeypatch.setattr(hubs, "BLOCK_ROWS", 9)
+    monkeypatch.setattr(similarity, "PAIRS_PER_FOLLOW", 0)
     monkeypatch.setattr(skew, "HOT_SHARE_BOUNDS", (0.05, 0.05))
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, **small_batches}):
         assert_matches_sql(query(spark, hub_dir), sql_of(query), hub_dir)
 
 
+@pytest.mark.parametrize("n_hubs", [64, 200])
+@pytest.mark.parametrize("query", [graph.co_visited_pages, graph.follow_suggestions])
+def test_any_number_of_hubs_leaves_the_result_exact(spark, tmp_path, monkeypatch, query, n_hubs):
+    monkeypatch.setattr(overlap, "MOST_LISTED", 40)
+    monkeypatch.setattr(hubs, "BLOCK_ROWS", 150)
+    generator, users = random.Random(n_hubs), range(400)
+    pairs = [(a, b) for a in users for b in users if generator.random() < (0.3 if a < n_hubs else 0.03)]
+    data_dir = write_dataset(
+        tmp_path,
+        follow_edges=[(n, *pair, n, None) for n, pair in enumerate(pairs)],
+        activity_log=[(n, *pair, "viewed", n) for n, pair in enumerate(pairs)],
+    )
+    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+
+def count_joined_rows(monkeypatch, module) -> list[int]:
+    """Record the size of every many-to-many join that a module makes."""
+    sizes = []
+
+    def counting_paths(*arguments):
+        joined = two_step.paths(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(module, "paths", counting_paths)
+    return sizes
+
+
+def test_crawlers_on_random_halves_join_pages_with_blocks_and_never_with_each_other(spark, monkeypatch):
+    joined = count_joined_rows(monkeypatch, hubs)
+    visits = spark.range(40 * 4000).where("hash(id) > 0").selectExpr("id % 40 AS by_who", "id div 40 AS what_page")
+    assert neighbours.co_visited_pages(visits).count() == 5 * 4000
+    assert 0 < sum(joined) <= 2 * visits.count()
+
+
+def test_users_who_follow_only_popular_accounts_are_joined_in_linear_numbers(spark, monkeypatch):
+    joined = count_joined_rows(monkeypatch, similarity)
+    follows = spark.range(8 * 20_000).selectExpr("id div 8 AS id1", "-1 - pmod(hash(id), 300) AS id2")
+    twin = follows.where("id1 = 0").withColumn("id1", F.lit(99_999))
+    found = similarity.similar_users(follows.union(twin).withColumn("date_of_relation", F.lit(0)))
+    assert_rows(found.where("similarity = 1").select("a_id", "b_id"), [(0, 99_999)])
+    assert joined[0] < 12 * follows.count()
+
+
 def test_an_account_that_follows_back_everyone_does_not_pair_up_its_followers(spark):
     fans = spark.range(1, 100_001)
     follows = fans.selectExpr("id AS id1", "0L AS id2", "0 AS date_of_relation").union(fans.selectExpr("0", "id", "0"))
@@ -59,6 +104,17 @@ def test_a_long_chain_of_friends_is_one_group(spark):
     assert_rows(cohesion.friend_groups(follows), [*[(n, 0, 500) for n in range(500)], (900, 900, 2), (901, 900, 2)])
 
 
+def test_iterations_leave_no_tables_behind(spark):
+    folder = Path(workspace.work_folder(spark).removeprefix("file:")).parent
+    follows, left = follows_of(spark, [(1, 2), (2, 1), (2, 3), (3, 2)]), []
+    for job in (influence.influence_rank, cohesion.follow_communities):
+        for iterations in (1, 4):
+            before = set(folder.iterdir())
+            assert job(follows, iterations).count() == 3
+            left.append(len(set(folder.iterdir()) - before))
+    assert left == [2, 2, 1, 1]
+
+
 def test_reach_has_no_hop_limit(spark):
     follows = follows_of(spark, [(n + 1, n) for n in range(30)])
     assert_rows(influence.follower_reach_hops(follows), [(0, 0, None), *[(n, n, n - 1) for n in range(1, 31)]])
