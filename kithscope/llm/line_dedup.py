@@ -20,8 +20,15 @@ from pyspark.sql import functions as F
 from kithscope.llm.arrays import offsets_of, small_batches, text_slices
 from kithscope.llm.corpus import long_id, text_bytes, text_key, unused_name, with_finding
 from kithscope.llm.perfect_hash import PerfectHash
-from kithscope.plans.skew import lookup
-from kithscope.plans.workspace import materialize, materialize_counted, materialize_measured, release, ship_package
+from kithscope.plans.skew import in_lanes
+from kithscope.plans.workspace import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialized,
+    release,
+    ship_package,
+)
 
 _MAX_COUNT = 255
 _ARRAYS = {"bitmap": "<u8", "level_words": "<i8", "fingerprints": "<u8", "counts": "u1", "keepers": "<i8"}
@@ -91,7 +98,7 @@ class LineDedup:
         if size <= self.broadcast_bytes:
             rows = docs.withColumn(result, self._probe_in_place(index, shards))
         else:
-            drops = materialize(self._probe_at_shards(lines, index, shards)).withColumnRenamed("dropped", result)
+            drops = self._probe_at_shards(lines, index, shards).withColumnRenamed("dropped", result)
             cut = F.arrow_udf(_without_lines, _CLEANED)
             rows = with_finding(docs, drops, result).withColumn(result, cut(text_bytes(), result))
         release(index)
@@ -152,28 +159,20 @@ class LineDedup:
         return F.arrow_udf(clean, _CLEANED)(_holder(), text_bytes())
 
     def _probe_at_shards(self, lines: DataFrame, index: DataFrame, shards: int) -> DataFrame:
-        """(doc_id, text_key, dropped). A busy shard is repeated in lanes, which share its probes by document."""
+        """A stored table of (doc_id, text_key, dropped). A shard with many probes is repeated for several tasks."""
 
         def probe(probes: pa.Table, shard: pa.Table) -> pa.Table:
-            gone = np.zeros(len(probes), bool)
+            gone, holders = np.zeros(len(probes), bool), probes["doc_id"].fill_null(_NO_ID).to_numpy()
             for row in shard.to_pylist():
-                holders = probes["doc_id"].fill_null(_NO_ID).to_numpy()
                 gone = Shard.unpack(row).drops(_hash_pairs(probes), holders, self.min_documents)
             return probes.select(["doc_id", "text_key", "line"]).filter(gone)
 
-        probes = materialize(lines.withColumn("shard", _shard_of(shards)))
-        lanes = materialize(probes.groupBy("shard").agg(F.ceil(F.count("*") / (2 * self.shard_lines)).alias("lanes")))
-        lane = F.pmod(F.xxhash64("doc_id", "text_key", "line", F.spark_partition_id()), "lanes")
-        repeated = index.join(lanes.toDF("shard", "n"), "shard").selectExpr("*", "explode(sequence(0, n - 1)) AS lane")
-        return (
-            lookup(probes, lanes, "shard")
-            .withColumn("lane", lane)
-            .groupBy("shard", "lane")
-            .cogroup(repeated.groupBy("shard", "lane"))
-            .applyInArrow(probe, "doc_id long, text_key long, line int")
-            .groupBy("doc_id", "text_key")
-            .agg(F.collect_set("line").alias("dropped"))
-        )
+        with (
+            materialized(lines.withColumn("shard", _shard_of(shards))) as probes,
+            in_lanes(probes, index, "shard", self.shard_lines) as lanes,
+        ):
+            gone = lanes.applyInArrow(probe, "doc_id long, text_key long, line int")
+            return materialize(gone.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("dropped")))
 
 
 def _holder() -> Column:

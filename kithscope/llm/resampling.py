@@ -118,7 +118,8 @@ class Resampler:
             counts = np.zeros(2 * self.buckets, np.int64)
             for batch in small_batches(batches):
                 rows, buckets = hashed_ngrams(batch["text"], self.buckets)
-                counts += np.bincount(2 * buckets + batch["good"].to_numpy(zero_copy_only=False)[rows], minlength=len(counts))
+                in_target = batch["good"].to_numpy(zero_copy_only=False)[rows]
+                counts += np.bincount(2 * buckets + in_target, minlength=len(counts))
             other, target = counts.reshape(-1, 2).T
             seen = np.flatnonzero(other + target)
             yield pa.record_batch({"bucket": seen, "target": target[seen], "corpus": (other + target)[seen]})

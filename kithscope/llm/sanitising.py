@@ -52,7 +52,8 @@ class _Terms:
         cuts = np.flatnonzero(changes(in_term, self._offsets))
         self._bounds = np.stack([cuts[:-1], cuts[1:]])[:, in_term[cuts[:-1]]]
         spellings = unflatten(self._data[in_term], offsets_of(self._bounds[1] - self._bounds[0])).dictionary_encode()
-        self.names: list[str] = pc.utf8_lower(spellings.dictionary.cast(pa.large_string())).to_numpy(zero_copy_only=False).tolist()
+        lowered = pc.utf8_lower(spellings.dictionary.cast(pa.large_string()))
+        self.names: list[str] = lowered.to_numpy(zero_copy_only=False).tolist()
         self.codes, self.rows = spellings.indices.to_numpy(), owners(self._offsets, self._bounds[0])
 
     @cached_property

@@ -66,7 +66,8 @@ def test_a_source_without_weight_gives_nothing_and_the_others_stop_at_their_cap(
 def test_odd_rows_are_repeated_with_their_columns(spark):
     docs, mix = with_clashing_columns(documents(spark, odd_rows())), Mix(cyclic_weights([1, 2, 3]))
     plan, mixed = mix.plan(docs).collect(), mix.apply(docs)
-    assert_rows([(r.doc_id, r["size"]) for r in plan], [(n, len((t or "").encode().split())) for n, t, *_ in odd_rows()])
+    sizes = [(n, len((text or "").encode().split())) for n, text, *_ in odd_rows()]
+    assert_rows([(row.doc_id, row["size"]) for row in plan], sizes)
     assert_clashing_columns_survive(rows := mixed.collect())
     assert mixed.columns == docs.columns
     assert_rows([row[:1] for row in rows], [row[:1] for row in plan for _ in range(row.copies)])
@@ -77,7 +78,8 @@ def test_no_rows(spark):
 
 
 def test_nth_smallest_of_a_group_that_spans_many_ranges(spark):
-    rows = spark.range(300_000).selectExpr("least(id, 3) AS group", "-id AS value", "array(0, 1, 2, 123457)[group] AS n")
+    values = spark.range(300_000).selectExpr("least(id, 3) AS group", "-id AS value")
+    rows = values.withColumn("n", F.lit([0, 1, 2, 123_457])[F.col("group")])
     assert_rows(nth_smallest(rows), [(1, -1), (3, -300_000 + 123_457)])
 
 

@@ -58,6 +58,7 @@ def test_query_matches_its_sql(spark, medium_dir):
 
 
 def test_query_floors_components_and_skips_those_that_are_not_finite(spark, tmp_path):
-    rows = [(0, [0.5, -0.01]), (1, [1.0, 1.0]), (2, [math.nan, 1.0]), (20, [math.inf, 1.0]), (3, [None, 1.0]), (4, None)]
+    rows = [(0, [0.5, -0.01]), (1, [1.0, 1.0]), (2, [math.nan, 1.0]), (20, [math.inf, 1.0]), (3, [None, 1.0])]
+    rows.append((4, None))
     small_table(spark, rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert_rows(queries.nearest_vectors(spark, str(tmp_path)), [(0, 1, 1, 32 * 64 - 64)])

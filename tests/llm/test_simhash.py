@@ -72,7 +72,7 @@ def test_odd_rows_and_near_copies(spark):
     assert_rows([(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found], expected)
 
     samples.assert_clashing_columns_survive(staying := simhash.drop_near_duplicates(docs).collect())
-    assert_rows([row[:1] for row in staying], {(group,) for *_, group in expected})
+    assert_rows([row[:1] for row in staying], [(n,) for n, _, first in set(expected) if n == first])
 
 
 def test_no_rows(spark):
@@ -81,4 +81,5 @@ def test_no_rows(spark):
 
 def test_query(spark, medium_dir):
     expected = plain_groups(stored_rows(medium_dir, "documents", "doc_id", "text"))
-    assert_rows(queries.near_duplicates(spark, medium_dir), [(n, f"{value:016x}", first) for n, value, first in expected])
+    spelt = [(doc_id, f"{value:016x}", first) for doc_id, value, first in expected]
+    assert_rows(queries.near_duplicates(spark, medium_dir), spelt)

@@ -35,7 +35,8 @@ def test_the_permutation_scatters_and_works_beyond_32_bits():
 
 def test_odd_rows_come_back_whole_from_the_shards(spark, tmp_path, vocabulary, library_encoding):
     docs, folder = with_clashing_columns(documents(spark, odd_rows())), tmp_path / "my shards"
-    index = sorted(write_shards(docs, vocabulary, str(folder), key="a", sequence_length=97, shard_sequences=50).collect())
+    written = write_shards(docs, vocabulary, str(folder), key="a", sequence_length=97, shard_sequences=50)
+    index = sorted(written.collect())
     sequences = np.array(list(read_sequences(str(folder))))
     assert [row.slot for row in index] == list(range(len(sequences)))
     for row in index:
@@ -45,7 +46,8 @@ def test_odd_rows_come_back_whole_from_the_shards(spark, tmp_path, vocabulary, l
 
     stream = sequences[FeistelPermutation(len(index), "a").forward(np.arange(len(index)))].ravel()
     tokens = sum(row.n_tokens for row in index)
-    texts = [library_encoding.decode(ids[:-1]) for ids in np.split(stream, np.flatnonzero(stream[:tokens] == END_ID) + 1)[:-1]]
+    closed = np.split(stream, np.flatnonzero(stream[:tokens] == END_ID) + 1)[:-1]
+    texts = [library_encoding.decode(ids[:-1]) for ids in closed]
     assert sorted(texts) == sorted(text or "" for _, text, *_ in odd_rows())
     assert (stream[tokens:] == END_ID).all() and len(stream) - tokens < 97
 
@@ -77,4 +79,5 @@ def test_query_places_every_token(spark, small_dir, library_encoding):
     index = queries.training_order(spark, small_dir).collect()
     texts = dict(stored_rows(small_dir, "documents", "doc_id", "text"))
     assert {n for row in index for n in row.doc_ids} == set(texts)
-    assert sum(row.n_tokens for row in index) == sum(len(library_encoding.encode_ordinary(t)) + 1 for t in texts.values())
+    lengths = [len(library_encoding.encode_ordinary(text)) + 1 for text in texts.values()]
+    assert sum(row.n_tokens for row in index) == sum(lengths)
