@@ -21,7 +21,7 @@ from kithscope.llm.selection import nth_smallest
 from kithscope.plans.workspace import materialize, release, ship_package
 
 _DITTO = 0
-_PRIOR_COUNT = 10
+_PRIOR_COUNT = 25
 # Log ratios are whole multiples of this, so that sums of them are exact in any order.
 _RATIO_UNIT = 2.0**-16
 
@@ -65,8 +65,8 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 class Resampler:
     """Keeps `k` documents, sampled by how much they resemble those that `labels` (doc_id, quality) rate 1.
 
-    Without a `k`, it is the number of documents on the good side of the weight that best separates good labels
-    from bad; lacking either kind, that is all. At most `max_labels` labelled ids are used, chosen by a hash.
+    Without a `k`, it is the number of documents on the good side of a weight that lies between the good labels
+    and the bad; lacking either kind, that is all. At most `max_labels` labelled ids are used, chosen by a hash.
     Null labels are ignored, and an id with conflicting labels is bad. The corpus model counts every document.
 
     A longer text weighs what an average passage of `passage_ngrams` in it would, so that length does not decide.
@@ -102,7 +102,7 @@ class Resampler:
         scored = materialize(weighed.selectExpr("doc_id", "log_weight", "log_weight + noise AS gumbel_key"))
 
         eligible = scored.dropna(subset="log_weight")
-        k = self.k if self.k is not None else eligible.where(F.col("log_weight") > _best_cut(eligible, sample)).count()
+        k = self.k if self.k is not None else eligible.where(F.col("log_weight") > _boundary(eligible, sample)).count()
         kth = nth_smallest(eligible.selectExpr("0 AS group", "-gumbel_key AS value", f"{k}L AS n"))
         least_key = next((-row.value for row in kth.collect()), -math.inf if k > 0 else math.inf)
         release(sample, kth)
@@ -152,13 +152,14 @@ class Resampler:
         return F.arrow_udf(weigh, "double")(valid_text_bytes())
 
 
-def _best_cut(scored: DataFrame, sample: DataFrame) -> float:
-    """The middle of the widest gap between weights that misjudges the fewest labelled documents."""
+def _boundary(scored: DataFrame, sample: DataFrame) -> float:
+    """A third of the way from the weakest good documents to the strongest bad ones, outliers aside.
+
+    The good ones made the target model and so weigh a little more than their like. A boundary drawn tightly
+    beneath them, as the fewest errors on the labels would have it, would lose many unlabelled good documents.
+    """
     labelled = scored.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "good").agg(F.min("log_weight")).toArrow()
     _, good, weights = (column.to_numpy() for column in labelled.columns)
-    levels, level_of = np.unique(weights, return_inverse=True)
-    if good.all() or not good.any() or len(levels) < 2:
+    if good.all() or not good.any():
         return -math.inf
-    added_errors = np.cumsum(np.bincount(level_of, np.where(good, 1, -1)))[:-1]
-    best = np.lexsort((-np.diff(levels), added_errors))[0]
-    return float(levels[best : best + 2].mean()) if added_errors[best] < 0 else -math.inf
+    return float(2 * np.quantile(weights[good], 0.05) + np.quantile(weights[~good], 0.8)) / 3
