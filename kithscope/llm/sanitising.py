@@ -10,7 +10,7 @@ those terms are, and for where the revealing ones stand.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.llm import identifiers
-from kithscope.llm.arrays import flatten, offsets_of, owners, small_batches, unflatten
+from kithscope.llm.arrays import flatten, offsets_of, owners, run_starts, small_batches, unflatten
 from kithscope.llm.bloom import BloomFilter
 from kithscope.llm.characters import LETTER, byte_classes, changes, is_continuation
 from kithscope.llm.corpus import long_id, text_key, valid_text_bytes, with_finding
@@ -32,6 +32,7 @@ from kithscope.plans.workspace import materialize, materialize_counted, release,
 
 REMOVED = "[REDACTED]"
 
+_COUNTS_PER_TASK = 200_000
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
 _MENTIONS = "array<struct<entity: binary, concepts: array<string>>>"
@@ -163,16 +164,23 @@ class Sanitiser:
         """(concept, n_concept) over all documents, for the wanted concepts and a few that pass their filter."""
         sieve = texts.sparkSession.sparkContext.broadcast(BloomFilter.of(wanted, "concept"))
 
+        def count_in(batch: pa.RecordBatch) -> dict[str, int]:
+            terms = _Terms(batch["text"])
+            concepts = pa.array(terms.names + list(map(self.generalise, terms.names)), pa.string()).dictionary_encode()
+            names = concepts.dictionary.to_numpy(zero_copy_only=False)
+            held = concepts.indices.to_numpy().reshape(2, -1).take(terms.codes, axis=1)
+            sightings = np.sort((held.astype(np.int64) << 32 | terms.rows)[sieve.value.may_hold(names)[held]])
+            found, counts = np.unique(sightings[run_starts(sightings)] >> 32, return_counts=True)
+            return dict(zip(names[found], counts.tolist()))
+
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
-                terms = _Terms(batch["text"])
-                concepts = pa.array(terms.names + list(map(self.generalise, terms.names)), pa.string())
-                names, codes = (encoded := concepts.dictionary_encode()).dictionary, encoded.indices.to_numpy()
-                held = codes.reshape(2, -1)[:, terms.codes]
-                passing = sieve.value.may_hold(names.to_numpy(zero_copy_only=False))[held]
-                once_per_text = pc.unique((terms.rows << 32 | held)[passing]).to_numpy() & 0xFFFFFFFF
-                found, counts = np.unique(once_per_text, return_counts=True)
-                yield pa.record_batch({"concept": names.take(found), "n": counts})
+            parts = map(count_in, small_batches(batches))
+            for first in parts:
+                totals = Counter(first)
+                while len(totals) < _COUNTS_PER_TASK and (part := next(parts, None)) is not None:
+                    totals.update(part)
+                columns = pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.int64())
+                yield pa.record_batch(columns, ["concept", "n"])
 
         counted = texts.select("text").mapInArrow(count, "concept string, n long")
         return counted.groupBy("concept").agg(F.sum("n").alias("n_concept"))
