@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.llm.arrays import scramble
+from kithscope.llm.corpus import prepare_workers
 from kithscope.plans.skew import lookup
-from kithscope.plans.workspace import materialize, materialize_counted, release, ship_package
+from kithscope.plans.workspace import materialize, materialize_counted, release
 
 LINKS_PER_BLOCK = 500_000
 
@@ -21,7 +22,7 @@ def component_labels(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -
     block, so a node joins at least its first neighbour in a fresh hash order, and even a long chain
     shrinks by a constant factor.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     links, remaining = materialize_counted(links)
     steps: list[DataFrame] = []
     while remaining or not steps:

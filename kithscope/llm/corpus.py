@@ -5,12 +5,26 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithscope.plans.workspace import materialize
+from kithscope.llm.arrays import SLICE_BYTES
+from kithscope.plans.workspace import materialize, ship_package
 from kithscope.session import spark_settings
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for Python tasks over texts: send the library, and keep Arrow batches small.
+
+    A batch is copied several times on its way, outside the executor's heap. The limit has to outlast this call,
+    since results are lazy, and is set only if the session names none itself.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

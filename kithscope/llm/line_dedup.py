@@ -18,17 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.llm.arrays import offsets_of, small_batches, text_slices
-from kithscope.llm.corpus import long_id, text_bytes, text_key, unused_name, with_finding
+from kithscope.llm.corpus import long_id, prepare_workers, text_bytes, text_key, unused_name, with_finding
 from kithscope.llm.perfect_hash import PerfectHash
 from kithscope.plans.skew import in_lanes
-from kithscope.plans.workspace import (
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    materialized,
-    release,
-    ship_package,
-)
+from kithscope.plans.workspace import materialize, materialize_counted, materialize_measured, materialized, release
 
 _MAX_COUNT = 255
 _ARRAYS = {"bitmap": "<u8", "level_words": "<i8", "fingerprints": "<u8", "counts": "u1", "keepers": "<i8"}
@@ -91,7 +84,7 @@ class LineDedup:
 
     def apply(self, docs: DataFrame, with_counts: bool = True) -> DataFrame:
         """Every row with its remaining lines as `text`. The counts are n_lines (before) and n_dropped."""
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         lines = self._lines(docs)
         index, shards, size = self._index(lines)
         result = unused_name(docs, "cleaned")

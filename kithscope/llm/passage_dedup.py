@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from kithscope.llm.anchors import anchored_runs, merge_spans, shared_stretches
 from kithscope.llm.arrays import SLICE_BYTES, flatten, offsets_of, owners, ranges, scramble, small_batches, substrings
 from kithscope.llm.bwt import windows_held_earlier
-from kithscope.llm.corpus import long_id, staged, text_bytes, text_key, unused_name, with_finding
+from kithscope.llm.corpus import long_id, prepare_workers, staged, text_bytes, text_key, unused_name, with_finding
 from kithscope.plans.skew import lookup, spread
-from kithscope.plans.workspace import materialize_counted, release, ship_package
+from kithscope.plans.workspace import materialize_counted, release
 
 _SPANS = "doc_id long, text_key long, start long, end long"
 _SPAN_COLUMNS = ["doc_id", "text_key", "start", "end"]
@@ -54,7 +54,7 @@ class PassageDedup:
 
         A cut may fall inside a character; ``make_valid_utf8(string(kept))`` gives well-formed text.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         result = unused_name(docs, "cut")
         spans = self._repeated_spans(docs).withColumnRenamed("spans", result)
         cut = with_finding(docs, spans, result).withColumn(result, F.arrow_udf(_cut_out, _CUT)(text_bytes(), result))

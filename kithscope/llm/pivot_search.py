@@ -19,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithscope.llm.corpus import prepare_workers
 from kithscope.plans.ranking import top_per_group
 from kithscope.plans.sizing import shuffle_partitions
-from kithscope.plans.workspace import materialize_counted, ship_package
+from kithscope.plans.workspace import materialize_counted
 
 # Up to this squared length, every score and every partial sum of one fits a long.
 MAX_SQUARED_LENGTH = 9.2e18
@@ -45,7 +46,7 @@ def top_inner_products(
     Neither side has to be small: both are cut into blocks of about `block_rows`, and a task searches one
     block of candidates for one block of queries. Pivots come from a sample of 32 rows per pivot.
     """
-    ship_package(candidates.sparkSession)
+    prepare_workers(candidates.sparkSession)
     queries, candidates = _usable(queries).distinct(), _usable(candidates)
     chosen = choose_pivots(candidates, pivots)
     queries, n_queries = materialize_counted(with_pivot_distances(queries, chosen))

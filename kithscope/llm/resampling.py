@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from kithscope.llm.arrays import eight_bytes, flatten, offsets_of, owners, ranges, scramble, small_batches, text_slices
 from kithscope.llm.characters import LETTER, SPACE, byte_classes, changes
-from kithscope.llm.corpus import long_id, uniform, valid_text_bytes, whole_text
+from kithscope.llm.corpus import long_id, prepare_workers, uniform, valid_text_bytes, whole_text
 from kithscope.llm.selection import nth_smallest
-from kithscope.plans.workspace import materialize, release, ship_package
+from kithscope.plans.workspace import materialize, release
 
 _DITTO = 0
 _PRIOR_COUNT = 25
@@ -93,7 +93,7 @@ class Resampler:
 
     def _fit(self, docs: DataFrame, labels: DataFrame) -> tuple[Column, DataFrame, float]:
         """The log weight of a document, a stored table of all weights and keys, and the k-th greatest key."""
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         verdicts = labels.select(long_id(), "quality").dropna().groupBy("doc_id")
         labelled = verdicts.agg(F.bool_and(F.col("quality") == 1).alias("good"))
         sample = materialize(labelled.orderBy(F.xxhash64("doc_id")).limit(self.max_labels))

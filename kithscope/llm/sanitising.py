@@ -26,9 +26,9 @@ from kithscope.llm import identifiers
 from kithscope.llm.arrays import flatten, offsets_of, owners, run_starts, small_batches, unflatten
 from kithscope.llm.bloom import BloomFilter
 from kithscope.llm.characters import LETTER, byte_classes, changes, is_continuation
-from kithscope.llm.corpus import long_id, text_key, valid_text_bytes, with_finding
+from kithscope.llm.corpus import long_id, prepare_workers, text_key, valid_text_bytes, with_finding
 from kithscope.plans.skew import lookup
-from kithscope.plans.workspace import materialize, materialize_counted, release, ship_package
+from kithscope.plans.workspace import materialize, materialize_counted, release
 
 REMOVED = "[REDACTED]"
 
@@ -97,7 +97,7 @@ class Sanitiser:
         They are ordered by kind (email, ip, card, phone, protected, term) and then by start, and those of
         different kinds may overlap.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         texts = docs.select(long_id(), text_key(), valid_text_bytes().alias("text"))
         layout = f"doc_id long, text_key long, spans {_SPANS}, mentions {_MENTIONS}"
         scanned, documents = materialize_counted(texts.mapInArrow(self._scan, layout))

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithscope.llm.components import component_labels
-from kithscope.llm.corpus import long_id, text_bytes, text_key
+from kithscope.llm.corpus import long_id, prepare_workers, text_bytes, text_key
 from kithscope.plans.ranking import top_per_group
 from kithscope.plans.skew import lookup, spread
-from kithscope.plans.workspace import materialize, materialize_counted, release, ship_package
+from kithscope.plans.workspace import materialize, materialize_counted, release
 
 HASH_SEED = 42
 TILE_POINTS = 1024
@@ -78,7 +78,7 @@ def _labelled_fingerprints(docs: DataFrame, shingle_words: int, max_distance: in
             found = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
             yield batch.drop_columns("text").append_column("fingerprint", pa.array(found, pa.int64()))
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(long_id(), text_key(), text_bytes().alias("text"))
     prints = materialize(texts.mapInArrow(fingerprint_all, "doc_id long, text_key long, fingerprint long"))
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")).alias("first")

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.llm.arrays import flatten, text_slices, unflatten
-from kithscope.llm.corpus import valid_text_bytes
+from kithscope.llm.corpus import prepare_workers, valid_text_bytes
 from kithscope.llm.pieces import piece_offsets
 from kithscope.llm.transducer import Transducer
 from kithscope.llm.utf8 import Utf8Stream
-from kithscope.plans.workspace import ship_package
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -125,7 +124,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_bytes: int | None = None)
                 parts.append(pa.ListArray.from_arrays(offsets, ids.astype(np.int32)))
         return pa.concat_arrays(parts)
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoded = F.arrow_udf(encode_all, "binary" if id_bytes else "array<int>")
     return docs.withColumn("token_ids", encoded(valid_text_bytes()))
 
@@ -147,5 +146,5 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, id_bytes: int | None = None)
         decoder = StreamingDecoder(Codec.shared(vocabulary))
         return pa.array(("".join(chunks_of_text(ids, decoder)) for ids in id_lists), pa.string())
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.withColumn("decoded", F.arrow_udf(decode_all, "string")("token_ids"))
