@@ -77,7 +77,7 @@ def measure(docs: DataFrame, carried: Column) -> DataFrame:
         lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
     )
     counted = with_computed_once(
-        with_computed_once(split, windows=_sorted_windows(F.col("words"))),
+        _with_suspect_windows(split),
         n_words=F.size("words"),
         word_chars=F.length(F.concat_ws("", "words")),
         n_symbols=F.regexp_count(text, F.lit(_SYMBOL)),
@@ -90,14 +90,27 @@ def measure(docs: DataFrame, carried: Column) -> DataFrame:
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three-word window with its start, sorted so that equal ones are neighbours."""
-    openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+def _with_suspect_windows(split: DataFrame) -> DataFrame:
+    """Add `windows`: the three-word windows that may be repeats, with their starts, equal ones side by side.
 
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("words"), at.alias("start"))
+    Sorting all windows as strings is slow. So each is first reduced to a long, a hash above its start, and only
+    those whose hash comes twice are spelt out.
+    """
+    words, keys = F.col("words"), F.col("keys")
+    triples = F.arrays_zip(*(F.slice(words, first, F.greatest(F.size(words) - 2, F.lit(0))) for first in (1, 2, 3)))
+    packed = F.transform(triples, lambda triple, at: F.shiftleft(F.xxhash64(triple), 32).bitwiseOR(at))
+
+    def both_if_alike(key: Column, following: Column) -> Column:
+        return F.when(F.shiftright(key.bitwiseXOR(following), 32) == 0, F.array(key, following)).otherwise(F.array())
+
+    def spelt_out(key: Column) -> Column:
+        start = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        joined = F.concat_ws(" ", *(words[start + skip] for skip in range(3)))
+        return F.struct(joined.alias("words"), start.alias("start"))
 
-    return F.sort_array(F.transform(openers, window))
+    suspects = F.array_distinct(F.flatten(F.zip_with(keys, F.slice(keys, 2, F.size(keys)), both_if_alike)))
+    in_order = with_computed_once(split.withColumn("packed", packed), keys=F.sort_array("packed"))
+    return with_computed_once(in_order, windows=F.sort_array(F.transform(suspects, spelt_out)))
 
 
 def _words_in_repeats(windows: Column) -> Column:

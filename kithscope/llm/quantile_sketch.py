@@ -6,7 +6,7 @@ stored yesterday can be merged with today's. A group takes a few hundred rows ho
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -28,12 +28,6 @@ def merge(sketches: DataFrame, group: list[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, group: list[str], **shares: float) -> DataFrame:
     """Per group, its count `n` and the named quantiles, each within `RELATIVE_ERROR` of the true one."""
-    whole = Window.partitionBy(*group)
     middle = F.coalesce(F.pow(F.lit(_GROWTH), "bucket") * (2 / (_GROWTH + 1)), F.lit(0.0))
-    reached = F.sum("n").over(whole.orderBy(F.asc_nulls_first("bucket"))) / F.sum("n").over(whole)
-
-    def first_to_reach(share: float) -> Column:
-        return F.min(F.when(F.col("reached") >= share, middle))
-
-    wanted = [first_to_reach(share).alias(name) for name, share in shares.items()]
-    return merge(sketches, group).withColumn("reached", reached).groupBy(*group).agg(F.sum("n").alias("n"), *wanted)
+    wanted = [F.percentile(middle, share, F.col("n")).alias(name) for name, share in shares.items()]
+    return sketches.groupBy(*group).agg(F.sum("n").alias("n"), *wanted)

@@ -57,7 +57,7 @@ def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
     parts = quantile_sketch.sketch(rows, ["all", "part"], "x")
     assert_rows(quantile_sketch.merge(parts, ["all"]), quantile_sketch.sketch(rows, ["all"], "x").collect())
     found = quantile_sketch.quantiles(parts, ["all"], low=0.1, middle=0.5, high=0.99).first()
-    exact = np.quantile(values, [0.1, 0.5, 0.99], method="inverted_cdf")
+    exact = np.quantile(values, [0.1, 0.5, 0.99])
     assert found[2:] == pytest.approx(exact, rel=quantile_sketch.RELATIVE_ERROR)
 
 
