@@ -29,12 +29,13 @@ MAX_SQUARED_LENGTH = 9.2e18
 
 _SAMPLE_PER_PIVOT = 32
 _FIRST_SLICE = 128
-_SLICE_GROWTH = 3
+_LARGEST_SLICE = 1024
+_DISTANCE_STEPS = 2**15 - 1
 _TASKS_PER_PARTITION = 16
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, *, pivots: int = 32, block_rows: int = 8192
+    queries: DataFrame, candidates: DataFrame, k: int, *, pivots: int = 32, block_rows: int = 4096
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's `k` highest scores, ties to the smaller vec_id.
 
@@ -61,8 +62,8 @@ def top_inner_products(
     def tiled(vectors: DataFrame, blocks: int, stride: int, partners: int, partner_stride: int) -> DataFrame:
         block = F.pmod(F.xxhash64("vec_id", "_metadata.file_name", "_metadata.row_index"), F.lit(blocks))
         first = block * stride
-        tiles = F.sequence(first, first + (partners - 1) * partner_stride, F.lit(partner_stride))
-        return vectors.withColumn("tile", F.explode(tiles)).repartition(tasks, "tile")
+        tiles = F.sequence(first, first + (partners - 1) * partner_stride, F.lit(partner_stride)).cast("array<int>")
+        return vectors.withColumn("tile", F.explode(tiles)).repartitionById(tasks, "tile")
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asked, offered, k)
@@ -133,36 +134,43 @@ class PivotBlock:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray, longest_query: float):
         self._ids = ids
-        self._by_pivot = np.ascontiguousarray(distances.T)
         self._squared = np.square(vectors, dtype=np.float64).sum(axis=1)
         # No partial sum exceeds this, and floats hold integers exactly up to the width of their mantissa.
         largest = math.sqrt(self._squared.max(initial=1) * max(longest_query, 1))
         self._vectors = vectors.astype(np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64)
-        self._farthest = float(distances.max(initial=0))
+        self._step = float(distances.max(initial=1)) / _DISTANCE_STEPS
+        self._by_pivot = np.ascontiguousarray(self._in_steps(distances).T)
         self._gaps = np.empty_like(self._by_pivot)
 
+    def _in_steps(self, distances: np.ndarray) -> np.ndarray:
+        """Distances as 16-bit integers, which are compared many at a time. Cutting one short only narrows its gaps."""
+        return np.minimum(distances / self._step, _DISTANCE_STEPS).astype(np.int16)
+
     def upper_bounds(self, query: np.ndarray, distances: np.ndarray) -> np.ndarray:
-        """The most that each candidate can score, with allowance for the rounding of the stored distances."""
-        np.abs(np.subtract(self._by_pivot, distances[:, None], out=self._gaps), out=self._gaps)
-        rounding = (self._farthest + float(distances.max())) * 2.0**-22
-        nearest = np.maximum(self._gaps.max(axis=0).astype(np.float64) - rounding, 0)
+        """The most that each candidate can score. Two steps of each gap are given up for rounding."""
+        np.abs(np.subtract(self._by_pivot, self._in_steps(distances)[:, None], out=self._gaps), out=self._gaps)
+        nearest = np.maximum(self._gaps.max(axis=0) - 2, 0) * self._step
         lengths = self._squared + np.square(query, dtype=np.float64).sum()
-        return (lengths * (1 + 2.0**-40) - nearest * nearest) / 2
+        return (lengths * (1 + 2.0**-40) - nearest * nearest) * 0.5
 
     def search(self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> Matches:
         """Score growing slices of the candidates in bound order, while any can still reach or tie the k-th best."""
         bounds = self.upper_bounds(query, distances)
-        waiting = np.argsort(-bounds)
-        waiting, query = waiting[self._ids[waiting] != query_id], query.astype(self._vectors.dtype)
-        ids, scores, scored, size = self._ids[:0], np.empty(0, np.int64), 0, max(k, _FIRST_SLICE)
-        while len(waiting):
-            rows, waiting = waiting[:size], waiting[size:]
-            ids = np.concatenate([ids, self._ids[rows]])
-            scores = np.concatenate([scores, (self._vectors.take(rows, axis=0) @ query).astype(np.int64)])
-            scored, size = scored + len(rows), size * _SLICE_GROWTH
-            if len(scores) >= k:
-                kth = np.partition(scores, -k)[-k]
-                ids, scores, waiting = ids[scores >= kth], scores[scores >= kth], waiting[bounds[waiting] >= kth]
+        # Sixteen bits order the bounds well enough, in linear time. Stopping is decided on the bounds themselves.
+        highest = bounds.max()
+        levels = ((highest - bounds) * (65535 / (highest - bounds.min() + 1))).astype(np.uint16)
+        order = np.argsort(levels, kind="stable")
+        if query_id in self._ids:
+            order = order[self._ids[order] != query_id]
+        bounds, query = bounds.take(order), query.astype(self._vectors.dtype)
+        scores, scored, size, kth = np.empty(len(order), query.dtype), 0, max(k, _FIRST_SLICE), -np.inf
+        while scored < len(order) and bounds[scored:].max() >= kth:
+            rows = order[scored : scored + size]
+            np.matmul(self._vectors.take(rows, axis=0), query, out=scores[scored : scored + size])
+            scored, size = scored + len(rows), min(4 * size, _LARGEST_SLICE)
+            kth = np.sort(scores[:scored][scores[:scored] >= kth])[-k:][0]
+        leading = np.flatnonzero(scores[:scored] >= kth)
+        ids, scores = self._ids[order[leading]], scores[leading].astype(np.int64)
         best = np.lexsort((ids, -scores))[:k]
         return Matches(ids[best], scores[best], scored)
 
