@@ -6,11 +6,13 @@ anchor, and dealt by anchor into small blocks. Equal windows then lie in the sam
 Burrows-Wheeler transform tells which windows a smaller doc_id has too.
 
 A snippet is a row of (anchor, doc_id, text_key, start, end, text). Where a smaller doc_id has the very same
-snippet, its text is not indexed again: it becomes null, which says that the whole span goes.
+snippet, it is not indexed again: anchor and text become null, which says that the whole span goes. Like
+stretches are brought side by side before they are cut, so that most copies are spotted before they multiply.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.llm.anchors import anchored_runs, merge_spans, shared_stretches
-from kithscope.llm.arrays import SLICE_BYTES, flatten, offsets_of, owners, ranges, scramble, small_batches, substrings
+from kithscope.llm.arrays import SLICE_BYTES, flatten, offsets_of, owners, ranges, small_batches, substrings
 from kithscope.llm.bwt import windows_held_earlier
 from kithscope.llm.corpus import long_id, prepare_workers, staged, text_bytes, text_key, unused_name, with_finding
 from kithscope.plans.skew import lookup, spread
@@ -27,6 +29,7 @@ from kithscope.plans.workspace import materialize_counted, release
 
 _SPANS = "doc_id long, text_key long, start long, end long"
 _SPAN_COLUMNS = ["doc_id", "text_key", "start", "end"]
+_STRETCHES = "likeness long, doc_id long, text_key long, start long, text binary"
 _SNIPPETS = f"anchor long, {_SPANS}, text binary"
 _CUT = "kept binary, removed array<struct<start: long, end: long>>"
 # How much more there is to do for stored snippets than for as many bytes of other stored tables.
@@ -68,71 +71,76 @@ class PassageDedup:
         """A stored table of (doc_id, text_key, spans), with each span's start and end packed into one long."""
         texts = docs.select(long_id(), text_key(), text_bytes().alias("text")).dropna(subset="doc_id")
         stretches = staged(shared_stretches(texts.drop("text_key"), self.min_bytes, self._anchor_bytes))
-        snippets = staged(texts.join(stretches, "doc_id").mapInArrow(self._cut_stretches, _SNIPPETS))
-        crowded, n_crowded = materialize_counted(
-            snippets.groupBy("anchor").count().where(F.col("count") > self.max_group).drop("count")
+        snippets = staged(
+            texts.join(stretches, "doc_id")
+            .mapInArrow(self._cut_stretches, _STRETCHES)
+            # Unlike a repartition, a rebalance splits a group of copies that is too large for one task.
+            .hint("rebalance", "likeness")
+            .sortWithinPartitions("likeness")
+            .mapInArrow(partial(self._cut_snippets, self._anchor_bytes, SLICE_BYTES // 2), _SNIPPETS)
         )
-        dealt = snippets
+        per_anchor = snippets.dropna(subset="anchor").groupBy("anchor").count()
+        crowded, n_crowded = materialize_counted(per_anchor.where(F.col("count") > self.max_group).drop("count"))
+        steps = [stretches, snippets, crowded]
         if n_crowded:
-            windows = lookup(snippets, crowded, "anchor", "left_semi").mapInArrow(self._cut_finer, _SNIPPETS)
-            dealt = lookup(snippets, crowded, "anchor", "left_anti").unionByName(windows)
+            by_window = partial(self._cut_snippets, self.min_bytes, SLICE_BYTES // 8)
+            steps.append(staged(lookup(snippets, crowded, "anchor", "left_semi").mapInArrow(by_window, _SNIPPETS)))
+            snippets = lookup(snippets, crowded, "anchor", "left_anti").unionByName(steps[-1])
+        indexed, copies = snippets.dropna(subset="anchor"), snippets.where(F.isnull("anchor"))
         spans = staged(
-            spread(dealt, "anchor", growth=_SEARCH_GROWTH)
+            spread(indexed, "anchor", growth=_SEARCH_GROWTH)
             .sortWithinPartitions("anchor")
             .mapInArrow(self._search_blocks, _SPANS)
+            .union(copies.select(_SPAN_COLUMNS))
             .groupBy("doc_id", "text_key")
             .agg(F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("spans"))
         )
-        release(stretches, snippets, crowded)
+        release(*steps)
         return spans
 
     def _cut_stretches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, SLICE_BYTES // 2):
+        for batch in small_batches(batches):
             data, offsets = flatten(batch["text"])
             rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["starts"]))
             # Rows that share a doc_id get each other's stretches too, which may lie beyond their own end.
             sizes = np.diff(offsets)[rows]
             starts = np.minimum(batch["starts"].flatten(), sizes)
             ends = np.minimum(batch["ends"].flatten().to_numpy() + self.min_bytes - 1, sizes)
-            stretches = substrings(data, offsets[rows] + starts, ends - starts)
-            yield self._snippets(batch.select(["doc_id", "text_key"]).take(rows), starts, stretches, self._anchor_bytes)
-
-    def _cut_finer(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, SLICE_BYTES // 8):
-            yield batch.filter(batch["text"].is_null())
-            rest = batch.filter(batch["text"].is_valid())
-            yield self._snippets(rest, rest["start"].to_numpy(), rest["text"], self.min_bytes)
-
-    def _snippets(self, holders: pa.RecordBatch, starts: np.ndarray, texts: pa.Array, anchor_bytes: int):
-        """The snippets of excerpts that begin at `starts` in their holders' texts."""
-        data, offsets = flatten(texts)
-        runs = anchored_runs(data, offsets, self.min_bytes, anchor_bytes)
-        lengths, starts = runs.windows + self.min_bytes - 1, starts[runs.rows] + runs.starts
-        strings = substrings(data, offsets[runs.rows] + runs.starts, lengths)
-        doc_ids, text_keys = (holders[name].to_numpy()[runs.rows] for name in ("doc_id", "text_key"))
-        is_copy = _Distinct(strings, doc_ids).is_copy
-        # A copy has nothing to be compared with, so it takes any route and no anchor gathers many of them.
-        anchors = np.where(is_copy, scramble((doc_ids ^ text_keys ^ starts << 32).view(np.uint64)), runs.anchors)
-        strings = pc.if_else(is_copy, None, strings.cast(pa.binary()))
-        columns = [anchors.view(np.int64), doc_ids, text_keys, starts, starts + lengths, strings]
-        return pa.record_batch(columns, ["anchor", *_SPAN_COLUMNS, "text"])
+            stretches = substrings(data, offsets[rows] + starts, ends - starts).cast(pa.binary())
+            runs = anchored_runs(*flatten(stretches), self.min_bytes, self._anchor_bytes)
+            least_anchors = np.full(len(rows), np.iinfo(np.int64).max)
+            np.minimum.at(least_anchors, runs.rows, runs.anchors.view(np.int64))
+            columns = [least_anchors, *batch.select(["doc_id", "text_key"]).take(rows), starts, stretches]
+            yield pa.record_batch(columns, ["likeness", "doc_id", "text_key", "start", "text"])
+
+    def _cut_snippets(self, anchor_bytes: int, slice_bytes: int, batches: Iterable[pa.RecordBatch]):
+        """Cut excerpts of documents, given as (doc_id, text_key, start, text), into snippets."""
+        for batch in small_batches(batches, slice_bytes):
+            data, offsets = flatten(batch["text"])
+            rows, starts, windows, anchors = anchored_runs(data, offsets, self.min_bytes, anchor_bytes)
+            ends = starts + windows + self.min_bytes - 1
+            strings = substrings(data, offsets[rows] + starts, ends - starts).cast(pa.binary())
+            is_copy = _Distinct(strings, batch["doc_id"].to_numpy()[rows]).is_copy
+            indexed = _in_documents(batch, rows, starts, ends).add_column(0, "anchor", pa.array(anchors.view(np.int64)))
+            yield indexed.append_column("text", strings).filter(~is_copy)
+            copies = _in_documents(batch, *merge_spans(rows[is_copy], starts[is_copy], ends[is_copy]))
+            no_anchors, no_texts = (pa.nulls(len(copies), kind) for kind in (pa.int64(), pa.binary()))
+            yield copies.add_column(0, "anchor", no_anchors).append_column("text", no_texts)
 
     def _search_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Take snippets in anchor order, and search a block whenever enough of them end with a whole anchor."""
         block: list[pa.RecordBatch] = []
         for batch in small_batches(batches, self.block_bytes):
-            yield batch.select(_SPAN_COLUMNS).filter(batch["text"].is_null())
-            batch = batch.filter(batch["text"].is_valid())
             is_copy = _Distinct(batch["text"], batch["doc_id"].to_numpy()).is_copy
             yield batch.select(_SPAN_COLUMNS).filter(is_copy)
             batch = batch.filter(~is_copy)
             anchors = batch["anchor"].to_numpy()
-            finished = np.searchsorted(anchors, anchors[-1]) if len(batch) else 0
+            finished = np.searchsorted(anchors, anchors[-1])
             if finished and sum(part["text"].nbytes for part in [*block, batch]) >= self.block_bytes:
                 yield from self._search(pa.concat_batches([*block, batch[:finished]]))
                 block, batch = [], batch[finished:]
             block.append(batch)
-        if sum(map(len, block)):
+        if block:
             yield from self._search(pa.concat_batches(block))
 
     def _search(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -147,8 +155,13 @@ class PassageDedup:
         originals = np.flatnonzero(~distinct.is_copy)
         per_string, codes = np.bincount(strings, minlength=len(distinct.strings)), distinct.codes[originals]
         spans = ranges(offsets_of(per_string)[codes], per_string[codes])
-        doc_ids, text_keys, base, _ = block.select(_SPAN_COLUMNS).take(np.repeat(originals, per_string[codes]))
-        yield pa.record_batch([doc_ids, text_keys, starts[spans] + base, ends[spans] + base], _SPAN_COLUMNS)
+        yield _in_documents(block, np.repeat(originals, per_string[codes]), starts[spans], ends[spans])
+
+
+def _in_documents(excerpts: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Spans within some rows of excerpts, as spans of their documents."""
+    doc_ids, text_keys, base = excerpts.select(["doc_id", "text_key", "start"]).take(rows)
+    return pa.record_batch([doc_ids, text_keys, starts + base, ends + base], _SPAN_COLUMNS)
 
 
 class _Distinct:
