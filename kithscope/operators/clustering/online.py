@@ -11,9 +11,9 @@ from kithscope.operators.clustering.points import PointBlocks
 
 @dataclass(frozen=True)
 class OnlineKMeans:
-    """The start centres, and the number and coordinate sums of all points that each has received."""
+    """The centres as they stood before the open delivery, and the number and sums of all points of each."""
 
-    start: Centres
+    standing: Centres
     sizes: np.ndarray
     sums: np.ndarray
 
@@ -25,12 +25,17 @@ class OnlineKMeans:
 
     @property
     def centres(self) -> Centres:
-        """Each centre at the mean of its points, or at its start if it has none."""
+        """Each centre at the mean of its points, or where it stood if it has none."""
         sizes = self.sizes[:, None]
-        return Centres(self.start.ids, np.where(sizes > 0, self.sums / np.maximum(sizes, 1), self.start.positions))
+        means = self.sums / np.maximum(sizes, 1)
+        return Centres(self.standing.ids, np.where(sizes > 0, means, self.standing.positions))
+
+    def moved(self) -> "OnlineKMeans":
+        """Close the open delivery: later points meet the centres at their new means."""
+        return OnlineKMeans(self.centres, self.sizes, self.sums)
 
     def after(self, points: DataFrame) -> "OnlineKMeans":
-        """Give all these points, for good, to the centres as they stand now."""
+        """Give these points of the open delivery, for good, to the standing centres."""
         with PointBlocks(points) as blocks:
-            [gained] = blocks.totals([self.centres])
-        return OnlineKMeans(self.start, self.sizes + gained.sizes, self.sums + gained.sums)
+            [gained] = blocks.totals([self.standing])
+        return OnlineKMeans(self.standing, self.sizes + gained.sizes, self.sums + gained.sums)

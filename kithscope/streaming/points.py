@@ -45,11 +45,12 @@ class _SavedCentres:
 
     def __init__(self, spark: SparkSession, path: str, start: Centres):
         position = ", ".join(f"{axis} double" for axis in AXES)
-        layout = f"applied array<bigint>, slot int, cid string, {position}, n_points bigint, sums array<double>"
-        self._states = AppendTable(spark, path, layout)
+        learned = "n_points bigint, sums array<double>, standing array<double>"
+        self._states = AppendTable(spark, path, f"applied array<bigint>, slot int, cid string, {position}, {learned}")
         if rows := sorted(self.latest().collect(), key=lambda row: row["slot"]):
-            sizes, sums = (np.array([row[name] for row in rows]) for name in ("n_points", "sums"))
-            self.model, self.applied = OnlineKMeans(start, sizes, sums), tuple(rows[0]["applied"])
+            sizes, sums, standing = (np.array([row[name] for row in rows]) for name in ("n_points", "sums", "standing"))
+            self.model = OnlineKMeans(Centres(start.ids, standing), sizes, sums)
+            self.applied = tuple(rows[0]["applied"])
         else:
             self.save(OnlineKMeans.starting_at(start), applied=())
 
@@ -57,8 +58,8 @@ class _SavedCentres:
         return self._states.read_batches(self._states.batches()[-1:])
 
     def save(self, model: OnlineKMeans, applied: tuple[int, ...]) -> None:
-        facts = zip(model.centres.rows(), model.sizes.tolist(), model.sums.tolist())
-        rows = [(applied, slot, *centre, size, sums) for slot, (centre, size, sums) in enumerate(facts)]
+        facts = zip(model.centres.rows(), model.sizes.tolist(), model.sums.tolist(), model.standing.positions.tolist())
+        rows = [(applied, slot, *centre, *learned) for slot, (centre, *learned) in enumerate(facts)]
         state = small_table(self._states.spark, rows, self._states.schema)
         self._states.write(max(self._states.batches(), default=-1) + 1, state.coalesce(1))
         self.model, self.applied = model, applied
@@ -69,8 +70,9 @@ def kmeans_online(
 ) -> DataFrame:
     """Move each centre to the mean of all points it has received, one delivery of point lines at a time.
 
-    The centres are saved after each delivery, and a replayed micro-batch skips the deliveries that they
-    include. Lines that arrive in a later micro-batch than the rest of their delivery count as a new one.
+    A delivery may span any number of files, micro-batches and restarts: it stays open, with the centres that it
+    met, until a greater `batch_no` arrives. Points of a delivery that is already closed fail the job. The
+    centres are saved after each part of a delivery, and a replayed micro-batch skips the parts that they include.
     """
     source = FileStream(spark, lines, schemas.LINES, target, pace)
     saved = _SavedCentres(spark, f"{target}/centres", read_start(spark, centres, start_name))
@@ -78,9 +80,13 @@ def kmeans_online(
     def store(new: DataFrame, micro_batch: int) -> None:
         with materialized(new) as arrived:
             for delivery in parsing.delivery_numbers(arrived):
-                if (micro_batch, delivery) > saved.applied:
-                    delivered = arrived.where(F.col("batch_no") == delivery)
-                    saved.save(saved.model.after(delivered), applied=(micro_batch, delivery))
+                if (micro_batch, delivery) <= saved.applied:
+                    continue
+                open_delivery = saved.applied[1] if saved.applied else delivery
+                if delivery < open_delivery:
+                    raise ValueError(f"points of delivery {delivery} arrived after delivery {open_delivery} began")
+                model = saved.model.moved() if delivery > open_delivery else saved.model
+                saved.save(model.after(arrived.where(F.col("batch_no") == delivery)), applied=(micro_batch, delivery))
 
     source.run(parsing.accepted(parsing.parse_points(source.rows), "batch_no"), "append", store)
     return saved.latest().select("cid", *AXES, "n_points")
