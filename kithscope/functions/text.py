@@ -71,6 +71,14 @@ def typed_field(fields: Column | str, position: int, kind: DataType, *, trim_tex
     return to_integer(field, kind)
 
 
-def joined_fields(columns: list[str], separator: str) -> Column:
-    """One line of text from the columns; a null becomes an empty field."""
-    return F.concat_ws(separator, *[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns])
+def joined_fields(columns: list[str], separator: str, *, escape: bool = False) -> Column:
+    """One line of text from the columns; a null becomes an empty field.
+
+    With `escape`, a backslash goes before a backslash or a separator in a value, and tabs that separate and
+    line breaks are spelt with the letters t, n and r.
+    """
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]
+    for special in ("\\", separator, "\n", "\r") if escape else ():
+        spelt = "\\" + {"\t": "t", "\n": "n", "\r": "r"}.get(special, special)
+        fields = [F.replace(field, F.lit(special), F.lit(spelt)) for field in fields]
+    return F.concat_ws(separator, *fields)

@@ -37,7 +37,7 @@ def read_start(spark: SparkSession, path: str, name: str | None = None) -> Centr
         table = read_table(spark, path, schemas.START_CENTRES)
         return start_set(table, name) if name else Centres.from_table(table, "centre_no")
     lines = read_raw_lines(spark, path)
-    parsed = parsing.parse_centres(lines.where(F.col("file_name") == name) if name else lines)
+    parsed = parsing.parse_start_centres(lines.where(F.col("file_name") == name) if name else lines)
     if bad := parsed.where(F.col("status") == parsing.BAD_NUMBER).orderBy("line_id").first():
         raise ValueError(f"a coordinate in {bad['file_name']} is not a number: {bad['raw_line']!r}")
     return Centres.from_table(parsing.accepted(parsed), "line_id")
@@ -100,7 +100,7 @@ def _write_assignments(points: DataFrame, centres: Centres, folder: str) -> None
     """Lines of ``w,x,y,z,cid,cw,cx,cy,cz<TAB>1``. The part after the point is spelt once per centre."""
     endings = tuple(COMMA.join(map(as_text, centre)) + f"{TAB}1" for centre in centres.rows())
     lines = with_nearest(points.select(*schemas.AXES), Centres(endings, centres.positions))
-    write_text(lines, folder, COMMA, replace=True)
+    write_text(lines, folder, COMMA, replace=True, escape=False)
 
 
 def kmeans_step(
@@ -124,8 +124,10 @@ def compare_stop_rules(points: DataFrame, start: Centres, output_base: str, rule
     return results.convergence_table(points.sparkSession, runs)
 
 
-def kmeans_auto_start(spark: SparkSession, points: str, output: str, *, k: int = 10, seed: int = 0) -> DataFrame:
+def kmeans_auto_start(
+    spark: SparkSession, points: str, output: str, *, k: int = 10, seed: int = 0, max_iterations: int = 200
+) -> DataFrame:
     """Learn k centres without being given a start, and write them as a start file."""
-    clustering = learn_clusters(read_points(spark, points), k, seed=seed)
+    clustering = learn_clusters(read_points(spark, points), k, seed=seed, max_iterations=max_iterations)
     save_centres(spark, output, clustering.centres)
     return results.clustering_table(spark, clustering)

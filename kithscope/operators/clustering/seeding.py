@@ -5,6 +5,7 @@ is boiled down to several start sets, which are then refined together on all poi
 hash of the point's coordinates, so the candidates depend neither on partitioning nor on row order.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -18,11 +19,12 @@ from kithscope.operators.clustering.points import ClusterTotals, PointBlocks, fi
 from kithscope.plans.workspace import materialize
 from kithscope.schemas import AXES
 
+_log = logging.getLogger(__name__)
+
 _DRAWS = 3
 _CANDIDATES_PER_CENTRE_AND_DRAW = 8
 _POOL_RESTARTS, _POOL_ITERATIONS = 24, 12
 _STARTS_REFINED = 3
-_MOST_ITERATIONS = 200
 _WEIGHT = "_copies"
 
 
@@ -32,12 +34,18 @@ class Clustering(NamedTuple):
 
 
 def learn_clusters(
-    points: DataFrame, k: int, axes: Sequence[str] = AXES, tolerance: float = 0.001, seed: int = 0
+    points: DataFrame,
+    k: int,
+    axes: Sequence[str] = AXES,
+    tolerance: float = 0.001,
+    seed: int = 0,
+    max_iterations: int = 200,
 ) -> Clustering:
     """`k` different centres that each have points, or one per distinct point if there are fewer.
 
     Refinement ends when moving the centres to their means would save no more than `tolerance` of
-    the squared error. The totals are those of the returned centres.
+    the squared error. The totals are those of the returned centres. A start that has not settled after
+    `max_iterations` is discarded with a warning, and it is an error if none has.
     """
     per_draw = k * _CANDIDATES_PER_CENTRE_AND_DRAW
     if not 0 < per_draw * _DRAWS <= MOST_CENTRES:
@@ -55,7 +63,7 @@ def learn_clusters(
         if len(pool) <= k:
             return Clustering(Centres.numbered(pool), pooled)
         moving, settled = _start_sets(pool, pooled.sizes, k, seed), []
-        for iteration in range(_MOST_ITERATIONS):
+        for iteration in range(max_iterations):
             attempts = list(map(Centres.numbered, moving))
             moving = []
             for centres, totals in zip(attempts, blocks.totals(attempts)):
@@ -69,7 +77,9 @@ def learn_clusters(
             if not moving:
                 break
     if not settled:
-        raise RuntimeError(f"the clusters did not settle in {_MOST_ITERATIONS} iterations")
+        raise RuntimeError(f"the clusters did not settle in {max_iterations} iterations")
+    if moving:
+        _log.warning("discarded %d starts that did not settle in %d iterations", len(moving), max_iterations)
     return min(settled, key=lambda clustering: clustering.totals.squared_errors.sum())
 
 

@@ -93,9 +93,20 @@ def parse_centres(lines: DataFrame) -> DataFrame:
     content = trimmed("raw_line")
     tabs = F.regexp_count(content, F.lit("\t"))
     halves = F.split(content, F.when(tabs == 0, ",").otherwise("\t"), 2)
-    split = with_computed_once(
-        lines, cid=trimmed(F.get(halves, 0)), fields=F.when(tabs <= 1, split_fields(F.get(halves, 1)))
-    )
+    return _centres(lines, F.get(halves, 0), F.when(tabs <= 1, F.get(halves, 1)))
+
+
+def parse_start_centres(lines: DataFrame) -> DataFrame:
+    """`parse_centres` for hand-written files: a tab after the first comma is only padding.
+
+    One before the first comma takes the place of a comma if something stands on both sides of it.
+    """
+    halves = F.split(trimmed("raw_line"), r",|\t(?![\x00-\x20]*+,)", 2)
+    return _centres(lines, F.get(halves, 0), F.get(halves, 1))
+
+
+def _centres(lines: DataFrame, cid: Column, coordinates: Column) -> DataFrame:
+    split = with_computed_once(lines, cid=trimmed(cid), fields=split_fields(coordinates))
     too_few = F.coalesce(F.array_size("fields"), F.lit(0)) < len(schemas.AXES)
     faults = F.when(too_few, FIELD_COUNT).when(~_present(*schemas.AXES), BAD_NUMBER)
     return _with_status(_with_values(split, schemas.POINTS), faults)

@@ -58,7 +58,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
-    """The name of one visible file at or under a path or glob; None if there is none."""
+    """The path of one visible file that is not empty, at or under a path or glob; None if there is none."""
     system, location = _locate(spark, pattern)
     matches = system.globStatus(location)
     if not matches:
@@ -66,12 +66,25 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     for match in matches:
         found = system.listFiles(match.getPath(), True)
         while found.hasNext():
-            name = found.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
+            status = found.next()
+            path = status.getPath().toString()
+            below = path.removeprefix(match.getPath().toString())
+            if status.getLen() and "/_" not in below and "/." not in below:
+                return path
     return None
 
 
+def last_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The end of a file, or all of a shorter one."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        stream.seek(max(0, system.getFileStatus(location).getLen() - count))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def set_aside(spark: SparkSession, path: str) -> None:
     """Free a path for new output, keeping what it held in the ``_superseded`` folder next to it."""
     system, location = _locate(spark, path)

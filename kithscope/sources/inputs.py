@@ -5,6 +5,8 @@ A path names Parquet files, text files, or with the prefix ``table:`` a table of
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +18,9 @@ from kithscope.sources import files
 
 CATALOG_PREFIX = "table:"
 
+# A Parquet file ends with its footer, the footer's length in four bytes, and this mark.
+_PARQUET_MARK = b"PAR1"
+
 
 @dataclass(frozen=True)
 class LinePolicy:
@@ -44,13 +49,26 @@ def skip_without(column: str) -> LinePolicy:
     return LinePolicy(column, skip_short=True)
 
 
+def _footer_columns(spark: SparkSession, file: str) -> set[str]:
+    """The columns of a Parquet file, read without starting a job; none for any other file."""
+    ending = files.last_bytes(spark, file, 8)
+    if not ending.endswith(_PARQUET_MARK):
+        return set()
+    footer = files.last_bytes(spark, file, int.from_bytes(ending[:4], "little") + 8)
+    return {name.lower() for name in pq.read_schema(pa.BufferReader(footer)).names}
+
+
 def is_table(spark: SparkSession, path: str) -> bool:
+    """Parquet is known by its content, since writers such as Hive give their files no extension."""
     if path.startswith(CATALOG_PREFIX) or path.rstrip("/").endswith(".parquet"):
         return True
-    return (files.first_data_file(spark, path) or "").endswith(".parquet")
+    file = files.first_data_file(spark, path)
+    return file is not None and files.last_bytes(spark, file, len(_PARQUET_MARK)) == _PARQUET_MARK
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Fails if the table lacks a column of the schema, which would otherwise read as all null."""
+    check_input(spark, path, schema)
     if path.startswith(CATALOG_PREFIX):
         table = spark.table(path.removeprefix(CATALOG_PREFIX))
         return table.select([F.col(field.name).cast(field.dataType) for field in schema])
@@ -62,17 +80,21 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n")
 
 
-def table_columns(spark: SparkSession, path: str) -> set[str]:
-    in_catalog = path.startswith(CATALOG_PREFIX)
-    table = spark.table(path.removeprefix(CATALOG_PREFIX)) if in_catalog else spark.read.parquet(path)
-    return {name.lower() for name in table.columns}
+def missing_columns(spark: SparkSession, path: str, names: list[str]) -> set[str]:
+    """Those of the columns that a table lacks. A folder that holds no data yet lacks none."""
+    if path.startswith(CATALOG_PREFIX):
+        table = spark.table(path.removeprefix(CATALOG_PREFIX))
+    elif (file := files.first_data_file(spark, path)) and set(names) - _footer_columns(spark, file):
+        # The others may be partition columns, which only a full listing shows.
+        table = spark.read.parquet(path)
+    else:
+        return set()
+    return set(names) - {name.lower() for name in table.columns}
 
 
 def check_input(spark: SparkSession, path: str, schema: StructType) -> None:
     """Fail now if the input is missing or is a table without the schema's columns."""
-    if not path.startswith(CATALOG_PREFIX) and files.first_data_file(spark, path) is None:
-        return
-    if is_table(spark, path) and (missing := set(schema.fieldNames()) - table_columns(spark, path)):
+    if is_table(spark, path) and (missing := missing_columns(spark, path, schema.fieldNames())):
         raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
 
 

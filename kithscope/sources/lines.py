@@ -7,7 +7,7 @@ from kithscope import schemas
 from kithscope.plans.ranking import with_running_totals
 from kithscope.plans.skew import lookup
 from kithscope.plans.workspace import materialize
-from kithscope.sources.inputs import is_table, read_table, read_text, table_columns
+from kithscope.sources.inputs import is_table, missing_columns, read_table, read_text
 
 # Line ids of a delivery start after its number times this, so later deliveries have greater ids.
 LINES_PER_DELIVERY = 10**13
@@ -17,7 +17,7 @@ _SPLIT = ["file_path", "file_block_start"]
 
 def holds_lines(spark: SparkSession, path: str) -> bool:
     """Whether a path names text files or a line table, and not a typed table."""
-    return not is_table(spark, path) or "raw_line" in table_columns(spark, path)
+    return not is_table(spark, path) or not missing_columns(spark, path, ["raw_line"])
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:

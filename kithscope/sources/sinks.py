@@ -14,6 +14,9 @@ from kithscope.sources import files
 
 TAB, COMMA = "\t", ","
 
+# Set this to true in the session to escape separators and line breaks inside the values of text output.
+ESCAPE_SETTING = "spark.kithscope.text.escape"
+
 
 def _claim(spark: SparkSession, path: str, replace: bool) -> None:
     if replace:
@@ -22,10 +25,15 @@ def _claim(spark: SparkSession, path: str, replace: bool) -> None:
         files.require_absent(spark, path)
 
 
-def write_text(rows: DataFrame, path: str, separator: str, *, replace: bool) -> None:
-    """One line per row, without header or quoting. Sorted rows stay sorted through the part files."""
+def write_text(rows: DataFrame, path: str, separator: str, *, replace: bool, escape: bool | None = None) -> None:
+    """One line per row, without header or quoting. Sorted rows stay sorted through the part files.
+
+    Values are written as they are, unless `escape` or else the session's `ESCAPE_SETTING` says otherwise.
+    """
+    if escape is None:
+        escape = rows.sparkSession.conf.get(ESCAPE_SETTING, "false").lower() == "true"
     _claim(rows.sparkSession, path, replace)
-    rows.select(joined_fields(rows.columns, separator)).write.text(path)
+    rows.select(joined_fields(rows.columns, separator, escape=escape)).write.text(path)
 
 
 def write_table(rows: DataFrame, path: str, *, replace: bool = True) -> DataFrame:
