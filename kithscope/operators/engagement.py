@@ -33,16 +33,6 @@ def activity_spans(activity: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def long_silences(spans: DataFrame, newest: int, gap: int) -> DataFrame:
-    """(by_who, silent_since, returned_at) for each pause of more than `gap` ticks between `activity_spans`.
-
-    A pause that has not ended has no `returned_at`, and is measured up to the `newest` time.
-    """
-    returned_at = F.lead("first_time").over(Window.partitionBy("by_who").orderBy("slot"))
-    pauses = spans.select("by_who", F.col("last_time").alias("silent_since"), returned_at.alias("returned_at"))
-    return pauses.where(F.coalesce("returned_at", F.lit(newest)) > F.try_add("silent_since", F.lit(gap)))
-
-
 def _session_no(in_time: WindowSpec, gap: int) -> Column:
     opens_session = F.when(F.col("pause") <= gap, 0).otherwise(1)
     return F.sum(opens_session).over(in_time.rowsBetween(Window.unboundedPreceding, 0))

@@ -67,13 +67,16 @@ class KeyedTable:
 
     A batch stores only the rows that it changes. Readers lay the changes over the newest snapshot,
     and a new snapshot is taken every `SNAPSHOT_EVERY` batches to keep that cheap. Folders older than
-    the two newest snapshots are never read again and may be expired.
+    the two newest snapshots are never read again and may be expired. A table whose keys change only
+    once or twice gains nothing from that, and can do without: it then never reads itself to take a batch.
     """
 
     SNAPSHOT_EVERY = 20
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
-        self.key = list(key)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], *, snapshots: bool = True
+    ):
+        self.key, self._takes_snapshots = list(key), snapshots
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
         marked = StructType([*self._snapshots.schema, StructField(DELETED, BooleanType())])
         self._changes = AppendTable(spark, f"{path}/changes", marked)
@@ -87,13 +90,9 @@ class KeyedTable:
     def upsert(self, batch: int, changes: DataFrame) -> None:
         """Apply at most one change per key. A row whose optional `is_deleted` is true removes its key."""
         self._changes.write(batch, changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False)))
-        if len(self._sources(batch + 1)[1]) >= self.SNAPSHOT_EVERY:
+        if self._takes_snapshots and len(self._sources(batch + 1)[1]) >= self.SNAPSHOT_EVERY:
             self.replace_all(batch, self.read(batch + 1))
 
-    def changed_in(self, batch: int) -> DataFrame:
-        """The rows that a batch inserted or updated."""
-        return self._changes.read_batches([batch]).where(~F.col(DELETED)).drop(DELETED, _BATCH)
-
     def _sources(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batches(before)[-1:]
         return snapshot, [n for n in self._changes.batches(before) if not snapshot or n > snapshot[0]]
@@ -110,12 +109,3 @@ class KeyedTable:
             newest = changes.groupBy(self.key).agg(*[F.max_by(name, _BATCH).alias(name) for name in values])
         untouched = settled.join(changes, [settled[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
         return union_all([untouched, newest.where(~F.col(DELETED)).select(settled.columns)])
-
-
-def differences(current: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The upserts and deletions that turn the `current` rows into the `wanted` ones."""
-    values = [name for name in wanted.columns if name not in key]
-    old = current.select(F.struct(*key).alias("key"), F.struct(*values).alias("old"))
-    new = wanted.select(F.struct(*key).alias("key"), F.struct(*values).alias("new"))
-    changed = old.join(new, "key", "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    return changed.select("key.*", "new.*", F.col("new").isNull().alias(DELETED))

@@ -4,12 +4,12 @@ Each job reads the Parquet files under its source folder, keeps its tables and c
 and returns its main table. Started again with the same target, it continues where it stopped.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithscope import schemas
 from kithscope.functions.ticks import period_of
-from kithscope.operators import engagement, increments, parsing
+from kithscope.operators import parsing
 from kithscope.operators.network import is_view, with_labels
 from kithscope.operators.pages import FOLLOW_UP_TICKS, TOP_PAGES, complete_actions
 from kithscope.operators.staleness import NINETY_DAYS_IN_HOURS
@@ -18,29 +18,44 @@ from kithscope.plans.shapes import run_together, union_all
 from kithscope.plans.skew import narrowed
 from kithscope.plans.workspace import materialized
 from kithscope.sources.inputs import read_profiles
-from kithscope.sources.tables import AppendTable, KeyedTable, differences
+from kithscope.sources.tables import DELETED, AppendTable, KeyedTable
+from kithscope.streaming import silences
 from kithscope.streaming.runner import FileStream, Pace, first_arrivals
 
 
 def ingest_activity(spark: SparkSession, lines: str, target: str, *, pace: Pace = Pace()) -> DataFrame:
     """Validate arriving activity lines, store the first line of each action and quarantine rejected lines.
 
-    Files must arrive in `line_id` order. The stored table itself tells which actions are known.
+    The state store knows each action's smallest `line_id`, so a micro-batch never reads the table. Files may come
+    in any order: a line that precedes a stored one is appended too, and ``corrections`` marks the other as replaced.
     """
     source = FileStream(spark, lines, schemas.LINES, target, pace)
     parsed = parsing.without_accepted_text(parsing.parse_activity(source.rows))
     actions = AppendTable(spark, f"{target}/actions", parsed.select(*schemas.ACTIVITY.names, "line_id").schema)
+    corrections = AppendTable(spark, f"{target}/corrections", "action_id bigint")
     quarantine = AppendTable(spark, f"{target}/quarantine", parsing.rejected(parsed).schema)
-
-    def store(new_lines: DataFrame, batch: int) -> None:
-        with materialized(new_lines) as arrived:
-            accepted = parsing.accepted(arrived, "batch_no")
-            unseen = increments.first_unseen(accepted, actions.read(before=batch), "action_id")
-            rejected = parsing.rejected(arrived)
-            run_together(spark, lambda: actions.write(batch, unseen), lambda: quarantine.write(batch, rejected))
-
-    source.run(parsed, "append", store)
-    return actions.read()
+    so_far = F.min("line_id").alias("line_id"), F.count("*").alias("lines_so_far")
+    known = parsing.accepted(parsed).groupBy("action_id").agg(*so_far)
+
+    def store(lines_and_known: DataFrame, batch: int) -> None:
+        with materialized(lines_and_known) as arrived:
+            firsts = arrived.dropna(subset="lines_so_far").select(known.columns)
+            line = F.min(F.struct("line_id", *schemas.ACTIVITY.names[1:])).alias("line")
+            leading = parsing.accepted(arrived).groupBy("action_id").agg(line, F.count("*").alias("lines_now"))
+            winning = leading.select("action_id", "line.*", "lines_now").join(firsts, ["action_id", "line_id"])
+            with materialized(winning) as new:
+                run_together(
+                    spark,
+                    lambda: actions.write(batch, new),
+                    lambda: corrections.write(batch, new.where("lines_so_far > lines_now")),
+                    lambda: quarantine.write(batch, parsing.rejected(arrived)),
+                )
+
+    source.run(union_all([parsed, known]), "update", store)
+    complete = sorted(set(actions.batches()) & set(corrections.batches()))
+    stored, later = actions.read_batches(complete), corrections.read_batches(complete)
+    replaced = (stored["action_id"] == later["action_id"]) & (stored["batch"] < later["batch"])
+    return stored.join(later, replaced, "left_anti").drop("batch")
 
 
 def top_pages(
@@ -147,30 +162,35 @@ def inactivity_alerts(
 ) -> DataFrame:
     """Keep one alert per long silence of a user, closed when they return and corrected by late rows.
 
-    After a micro-batch, alerts are worked out again for the users who appear in it, and for those
-    whose silence became too long because the log's newest time moved on.
+    Ended silences are kept per user in the state store, which reports only how they change. Those who acted
+    lately stand in a watch list until they act again or the log's newest time leaves them behind. So a
+    micro-batch reads its own rows and that list, however long the history is.
     """
     source = FileStream(spark, activity, schemas.ACTIVITY, target, pace)
-    arriving = engagement.activity_spans(source.rows, silence)
-    spans = KeyedTable(spark, f"{target}/spans", arriving.schema, key=["by_who", "slot"])
+    watch_list = KeyedTable(spark, f"{target}/watch_list", "by_who bigint, silent_since bigint", key=["by_who"])
     layout = "by_who bigint, silent_since bigint, returned_at bigint"
-    alerts = KeyedTable(spark, f"{target}/alerts", layout, key=["by_who", "silent_since"])
+    alerts = KeyedTable(spark, f"{target}/alerts", layout, key=["by_who", "silent_since"], snapshots=False)
+
+    def overdue_among(last_actions: DataFrame) -> Column:
+        newest = F.lit(last_actions.agg(F.max("silent_since")).first()[0])
+        return F.coalesce(newest > F.try_add("silent_since", F.lit(silence)), F.lit(False))
 
     def store(updates: DataFrame, batch: int) -> None:
-        spans.upsert(batch, updates)
-        earlier, changed = spans.read(before=batch), spans.changed_in(batch)
-        was_newest, just_seen = (rows.agg(F.max("last_time")).first()[0] for rows in (earlier, changed))
-        if just_seen is None:
-            return
-        newest, current, standing = just_seen, spans.read(before=batch + 1), alerts.read(before=batch)
-        if was_newest is not None:
-            newest = max(was_newest, just_seen)
-            now_overdue = earlier.where(F.col("last_time").between(was_newest - silence, newest - silence - 1))
-            users = union_all([changed, now_overdue]).select("by_who").distinct()
-            current, standing = (rows.join(users, "by_who", "left_semi") for rows in (current, standing))
-        alerts.upsert(batch, differences(standing, engagement.long_silences(current, newest, silence), alerts.key))
-
-    source.run(arriving, "update", store)
+        with materialized(updates) as changes:
+            ended, withdrawn, begun, broken = (changes.where(F.col("change") == kind) for kind in silences.CHANGES)
+            watched = watch_list.read(before=batch)
+            silent = union_all([watched.join(broken, "by_who", "left_anti"), begun])
+            was_overdue, is_overdue = overdue_among(watched), overdue_among(silent)
+            disproved = broken.where(was_overdue).join(ended, alerts.key, "left_anti")
+            raised, gone = union_all([ended, silent.where(is_overdue)]), union_all([withdrawn, disproved])
+            marked = [rows.withColumn(DELETED, F.lit(rows is gone)) for rows in (raised, gone)]
+            run_together(
+                spark,
+                lambda: alerts.upsert(batch, union_all(marked)),
+                lambda: watch_list.replace_all(batch, silent.where(~is_overdue)),
+            )
+
+    source.run(silences.silence_changes(source.rows, silence), "append", store)
     return alerts.read()
 
 

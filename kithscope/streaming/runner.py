@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kithscope.plans.sizing import partitions_for
+from kithscope.plans.sizing import shuffle_partitions
 from kithscope.session import spark_settings
 from kithscope.sources import files
+from kithscope.sources.inputs import check_input
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,7 +37,7 @@ class Pace:
     """How a streaming job takes its input. By default it handles all that has arrived and then returns.
 
     `files_per_batch` bounds a micro-batch. With `interval`, such as '1 minute', the job keeps running.
-    `state_partitions` is fixed by a job's first run; it defaults to the cores, or more for a large backlog.
+    `state_partitions` is fixed by a job's first run; it defaults to ``spark.sql.shuffle.partitions``.
     """
 
     files_per_batch: int | None = None
@@ -49,7 +50,7 @@ class FileStream:
 
     def __init__(self, spark: SparkSession, source: str, schema: StructType, target: str, pace: Pace):
         self._spark, self._target, self._pace = spark, target, pace
-        self._backlog = spark.read.schema(schema).parquet(source)
+        check_input(spark, source, schema)
         if files.is_file(spark, source):
             # A file source wants a folder or a pattern, so a single file is named by a pattern.
             source = re.sub(r"([^/]+)\Z", r"{\1}", source)
@@ -59,14 +60,14 @@ class FileStream:
 
     def run(self, stream: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]) -> None:
         """Call `store` with the rows and number of each micro-batch of a stream derived from `rows`."""
-        cores = self._spark.sparkContext.defaultParallelism
-        partitions = self._pace.state_partitions or max(cores, partitions_for(self._backlog))
         defaults = {key: self._spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
         # A query copies the session's settings when it starts, so jobs in other threads must wait their turn.
-        with _starting, spark_settings(self._spark, {**defaults, "spark.sql.shuffle.partitions": str(partitions)}):
-            query = writer.start(checkpointLocation=f"{self._target}/_checkpoint")
+        with _starting:
+            partitions = self._pace.state_partitions or shuffle_partitions(self._spark)
+            with spark_settings(self._spark, {**defaults, "spark.sql.shuffle.partitions": str(partitions)}):
+                query = writer.start(checkpointLocation=f"{self._target}/_checkpoint")
         try:
             query.awaitTermination()
         finally:

@@ -60,8 +60,7 @@ def test_the_table_is_right_after_each_run_whatever_the_arrival_order(
     monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
     tables = odd_tables()
     rows = tables[table]
-    if table != "activity_lines":
-        random.Random(0).shuffle(rows)
+    random.Random(0).shuffle(rows)
     third = len(rows) // 3
 
     def run():
@@ -87,11 +86,32 @@ def test_an_alert_is_raised_closed_corrected_and_withdrawn(spark, tmp_path):
         ((1, 50), []),
     ]
     for n, ((user, time), expected) in enumerate(steps):
-        write_parquet(tmp_path / "in" / f"{n}.parquet", [(n, user, None, None, time)], schemas.ACTIVITY)
+        write_parquet(tmp_path / "in" / f"{n}.parquet", [(n, 2**60 + user, None, None, time)], schemas.ACTIVITY)
         alerts = activity.inactivity_alerts(
             spark, str(tmp_path / "in"), str(tmp_path / "out"), silence=100, pace=FILE_BY_FILE
         )
-        assert_rows(alerts, expected)
+        assert_rows(alerts, [(2**60 + user, *times) for user, *times in expected])
+
+
+@pytest.mark.parametrize("job", [activity.inactivity_alerts, activity.ingest_activity])
+def test_a_micro_batch_reads_no_more_stored_rows_as_the_history_grows(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
+    read_batches, reads = AppendTable.read_batches, []
+
+    def counting_read(table, batches):
+        rows = read_batches(table, batches)
+        if spark.streams.active:
+            reads.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(AppendTable, "read_batches", counting_read)
+    for n in range(8):
+        actions = [(100 * n + user, user, 1, "viewed", 5000 * n) for user in range(20)]
+        lines = [(row[0], 1, "log.csv", ",".join(map(str, row))) for row in actions]
+        arrival = (lines, schemas.LINES) if job is activity.ingest_activity else (actions, schemas.ACTIVITY)
+        write_parquet(tmp_path / "in" / f"{n}.parquet", *arrival)
+    table = job(spark, str(tmp_path / "in"), str(tmp_path / "out"), pace=FILE_BY_FILE)
+    assert table.count() >= 7 * 20 and max(reads, default=0) <= 20
 
 
 def test_numbered_text_deliveries_are_ingested_from_the_command_line(spark, tmp_path):
@@ -150,6 +170,22 @@ def test_online_kmeans_matches_a_point_by_point_version(spark, small_dir):
     assert_rows(streams.stream_kmeans_online(spark, small_dir), _online_centres(spark, small_dir))
 
 
+def test_online_kmeans_is_indifferent_to_how_a_delivery_is_cut_and_refuses_a_closed_one(spark, small_dir, tmp_path):
+    _, lines = run_sql("SELECT line_id, batch_no, file_name, raw_line FROM point_lines ORDER BY 2, 1", small_dir)
+    third = sum(line[1] == 1 for line in lines) // 3
+
+    def run(n: int, arriving: list[tuple]):
+        write_parquet(tmp_path / "in" / f"{n}.parquet", arriving, schemas.LINES)
+        centres = paths(small_dir, "start_centres")
+        return points.kmeans_online(spark, str(tmp_path / "in"), *centres, str(tmp_path / "out"), start_name="main")
+
+    run(0, lines[:third])
+    run(1, lines[third : 2 * third])
+    assert_rows(run(2, lines[2 * third :]), _online_centres(spark, small_dir))
+    with pytest.raises(StreamingQueryException, match="delivery 1 arrived after delivery 4"):
+        run(3, lines[:third])
+
+
 def test_online_kmeans_applies_no_delivery_twice_after_a_crash_between_deliveries(spark, odd_dir, tmp_path):
     lines = odd_tables()["point_lines"]
 
