@@ -2,11 +2,13 @@
 
 Each job keeps a table under `target`, fills it from the given rows on its first run, and then applies
 the deliveries that it has not applied yet, in `batch_no` order. A delivery writes only what it changes,
-and its rejected lines go to ``target/quarantine``. Running a job again changes nothing.
+and its rejected lines go to ``target/quarantine``. Running a job again changes nothing. If a delivery has
+gained or changed a file since it was applied, the job fails and names the file: deliver it under a new number.
 
 `lines` names a line table, or text files that together are the delivery `batch_no`.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from kithscope.functions.ticks import day_of
 from kithscope.operators import increments, parsing
 from kithscope.operators.followers import followers_per_id
 from kithscope.plans.shapes import run_together, union_all
-from kithscope.plans.workspace import materialize
+from kithscope.plans.workspace import materialize, release
 from kithscope.sources.inputs import is_table, read_activity, read_follows, read_profiles
 from kithscope.sources.lines import read_lines
 from kithscope.sources.tables import AppendTable, KeyedTable
@@ -38,16 +40,32 @@ def _of_delivery(rows: DataFrame, batch: int) -> DataFrame:
     return rows.where(F.col("batch_no") == batch)
 
 
-def _receive(parsed: DataFrame, target: str, applied: list[int]) -> tuple[list[int], DataFrame]:
+def _file_receipts(lines: DataFrame) -> DataFrame:
+    content = F.sum(F.xxhash64("raw_line").cast("decimal(28)")).alias("checksum")
+    return lines.groupBy("batch_no", "file_name").agg(F.count("*").alias("n_lines"), content)
+
+
+def _receive(
+    lines: DataFrame, parse: Callable[[DataFrame], DataFrame], target: str, applied: list[int]
+) -> tuple[list[int], DataFrame]:
     """Quarantine the rejected lines of the deliveries not yet applied; return their numbers and other lines."""
-    spark = parsed.sparkSession
-    received = materialize(parsing.without_accepted_text(parsed.where(~F.col("batch_no").isin(applied))))
+    spark, is_applied = lines.sparkSession, F.col("batch_no").isin(applied)
+    present, received = run_together(
+        spark,
+        lambda: materialize(_file_receipts(lines)),
+        lambda: materialize(parsing.without_accepted_text(parse(lines.where(~is_applied)))),
+    )
+    receipts = AppendTable(spark, f"{target}/receipts", present.schema)
+    if late := present.where(is_applied).subtract(receipts.read()).orderBy("batch_no", "file_name").first():
+        raise ValueError(f"{late.file_name} is new or changed in delivery {late.batch_no}, which is already applied")
     pending = parsing.delivery_numbers(received)
     if pending and pending[0] < max(applied):
         raise ValueError(f"delivery {pending[0]} comes too late: delivery {max(applied)} is already applied")
     rejected = parsing.rejected(received)
     quarantine = AppendTable(spark, f"{target}/quarantine", rejected.schema)
-    run_together(spark, *[partial(quarantine.write, batch, _of_delivery(rejected, batch)) for batch in pending])
+    records = (quarantine, rejected), (receipts, present)
+    run_together(spark, *[partial(table.write, n, _of_delivery(rows, n)) for table, rows in records for n in pending])
+    release(present)
     return pending, parsing.accepted(received, "batch_no")
 
 
@@ -59,7 +77,7 @@ def upsert_profiles(
     original = read_profiles(spark, profiles)
     if not table.batches():
         table.replace_all(FIRST_LOAD, original)
-    pending, delivered = _receive(parsing.parse_profiles(_read(spark, lines, batch_no)), target, table.batches())
+    pending, delivered = _receive(_read(spark, lines, batch_no), parsing.parse_profiles, target, table.batches())
     for batch in pending:
         table.upsert(batch, increments.last_per_delivery(_of_delivery(delivered, batch), "id"))
     return increments.with_merge_outcome(table.read(), original, "id")
@@ -73,7 +91,7 @@ def append_activity(
     day_no = day_of("action_time")
     if not log.batches():
         log.write(FIRST_LOAD, read_activity(spark, activity).distinct().withColumn("day_no", day_no))
-    pending, delivered = _receive(parsing.parse_activity(_read(spark, lines, batch_no)), target, log.batches())
+    pending, delivered = _receive(_read(spark, lines, batch_no), parsing.parse_activity, target, log.batches())
     new = materialize(increments.first_unseen(delivered, log.read(), "action_id").withColumn("day_no", day_no))
     for batch in pending:
         log.write(batch, _of_delivery(new, batch))
@@ -91,7 +109,7 @@ def refresh_follower_counts(
     if not counts.batches():
         counts.replace_all(FIRST_LOAD, followers_per_id(original).withColumn("added", F.lit(0).cast("bigint")))
     applied = counts.batches()
-    pending, delivered = _receive(parsing.parse_follows(_read(spark, lines, batch_no)), target, applied)
+    pending, delivered = _receive(_read(spark, lines, batch_no), parsing.parse_follows, target, applied)
     known = union_all([original, counted.read(before=max(applied) + 1)])
     delivered = delivered.select("batch_no", "line_id", "col_rel", "id2")
     new = materialize(increments.first_unseen(delivered, known, "col_rel"))
