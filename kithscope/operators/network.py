@@ -61,23 +61,18 @@ def distinct_follows(follows: DataFrame) -> DataFrame:
     )
 
 
-def ties(follows: DataFrame, *carried: str) -> DataFrame:
+def ties(follows: DataFrame) -> DataFrame:
     """One row per two different users between whom a follow is recorded, with `id1` below `id2`.
 
     `n1` and `since1` are the number and earliest date of the rows in which `id1` is the follower;
     `n2` and `since2` those of `id2`. Grouping both directions under one key finds follow-backs in a
-    single shuffle. `carried` names columns that come with the suffixes 1 and 2 and stay with their user.
+    single shuffle.
     """
     upward = F.col("id1") < F.col("id2")
-
-    def end(name: str, own: str, other: str) -> Column:
-        return F.when(upward, F.col(name + own)).otherwise(F.col(name + other)).alias(name + own)
-
-    ends = [end(name, *sides) for name in ("id", *carried) for sides in ("12", "21")]
     date = F.col("date_of_relation")
     return (
         follows.where(F.col("id1") != F.col("id2"))
-        .groupBy(*ends)
+        .groupBy(F.least("id1", "id2").alias("id1"), F.greatest("id1", "id2").alias("id2"))
         .agg(
             F.count_if(upward).alias("n1"),
             F.count_if(~upward).alias("n2"),

@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 
 from kithscope.operators.network import both_directions, is_mutual, ties, with_both_ends
 from kithscope.plans.skew import count_up
+from kithscope.plans.workspace import materialize
 
 
 def one_way_same_region(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """(a_id, a_nick, b_id, b_nick) for each recorded follow within a region that is never returned.
 
     The reverse of a follow within a region lies within that region too. So all other follows are
-    dropped first, and only the rest is searched for follow-backs.
+    dropped first, and only the rest is searched for follow-backs. Only the unreturned ones get nicknames.
     """
-    located = profiles.select("id", "region_code", "nick_name").dropna(subset=["id", "region_code"])
-    local = with_both_ends(follows.select("id1", "id2", "date_of_relation"), located).where(
-        F.col("region_code1") == F.col("region_code2")
-    )
-    unreturned = ties(local, "nick_name").where(~is_mutual()).drop("since1", "since2")
-    return count_up(both_directions(unreturned), "n1", "copy").select(
+    regions = profiles.select("id", "region_code").dropna()
+    located = with_both_ends(follows.select("id1", "id2", "date_of_relation"), regions)
+    one_sided = ties(located.where(F.col("region_code1") == F.col("region_code2"))).where(~is_mutual())
+    unreturned = materialize(both_directions(one_sided.select("id1", "id2", "n1", "n2")).where(F.col("n1") > 0))
+    recorded = count_up(unreturned, "n1", "copy")
+    return with_both_ends(recorded, profiles.select("id", "nick_name")).select(
         F.col("id1").alias("a_id"),
         F.col("nick_name1").alias("a_nick"),
         F.col("id2").alias("b_id"),
