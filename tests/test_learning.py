@@ -169,9 +169,12 @@ def test_planted_robots_are_found_and_people_are_left_alone(spark, medium_dir):
     # Two made-up accounts: one polls three pages around the clock, the other sweeps 600 pages at once.
     poller = spark.range(600).selectExpr("-id - 1", "-1L", "id % 3", "'viewed'", "id * 1500")
     crawler = spark.range(600).selectExpr("-id - 1001", "-2L", "id", "'viewed'", "id * 2")
-    activity = activity.union(poller).union(crawler)
+    # And a made-up person without a profile, who looks at three pages 21 times in one sitting and does nothing else.
+    reader = spark.range(21).selectExpr("-id - 2001", "-3L", "id % 3", "'viewed'", "id * 100")
+    activity = activity.union(poller).union(crawler).union(reader)
     scores = automation.automated_accounts(activity, follows, profiles).toPandas().set_index("by_who")
     assert scores.is_automated[[-1, -2]].all() and scores.is_automated.mean() < 0.01
+    assert not scores.is_automated[-3]
 
 
 def test_robot_scores_cover_every_acting_user_and_ignore_copies(spark, odd_dir):
