@@ -1,7 +1,9 @@
 """Decisions that depend on how large a table is."""
 
 import math
+from collections.abc import Callable
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 _SMALLEST_USEFUL_TASK = 256 * 1024
@@ -14,12 +16,20 @@ def _plan_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def _asking_the_jvm(question: Callable[[], int], otherwise: int) -> int:
+    """Spark has no public call for sizes. A session that hides them gets the plans for tables of any size."""
+    try:
+        return question()
+    except (AttributeError, Py4JError):
+        return otherwise
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
-    return _plan_bytes(rows._jdf.queryExecution().optimizedPlan())
+    return _asking_the_jvm(lambda: _plan_bytes(rows._jdf.queryExecution().optimizedPlan()), _UNKNOWN_SIZE)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _asking_the_jvm(lambda: spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), -1)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -38,8 +48,12 @@ def may_fit_broadcast_once_stored(rows: DataFrame) -> bool:
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of the stored tables from which the rows are computed."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_plan_bytes(leaves.apply(n)) for n in range(leaves.size()))
+
+    def of_leaves() -> int:
+        leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+        return sum(_plan_bytes(leaves.apply(n)) for n in range(leaves.size()))
+
+    return _asking_the_jvm(of_leaves, _UNKNOWN_SIZE)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,6 +8,12 @@ from tests.odd_data import odd_tables
 from tests.support import write_dataset
 
 
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8)
@@ -17,12 +23,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
