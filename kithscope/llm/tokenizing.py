@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithscope.llm.arrays import flatten, text_slices, unflatten
+from kithscope.llm.arrays import SLICE_BYTES, flatten, text_slices, unflatten
 from kithscope.llm.corpus import prepare_workers, valid_text_bytes
 from kithscope.llm.pieces import piece_offsets
 from kithscope.llm.transducer import Transducer
@@ -62,11 +62,6 @@ class Codec:
     def transducer(self) -> Transducer:
         return Transducer(self._ranks)
 
-    @cached_property
-    def _packed_ids(self) -> tuple[pa.Array, pa.Array]:
-        ids = np.fromiter(self._ranks.values(), np.uint32)
-        return pa.array(list(self._ranks), pa.large_binary()), unflatten(ids, 4 * np.arange(len(ids) + 1))
-
     @cached_property
     def _tokens(self) -> pa.Array:
         by_id = {rank: token for token, rank in self._ranks.items()}
@@ -81,8 +76,10 @@ class Codec:
         cuts = piece_offsets(data, offsets)
         pieces = unflatten(data, cuts).dictionary_encode()
         ids, id_offsets = self.transducer.encode(*flatten(pieces.dictionary))
-        tokens, token_ids = self._packed_ids
-        encoded = pc.coalesce(token_ids.take(pc.index_in(pieces.dictionary, tokens)), unflatten(ids, 4 * id_offsets))
+        encoded = unflatten(ids, 4 * id_offsets)
+        if whole := list(self.transducer.unmergeable):
+            whole_ids = pa.array([np.uint32(self._ranks[token]).tobytes() for token in whole], encoded.type)
+            encoded = pc.coalesce(whole_ids.take(pc.index_in(pieces.dictionary, pa.array(whole))), encoded)
         packed, piece_starts = flatten(encoded.take(pieces.indices))
         return packed.view(np.uint32), piece_starts[np.searchsorted(cuts, offsets)] // 4
 
@@ -116,7 +113,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_bytes: int | None = None)
 
     def encode_all(texts: pa.Array) -> pa.Array:
         codec, parts = Codec.shared(vocabulary), []
-        for part in text_slices(texts):
+        for part in text_slices(texts, 2 * SLICE_BYTES):
             ids, offsets = codec.encode(texts[part])
             if id_bytes:
                 parts.append(unflatten(ids.astype(f"<u{id_bytes}"), offsets * id_bytes).cast(pa.binary()))

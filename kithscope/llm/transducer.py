@@ -16,11 +16,12 @@ from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from functools import cache
 from itertools import pairwise
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 
-from kithscope.llm.arrays import ranges
+from kithscope.llm.arrays import eight_bytes, ranges
 
 # Tokens that are complete but not yet emitted, then the start of the token being read.
 Guess = tuple[bytes, ...]
@@ -82,6 +83,7 @@ class Transducer:
     """Turns pieces of text into token ids. Many pieces advance together, one symbol per step.
 
     When `max_arcs` are compiled, all are forgotten and compiled anew as needed, which bounds the memory.
+    `unmergeable` gathers the tokens met so far that no merges lead to; trained vocabularies seldom have any.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 600_000):
@@ -89,15 +91,19 @@ class Transducer:
             raise ValueError("a byte-level vocabulary must have a token for every byte")
         self._ranks, self._rules, self._max_arcs = ranks, MergeRules(ranks), max_arcs
         self._prefixes = {token[: n + 1] for token in ranks for n in range(len(token))}
+        self.unmergeable: set[bytes] = set()
         self._forget()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of flattened pieces end to end, and the offsets that divide them."""
-        symbols = np.insert(data.astype(np.int32), offsets[1:], _END_OF_PIECE)
+        symbols = np.insert(data.astype(np.int16), offsets[1:], _END_OF_PIECE)
         starts = offsets + np.arange(len(offsets))
         emitted = [(np.empty(0, np.int64), np.empty(0, np.uint32))]
-        for first in range(0, len(offsets) - 1, _PIECES_ABREAST):
-            emitted += self._run(symbols, starts[:-1][first : first + _PIECES_ABREAST])
+        # Pieces that begin alike take the same arcs, which are then still in the processor's cache.
+        beginnings = eight_bytes(data)[offsets[:-1]].byteswap()
+        alike = starts[np.argsort(beginnings)]
+        for first in range(0, len(alike), _PIECES_ABREAST):
+            emitted += self._run(symbols, alike[first : first + _PIECES_ABREAST])
         positions, ids = map(np.concatenate, zip(*emitted))
         order = np.sort(positions << 32 | np.arange(len(ids)))
         return ids[order & 0xFFFFFFFF], np.searchsorted(order, starts << 32)
@@ -117,7 +123,7 @@ class Transducer:
             if len(missing := np.flatnonzero(arcs == 0)):
                 for state, symbol in set(zip(states[missing].tolist(), read[missing].tolist())):
                     self._compile(state, symbol)
-                arcs = self._arc(states, read)
+                arcs[missing] = self._arc(states[missing], read[missing])
             yield self._output(positions, arcs)
             going_on = read != _END_OF_PIECE
             positions, states = positions[going_on] + 1, self._targets[arcs[going_on]]
@@ -152,13 +158,13 @@ class Transducer:
         """Determinise one arc: every open guess reads the byte, and the one that may end also starts a token."""
         before = self._guesses(state)
         if symbol == _END_OF_PIECE:
+            if len(before[0]) > 1 and (pending := b"".join(before[0])) in self._ranks:
+                self.unmergeable.add(pending)
             return self._add_arc(state, symbol, 0, before[0])
         byte = _BYTES[symbol]
         guesses = [(*before[0], byte)]
         guesses += [(*old[:-1], old[-1] + byte) for old in before if old and old[-1] + byte in self._prefixes]
-        agreed = 0
-        while all(len(guess) > agreed + 1 and guess[agreed] == guesses[0][agreed] for guess in guesses):
-            agreed += 1
+        agreed = len(commonprefix([guess[:-1] for guess in guesses]))
         return self._add_arc(state, symbol, self._state_of([guess[agreed:] for guess in guesses]), guesses[0][:agreed])
 
     def _add_arc(self, state: int, symbol: int, target: int, tokens: Iterable[bytes]) -> int:
@@ -192,6 +198,6 @@ class Transducer:
         kept, room = [self._guesses(state) for state in states], self._max_arcs + 3 * _PIECES_ABREAST
         self._state_of_pending, self._packed_states = {b"": 0}, [pickle.dumps([()])]
         self._pages, self._arcs = np.zeros(room * _PAGES_PER_STATE, np.int32), np.zeros(room * 16, np.int32)
-        self._targets, self._output_ends = np.zeros((2, room), np.int32)
+        self._targets, self._output_ends = np.zeros((room, 2), np.int32).T
         self._outputs, self._n_pages, self._n_arcs = array("I"), 0, 0
         return [self._state_of(guesses) for guesses in kept]

@@ -1,3 +1,4 @@
+import base64
 import hashlib
 import random
 from itertools import pairwise
@@ -46,6 +47,13 @@ def test_any_merge_order_is_followed_even_while_arcs_are_forgotten(seed):
     assert found == [expected.encode_ordinary(piece) for piece in pieces]
 
 
+def test_a_token_that_no_merges_lead_to_counts_only_as_a_whole_piece():
+    tokens = [*(bytes([value]) for value in range(256)), b"abc"]
+    rank_file = b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    codec = Codec(tokenizing.Vocabulary(rank_file))
+    assert lists_of(*codec.encode(as_bytes(["abc", "xabc"]))) == [[256], list(b"xabc")]
+
+
 def test_lookahead_does_not_grow_with_the_piece(vocabulary, library_encoding):
     codec, text = Codec(vocabulary), "a" * 20_000 + "".join(filter(str.isalpha, prose(1, 3000)))
     assert lists_of(*codec.encode(as_bytes([text]))) == [library_encoding.encode_ordinary(text)]
