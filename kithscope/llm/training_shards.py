@@ -76,7 +76,7 @@ def write_shards(
     key: str,
     sequence_length: int = 2048,
     shard_sequences: int = 4096,
-    waves: int = 3,
+    waves: int = 2,
 ) -> DataFrame:
     """Write the shards into a new `folder` and return their index, with one row per sequence.
 
