@@ -110,7 +110,8 @@ class Mix:
             F.count("*").alias("documents"),
             F.sum("size").alias("words"),
             F.sum("priority").alias("priorities"),
-            F.coalesce(F.try_divide(F.sum(F.expr("priority * size")), F.sum("priority")), F.avg("size")).alias("mean"),
+            F.expr("coalesce(try_divide(sum(priority), max(priority)), 0) AS knee_documents"),
+            F.expr("coalesce(try_divide(sum(priority * size), max(priority)), 0) AS knee_words"),
         )
         longest_first = F.sort_array(F.collect_list(F.struct("*")), asc=False)
         sources = materialize(
@@ -148,12 +149,23 @@ class Mix:
 
 
 def _sample_sizes(bands: Column, fraction: Column) -> Column:
-    """How many documents each band gives. Words lost or gained by rounding are made up by the shorter bands."""
+    """How many documents each band gives. Words lost or gained by rounding are made up by the shorter bands.
+
+    A sample's expected words grow in proportion to its size up to a knee, where the greatest inclusion
+    probability reaches 1. From there they are taken to grow evenly to those of the whole band.
+    """
+
+    def along(x: Column, knee: tuple[Column, Column], end: tuple[Column, Column]) -> Column:
+        below = F.try_divide(x * knee[1], knee[0])
+        above = knee[1] + F.try_divide((x - knee[0]) * (end[1] - knee[1]), end[0] - knee[0])
+        return F.when(x <= 0, 0.0).when(x >= end[0], end[1]).when(x <= knee[0], below).otherwise(above)
 
     def allot(so_far: Column, band: Column) -> Column:
         owed = so_far.owed + fraction * band.words
-        n = F.least(F.greatest(F.round(F.try_divide(owed, band["mean"])).cast("long"), F.lit(0)), band.documents)
-        return F.struct((owed - n * band["mean"]).alias("owed"), F.array_append(so_far.sizes, n).alias("sizes"))
+        knee, end = (band.knee_words, band.knee_documents), (band.words, band.documents)
+        n = F.round(along(owed, knee, end)).cast("long")
+        left_over = owed - along(n, knee[::-1], end[::-1])
+        return F.struct(left_over.alias("owed"), F.array_append(so_far.sizes, n).alias("sizes"))
 
     start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<long>").alias("sizes"))
     return F.aggregate(bands, start, allot).sizes

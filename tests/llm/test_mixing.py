@@ -57,6 +57,12 @@ def test_the_sample_size_is_fixed_and_inclusion_follows_the_priority(spark):
     assert shares == pytest.approx([0.1, 0.3, 0.6, 0, 0], abs=0.04)
 
 
+def test_nearly_all_of_a_source_is_met_although_long_documents_become_certain(spark):
+    docs = documents(spark, [(n, "w " * (64 + n % 26)) for n in range(3000)])
+    plan = Mix(named_weights({"web": 1}), scale=0.999).plan(docs).collect()
+    assert sum(row["size"] * row.copies for row in plan) == pytest.approx(plan[0].target, rel=0.001)
+
+
 def test_a_source_without_weight_gives_nothing_and_the_others_stop_at_their_cap(spark):
     docs = documents(spark, [(1, "a b", "en", None), (2, "a " * 50, "en", "spam")])
     plan = Mix(named_weights({None: 1})).plan(docs)
