@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.llm.corpus import prepare_workers
+from kithscope.llm.selection import bounded_sample
 from kithscope.plans.ranking import top_per_group
 from kithscope.plans.sizing import shuffle_partitions
 from kithscope.plans.workspace import materialize_counted
@@ -48,8 +49,8 @@ def top_inner_products(
     block of candidates for one block of queries. Pivots come from a sample of 32 rows per pivot.
     """
     prepare_workers(candidates.sparkSession)
-    queries, candidates = _usable(queries).distinct(), _usable(candidates)
     chosen = choose_pivots(candidates, pivots)
+    queries, candidates = _usable(queries).distinct(), _usable(candidates)
     queries, n_queries = materialize_counted(with_pivot_distances(queries, chosen))
     candidates, n_candidates = materialize_counted(with_pivot_distances(candidates, chosen))
 
@@ -99,7 +100,7 @@ def _distances(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
 
 def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     """The origin and sampled vectors, each as far as possible from those chosen before it."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(count * _SAMPLE_PER_PIVOT).toArrow()
+    sample = _usable(bounded_sample(vectors, "vec_id", count * _SAMPLE_PER_PIVOT)).toArrow()
     points = _matrix(sample["vector"]).astype(np.float64)
     chosen = [np.zeros(points.shape[1])]
     nearest = _distances(points, chosen[0])

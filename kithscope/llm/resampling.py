@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kithscope.llm.arrays import eight_bytes, flatten, offsets_of, owners, ranges, scramble, small_batches, text_slices
 from kithscope.llm.characters import LETTER, SPACE, byte_classes, changes
 from kithscope.llm.corpus import long_id, prepare_workers, uniform, valid_text_bytes, whole_text
-from kithscope.llm.selection import nth_smallest
+from kithscope.llm.selection import bounded_sample, nth_smallest
 from kithscope.plans.workspace import materialize, release
 
 _DITTO = 0
@@ -96,7 +96,7 @@ class Resampler:
         prepare_workers(docs.sparkSession)
         verdicts = labels.select(long_id(), "quality").dropna().groupBy("doc_id")
         labelled = verdicts.agg(F.bool_and(F.col("quality") == 1).alias("good"))
-        sample = materialize(labelled.orderBy(F.xxhash64("doc_id")).limit(self.max_labels))
+        sample = materialize(bounded_sample(labelled, "doc_id", self.max_labels))
         log_weight = self._log_weight(self._log_ratios(docs, sample))
         weighed = docs.select(long_id(), log_weight.alias("log_weight"), self._noise().alias("noise"))
         scored = materialize(weighed.selectExpr("doc_id", "log_weight", "log_weight + noise AS gumbel_key"))

@@ -1,12 +1,23 @@
-"""Order statistics of groups that are too large to sort in one task."""
+"""Samples and order statistics of tables that are too large to sort in one task."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithscope.llm.corpus import uniform
 from kithscope.plans.sizing import partitions_for
 from kithscope.plans.workspace import materialize, materialized
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` rows: those whose `key` has the smallest hashes.
+
+    Greater hashes are filtered out first, so that the last task does not get `size` rows from every other.
+    """
+    keys = rows.agg(F.approx_count_distinct(key)).first()[0]
+    draw = uniform(0, key)
+    return rows.where(draw <= (2 * size + 100) / max(keys, 1)).orderBy(draw).limit(size)
+
+
 def nth_smallest(rows: DataFrame) -> DataFrame:
     """From rows of (group, value, n), each group's n-th smallest value as a stored table of (group, value).
 
