@@ -9,7 +9,7 @@ import dataclasses
 import inspect
 import sys
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +87,8 @@ _STREAMING_JOBS = (
     points.cluster_totals,
     points.kmeans_online,
 )
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
+Commands = Mapping[str, Callable[..., DataFrame]]
+COMMANDS: Commands = {
     (prefix + job.__name__).replace("_", "-"): job
     for prefix, jobs in (("", _BATCH_JOBS), ("stream_", _STREAMING_JOBS))
     for job in jobs
@@ -104,10 +105,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type, de
     parser.add_argument(flag, type=kind, nargs=count, default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="kithscope", description="Spark analytics for a social network.")
+def build_parser(jobs: Commands = COMMANDS, program: str = "kithscope") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -121,15 +122,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Commands = COMMANDS, program: str = "kithscope") -> int:
+    arguments = vars(build_parser(jobs, program).parse_args(argv))
     name = arguments.pop("command")
-    if COMMANDS[name] in _STREAMING_JOBS:
+    if jobs[name] in _STREAMING_JOBS:
         arguments["pace"] = Pace(**{field.name: arguments.pop(field.name) for field in dataclasses.fields(Pace)})
-    spark = session_builder(f"kithscope {name}").getOrCreate()
+    spark = session_builder(f"{program} {name}").getOrCreate()
     started = time.monotonic()
     try:
-        COMMANDS[name](spark, **arguments)
+        jobs[name](spark, **arguments)
     except (OSError, ValueError, suite.ReportsFailed) as error:
         print(f"{name} failed: {error}", file=sys.stderr)
         return 1
