@@ -7,6 +7,7 @@ from kithscope.operators.followers import exceeds_mean_of, followers_per_profile
 from kithscope.operators.pages import page_access_stats
 from kithscope.operators.staleness import CUTOFF, active_ids
 from kithscope.plans.shapes import union_all, zero_if_null
+from kithscope.plans.workspace import materialize
 
 _BREAKDOWN = ("region_code", "hobby", "job_title")
 
@@ -21,7 +22,7 @@ def profile_scorecard(
         F.max("action_time").alias("last_action_time"),
     )
     visited = page_access_stats(activity).toDF("id", "visits", "visitors")
-    followed = followers_per_profile(follows, profiles)
+    followed = materialize(followers_per_profile(follows, profiles.select("id", "nick_name")))
     return (
         follows_made_per_profile(follows, followed)
         .join(acting, "id", "left")
