@@ -65,9 +65,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     firsts = labels.groupBy("label").agg(F.min("first").alias("first"))
     staying = materialize(firsts.select(F.struct("first.doc_id", "first.text_key").alias("document")))
     release(prints, labels)
-    rows = docs.select(F.struct(long_id(), text_key()).alias("document"), F.struct("*").alias("row"))
+    # With the very type of the stored key, the join reuses the ranking's shuffle of the texts.
+    document = F.struct(long_id(), text_key()).cast(staying.schema["document"].dataType)
+    rows = docs.select(document.alias("document"), F.struct("*").alias("row"))
     single = top_per_group(rows, "document", 1, F.xxhash64(F.to_json(F.col("row").withField("text", F.lit(0)))))
-    return single.join(staying, "document", "left_semi").select("row.*")
+    return single.join(staying, "document").select("row.*")
 
 
 def _labelled_fingerprints(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

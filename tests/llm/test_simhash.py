@@ -10,7 +10,7 @@ from kithscope.plans.shapes import small_table
 from kithscope.plans.workspace import materialize
 from tests.llm import samples
 from tests.llm.samples import documents, odd_rows, prose, stored_rows, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, without_broadcasts
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -75,6 +75,12 @@ def test_odd_rows_and_near_copies(spark):
     assert_rows([row[:1] for row in staying], [(n,) for n, _, first in set(expected) if n == first])
 
 
+def test_dropping_copies_shuffles_the_texts_and_the_keepers_once_each(spark, small_dir):
+    with without_broadcasts(spark):
+        staying = simhash.drop_near_duplicates(queries.read(spark, small_dir, "documents"))
+        assert staying._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_no_rows(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
 
