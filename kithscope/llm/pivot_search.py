@@ -5,6 +5,10 @@ query and a candidate is at least the largest gap between their distances to any
 q·x = (|q|² + |x|² - distance²) / 2, that bounds the score from above. Candidates are scored from the best
 bound down, and the search stops at the first whose bound is below the k-th best score.
 
+Vectors are ordered by their nearest pivot and cut into blocks. A query first searches the block where it would
+lie itself. The k-th score there is a floor for all other blocks, and a block whose range of pivot distances
+cannot reach the floor of any query in a block of queries is not even sent to them.
+
 How much that saves depends on the data: clustered vectors are mostly skipped, while vectors spread evenly
 over many dimensions are all scored. The result is exact either way.
 """
@@ -16,14 +20,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.llm.corpus import prepare_workers
 from kithscope.llm.selection import bounded_sample
-from kithscope.plans.ranking import top_per_group
+from kithscope.plans.ranking import top_per_group, with_running_totals
 from kithscope.plans.sizing import shuffle_partitions
-from kithscope.plans.workspace import materialize_counted
+from kithscope.plans.workspace import materialize, materialize_measured, release
 
 # Up to this squared length, every score and every partial sum of one fits a long.
 MAX_SQUARED_LENGTH = 9.2e18
@@ -33,6 +37,8 @@ _FIRST_SLICE = 128
 _LARGEST_SLICE = 1024
 _DISTANCE_STEPS = 2**15 - 1
 _TASKS_PER_PARTITION = 16
+# Far more than the relative error of a distance that is stored as a float.
+_ROUNDING = 1e-5
 
 
 def top_inner_products(
@@ -49,35 +55,78 @@ def top_inner_products(
     block of candidates for one block of queries. Pivots come from a sample of 32 rows per pivot.
     """
     prepare_workers(candidates.sparkSession)
-    chosen = choose_pivots(candidates, pivots)
-    queries, candidates = _usable(queries).distinct(), _usable(candidates)
-    queries, n_queries = materialize_counted(with_pivot_distances(queries, chosen))
-    candidates, n_candidates = materialize_counted(with_pivot_distances(candidates, chosen))
-
-    spark = candidates.sparkSession
-    columns = max(1, math.ceil(n_candidates / block_rows))
-    to_fill_cores = min(math.ceil(2 * spark.sparkContext.defaultParallelism / columns), n_queries // _FIRST_SLICE)
-    rows = max(1, math.ceil(n_queries / block_rows), to_fill_cores)
-    tasks = min(rows * columns, _TASKS_PER_PARTITION * shuffle_partitions(spark))
-
-    def tiled(vectors: DataFrame, blocks: int, stride: int, partners: int, partner_stride: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id", "_metadata.file_name", "_metadata.row_index"), F.lit(blocks))
-        first = block * stride
-        tiles = F.sequence(first, first + (partners - 1) * partner_stride, F.lit(partner_stride)).cast("array<int>")
-        return vectors.withColumn("tile", F.explode(tiles)).repartitionById(tasks, "tile")
+    chosen, is_query = choose_pivots(candidates, pivots), F.col("is_query")
+    both = _usable(queries).distinct().withColumn("is_query", F.lit(True))
+    both = both.union(_usable(candidates).withColumn("is_query", F.lit(False)))
+    measured, counts = materialize_measured(with_pivot_distances(both, chosen), queries=F.count_if(is_query))
+    # A few queries are dealt in smaller blocks, so that every core gets some.
+    per_core = math.ceil(counts["queries"] / candidates.sparkSession.sparkContext.defaultParallelism)
+    table = materialize(_in_blocks(measured, block_rows, min(block_rows, max(per_core, _LARGEST_SLICE))))
+    asked, offered = table.where(is_query), table.where(~is_query).select("block", "vec_id", "vector", "distances")
+
+    no_floor = asked.withColumn("floor", F.lit(None).cast("long"))
+    at_home = materialize(_search(no_floor, offered, asked.select("query_block", "block").distinct(), k))
+    floors = at_home.groupBy("query_no").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    floored = materialize(asked.withColumnRenamed("block", "home").join(floors, "query_no", "left"))
+    tiles = materialize(reachable_tiles(floored, offered, len(chosen)))
+    abroad = _search(floored.join(tiles, "query_block").where("block <> home"), offered, tiles, k)
+
+    best = top_per_group(at_home.union(abroad), "query_no", k, F.desc("score"), "vec_id")
+    result = materialize(best.select("query_id", F.col("place").alias("rank"), "vec_id", "score"))
+    release(measured, table, at_home, floored, tiles)
+    return result
+
+
+def _in_blocks(measured: DataFrame, block_rows: int, query_rows: int) -> DataFrame:
+    """Number the queries, and give every row the `block` of the candidates beside it in pivot order."""
+    to_pivots = F.slice("distances", 2, F.size("distances"))
+    radius, is_query = F.array_min(to_pivots), F.col("is_query").cast("int")
+    order = [F.array_position(to_pivots, radius), radius, F.col("vec_id"), is_query]
+    return with_running_totals(measured, order, query_no=is_query, candidate_no=1 - is_query).selectExpr(
+        "*",
+        f"greatest(candidate_no - 1, 0) DIV {block_rows} AS block",
+        f"(query_no - 1) DIV {query_rows} AS query_block",
+    )
+
+
+def reachable_tiles(queries: DataFrame, candidates: DataFrame, pivots: int) -> DataFrame:
+    """The (query_block, block) pairs in which some candidate could still reach some query's `floor`."""
+
+    def box(side: str) -> list[Column]:
+        ends = {"low": F.min, "high": F.max}.items()
+        return [F.array(*(end(F.col("distances")[n]) for n in range(pivots))).alias(f"{side}_{at}") for at, end in ends]
+
+    def gaps(above: str, below: str) -> Column:
+        return F.zip_with(above, below, lambda low, high: low * (1 - _ROUNDING) - high)
+
+    # The first pivot is the origin, so the first distance is a vector's length.
+    squared = F.pow(F.col("distances")[0], 2) * (1 + _ROUNDING)
+    slack = F.coalesce(squared - 2.0 * F.col("floor"), F.lit(math.inf))
+    offered = candidates.groupBy("block").agg(F.max(squared).alias("longest"), *box("block"))
+    asked = queries.groupBy("query_block").agg(F.max(slack).alias("slack"), *box("query"))
+    every_block = F.sequence(F.lit(0), F.lit(candidates.agg(F.max("block")).first()[0] or 0).cast("long"))
+    nearest = F.array_max(F.concat(gaps("query_low", "block_high"), gaps("block_low", "query_high"), F.lit([0.0])))
+    tiles = asked.withColumn("block", F.explode(every_block)).join(offered, "block")
+    return tiles.where(F.pow(nearest, 2) <= F.col("slack") + F.col("longest")).select("query_block", "block")
+
+
+def _search(queries: DataFrame, candidates: DataFrame, tiles: DataFrame, k: int) -> DataFrame:
+    """The best candidates of each query within the `block` that its row names."""
+    tasks = max(1, min(tiles.count(), _TASKS_PER_PARTITION * shuffle_partitions(tiles.sparkSession)))
+
+    def dealt(rows: DataFrame, *columns: str):
+        tile = F.shiftleft("query_block", 32) + F.col("block")
+        renamed = rows.select(tile.alias("tile"), *(F.col(name).alias(name) for name in columns))
+        return renamed.repartition(tasks, "tile").groupBy("tile")
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asked, offered, k)
 
-    found = (
-        tiled(queries, rows, columns, columns, 1)
-        .withColumn("variant", F.xxhash64("vector"))
-        .groupBy("tile")
-        .cogroup(tiled(candidates, columns, 1, rows, columns).groupBy("tile"))
-        .applyInArrow(search_tile, "query_id long, variant long, vec_id long, score long")
+    return (
+        dealt(queries, "query_no", "floor", "vec_id", "vector", "distances")
+        .cogroup(dealt(candidates.join(tiles, "block"), "vec_id", "vector", "distances"))
+        .applyInArrow(search_tile, "query_no long, query_id long, vec_id long, score long")
     )
-    best = top_per_group(found, ["query_id", "variant"], k, F.desc("score"), "vec_id")
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -111,7 +160,7 @@ def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
 
 
 def with_pivot_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """The pivot table: (vec_id, vector, distances)."""
+    """The pivot table: the rows with the `distances` of their `vector` to all pivots."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +169,7 @@ def with_pivot_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(pivots)
             yield batch.append_column("distances", pa.ListArray.from_arrays(offsets, table.ravel()))
 
-    return vectors.mapInArrow(measure, "vec_id long, vector array<long>, distances array<float>")
+    return vectors.mapInArrow(measure, f"{vectors.schema.toNullable().toDDL()}, distances array<float>")
 
 
 @dataclass(frozen=True)
@@ -154,24 +203,24 @@ class PivotBlock:
         lengths = self._squared + np.square(query, dtype=np.float64).sum()
         return (lengths * (1 + 2.0**-40) - nearest * nearest) * 0.5
 
-    def search(self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> Matches:
+    def search(self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int, floor=-math.inf) -> Matches:
         """Score growing slices of the candidates in bound order, while any can still reach or tie the k-th best."""
         bounds = self.upper_bounds(query, distances)
+        order = np.flatnonzero((bounds >= floor) & (self._ids != query_id))
         # Sixteen bits order the bounds well enough, in linear time. Stopping is decided on the bounds themselves.
         highest = bounds.max()
-        levels = ((highest - bounds) * (65535 / (highest - bounds.min() + 1))).astype(np.uint16)
-        order = np.argsort(levels, kind="stable")
-        if query_id in self._ids:
-            order = order[self._ids[order] != query_id]
+        levels = ((highest - bounds.take(order)) * (65535 / (highest - bounds.min() + 1))).astype(np.uint16)
+        order = order.take(np.argsort(levels, kind="stable"))
         bounds, query = bounds.take(order), query.astype(self._vectors.dtype)
-        scores, scored, size, kth = np.empty(len(order), query.dtype), 0, max(k, _FIRST_SLICE), -np.inf
+        scores, scored, size, kth = np.empty(len(order), np.int64), 0, max(k, _FIRST_SLICE), floor
         while scored < len(order) and bounds[scored:].max() >= kth:
             rows = order[scored : scored + size]
-            np.matmul(self._vectors.take(rows, axis=0), query, out=scores[scored : scored + size])
+            scores[scored : scored + size] = self._vectors.take(rows, axis=0) @ query
             scored, size = scored + len(rows), min(4 * size, _LARGEST_SLICE)
-            kth = np.sort(scores[:scored][scores[:scored] >= kth])[-k:][0]
+            if len(leading := scores[:scored][scores[:scored] >= kth]) >= k:
+                kth = np.sort(leading)[-k]
         leading = np.flatnonzero(scores[:scored] >= kth)
-        ids, scores = self._ids[order[leading]], scores[leading].astype(np.int64)
+        ids, scores = self._ids[order[leading]], scores[leading]
         best = np.lexsort((ids, -scores))[:k]
         return Matches(ids[best], scores[best], scored)
 
@@ -183,11 +232,11 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         points, distances = _matrix(queries["vector"], vectors.shape[1]), _matrix(queries["distances"])
         longest = np.square(points, dtype=np.float64).sum(axis=1).max()
         block = PivotBlock(candidates["vec_id"].to_numpy(), vectors, _matrix(candidates["distances"]), longest)
-        for row, query_id in enumerate(queries["vec_id"].to_pylist()):
-            matches = block.search(query_id, points[row], distances[row], k)
+        for row, (query_id, floor) in enumerate(zip(queries["vec_id"].to_pylist(), queries["floor"].to_pylist())):
+            matches = block.search(query_id, points[row], distances[row], k, -math.inf if floor is None else floor)
             asked.append(np.full(len(matches.ids), row))
             ids.append(matches.ids)
             scores.append(matches.scores)
-    owners = queries.select(["vec_id", "variant"]).take(np.concatenate(asked))
+    owners = queries.select(["query_no", "vec_id"]).take(np.concatenate(asked))
     columns = [*owners.columns, np.concatenate(ids), np.concatenate(scores)]
-    return pa.table(columns, ["query_id", "variant", "vec_id", "score"])
+    return pa.table(columns, ["query_no", "query_id", "vec_id", "score"])

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from kithscope.llm import queries
+from kithscope.llm import pivot_search, queries
 from kithscope.llm.pivot_search import PivotBlock, top_inner_products
 from kithscope.plans.shapes import small_table
 from tests.llm.samples import sql_rows, with_clashing_columns
@@ -52,6 +52,21 @@ def test_bounds_hold_and_eliminate_most_clustered_candidates():
         assert found.scored < 400
 
 
+def test_most_blocks_of_clustered_vectors_never_reach_a_query(spark, monkeypatch):
+    reachable_tiles, sent = pivot_search.reachable_tiles, []
+
+    def counting(*arguments):
+        sent.append((tiles := reachable_tiles(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(pivot_search, "reachable_tiles", counting)
+    draw = np.random.default_rng(0)
+    vectors = draw.choice([-100, 100], (8, 16))[np.arange(800) % 8] + draw.integers(-5, 6, (800, 16))
+    table = small_table(spark, rows := list(enumerate(vectors.tolist())), VECTORS)
+    assert_rows(top_inner_products(table, table, 3, pivots=9, block_rows=50), brute_force(rows, rows, 3))
+    assert sent[0] < 16 * 16 / 3
+
+
 def test_query_matches_its_sql(spark, medium_dir):
     expected = sql_rows(queries.NEAREST_VECTORS_SQL, medium_dir, "embeddings")
     assert_rows(queries.nearest_vectors(spark, medium_dir), expected)
