@@ -21,7 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.llm.anchors import anchored_runs, merge_spans, shared_stretches
-from kithscope.llm.arrays import SLICE_BYTES, flatten, offsets_of, owners, ranges, small_batches, substrings
+from kithscope.llm.arrays import (
+    SLICE_BYTES,
+    flatten,
+    offsets_of,
+    over_runs,
+    owners,
+    ranges,
+    run_starts,
+    small_batches,
+    substrings,
+)
 from kithscope.llm.bwt import windows_held_earlier
 from kithscope.llm.corpus import long_id, prepare_workers, staged, text_bytes, text_key, unused_name, with_finding
 from kithscope.plans.skew import lookup, spread
@@ -144,18 +154,28 @@ class PassageDedup:
             yield from self._search(pa.concat_batches(block))
 
     def _search(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        is_copy = _Distinct(block["text"], block["doc_id"].to_numpy()).is_copy
+        yield block.select(_SPAN_COLUMNS).filter(is_copy)
+        block = block.filter(~is_copy)
+        # Under an anchor that only one document is left with, no window can have an earlier holder.
+        doc_ids, groups = block["doc_id"].to_numpy(), run_starts(block["anchor"].to_numpy())
+        block = block.filter(over_runs(np.minimum, doc_ids, groups) < over_runs(np.maximum, doc_ids, groups))
+        if len(block):
+            yield self._repeats_in(block)
+
+    def _repeats_in(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        """Index each different snippet once, and give its repeated spans to all its occurrences."""
         distinct = _Distinct(block["text"], block["doc_id"].to_numpy())
-        yield block.select(_SPAN_COLUMNS).filter(distinct.is_copy)
         data, offsets = flatten(distinct.strings)
         marked = np.flatnonzero(windows_held_earlier(data, offsets, distinct.first_holders, self.min_bytes))
         strings = owners(offsets, marked)
         marked -= offsets[strings]
         strings, starts, ends = merge_spans(strings, marked, marked + self.min_bytes)
 
-        originals = np.flatnonzero(~distinct.is_copy)
-        per_string, codes = np.bincount(strings, minlength=len(distinct.strings)), distinct.codes[originals]
-        spans = ranges(offsets_of(per_string)[codes], per_string[codes])
-        yield _in_documents(block, np.repeat(originals, per_string[codes]), starts[spans], ends[spans])
+        per_string = np.bincount(strings, minlength=len(distinct.strings))
+        counts = per_string[distinct.codes]
+        spans = ranges(offsets_of(per_string)[distinct.codes], counts)
+        return _in_documents(block, np.repeat(np.arange(len(block)), counts), starts[spans], ends[spans])
 
 
 def _in_documents(excerpts: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
