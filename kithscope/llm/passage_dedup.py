@@ -60,7 +60,7 @@ class PassageDedup:
 
     min_bytes: int = 50
     block_bytes: int = 1 << 17
-    max_group: int = 1 << 14
+    max_group: int = 1 << 12
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Every row with `kept`, its remaining bytes, and `removed`, the maximal (start, end) runs of bytes that went.
