@@ -179,7 +179,7 @@ class Sanitiser:
                 totals = Counter(first)
                 while len(totals) < _COUNTS_PER_TASK and (part := next(parts, None)) is not None:
                     totals.update(part)
-                columns = pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.int64())
+                columns = [pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.int64())]
                 yield pa.record_batch(columns, ["concept", "n"])
 
         counted = texts.select("text").mapInArrow(count, "concept string, n long")
