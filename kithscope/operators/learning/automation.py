@@ -21,8 +21,8 @@ _EVIDENCE_AT_EVEN_ODDS = 2.5
 # People who follow nobody visit only strangers too, so that sign can support a verdict but not carry it.
 _MOST_STRANGER_EVIDENCE = 1.0
 
-# A ratio of a few actions can be extreme by chance. With this many, it counts half.
-_ACTIONS_FOR_HALF_TRUST = 30
+# A ratio of a few actions can be extreme by chance. It counts in full only from this many on.
+_ACTIONS_FOR_FULL_TRUST = 50
 _RATIO_SIGNS = ("repeats_pages", "only_views", "visits_strangers")
 
 
@@ -68,7 +68,7 @@ def automated_accounts(activity: DataFrame, follows: DataFrame, profiles: DataFr
     for (name, sign), found in zip(signs.items(), percentiles):
         median, high = found or (0.0, 0.0)
         deviation = max((high - median) / _DEVIATIONS_AT_P90, _LEAST_DEVIATION)
-        trust = F.col("actions") / (F.col("actions") + _ACTIONS_FOR_HALF_TRUST) if name in _RATIO_SIGNS else 1
+        trust = F.least(F.col("actions") / _ACTIONS_FOR_FULL_TRUST, F.lit(1.0)) if name in _RATIO_SIGNS else 1
         excess[name] = F.greatest((sign - median) * trust / deviation - _ORDINARY_DEVIATIONS, F.lit(0.0))
     excess["visits_strangers"] = F.least(excess["visits_strangers"], F.lit(_MOST_STRANGER_EVIDENCE))
     strongest = F.greatest(*[F.struct(excess[name].alias("excess"), F.lit(name).alias("name")) for name in signs])
