@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithscope.llm.arrays import eight_bytes, flatten, over_runs, owners, ranges, run_starts, scramble, small_batches
+from kithscope.llm.arrays import (
+    eight_bytes,
+    flatten,
+    over_runs,
+    owners,
+    run_starts,
+    scramble,
+    small_batches,
+    split_lengths,
+)
 from kithscope.plans.sizing import partitions_for
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
@@ -47,10 +56,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor_byt
 
     starts = np.flatnonzero(begins[:total])
     rows, lengths = owners(offsets, starts), np.diff(starts, append=total)
-    parts = np.where(starts + window <= offsets[rows + 1], (lengths + window - 1) // window, 0)
-    run, skipped = np.repeat(np.arange(len(starts)), parts), window * ranges(np.zeros_like(parts), parts)
-    windows, anchors = np.minimum(lengths[run] - skipped, window), scramble(np.concatenate(found))
-    return Runs(rows[run], (starts - offsets[rows])[run] + skipped, windows, anchors[run])
+    run, skipped, windows = split_lengths(np.where(starts + window <= offsets[rows + 1], lengths, 0), window)
+    return Runs(rows[run], (starts - offsets[rows])[run] + skipped, windows, scramble(np.concatenate(found))[run])
 
 
 def _hashes(words: np.ndarray, length: int) -> np.ndarray:

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 # Working arrays are several times the size of their text, so tasks take this much text at a time.
 SLICE_BYTES = 2 << 20
 
+_GATHERED_BYTES = 1 << 15
+
 
 def flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary array end to end, and the len(values) + 1 offsets that divide them."""
@@ -25,7 +27,9 @@ def unflatten(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
 
 
 def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.LargeBinaryArray:
-    return unflatten(data[ranges(starts, lengths)], offsets_of(lengths))
+    """Gathered part by part, since the positions take eight times the bytes that they fetch."""
+    parts = [data[ranges(starts[part], lengths[part])] for part in cuts_by_size(lengths, _GATHERED_BYTES)]
+    return unflatten(np.concatenate([data[:0], *parts]), offsets_of(lengths))
 
 
 def cuts_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -59,6 +63,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def split_lengths(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut items into parts of at most `limit`: each part's item, its start within the item, and its length."""
+    parts = (lengths + limit - 1) // limit
+    items, skipped = np.repeat(np.arange(len(lengths)), parts), limit * ranges(np.zeros_like(parts), parts)
+    return items, skipped, np.minimum(lengths[items] - skipped, limit)
+
+
 def owners(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """For ascending positions in flattened values, the number of the value that holds each."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(positions, offsets)))

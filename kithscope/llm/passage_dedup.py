@@ -30,6 +30,7 @@ from kithscope.llm.arrays import (
     ranges,
     run_starts,
     small_batches,
+    split_lengths,
     substrings,
 )
 from kithscope.llm.bwt import windows_held_earlier
@@ -44,6 +45,7 @@ _SNIPPETS = f"anchor long, {_SPANS}, text binary"
 _CUT = "kept binary, removed array<struct<start: long, end: long>>"
 # How much more there is to do for stored snippets than for as many bytes of other stored tables.
 _SEARCH_GROWTH = 8
+_STRETCH_WINDOWS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -113,10 +115,11 @@ class PassageDedup:
             data, offsets = flatten(batch["text"])
             rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["starts"]))
             # Rows that share a doc_id get each other's stretches too, which may lie beyond their own end.
-            sizes = np.diff(offsets)[rows]
-            starts = np.minimum(batch["starts"].flatten(), sizes)
-            ends = np.minimum(batch["ends"].flatten().to_numpy() + self.min_bytes - 1, sizes)
-            stretches = substrings(data, offsets[rows] + starts, ends - starts).cast(pa.binary())
+            starts = batch["starts"].flatten().to_numpy()
+            ends = np.minimum(batch["ends"].flatten(), np.diff(offsets)[rows] - self.min_bytes + 1)
+            whole, skipped, windows = split_lengths(np.maximum(ends - starts, 0), _STRETCH_WINDOWS)
+            rows, starts = rows[whole], starts[whole] + skipped
+            stretches = substrings(data, offsets[rows] + starts, windows + self.min_bytes - 1).cast(pa.binary())
             runs = anchored_runs(*flatten(stretches), self.min_bytes, self._anchor_bytes)
             least_anchors = np.full(len(rows), np.iinfo(np.int64).max)
             np.minimum.at(least_anchors, runs.rows, runs.anchors.view(np.int64))

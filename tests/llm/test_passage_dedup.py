@@ -68,7 +68,7 @@ def test_equals_brute_force_on_a_tiny_alphabet(spark, dedup):
 def test_odd_rows_and_the_edge_of_the_threshold(spark):
     passage = "".join(map(chr, range(48, 98)))
     rows = [*odd_rows(), (20, passage), (21, f"<{passage[:49]}>"), (22, f"<{passage}>"), (23, "a" * 1000)]
-    rows += [(24, passage[::-1][:25]), (25, passage[::-1][25:]), (26, passage[::-1] * 2)]
+    rows += [(24, passage[::-1][:25]), (25, passage[::-1][25:]), (26, passage[::-1] * 2), (27, prose(5, 40_000)[9:])]
     found = PassageDedup(max_group=100).apply(with_clashing_columns(documents(spark, rows))).collect()
     assert_rows(comparable(found), brute_force(rows, 50))
     assert [row.doc_id for row in found if row.removed and row.doc_id in (20, 21, 22, 26)] == [22]
