@@ -15,12 +15,15 @@ from kithscope.operators.pages import FOLLOW_UP_TICKS, TOP_PAGES, complete_actio
 from kithscope.operators.staleness import NINETY_DAYS_IN_HOURS
 from kithscope.plans.ranking import top_per_group
 from kithscope.plans.shapes import run_together, union_all
+from kithscope.plans.sizing import shuffle_partitions
 from kithscope.plans.skew import narrowed
 from kithscope.plans.workspace import materialized
 from kithscope.sources.inputs import read_profiles
 from kithscope.sources.tables import DELETED, AppendTable, KeyedTable
 from kithscope.streaming import silences
-from kithscope.streaming.runner import FileStream, Pace, first_arrivals
+from kithscope.streaming.runner import FileStream, Pace, first_arrivals, in_packs
+
+_IDS_PER_PACK = 512
 
 
 def ingest_activity(spark: SparkSession, lines: str, target: str, *, pace: Pace = Pace()) -> DataFrame:
@@ -201,6 +204,9 @@ def view_follow_ups(
 
     A short time slot is part of the join key, so even a robot's actions on one page meet only their
     neighbours in time. A follow-up enters the one or two slots that it reaches back to.
+
+    A burst within one slot still shares one key. So simultaneous actions are joined as packs of ids, and the
+    matched packs are dealt to all tasks before they are multiplied out.
     """
     source = FileStream(spark, activity, schemas.ACTIVITY, target, pace)
     actions = complete_actions(source.rows)
@@ -209,11 +215,11 @@ def view_follow_ups(
     def side(rows: DataFrame, role: str, reach: int) -> DataFrame:
         slot = period_of("action_time", slot_ticks)
         reaches_previous = F.pmod("action_time", F.lit(slot_ticks)) < reach
-        return first_arrivals(rows.drop("is_view"), "action_id").select(
+        return in_packs(first_arrivals(rows.drop("is_view"), "action_id"), "action_id", _IDS_PER_PACK).select(
             "by_who",
             "what_page",
             F.explode(F.sequence(slot - reaches_previous.cast("bigint"), slot)).alias("slot"),
-            F.col("action_id").alias(f"{role}_id"),
+            F.col("action_id").alias(f"{role}_ids"),
             F.col("action_time").alias(f"{role}_time"),
         )
 
@@ -221,9 +227,18 @@ def view_follow_ups(
     follow_ups = side(actions.where(~F.col("is_view")), "follow_up", reach=within)
     matched = (
         views.join(follow_ups, ["by_who", "what_page", "slot"])
-        .selectExpr("view_id", "follow_up_id", "by_who", "what_page", "follow_up_time - view_time AS lag_ticks")
+        .selectExpr("view_ids", "follow_up_ids", "by_who", "what_page", "follow_up_time - view_time AS lag_ticks")
         .where(F.col("lag_ticks").between(0, within))
     )
-    pairs = AppendTable(spark, f"{target}/pairs", matched.schema)
-    source.run(matched, "append", lambda new, batch: pairs.write(batch, new))
+    layout = "view_id bigint, follow_up_id bigint, by_who bigint, what_page bigint, lag_ticks bigint"
+    pairs = AppendTable(spark, f"{target}/pairs", layout)
+
+    def store(matches: DataFrame, batch: int) -> None:
+        # Once stored, the packs are fixed, so a retried task deals them as the lost one did.
+        with materialized(matches) as packs:
+            dealt = packs.repartition(shuffle_partitions(spark), "view_ids", "follow_up_ids")
+            per_view = dealt.withColumn("view_id", F.explode("view_ids"))
+            pairs.write(batch, per_view.withColumn("follow_up_id", F.explode("follow_up_ids")))
+
+    source.run(matched, "append", store)
     return pairs.read()

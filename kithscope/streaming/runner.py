@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithscope.plans.sizing import shuffle_partitions
@@ -87,3 +88,20 @@ def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
             yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
 
     return stream.mapInArrow(without_copies, stream.schema.toNullable()).dropDuplicates(list(key))
+
+
+def in_packs(stream: DataFrame, name: str, size: int) -> DataFrame:
+    """Turn column `name` into lists of up to `size` values, by merging rows that agree in all other columns.
+
+    Rows merge within an Arrow batch, with no shuffle and no state. A retried task may pack its rows differently.
+    """
+    keys = [column for column in stream.columns if column != name]
+
+    def gathered(batches):
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False).aggregate([(name, "list")])
+            yield from groups.select([*keys, f"{name}_list"]).rename_columns([*keys, name]).to_batches()
+
+    layout = stream.select(*keys, F.array(name).alias(name)).schema.toNullable()
+    packs = F.transform(F.sequence(F.lit(1), F.size(name), F.lit(size)), lambda start: F.slice(name, start, size))
+    return stream.mapInArrow(gathered, layout).withColumn(name, F.explode(packs))

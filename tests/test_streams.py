@@ -8,6 +8,7 @@ from functools import partial
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kithscope import schemas
 from kithscope.cli import main
@@ -199,3 +200,15 @@ def test_online_kmeans_applies_no_delivery_twice_after_a_crash_between_deliverie
     write_parquet(tmp_path / "in" / "1.parquet", [line for line in reversed(lines) if line[1] > 1], schemas.LINES)
     crash_after_first_write(run)
     assert_rows(run(), _online_centres(spark, odd_dir))
+
+
+def test_a_burst_of_one_user_on_one_page_is_paired_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(activity, "_IDS_PER_PACK", 16)
+    views, follow_ups = range(200), range(200, 350)
+    burst = [(n, 7, 9, "viewed", 601) for n in views] + [(n, 7, 9, "liked", 602 + n % 2) for n in follow_ups]
+    random.Random(0).shuffle(burst)
+    write_parquet(tmp_path / "in" / "0.parquet", burst + burst[:50], schemas.ACTIVITY)
+    pairs = activity.view_follow_ups(spark, str(tmp_path / "in"), str(tmp_path / "out"), pace=Pace(state_partitions=4))
+    assert_rows(pairs, [(view, later, 7, 9, 1 + later % 2) for view in views for later in follow_ups])
+    per_task = [row["count"] for row in pairs.groupBy(F.input_file_name()).count().collect()]
+    assert max(per_task) < 0.4 * sum(per_task)
