@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kithscope.operators.network import distinct_follows, rows_per_id
 from kithscope.plans.shapes import union_all
-from kithscope.plans.skew import RepeatedLookup
-from kithscope.plans.workspace import materialize, materialize_counted, materialize_measured, release
+from kithscope.plans.sizing import fits_broadcast
+from kithscope.plans.skew import RepeatedLookup, narrowed
+from kithscope.plans.workspace import materialize, materialize_counted, materialize_measured, materialized, release
 
 _LEVELS_PER_TABLE = 12
 
@@ -56,7 +57,7 @@ def follower_reach_hops(follows: DataFrame) -> DataFrame:
                 .groupBy(F.col("id1").alias("id"))
                 .agg(F.lit(hops).alias("hops"), F.min("id2").alias("via_id"))
             )
-            frontier, n_new = materialize_counted(reached.join(union_all(levels), "id", "left_anti"))
+            frontier, n_new = _newly_reached(reached, union_all(levels).select("id"))
             if len(levels) >= _LEVELS_PER_TABLE:
                 merged = materialize(union_all(levels))
                 release(*levels)
@@ -64,3 +65,15 @@ def follower_reach_hops(follows: DataFrame) -> DataFrame:
             levels.append(frontier)
     release(pairs)
     return union_all(levels)
+
+
+def _newly_reached(reached: DataFrame, earlier: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count those whom no earlier hop reached.
+
+    Most hops come at the thin end of the search, when nearly everyone has been reached. Their few ids filter
+    the earlier ones at the scan, so that these are not shuffled again for every hop.
+    """
+    if fits_broadcast(earlier):
+        return materialize_counted(reached.join(earlier, "id", "left_anti"))
+    with materialized(reached) as stored:
+        return materialize_counted(stored.join(narrowed(earlier, stored, "id"), "id", "left_anti"))

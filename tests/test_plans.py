@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kithscope.operators import engagement, hobbies, pages, reciprocity, staleness
 from kithscope.operators.clustering import results
+from kithscope.operators.graph import influence
 from kithscope.plans import skew, two_step, workspace
 from kithscope.plans.ranking import top_ranked, with_running_totals
 from kithscope.plans.shapes import small_table
@@ -16,7 +17,7 @@ from kithscope.queries import activity as activity_queries
 from kithscope.queries.dataset import read, start
 from kithscope.session import spark_settings
 from kithscope.sources import files
-from tests.support import assert_matches_sql, assert_rows, without_broadcasts
+from tests.support import assert_matches_sql, assert_rows, follows_of, without_broadcasts
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
@@ -155,3 +156,19 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.work_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_thin_hop_does_not_shuffle_everyone_reached_before(spark, monkeypatch):
+    crowd = range(10, 20_000)
+    follows = follows_of(spark, [*((user, 0) for user in crowd), (1, 10), (2, 1), (11, 2)])
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return workspace.materialize_counted(rows)
+
+    monkeypatch.setattr(influence, "materialize_counted", recording)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        hops = influence.follower_reach_hops(follows)
+    assert_rows(hops, [(0, 0, None), *((user, 1, 0) for user in crowd), (1, 2, 10), (2, 3, 1)])
+    assert all(re.search("BroadcastHashJoin.*LeftSemi", plan) for plan in plans[-3:])
