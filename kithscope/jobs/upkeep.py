@@ -1,26 +1,26 @@
 """Jobs that derive tables from the whole network."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithscope.operators import profiles as profile_summaries
 from kithscope.operators import sketches, staleness
-from kithscope.plans.shapes import run_together
 from kithscope.sources.inputs import read_activity, read_follows, read_profiles
-from kithscope.sources.sinks import write_table
+from kithscope.sources.sinks import write_divided, write_table
 
 
 def purge_outdated(
     spark: SparkSession, profiles: str, follows: str, activity: str, output_base: str, *, cutoff: int = staleness.CUTOFF
 ) -> DataFrame:
     """Write live and archived profiles and follows as four tables, and describe the live network."""
-    network = staleness.purge_outdated(
+    marked = staleness.mark_live(
         read_profiles(spark, profiles), read_follows(spark, follows), read_activity(spark, activity), cutoff
     )
-    writes = [partial(write_table, rows, f"{output_base}/{name}") for name, rows in network._asdict().items()]
-    return staleness.describe_live_network(staleness.PurgedNetwork(*run_together(spark, *writes)))
+    tables = {}
+    for kind, rows in zip(("profiles", "follows"), marked):
+        names = f"live_{kind}", f"archived_{kind}"
+        tables.update(zip(names, write_divided(rows, "is_live", output_base, *names)))
+    return staleness.describe_live_network(staleness.PurgedNetwork(**tables))
 
 
 def profile_scorecard(

@@ -74,18 +74,15 @@ class PurgedNetwork(NamedTuple):
     archived_follows: DataFrame
 
 
-def purge_outdated(
+def mark_live(
     profiles: DataFrame, follows: DataFrame, activity: DataFrame, cutoff: int = CUTOFF
-) -> PurgedNetwork:
-    """Divide the network. A follow stays live only if both its ends are profiles that are still active."""
+) -> tuple[DataFrame, DataFrame]:
+    """All profiles and all follows, with `is_live`. A follow is live only if both its ends are active profiles."""
     live_ids = materialize(active_ids(activity, cutoff).join(profiles, "id", "left_semi"))
-    flagged = with_both_ends(follows, live_ids, "left")
-    stays = F.col("is_active1").isNotNull() & F.col("is_active2").isNotNull()
-    return PurgedNetwork(
-        live_profiles=profiles.join(live_ids, "id", "left_semi"),
-        live_follows=flagged.where(stays).select(follows.columns),
-        archived_profiles=profiles.join(live_ids, "id", "left_anti"),
-        archived_follows=flagged.where(~stays).select(follows.columns),
+    both_active = F.isnotnull("is_active1") & F.isnotnull("is_active2")
+    return (
+        profiles.join(live_ids, "id", "left").select(*profiles.columns, F.isnotnull("is_active").alias("is_live")),
+        with_both_ends(follows, live_ids, "left").select(*follows.columns, both_active.alias("is_live")),
     )
 
 

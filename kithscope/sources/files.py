@@ -28,6 +28,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def parent(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).getParent().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -98,6 +103,14 @@ def set_aside(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not move {path} to {shelf}")
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final path on the same file system, setting aside what was there."""
+    system, location = _locate(spark, path)
+    set_aside(spark, path)
+    if not system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"could not write {path}")
+
+
 def create(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Write a small file that does not exist yet."""
     system, location = _locate(spark, path)
@@ -116,12 +129,9 @@ def write_complete_folder(spark: SparkSession, folder: str, name: str, text: str
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a few lines, such as a run report, so that readers never see half of them."""
-    system, location = _locate(spark, path)
-    draft = f"{system.makeQualified(location).getParent().toString()}/{unique_name('_draft')}"
+    draft = f"{parent(spark, path)}/{unique_name('_draft')}"
     create(spark, draft, text)
-    set_aside(spark, path)
-    if not system.rename(_locate(spark, draft)[1], location):
-        raise OSError(f"could not write {path}")
+    publish(spark, draft, path)
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

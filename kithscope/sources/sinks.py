@@ -8,8 +8,10 @@ from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithscope.functions.text import joined_fields
+from kithscope.session import spark_settings
 from kithscope.sources import files
 
 TAB, COMMA = "\t", ","
@@ -43,6 +45,30 @@ def write_table(rows: DataFrame, path: str, *, replace: bool = True) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_divided(rows: DataFrame, flag: str, base: str, if_true: str, otherwise: str) -> list[DataFrame]:
+    """Divide the rows by a boolean column into two tables of the folder `base`, in one pass, and return these.
+
+    The column itself is not stored, and null counts as false. Earlier tables stay until all rows are written.
+    """
+    spark, no_rows = rows.sparkSession, rows.drop(flag).limit(0)
+    drafts = files.TemporaryFolder(spark, base, "_drafts")
+    try:
+        # With a file open for each table, a task need not sort its rows.
+        with spark_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+            sided = rows.withColumn(flag, F.coalesce(flag, F.lit(False)))
+            sided.write.partitionBy(flag).parquet(f"{drafts.path}/rows")
+        for side, name in (("true", if_true), ("false", otherwise)):
+            draft = f"{drafts.path}/rows/{flag}={side}"
+            if files.exists(spark, draft):
+                files.create(spark, f"{draft}/{files.SUCCESS_MARKER}", "")
+            else:
+                no_rows.write.parquet(draft)
+            files.publish(spark, draft, f"{base}/{name}")
+    finally:
+        drafts.remove()
+    return [spark.read.schema(no_rows.schema).parquet(f"{base}/{name}") for name in (if_true, otherwise)]
+
+
 def write_summary(spark: SparkSession, path: str, values: Mapping[str, object]) -> None:
     files.write_small_file(spark, path, "".join(f"{key}={as_text(value)}\n" for key, value in values.items()))
 

@@ -2,7 +2,11 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from kithscope.plans.shapes import small_table
+from kithscope.sources.sinks import write_divided
 from kithscope.sources.tables import AppendTable, KeyedTable
 from tests.support import assert_rows, write_lines
 
@@ -36,3 +40,22 @@ def test_a_keyed_table_follows_a_dictionary_through_deletions_and_snapshots(spar
         assert_rows(table.read(), expected.items())
         assert_rows(table.read(before=batch), before.items())
     assert sorted(folder.name for folder in (tmp_path / "snapshots").iterdir()) == ["batch=2", "batch=5"]
+
+
+def test_divided_tables_hold_every_row_once_and_outlast_a_failed_write(spark, tmp_path):
+    def divide(flag):
+        return write_divided(rows.withColumn("chosen", flag), "chosen", str(tmp_path), "in", "out")
+
+    values = [(1, "a"), (1, "a"), (2, None), (None, "c")]
+    rows = small_table(spark, values, LAYOUT)
+    chosen, others = divide(F.col("key") == 1)
+    assert_rows(chosen, values[:2])
+    assert_rows(others, values[2:])
+
+    divide(F.lit(True))
+    with pytest.raises(Exception, match="unreadable input"):
+        divide(F.raise_error("unreadable input").cast("boolean"))
+    assert_rows(spark.read.parquet(str(tmp_path / "in")), values)
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_superseded", "in", "out"]
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 2
