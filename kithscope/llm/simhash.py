@@ -20,13 +20,15 @@ from kithscope.llm.components import component_labels
 from kithscope.llm.corpus import long_id, prepare_workers, text_bytes, text_key
 from kithscope.plans.ranking import top_per_group
 from kithscope.plans.skew import lookup, spread
-from kithscope.plans.workspace import materialize, materialize_counted, release
+from kithscope.plans.workspace import materialize, release
 
 HASH_SEED = 42
 TILE_POINTS = 1024
+# Two bits a segment. Even among ten billion unrelated fingerprints, each then meets about one other, and a
+# large group of near copies still falls into many cells. Coarser grids have fewer cells to visit, but crowd them.
+SEGMENTS = 32
 
 _HASHES_AT_ONCE = 1 << 15
-_CHANCE_MEETINGS_PER_POINT = 16
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -41,27 +43,32 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = SEGMENTS
+) -> DataFrame:
     """Per row: doc_id, text_key, fingerprint (as a signed long) and component_id.
 
     Documents link if their fingerprints differ in at most `max_distance` bits, and `component_id` is the
     smallest doc_id that can be reached. Only A-Z are lower-cased. A text with fewer words than a shingle is
     one shingle; one that is null or has no words has fingerprint zero and links like any other. Rows with
     a null doc_id link too, and their component_id is null only if they reach no row with an id.
+    The number of `segments` changes the work, never the result.
     """
-    prints, labels = _labelled_fingerprints(docs, shingle_words, max_distance)
+    prints, labels = _labelled_fingerprints(docs, shingle_words, Grid(segments, max_distance))
     components = labels.groupBy("label").agg(F.min("first.doc_id").alias("component_id"))
     named = materialize(lookup(labels, components, "label").select("fingerprint", "component_id"))
     release(labels)
     return lookup(prints, named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = SEGMENTS
+) -> DataFrame:
     """Exactly one row, with all its columns, of each of the `near_duplicate_groups`.
 
     It is the one with the smallest doc_id, null last. Hashes of the content decide between rows of one id.
     """
-    prints, labels = _labelled_fingerprints(docs, shingle_words, max_distance)
+    prints, labels = _labelled_fingerprints(docs, shingle_words, Grid(segments, max_distance))
     firsts = labels.groupBy("label").agg(F.min("first").alias("first"))
     staying = materialize(firsts.select(F.struct("first.doc_id", "first.text_key").alias("document")))
     release(prints, labels)
@@ -72,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return single.join(staying, "document").select("row.*")
 
 
-def _labelled_fingerprints(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+def _labelled_fingerprints(docs: DataFrame, shingle_words: int, grid: "Grid") -> tuple[DataFrame, DataFrame]:
     """Stored tables of every row's fingerprint, and of each distinct one's first document and component label."""
 
     def fingerprint_all(batches):
@@ -84,8 +91,7 @@ def _labelled_fingerprints(docs: DataFrame, shingle_words: int, max_distance: in
     texts = docs.select(long_id(), text_key(), text_bytes().alias("text"))
     prints = materialize(texts.mapInArrow(fingerprint_all, "doc_id long, text_key long, fingerprint long"))
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")).alias("first")
-    distinct, count = materialize_counted(prints.groupBy("fingerprint").agg(first))
-    grid = Grid.for_points(count, max_distance)
+    distinct = materialize(prints.groupBy("fingerprint").agg(first))
     meetings = materialize(grid.meetings(distinct.select("fingerprint")))
     linked = component_labels(grid.links(meetings))
     labels = materialize(
@@ -107,17 +113,6 @@ class Grid:
         self._bounds = list(pairwise(64 * n // segments for n in range(segments + 1)))
         self._radix = math.ceil(64 / segments) + 1
 
-    @classmethod
-    def for_points(cls, points: int, max_distance: int) -> "Grid":
-        """The coarsest grid on which unrelated fingerprints seldom meet. Finer ones have more cells to visit."""
-        for segments in (8, 16):
-            bits = 64 // segments
-            same_cell = (math.comb(2 * bits, bits) / 4**bits) ** segments
-            cells_in_range = math.comb(2 * segments + max_distance, max_distance)
-            if points * same_cell * cells_in_range <= _CHANCE_MEETINGS_PER_POINT:
-                return cls(segments, max_distance)
-        return cls(32, max_distance)
-
     def _point(self, name: str) -> list[str]:
         return [f"bit_count(shiftrightunsigned(shiftleft({name}, {a}), {64 - b + a}))" for a, b in self._bounds]
 

@@ -52,8 +52,13 @@ def test_every_grid_finds_exactly_the_close_pairs_also_in_crowded_cells(spark, s
     assert_rows(grid.links(meetings, tile_points=4), expected)
 
 
-def test_more_fingerprints_get_a_finer_grid():
-    assert [simhash.Grid.for_points(points, 2).segments for points in (10**3, 10**6, 10**10)] == [8, 16, 32]
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
+    draw = random.Random(0)
+    centre, wavering = draw.getrandbits(63), draw.sample(range(63), 24)
+    crowd = {centre ^ sum(1 << bit for bit in draw.sample(wavering, draw.randint(3, 8))) for _ in range(5000)}
+    fingerprints = small_table(spark, [(value,) for value in crowd], "fingerprint long")
+    [compared] = simhash.Grid(simhash.SEGMENTS, 2).meetings(fingerprints).selectExpr("sum(visitors)").first()
+    assert compared < 0.01 * len(crowd) ** 2
 
 
 def test_components_of_long_chains_across_small_blocks(spark):
