@@ -1,16 +1,16 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, "C-sanitized", 2016).
 
-Removing an address is not enough if a word beside it, such as a rare name, still points to its owner. An
+Removing an address is not enough if another word, such as a rare name, still points to its owner. An
 entity c carries -log p(c) of information, and a term t reveals log(p(c | t) / p(c)) of that, their pointwise
 mutual information. All probabilities are shares of the corpus's documents. A term that reveals too much of
 any entity is replaced by a broader term, or removed if the broader one reveals too much as well.
 
-Texts are read three times and never shuffled: for the entities and the terms around them, for how common
-those terms are, and for where the revealing ones stand.
+Texts are read three times and never shuffled: for the entities and the terms of their documents, for how
+common those terms are, and for where the revealing ones stand.
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.llm import identifiers
@@ -28,15 +28,13 @@ from kithscope.llm.bloom import BloomFilter
 from kithscope.llm.characters import LETTER, byte_classes, changes, is_continuation
 from kithscope.llm.corpus import long_id, prepare_workers, text_key, valid_text_bytes, with_finding
 from kithscope.plans.skew import lookup
-from kithscope.plans.workspace import materialize, materialize_counted, release
+from kithscope.plans.workspace import materialize, materialize_counted, materialized, release
 
 REMOVED = "[REDACTED]"
 
 _COUNTS_PER_TASK = 200_000
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
-_MENTIONS = "array<struct<entity: binary, concepts: array<string>>>"
-_MENTION = pa.struct({"entity": pa.binary(), "concepts": pa.list_(pa.string())})
 
 
 def by_prefix(term: str) -> str:
@@ -63,9 +61,13 @@ class _Terms:
         characters_before = offsets_of(~is_continuation(self._data))
         return characters_before[self._bounds] - characters_before[self._offsets[self.rows]]
 
+    def of(self, row: int) -> np.ndarray:
+        """The numbers of a text's terms."""
+        return np.arange(*np.searchsorted(self.rows, [row, row + 1]))
+
     def outside(self, row: int, entities: list[tuple[str, int, int]]) -> np.ndarray:
         """The numbers of a text's terms that are not wholly inside one of its entities."""
-        own = np.arange(*np.searchsorted(self.rows, [row, row + 1]))
+        own = self.of(row)
         (starts, ends), free = self.spans[:, own], np.ones(len(own), bool)
         for _, start, end in entities:
             free[np.searchsorted(starts, start) : np.searchsorted(ends, end, "right")] = False
@@ -77,7 +79,7 @@ class Sanitiser:
     """Finds protected entities, and the terms that reveal more than `max_disclosure` of one's information.
 
     Entities are the direct `identifiers` and the `protected` words or phrases, in any case. A term co-occurs
-    with an entity if it stands within `window` terms of it. That is evidence only once it is seen in
+    with an entity if it stands anywhere in the same document. That is evidence only once it is seen in
     `min_support` different texts, since every rare word would otherwise seem to reveal its neighbour.
     `generalise` gives a term's broader term, or the empty string. A revealing term is masked wherever it stands.
 
@@ -87,7 +89,6 @@ class Sanitiser:
 
     protected: tuple[str, ...] = ()
     max_disclosure: float = 0.98
-    window: int = 5
     min_support: int = 2
     generalise: Callable[[str], str] = by_prefix
 
@@ -99,7 +100,7 @@ class Sanitiser:
         """
         prepare_workers(docs.sparkSession)
         texts = docs.select(long_id(), text_key(), valid_text_bytes().alias("text"))
-        layout = f"doc_id long, text_key long, spans {_SPANS}, mentions {_MENTIONS}"
+        layout = f"doc_id long, text_key long, spans {_SPANS}, entities array<binary>, concepts array<string>"
         scanned, documents = materialize_counted(texts.mapInArrow(self._scan, layout))
         revealing = self._revealing_concepts(texts, scanned, documents)
         document = F.struct("doc_id", "text_key").alias("document")
@@ -125,39 +126,55 @@ class Sanitiser:
         for batch in small_batches(batches):
             hinted = pc.match_substring_regex(batch["text"], "" if self.protected else identifiers.HINT)
             texts = batch["text"].filter(hinted)
-            terms, spans, mentions = _Terms(texts), [[]] * len(batch), [[]] * len(batch)
+            terms = _Terms(texts)
+            spans, hashes, concepts = ([[]] * len(batch) for _ in range(3))
             for number, row in enumerate(pc.indices_nonzero(hinted).to_pylist()):
                 text = texts[number].as_py().decode()
                 if entities := self._entities(text):
                     spans[row] = [(kind, start, end, f"[{kind.upper()}]") for kind, start, end in entities]
-                    mentions[row] = self._mentions(text, entities, terms, terms.outside(number, entities))
-            found = batch.drop_columns("text").append_column("spans", pa.array(spans, pa.list_(_SPAN)))
-            yield found.append_column("mentions", pa.array(mentions, pa.list_(_MENTION)))
-
-    def _mentions(self, text: str, entities: list, terms: _Terms, free: np.ndarray) -> list[tuple[bytes, list[str]]]:
-        """Each entity of a text, as a hash, with the concepts near it: the terms and their broader terms."""
-        near, starts = defaultdict(set), terms.spans[0, free]
-        for kind, start, end in entities:
-            at = np.searchsorted(starts, start)
-            names = [terms.names[code] for code in terms.codes[free[max(0, at - self.window) : at + self.window]]]
-            near[identifiers.canonical(kind, text[start:end])].update(names, map(self.generalise, names))
-        return [(xxhash.xxh3_128_digest(entity.encode()), sorted(names - {""})) for entity, names in near.items()]
+                    distinct = {identifiers.canonical(kind, text[start:end]) for kind, start, end in entities}
+                    hashes[row] = sorted(xxhash.xxh3_128_digest(entity.encode()) for entity in distinct)
+                    concepts[row] = self._concepts(terms, number)
+            yield (
+                batch.drop_columns("text")
+                .append_column("spans", pa.array(spans, pa.list_(_SPAN)))
+                .append_column("entities", pa.array(hashes, pa.list_(pa.binary())))
+                .append_column("concepts", pa.array(concepts, pa.list_(pa.string())))
+            )
+
+    def _concepts(self, terms: _Terms, row: int) -> list[str]:
+        """All terms of a text and their broader terms. Those inside an entity count, as in the document frequencies."""
+        names = [terms.names[code] for code in np.unique(terms.codes[terms.of(row)]).tolist()]
+        return sorted({*names, *map(self.generalise, names)} - {""})
 
     def _revealing_concepts(self, texts: DataFrame, scanned: DataFrame, documents: int) -> DataFrame:
-        mentions = scanned.select("text_key", F.inline("mentions"))
-        together = (
-            mentions.select("text_key", "entity", F.explode("concepts").alias("concept"))
-            .groupBy("entity", "concept")
-            .agg(F.count("*").alias("n_both"), F.count_distinct("text_key").alias("support"))
+        def discloses(n_both: str, n_entity: str) -> Column:
+            information = F.log(documents / F.col(n_entity))
+            return information + F.log(F.col(n_both) / F.col("n_concept")) > self.max_disclosure * information
+
+        holders = materialize(
+            scanned.where(F.size("entities") > 0)
+            .groupBy("text_key")
+            .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("entities", "concepts")))
+        )
+        sightings = holders.select("text_key", "copies", F.explode("concepts").alias("concept"))
+        seen = materialize(sightings.groupBy("concept").agg(F.sum("copies").alias("n_with_any")))
+        # A concept would reveal most about an entity that stood in just the documents where it meets any entity.
+        # One that is too common even for that reveals none, and need not be paired with them.
+        counted = seen.join(self._document_frequencies(texts, seen), "concept")
+        possible = materialize(counted.where(discloses("n_with_any", "n_with_any")).drop("n_with_any"))
+        mentions = _distinct_mentions(holders)
+        exceeding = (
+            lookup(sightings, possible, "concept")
+            .join(mentions, "text_key")
+            .where(discloses("n_entity", "n_entity"))
+            .groupBy("entity", "concept", "n_entity", "n_concept")
+            .agg(F.sum("copies").alias("n_both"), F.count("*").alias("support"))
             .where(F.col("support") >= self.min_support)
+            .where(discloses("n_both", "n_entity"))
         )
-        pairs = materialize(together.join(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity"))
-        frequencies = materialize(self._document_frequencies(texts, pairs))
-        information = F.log(documents / F.col("n_entity"))
-        mutual_information = information + F.log(F.col("n_both") / F.col("n_concept"))
-        exceeding = lookup(pairs, frequencies, "concept").where(mutual_information > self.max_disclosure * information)
         revealing = materialize(exceeding.select("concept").distinct())
-        release(pairs, frequencies)
+        release(holders, seen, possible, mentions)
         return revealing
 
     def _document_frequencies(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -209,6 +226,17 @@ class Sanitiser:
         return masked.withColumn("replacement", F.when(has_safe_broader, F.col("broader")).otherwise(REMOVED))
 
 
+def _distinct_mentions(holders: DataFrame) -> DataFrame:
+    """A stored table of (text_key, entity, n_entity), in which one entity stands for all that have the same texts.
+
+    A term reveals equally much of each of those, so a long list of addresses is paired with its terms only once.
+    """
+    mentions = holders.select("text_key", "copies", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.bit_xor("text_key").alias("texts"))
+    with materialized(entities.groupBy("n_entity", "texts").agg(F.min("entity").alias("entity"))) as chosen:
+        return materialize(lookup(mentions, chosen, "entity").select("text_key", "entity", "n_entity"))
+
+
 def _rewrite(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
     """Put each span's replacement in its place. Overlapping spans go together, under the first one's replacement."""
 

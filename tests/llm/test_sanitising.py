@@ -82,6 +82,17 @@ def test_a_term_that_reveals_a_protected_topic_is_masked_where_the_topic_is_not_
     assert texts == dict(rows) | {1: "[PROTECTED] needs drug", 2: "drug for [PROTECTED]", 3: "I take drug"}
 
 
+def test_a_name_is_masked_however_far_it_stands_from_its_address(spark):
+    body = "thank you for the letter that came here last week"
+    letters = [f"Quillon {body} {n} q@example.org" for n in range(2)]
+    letters += [f"{body} {n} Marwick m@example.org" for n in range(4)] + [f"Marwick {body} m@example.org"]
+    letters += [f"{greeting} {body} {n} ysolde@example.org" for n, greeting in enumerate(["Ysolde", "Ysolde", "", ""])]
+    rows = list(enumerate(letters + [f"{body} {n % 4}" for n in range(60)]))
+    expected = [(n, re.sub("Quillon|Marwick|Ysolde", "[REDACTED]", text)) for n, text in rows]
+    expected = [(n, re.sub(r"\S+@\S+", "[EMAIL]", text)) for n, text in expected]
+    assert_rows(Sanitiser().apply(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_odd_rows_and_overlapping_spans(spark):
     private = [(None, "🙂 +1 203.0.113.77 x"), (2, "a@example.org Wyn"), (2, "a@example.org Wyn")]
     rows = Sanitiser().apply(with_clashing_columns(documents(spark, odd_rows() + private))).collect()
