@@ -79,9 +79,12 @@ class Sanitiser:
     """Finds protected entities, and the terms that reveal more than `max_disclosure` of one's information.
 
     Entities are the direct `identifiers` and the `protected` words or phrases, in any case. A term co-occurs
-    with an entity if it stands anywhere in the same document. That is evidence only once it is seen in
-    `min_support` different texts, since every rare word would otherwise seem to reveal its neighbour.
-    `generalise` gives a term's broader term, or the empty string. A revealing term is masked wherever it stands.
+    with an entity if it stands anywhere in the same document. `generalise` gives a term's broader term, or the
+    empty string. A revealing term is masked wherever it stands.
+
+    Every rare word seems to reveal the entities that it happens to meet. So where a pair is seen in fewer than
+    `min_support` different texts, its estimate is smoothed: each missing text counts with what the broader term
+    reveals, which is taken to be no less than nothing and no more than the term itself does.
 
     A null or empty text has no spans. Repeated rows each count as a document but are one text as evidence, and
     all get the same spans. A null doc_id is an id like any other.
@@ -148,9 +151,26 @@ class Sanitiser:
         return sorted({*names, *map(self.generalise, names)} - {""})
 
     def _revealing_concepts(self, texts: DataFrame, scanned: DataFrame, documents: int) -> DataFrame:
-        def discloses(n_both: str, n_entity: str) -> Column:
-            information = F.log(documents / F.col(n_entity))
-            return information + F.log(F.col(n_both) / F.col("n_concept")) > self.max_disclosure * information
+        pairs = self._close_pairs(texts, scanned, documents)
+        of_broader = pairs.selectExpr("entity", "concept AS broader", "disclosure AS fallback")
+        own, missing = F.col("disclosure"), F.greatest(1 - F.col("support") / self.min_support, F.lit(0.0))
+        smoothed = own - missing * (own - F.least(own, F.coalesce("fallback", F.lit(0.0))))
+        exceeding = pairs.join(of_broader, ["entity", "broader"], "left").where(smoothed > self.max_disclosure)
+        revealing = materialize(exceeding.select("concept").distinct())
+        release(pairs)
+        return revealing
+
+    def _close_pairs(self, texts: DataFrame, scanned: DataFrame, documents: int) -> DataFrame:
+        """A stored table of (entity, concept, broader, support, disclosure) for all pairs that can affect a verdict."""
+        # A broader term that reveals no more than this cannot keep a smoothed estimate above `max_disclosure`.
+        relevant = max(0.0, 1 - self.min_support * (1 - self.max_disclosure))
+
+        def disclosure(n_both: str, n_entity: str) -> Column:
+            """The share of an entity's information that a concept reveals; null if the entity is in all documents."""
+            return 1 + F.try_divide(F.log(F.col(n_both) / F.col("n_concept")), F.log(documents / F.col(n_entity)))
+
+        def generalised(concepts: pa.Array) -> pa.Array:
+            return pa.array(map(self.generalise, concepts.to_pylist()), pa.string())
 
         holders = materialize(
             scanned.where(F.size("entities") > 0)
@@ -162,20 +182,23 @@ class Sanitiser:
         # A concept would reveal most about an entity that stood in just the documents where it meets any entity.
         # One that is too common even for that reveals none, and need not be paired with them.
         counted = seen.join(self._document_frequencies(texts, seen), "concept")
-        possible = materialize(counted.where(discloses("n_with_any", "n_with_any")).drop("n_with_any"))
+        possible = materialize(
+            counted.where(disclosure("n_with_any", "n_with_any") > relevant)
+            .select("concept", "n_concept")
+            .withColumn("broader", F.arrow_udf(generalised, "string")("concept"))
+        )
         mentions = _distinct_mentions(holders)
-        exceeding = (
+        pairs = materialize(
             lookup(sightings, possible, "concept")
             .join(mentions, "text_key")
-            .where(discloses("n_entity", "n_entity"))
-            .groupBy("entity", "concept", "n_entity", "n_concept")
+            .where(disclosure("n_entity", "n_entity") > relevant)
+            .groupBy("entity", "concept", "broader", "n_entity", "n_concept")
             .agg(F.sum("copies").alias("n_both"), F.count("*").alias("support"))
-            .where(F.col("support") >= self.min_support)
-            .where(discloses("n_both", "n_entity"))
+            .select("entity", "concept", "broader", "support", disclosure("n_both", "n_entity").alias("disclosure"))
+            .where(F.col("disclosure") > relevant)
         )
-        revealing = materialize(exceeding.select("concept").distinct())
         release(holders, seen, possible, mentions)
-        return revealing
+        return pairs
 
     def _document_frequencies(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
         """(concept, n_concept) over all documents, for the wanted concepts and a few that pass their filter."""

@@ -68,7 +68,7 @@ def test_revealing_terms_are_generalised_or_removed_and_others_stay(spark, monke
         1: "write to [REDACTED] at [EMAIL] or the baker",
         2: "é mar* or [REDACTED], the baker: [EMAIL]",
         3: "the baker mar* [EMAIL]",
-        4: "write to Zebedee on [IP]",
+        4: "write to [REDACTED] on [IP]",
     }
     assert_rows(Sanitiser().apply(documents(spark, village())).select("doc_id", "text"), expected.items())
 
@@ -93,6 +93,14 @@ def test_a_name_is_masked_however_far_it_stands_from_its_address(spark):
     assert_rows(Sanitiser().apply(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize(("max_disclosure", "chance_word"), [(0.98, "marmalade"), (0.4, "mar*")])
+def test_entities_of_a_single_text_are_judged_by_a_smoothed_estimate(spark, max_disclosure, chance_word):
+    rows = [(1, "Zebedee sells marmalade: z@example.org, 203.0.113.7")]
+    rows += [(n, "the market sells bread") for n in range(10, 70)]
+    found = Sanitiser(max_disclosure=max_disclosure).apply(documents(spark, rows)).select("doc_id", "text")
+    assert_rows(found, (dict(rows) | {1: f"[REDACTED] sells {chance_word}: [EMAIL], [IP]"}).items())
+
+
 def test_odd_rows_and_overlapping_spans(spark):
     private = [(None, "🙂 +1 203.0.113.77 x"), (2, "a@example.org Wyn"), (2, "a@example.org Wyn")]
     rows = Sanitiser().apply(with_clashing_columns(documents(spark, odd_rows() + private))).collect()
