@@ -1,6 +1,6 @@
 """Pages that users have not visited yet but are likely to.
 
-There are four reasons to visit a page: it is popular, it is a favourite of the owners of pages that the user
+There are four reasons to visit a page: it is popular, it is visited by the owners of pages that the user
 visits, its owner visits the user, or it is the user's own. A model learns how often each reason leads to a
 visit at a given strength, and a page scores by its best reason. So as long as strength helps, the `k`
 strongest pages of each reason contain the `k` best overall, and no user has to be scored against all pages.
@@ -20,9 +20,6 @@ from kithscope.plans.shapes import run_together, union_all
 from kithscope.plans.skew import count_up, lookup
 from kithscope.plans.workspace import materialize, materialize_counted, release
 
-# A user's favourites are the pages that they visit most. This many per user keep the work linear in the visits.
-FAVOURITES = 50
-
 _PAIR = ["by_who", "what_page"]
 _POPULAR, _NEARBY, _VISITOR, _OWN = "popular", "visited_by_hosts", "visitor", "own_page"
 
@@ -98,10 +95,9 @@ def _candidates(history: DataFrame, k: int) -> DataFrame:
     unvisited = union_all([popular, personal]).join(visits, _PAIR, "left_anti")
     strongest = top_per_group(unvisited, ["by_who", "reason"], k, F.desc("strength"), "what_page").drop("place")
 
-    to_others = visits.where(F.col("by_who") != F.col("what_page"))
-    favourites = materialize(top_per_group(to_others, "by_who", FAVOURITES, F.desc("n"), "what_page").select(_PAIR))
-    steps = to_others.select(_PAIR).toDF("origin", "via"), favourites.toDF("via", "target")
+    to_others = visits.where(F.col("by_who") != F.col("what_page")).select(_PAIR)
+    steps = to_others.toDF("origin", "via"), to_others.toDF("via", "target")
     nearby = strongest_links(*steps, Ranking(k, only_indirect=True))
     candidates = materialize(union_all([strongest, _as_candidates(nearby, _NEARBY, "origin", "target", "links")]))
-    release(visits, users, pages, favourites, nearby)
+    release(visits, users, pages, nearby)
     return candidates

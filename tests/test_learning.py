@@ -142,6 +142,15 @@ def test_recommendations_use_only_history_and_run_short_only_when_pages_do(spark
     assert_rows(recommendations.recommend_pages(activity.where(f"action_time < {AS_OF}")).rows, rows)
 
 
+def test_two_step_candidates_count_every_page_of_a_busy_host(spark):
+    shared_page = 9000
+    visits = [(1, 2), (1, 3), (2, shared_page), (3, shared_page)]
+    visits += 2 * ([(2, page) for page in range(100, 160)] + [(3, page) for page in range(1000, 1600)])
+    candidates = recommendations._candidates(small_table(spark, visits, "by_who long, what_page long"), k=2)
+    nearby = candidates.where("by_who = 1 AND reason = 'visited_by_hosts'").select("what_page", "strength")
+    assert_rows(nearby, [(shared_page, 2.0), (100, 1.0)])
+
+
 def test_segments_are_tight_and_the_saved_model_scores_other_users(spark, medium_dir, odd_dir, tmp_path):
     model = str(tmp_path / "model")
     segmented = learning.segment_users(spark, *paths(medium_dir, *NETWORK), model)
