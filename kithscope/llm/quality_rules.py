@@ -21,25 +21,29 @@ MAX_REPEAT_PERCENT = 50
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words"]
 
+# In a short text a stray symbol or line makes a large ratio, so a count may lie this many occurrences past a fence.
+STRAY_OCCURRENCES = 2
+
 _SYMBOL = "[#*$%&|<>]"
+_TAIL = {"p80": 0.8, "p85": 0.85, "p90": 0.9}
 
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. `least_spread` stands in for the interquartile range where that is smaller."""
+    """A ratio of two counts. One occurrence adds up to `unit` to the first, as a repeated window adds six words."""
 
     count: str
     per: str
-    least_spread: float
+    unit: int = 1
     may_be_too_low: bool = False
 
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.5, may_be_too_low=True),
-    "symbols": Signal("n_symbols", "n_words", 0.025),
-    "capitals": Signal("n_capitals", "word_chars", 0.04),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.1),
-    "repeated_words": Signal("n_repeat_words", "n_words", 0.1),
+    "word_length": Signal("word_chars", "n_words", may_be_too_low=True),
+    "symbols": Signal("n_symbols", "n_words"),
+    "capitals": Signal("n_capitals", "word_chars"),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines"),
+    "repeated_words": Signal("n_repeat_words", "n_words", unit=6),
 }
 
 
@@ -47,8 +51,8 @@ def judge(docs: DataFrame, *, reach: float = 4.0, min_documents: int = 50) -> Da
     """Per row of (doc_id, text, lang, source): doc_id, the `COUNTS`, base_failed, outliers and kept.
 
     A document has `base_failed` with under 50 words, as null and empty texts have, or with over half of its
-    words in repeated three-word windows. `outliers` names the signals beyond the `fences` of its group, and
-    a value right on a fence is inside. It is `kept` if it has neither fault. A null language or source is a
+    words in repeated three-word windows. `outliers` names the signals that lie more than `STRAY_OCCURRENCES`
+    beyond the `fences` of its group. It is `kept` if it has neither fault. A null language or source is a
     group like any other. Repeated rows each count and each get a verdict; doc_id is only carried along.
     """
     measured = materialize(measure(docs, F.col("doc_id")))
@@ -122,34 +126,40 @@ def _words_in_repeats(windows: Column) -> Column:
 
 
 def _signal_values() -> Column:
-    ratios = {name: F.try_divide(signal.count, signal.per) for name, signal in SIGNALS.items()}
-    return F.array(*(F.struct(F.lit(name).alias("signal"), ratio.alias("value")) for name, ratio in ratios.items()))
+    """A document's (signal, value, step) for each signal, where step is what one occurrence adds to the value."""
+
+    def described(name: str, signal: Signal) -> Column:
+        value, step = F.try_divide(signal.count, signal.per), F.try_divide(F.lit(signal.unit), signal.per)
+        return F.struct(F.lit(name).alias("signal"), value.alias("value"), step.alias("step"))
+
+    return F.array(*(described(name, signal) for name, signal in SIGNALS.items()))
 
 
 def signal_sketches(measured: DataFrame) -> DataFrame:
-    """A quantile sketch per origin and signal, over all documents that have a word."""
-    return quantile_sketch.sketch(measured.select("origin", F.inline(_signal_values())), ["origin", "signal"], "value")
+    """A quantile sketch per origin, signal and part (value or step), over all documents that have a word."""
+    signals = measured.select("origin", F.inline(_signal_values()))
+    parts = signals.unpivot(["origin", "signal"], ["value", "step"], "part", "number")
+    return quantile_sketch.sketch(parts, ["origin", "signal", "part"], "number")
 
 
 def fences(sketches: DataFrame, reach: float, min_documents: int) -> DataFrame:
     """A stored table of (origin, fences), where fences maps each signal to its (low, high).
 
-    They lie `reach` interquartile ranges beyond the quartiles. A group of fewer than `min_documents` takes
+    They lie `reach` times the group's `_spread` beyond the quartiles. A group of fewer than `min_documents` takes
     the merged sketch of its language, and if that is too small as well, that of the whole corpus.
     """
 
     def quartiles(level: str, *group: str) -> DataFrame:
-        found = quantile_sketch.quantiles(stored, [*group, "signal"], lower=0.25, upper=0.75)
-        return found.select(*group, "signal", F.struct("n", "lower", "upper").alias(level))
-
-    def setting(field: str) -> Column:
-        pairs = (F.lit(item) for name, signal in SIGNALS.items() for item in (name, getattr(signal, field)))
-        return F.create_map(*pairs)[F.col("signal")]
+        keys = [*group, "signal"]
+        values = quantile_sketch.quantiles(stored.where("part = 'value'"), keys, lower=0.25, upper=0.75, **_TAIL)
+        steps = quantile_sketch.quantiles(stored.where("part = 'step'"), keys, step=0.5).drop("n")
+        return values.join(steps, keys).select(*keys, F.struct("n", "lower", "upper", *_TAIL, "step").alias(level))
 
     enough = (F.when(F.col(level).n >= min_documents, F.col(level)) for level in ("of_origin", "of_language"))
     chosen = F.coalesce(*enough, "of_corpus")
-    margin = reach * F.greatest(chosen["upper"] - chosen["lower"], setting("least_spread"))
-    low = F.when(setting("may_be_too_low"), chosen["lower"] - margin).otherwise(0.0)
+    margin = reach * _spread(chosen, reach)
+    may_be_too_low = F.col("signal").isin([name for name, signal in SIGNALS.items() if signal.may_be_too_low])
+    low = F.when(may_be_too_low, chosen["lower"] - margin).otherwise(0.0)
     fence = F.struct("signal", F.struct(low.alias("low"), (chosen["upper"] + margin).alias("high")))
     with materialized(sketches.withColumn("language", F.struct("origin.lang"))) as stored:
         return materialize(
@@ -161,10 +171,23 @@ def fences(sketches: DataFrame, reach: float, min_documents: int) -> DataFrame:
         )
 
 
+def _spread(found: Column, reach: float) -> Column:
+    """The interquartile range, or the width of a sketch bucket where that cannot tell the quartiles apart.
+
+    A signal that is often zero shows its spread only further up, and takes the highest of the `_TAIL` quantiles.
+    Those that are outliers themselves, both in ranges and in the group's median steps, are passed over: otherwise
+    a group with much junk would widen its fence to let the junk in.
+    """
+    lower, upper = found["lower"], found["upper"]
+    middle = F.greatest(upper - lower, 2 * quantile_sketch.RELATIVE_ERROR * upper)
+    credible = upper + reach * F.greatest(middle, found["step"])
+    return F.greatest(middle, *(F.when((lower == 0) & (found[name] <= credible), found[name]) for name in _TAIL))
+
+
 def _verdicts(measured: DataFrame, limits: DataFrame, skew_of: DataFrame) -> DataFrame:
     def is_outside(item: Column) -> Column:
-        fence = F.col("fences")[item.signal]
-        return ~item.value.between(fence.low, fence.high)
+        fence, slack = F.col("fences")[item.signal], STRAY_OCCURRENCES * item.step
+        return ~item.value.between(fence.low - slack, fence.high + slack)
 
     return (
         lookup(measured, limits, "origin", "left", skew_of=skew_of)

@@ -51,6 +51,19 @@ def test_thresholds_follow_the_source_and_small_groups_borrow_from_their_languag
         assert_rows(rejected, [(900, ["symbols"]), (901, ["symbols"]), (903, ["capitals"])])
 
 
+def test_a_signal_that_is_mostly_zero_takes_its_fence_from_its_own_group(spark):
+    def with_refrain(seed: int, repeats: int) -> str:
+        return prose(seed, 240) + "".join(f"\nrefrain\n{prose(1000 * (n + 1) + seed, 12)}" for n in range(repeats + 1))
+
+    rows = [(n, with_refrain(n, 0), "en", "news") for n in range(100)]
+    rows += [(n, with_refrain(n, 0 if n % 5 else 3), "en", "songs") for n in range(100, 200)]
+    rows += [(n, with_refrain(n, 0 if n % 5 else 20), "en", "spam") for n in range(200, 300)]
+    rows += [(900, with_refrain(900, 10), "en", "news"), (901, with_refrain(900, 10), "en", "songs")]
+    rows += [(902, with_refrain(902, 1), "en", "news")]
+    rejected = quality_rules.judge(documents(spark, rows)).where("NOT kept").select("doc_id", "outliers")
+    assert_rows(rejected, [(n, ["duplicate_lines"]) for n in (*range(200, 300, 5), 900)])
+
+
 def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 2, 3000), np.zeros(400))
     rows = small_table(spark, [(0, n % 7, float(x)) for n, x in enumerate(values)], "all int, part int, x double")
