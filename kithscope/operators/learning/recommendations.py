@@ -16,7 +16,8 @@ from kithscope.operators.graph.overlap import strongest_links
 from kithscope.operators.learning.logistic import AS_OF, HORIZON, LogisticModel, fit_logistic
 from kithscope.operators.network import distinct_visits
 from kithscope.plans.ranking import top_per_group, with_running_totals
-from kithscope.plans.shapes import run_together, union_all
+from kithscope.plans.shapes import union_all
+from kithscope.plans.sizing import small_broadcasts
 from kithscope.plans.skew import count_up, lookup
 from kithscope.plans.workspace import materialize, materialize_counted, release
 
@@ -36,11 +37,9 @@ def recommend_pages(activity: DataFrame, k: int = 10, as_of: int = AS_OF, horizo
     """For each user of the history before `as_of`, the `k` likeliest history pages that are new to them."""
     history = activity.where(F.col("action_time") < as_of).dropna(subset=_PAIR)
     is_recent = F.col("action_time") >= as_of - horizon
-    model, candidates = run_together(
-        activity.sparkSession,
-        lambda: _learn(_candidates(history.where(~is_recent), k), history.where(is_recent)),
-        lambda: _candidates(history, k),
-    )
+    with small_broadcasts(activity.sparkSession):
+        model = _learn(_candidates(history.where(~is_recent), k), history.where(is_recent))
+        candidates = _candidates(history, k)
     scored = candidates.withColumns(_features()).groupBy(_PAIR).agg(F.max(model.probability()).alias("score"))
     best = top_per_group(scored, "by_who", k, F.desc("score"), "what_page").select("by_who", "place", "what_page")
     return Recommendations(best, candidates.where(F.col("reason") == _POPULAR).select(_PAIR), model)
@@ -50,7 +49,8 @@ def count_hits(later: DataFrame, **lists: DataFrame) -> dict[str, int]:
     """For each named list of (by_who, what_page), how many of its pairs occur in the later activity."""
     named = union_all(rows.select(*_PAIR, F.lit(name).alias("list")) for name, rows in lists.items())
     counts = [F.count_if(F.col("hit") & (F.col("list") == name)).alias(name) for name in lists]
-    return _with_hit(named, later).agg(*counts).first().asDict()
+    with small_broadcasts(later.sparkSession):
+        return _with_hit(named, later).agg(*counts).first().asDict()
 
 
 def _with_hit(pairs: DataFrame, later: DataFrame) -> DataFrame:

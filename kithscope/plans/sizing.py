@@ -2,13 +2,17 @@
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from kithscope.session import spark_settings
+
 _SMALLEST_USEFUL_TASK = 256 * 1024
 _LARGEST_TASK = 32 * 1024 * 1024
 _OVERESTIMATE = 16
+_SMALL_BROADCAST = 512 * 1024
 _UNKNOWN_SIZE = 2**63 - 1
 
 
@@ -40,6 +44,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
+def small_broadcasts(spark: SparkSession) -> AbstractContextManager:
+    """Within a ``with`` block, only very small tables are broadcast. For jobs that join many stored tables of ids.
+
+    Spark judges a stored table by its compressed size. Ids take some fifteen times as much in the hash table
+    that the driver builds, and the driver holds those of many joins at once.
+    """
+    if _broadcast_limit(spark) <= _SMALL_BROADCAST:
+        return nullcontext()
+    return spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(_SMALL_BROADCAST)})
+
+
 def may_fit_broadcast_once_stored(rows: DataFrame) -> bool:
     """Whether the rows seem too large to broadcast, but only by an estimate that is near the limit."""
     size, limit = _estimated_bytes(rows), _broadcast_limit(rows.sparkSession)

@@ -142,6 +142,22 @@ def test_recommendations_use_only_history_and_run_short_only_when_pages_do(spark
     assert_rows(recommendations.recommend_pages(activity.where(f"action_time < {AS_OF}")).rows, rows)
 
 
+def test_recommending_does_not_broadcast_visits_that_are_small_only_when_compressed(spark, monkeypatch):
+    plans, store = [], recommendations.materialize
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(recommendations, "materialize", recording)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    columns = "id % 100000 AS by_who", "-1L - pmod(hash(id), 50000) AS what_page", "0L AS action_time"
+    assert recommendations.recommend_pages(spark.range(300_000).selectExpr(*columns), k=1).rows.count() == 100_000
+    anti_joins = [line for plan in plans for line in plan.splitlines() if "LeftAnti" in line]
+    assert anti_joins and not any("Broadcast" in line for line in anti_joins)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
 def test_two_step_candidates_count_every_page_of_a_busy_host(spark):
     shared_page = 9000
     visits = [(1, 2), (1, 3), (2, shared_page), (3, shared_page)]
