@@ -40,6 +40,56 @@ class Ranking:
         return links / (left_size + right_size - links) if self.jaccard else links
 
 
+def listed_columns(ranking: Ranking, n_hubs: int) -> list[str]:
+    """What a list has to say of each target. The other columns cannot change the result, and read as zero."""
+    return ["target", *(["right_size"] if ranking.jaccard else []), *(["right_hubs"] if n_hubs else [])]
+
+
+def pack_lists(lists: pa.Array) -> pa.Array:
+    """Lists of integer records as bytes. Lists that are sorted by the first field come out shortest.
+
+    The first field is stored as the step from the record before. Every number takes one byte per seven bits
+    that it needs, lowest first, with the eighth bit set on all bytes but its last.
+    """
+    parts = [_packed(lists[start : start + _ROWS]) for start in range(0, len(lists), _ROWS)]
+    return pa.concat_arrays([pa.array([], pa.binary()), *parts])
+
+
+def _packed(lists: pa.Array) -> pa.Array:
+    records = np.column_stack([field.to_numpy() for field in lists.flatten().flatten()]).astype(np.uint64)
+    bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    before = np.insert(records[:, 0], 0, 0)
+    before[bounds] = 0
+    records[:, 0] -= before[:-1]
+    numbers = records.ravel()
+    widths = 1 + np.searchsorted(np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64), numbers, "right")
+    starts = np.append(0, np.cumsum(widths))
+    data, positions = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(numbers):
+        goes_on = numbers > 127
+        data[positions] = numbers.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        numbers, positions = numbers[goes_on] >> 7, positions[goes_on] + 1
+    offsets = starts[bounds * records.shape[1]].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def unpack_lists(packed: pa.Array, n_fields: int) -> tuple[np.ndarray, np.ndarray]:
+    """Undo `pack_lists`: the row of each record, and one array per field. A null list is empty."""
+    packed = packed.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = packed.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(packed) + 1, packed.offset * 8)
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+    lasts = np.flatnonzero(data < 128)
+    numbers, widths = data[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
+    for back in range(1, widths.max(initial=0)):
+        longer = np.flatnonzero(widths > back)
+        numbers[longer] = numbers[longer] << 7 | data[lasts[longer] - back] & 127
+    fields, bounds = numbers.reshape(-1, n_fields).T.copy(), np.searchsorted(lasts, offsets - offsets[0]) // n_fields
+    rows, sums = np.repeat(np.arange(len(packed)), np.diff(bounds)), np.append(0, np.cumsum(fields[0]))
+    fields[0] = sums[1:] - sums[bounds][rows]
+    return rows, fields
+
+
 def _whole_origins(batches: Iterable[pa.RecordBatch], most_vias: int) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by `origin`, so that they are small and only a split origin spans two."""
     held = []
@@ -65,16 +115,16 @@ def _one_position_each(numbers: np.ndarray, count: int) -> np.ndarray:
     return positions
 
 
-def _linked_pairs(rows: pa.RecordBatch, only_indirect: bool) -> dict[str, np.ndarray]:
+def _linked_pairs(rows: pa.RecordBatch, listed: list[str], only_indirect: bool) -> dict[str, np.ndarray]:
     """The `PAIR_COLUMNS` and the links of all pairs that the listed paths join, ordered by origin and target."""
     left = {name: rows[name].to_numpy() for name in PAIR_COLUMNS[:3]}
-    right = {name: rows[name].flatten().to_numpy() for name in PAIR_COLUMNS[3:]}
+    row_of_path, fields = unpack_lists(rows["packed"], len(listed))
+    right = dict.fromkeys(PAIR_COLUMNS[3:], np.zeros_like(row_of_path)) | dict(zip(listed, fields))
     origin_no, n_origins = _numbered(left["origin"])
     id_no, n_ids = _numbered(np.concatenate([rows["via"].to_numpy(), right["target"]]))
     via_no, target_no = np.split(id_no, [len(rows)])
 
     # With one integer per pair, a plain sort counts the paths.
-    row_of_path = rows["target"].value_parent_indices().to_numpy()
     pairs, links = np.unique(origin_no[row_of_path] * n_ids + target_no, return_counts=True)
     if only_indirect:
         direct = origin_no * n_ids + via_no
@@ -94,7 +144,7 @@ def contenders(
     An origin with more than `most_vias` is split over tasks, so all its pairs go on as partial counts.
     """
     for rows in _whole_origins(batches, most_vias):
-        found = _linked_pairs(rows, ranking.only_indirect)
+        found = _linked_pairs(rows, listed_columns(ranking, n_hubs), ranking.only_indirect)
         most = found["links"] + np.minimum(found["left_hubs"], found["right_hubs"])
         needed = np.where(found["left_size"] > most_vias, 1, ranking.min_links)
         possible = (most >= needed) & (found["origin"] != found["target"])

@@ -4,11 +4,13 @@ The first step is a stored table of distinct (origin, via) rows and the second o
 rows. An ordinary via hands its short list of targets to its origins, which count their paths in place. A via
 with a long list, a hub, is never joined. Its links are bounded by the number of hubs at both ends, and counted
 only for the pairs that this bound keeps in the running. Targets that only hubs lead to are left to `hubs`.
+
+The lists that are handed out are most of what is shuffled, so they travel packed, at a few bytes per path.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithscope.operators.graph import kernels
@@ -16,25 +18,38 @@ from kithscope.operators.graph.hubs import count_shared_hubs, strongest_through_
 from kithscope.operators.graph.kernels import PAIR_COLUMNS, Ranking
 from kithscope.plans.ranking import top_per_group
 from kithscope.plans.shapes import run_together, union_all
-from kithscope.plans.skew import lookup, spread
-from kithscope.plans.two_step import PATHS_PER_ROW
-from kithscope.plans.workspace import materialize, materialize_counted, release
+from kithscope.plans.sizing import fits_broadcast, small_broadcasts, tasks_for
+from kithscope.plans.skew import HotKeys, lookup
+from kithscope.plans.two_step import rows_per_via
+from kithscope.plans.workspace import materialize, materialize_counted, materialize_measured, release
 
 # The longest list of one via or one origin that a task takes whole.
 MOST_LISTED = 512
 
+# The paths that one task counts, and that one task hands out. Neither then has to spill.
+PATHS_PER_TASK = 1 << 20
+_PATHS_PER_SENDER = 1 << 23
+
 _PAIR = ["origin", "target"]
 
 
 def strongest_links(first: DataFrame, second: DataFrame, ranking: Ranking) -> DataFrame:
     """A stored table of (origin, place, target, links, strength) for each origin's strongest targets."""
-    spark = first.sparkSession
-    hubs, n_hubs = materialize_counted(second.groupBy("via").count().where(F.col("count") > MOST_LISTED))
+    with small_broadcasts(first.sparkSession):
+        return _strongest_links(first, second, ranking)
+
+
+def _strongest_links(first: DataFrame, second: DataFrame, ranking: Ranking) -> DataFrame:
+    hubs, n_hubs, n_paths = _hubs_and_paths(rows_per_via(first, second))
     origins, targets = run_together(
-        spark, partial(_ends, first, hubs, "origin", "left"), partial(_ends, second, hubs, "target", "right")
+        first.sparkSession,
+        partial(_ends, first, hubs, "origin", "left", ranking),
+        partial(_ends, second, hubs, "target", "right", ranking),
     )
-    lists = materialize(_lists_per_via(lookup(second, hubs, "via", "left_anti"), targets))
-    pairs = _contenders(first, origins, lists, ranking, n_hubs)
+    listed = _sized(lookup(second, hubs, "via", "left_anti"), targets).groupBy("via").agg(_listed(ranking, n_hubs))
+    lists = materialize(listed.select("via", _packed("listed").alias("packed")))
+    sized = _sized(first, origins)
+    pairs = _contenders(_with_lists(sized, first, lists, n_paths), sized, ranking, n_hubs, n_paths)
     steps = [hubs, origins, targets, lists]
     if n_hubs:
         contending = materialize(pairs)
@@ -43,8 +58,8 @@ def strongest_links(first: DataFrame, second: DataFrame, ranking: Ranking) -> Da
         eligible = far.where(F.col("origin") != F.col("target"))
         if ranking.only_indirect:
             eligible = eligible.join(first.selectExpr("origin", "via AS target"), _PAIR, "left_anti")
-        from_both = union_all([near, eligible]).groupBy(*_PAIR, "left_size", "right_size")
-        pairs = from_both.agg(F.max("links").alias("links"))
+        from_both = union_all([near, eligible]).groupBy(_PAIR)
+        pairs = from_both.agg(*[F.max(name).alias(name) for name in ("links", "left_size", "right_size")])
         steps += [contending, near, far]
     best = materialize(_best(pairs, ranking).select("origin", "place", "target", "links", "strength"))
     release(*steps)
@@ -57,30 +72,59 @@ def _best(pairs: DataFrame, ranking: Ranking) -> DataFrame:
     return top_per_group(qualified, "origin", ranking.k, F.desc("strength"), "target")
 
 
-def _ends(step: DataFrame, hubs: DataFrame, end: str, side: str) -> DataFrame:
-    """Per origin or target: how many vias it has, how many of them are hubs, and the sorted list of these."""
+def _hubs_and_paths(per_via: DataFrame) -> tuple[DataFrame, int, int]:
+    """The stored hubs, their number, and the number of paths through other vias. A first step counts as one more."""
+    is_hub = F.col("n_right") > MOST_LISTED
+    paths = F.col("n_left") * F.when(is_hub, 1).otherwise(F.col("n_right") + 1)
+    vias, measured = materialize_measured(per_via, paths=F.sum(paths))
+    hubs, n_hubs = materialize_counted(vias.where(is_hub).select("via", F.col("n_right").alias("count")))
+    release(vias)
+    return hubs, n_hubs, measured["paths"] or 0
+
+
+def _ends(step: DataFrame, hubs: DataFrame, end: str, side: str, ranking: Ranking) -> DataFrame:
+    """Per origin or target: how many vias it has, how many of them are hubs, and the sorted list of these.
+
+    Unless sizes enter the strength, only the ends that have a hub or are too large for one task need a row.
+    """
     hub = F.when(F.col("count").isNotNull(), F.col("via"))
-    sizes = F.count("*").alias(f"{side}_size"), F.count(hub).alias(f"{side}_hubs")
     marked = lookup(step, hubs, "via", "left")
+    sizes = marked.groupBy(end).agg(F.count("*").alias(f"{side}_size"), F.count(hub).alias(f"{side}_hubs"))
+    if not ranking.jaccard:
+        sizes = sizes.where((F.col(f"{side}_hubs") > 0) | (F.col(f"{side}_size") > MOST_LISTED))
     listed = marked.dropna().groupBy(end).agg(F.sort_array(F.collect_list("via")).alias("hubs"))
-    return materialize(marked.groupBy(end).agg(*sizes).join(listed, end, "left"))
+    return materialize(sizes.join(listed, end, "left"))
+
+
+def _sized(step: DataFrame, ends: DataFrame) -> DataFrame:
+    """The rows of a step with the two counts of their end, or zeros if it has no row."""
+    end, *counts = ends.drop("hubs").columns
+    return lookup(step, ends.drop("hubs"), end, "left").fillna(0, counts)
+
+
+def _listed(ranking: Ranking, n_hubs: int) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*kernels.listed_columns(ranking, n_hubs)))).alias("listed")
+
+
+def _packed(lists: Column | str) -> Column:
+    return F.arrow_udf(kernels.pack_lists, "binary")(lists)
 
 
-def _lists_per_via(second: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per via, with its targets and their sizes as lists in the same order."""
-    carried = PAIR_COLUMNS[3:]
-    sized = lookup(second, targets.select(carried), "target")
-    listed = sized.groupBy("via").agg(F.collect_list(F.struct(*carried)).alias("listed"))
-    return listed.select("via", *[f"listed.{name}" for name in carried])
+def _with_lists(sized: DataFrame, first: DataFrame, lists: DataFrame, n_paths: int) -> DataFrame:
+    """Give each first step the `packed` list of its via, in as many tasks as the paths call for."""
+    if fits_broadcast(lists) and n_paths <= _PATHS_PER_SENDER:
+        return sized.join(F.broadcast(lists), "via", "left")
+    senders = tasks_for(first.sparkSession, n_paths, _PATHS_PER_SENDER)
+    hot = HotKeys(first, "via", senders)
+    return hot.join(hot.scatter(sized).repartition(senders, *hot.salted_keys), lists, "left")
 
 
-def _contenders(first: DataFrame, origins: DataFrame, lists: DataFrame, ranking: Ranking, n_hubs: int) -> DataFrame:
+def _contenders(handed: DataFrame, sized: DataFrame, ranking: Ranking, n_hubs: int, n_paths: int) -> DataFrame:
     """The `kernels.contenders`. A large origin is dealt out in parts, whose counts are added up afterwards."""
-    sized = lookup(first, origins.drop("hubs"), "origin")
-    part = F.pmod(F.xxhash64("via"), F.ceil(F.col("left_size") / MOST_LISTED))
+    part = F.pmod(F.xxhash64("via"), F.greatest(F.ceil(F.col("left_size") / MOST_LISTED), F.lit(1)))
     task = partial(kernels.contenders, ranking=ranking, n_hubs=n_hubs, most_vias=MOST_LISTED)
     counted = (
-        spread(lookup(sized, lists, "via", "left", skew_of=first), "origin", part, growth=PATHS_PER_ROW)
+        handed.repartition(tasks_for(handed.sparkSession, n_paths, PATHS_PER_TASK), "origin", part)
         .sortWithinPartitions("origin")
         .mapInArrow(task, ", ".join(f"{name} bigint" for name in (*PAIR_COLUMNS, "links")))
     )

@@ -11,6 +11,7 @@ from kithscope.session import spark_settings
 
 _SMALLEST_USEFUL_TASK = 256 * 1024
 _LARGEST_TASK = 32 * 1024 * 1024
+_SMALLEST_TASK_SHARE = 1 / 32
 _OVERESTIMATE = 16
 _SMALL_BROADCAST = 512 * 1024
 _UNKNOWN_SIZE = 2**63 - 1
@@ -88,6 +89,15 @@ def partitions_for(rows: DataFrame, growth: float = 1) -> int:
     return math.ceil(max(1, busy_cores, growth * min(configured, size / _LARGEST_TASK)))
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """A partition count that leaves a task about `per_task` of a counted amount, or less if cores would be idle.
+
+    It has no upper bound, so a task's memory depends neither on the input's size nor on the session's partitions.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, amount / (per_task * _SMALLEST_TASK_SHARE))
+    return math.ceil(max(1, busy_cores, amount / per_task))
+
+
 def right_sized(rows: DataFrame, growth: float = 1) -> DataFrame:
     """Rows that will be read many times, in a sensible number of partitions whatever their file layout.
 

@@ -35,14 +35,17 @@ def _within(bounds: tuple[float, float], value: float) -> float:
 
 
 class HotKeys:
-    """The keys that hold too many of some rows for one task. By `HOT_SHARE_BOUNDS`, they are few."""
+    """The keys that hold too many of some rows for one task. By `HOT_SHARE_BOUNDS`, they are few.
 
-    def __init__(self, rows: DataFrame, on: Keys):
+    `tasks` is the number that the rows will be dealt to, if that exceeds the session's shuffle partitions.
+    """
+
+    def __init__(self, rows: DataFrame, on: Keys, tasks: int = 1):
         self.on = _names(on)
         # Keys are known by their hash, so that one test serves any number and type of key columns.
         typed = (f"CAST(`{name}` AS {rows.schema[name].dataType.simpleString()})" for name in self.on)
         key_hash = f"xxhash64({', '.join(typed)})"
-        partitions = shuffle_partitions(rows.sparkSession)
+        partitions = max(tasks, shuffle_partitions(rows.sparkSession))
         share = _within(HOT_SHARE_BOUNDS, 0.5 / partitions)
         hashes = [f"{row.value}L" for row in frequent_values(rows, F.expr(key_hash), share).collect()]
         self.found = bool(hashes)

@@ -16,7 +16,8 @@ PATHS_PER_ROW = 16
 _TILE = ["via", "left_strip", "right_strip"]
 
 
-def _rows_per_via(left: DataFrame, right: DataFrame) -> DataFrame:
+def rows_per_via(left: DataFrame, right: DataFrame) -> DataFrame:
+    """(via, n_left, n_right): how many rows of each side have the value."""
     sides = left.selectExpr("via", "true AS is_left").union(right.selectExpr("via", "false"))
     is_left = F.col("is_left")
     return sides.groupBy("via").agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
@@ -31,7 +32,7 @@ def paths(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     if fits_broadcast(right):
         return spread(left, *keys, growth=PATHS_PER_ROW).join(F.broadcast(right), "via")
     is_crowded = F.greatest("n_left", "n_right") > TILE_ROWS
-    crowded, n_crowded = materialize_counted(_rows_per_via(left, right).where(is_crowded))
+    crowded, n_crowded = materialize_counted(rows_per_via(left, right).where(is_crowded))
     if not n_crowded:
         return spread(left, "via", growth=PATHS_PER_ROW).join(right, "via")
     left, right = _tiled(left, crowded, "left", "right"), _tiled(right, crowded, "right", "left")

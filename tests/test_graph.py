@@ -1,12 +1,14 @@
 """Graph analyses on shapes that are hard for them: hubs, stars and long chains."""
 
 import random
+import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kithscope.operators.graph import cohesion, hubs, influence, neighbours, overlap, similarity
+from kithscope.operators.graph import cohesion, hubs, influence, kernels, neighbours, overlap, similarity
 from kithscope.plans import skew, two_step, workspace
 from kithscope.queries import graph
 from kithscope.queries.catalogue import sql_of
@@ -98,6 +100,35 @@ def test_crawlers_that_visit_every_page_do_not_pair_up_the_pages(spark):
     assert_rows(related, [*[(n, 1.0, 99_999) for n in range(5)], (5, 1.0, 5)])
 
 
+def test_packed_lists_keep_any_ids_and_take_few_bytes_for_close_ones():
+    lists = [[(-(2**63), 1), (-1, 128), (2**63 - 1, 0)], [], [(10**12 + 200 * n, n) for n in range(100)], []]
+    packed = kernels.pack_lists(pa.array(lists, pa.list_(pa.struct({"id": pa.int64(), "size": pa.int64()}))))
+    assert len(packed[2].as_py()) < 310
+    for skipped in range(len(lists) + 1):
+        rows, fields = kernels.unpack_lists(pa.concat_arrays([packed, pa.nulls(1, pa.binary())])[skipped:], 2)
+        assert list(zip(rows, *fields)) == [(n, *record) for n, own in enumerate(lists[skipped:]) for record in own]
+
+
+def record_stored_plans(monkeypatch) -> list[str]:
+    plans = []
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return workspace.materialize(rows)
+
+    monkeypatch.setattr(overlap, "materialize", recording)
+    return plans
+
+
+def test_paths_are_dealt_by_their_number_however_well_the_follows_compress(spark, monkeypatch):
+    plans = record_stored_plans(monkeypatch)
+    columns = "id div 200 AS id1", "(id div 200 + id % 200 + 1) % 500 AS id2", "0 AS date_of_relation"
+    best = neighbours.follow_suggestions(spark.range(500 * 200).selectExpr(*columns), k=1)
+    assert_rows(best, [(user, 1, (user + 201) % 500, 200) for user in range(500)])
+    [tasks] = re.findall(r"hashpartitioning\(origin.*, (\d+)\), REPARTITION_BY_NUM", "".join(plans))
+    assert 500 * 200 * 200 / int(tasks) < 1_100_000
+
+
 def test_a_long_chain_of_friends_is_one_group(spark):
     chain = [(n, n + 1) for n in range(499)]
     follows = follows_of(spark, [*chain, *[(b, a) for a, b in chain], (499, 900), (900, 901), (901, 900)])
