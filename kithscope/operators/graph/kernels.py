@@ -121,8 +121,9 @@ def _linked_pairs(rows: pa.RecordBatch, listed: list[str], only_indirect: bool)
     row_of_path, fields = unpack_lists(rows["packed"], len(listed))
     right = dict.fromkeys(PAIR_COLUMNS[3:], np.zeros_like(row_of_path)) | dict(zip(listed, fields))
     origin_no, n_origins = _numbered(left["origin"])
-    id_no, n_ids = _numbered(np.concatenate([rows["via"].to_numpy(), right["target"]]))
-    via_no, target_no = np.split(id_no, [len(rows)])
+    vias = rows["via"].to_numpy() if only_indirect else np.empty(0, np.int64)
+    id_no, n_ids = _numbered(np.concatenate([vias, right["target"]]))
+    via_no, target_no = np.split(id_no, [len(vias)])
 
     # With one integer per pair, a plain sort counts the paths.
     pairs, links = np.unique(origin_no[row_of_path] * n_ids + target_no, return_counts=True)
@@ -137,27 +138,43 @@ def _linked_pairs(rows: pa.RecordBatch, listed: list[str], only_indirect: bool)
 
 
 def contenders(
-    batches: Iterable[pa.RecordBatch], ranking: Ranking, n_hubs: int, most_vias: int
+    batches: Iterable[pa.RecordBatch], ranking: Ranking, n_hubs: int, most_vias: int, mirrored: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """The pairs that can be among their origin's best, whatever hubs they share, with their other links.
 
     An origin with more than `most_vias` is split over tasks, so all its pairs go on as partial counts.
+    With `mirrored`, a whole origin also reports its pairs with such large ends on their behalf.
     """
     for rows in _whole_origins(batches, most_vias):
         found = _linked_pairs(rows, listed_columns(ranking, n_hubs), ranking.only_indirect)
         most = found["links"] + np.minimum(found["left_hubs"], found["right_hubs"])
         needed = np.where(found["left_size"] > most_vias, 1, ranking.min_links)
         possible = (most >= needed) & (found["origin"] != found["target"])
-        found, most = {name: values[possible] for name, values in found.items()}, most[possible]
-
-        origins, targets, sizes = found["origin"], found["target"], (found["left_size"], found["right_size"])
-        least = found["links"] + np.maximum(found["left_hubs"] + found["right_hubs"] - n_hubs, 0)
-        assured = np.where(least >= ranking.min_links, ranking.strength(least, *sizes), 0)
-        _, firsts, counts = np.unique(origins, return_index=True, return_counts=True)
-        kth = np.repeat(np.lexsort((-assured, origins))[firsts + np.minimum(counts, ranking.k) - 1], counts)
-        reach = ranking.strength(most, *sizes)
-        contending = (reach > assured[kth]) | (reach == assured[kth]) & (targets <= targets[kth])
-        yield pa.record_batch(found).filter(contending | (sizes[0] > most_vias))
+        found = {name: values[possible] for name, values in found.items()}
+        yield _contending(found, ranking, n_hubs, most_vias)
+        if mirrored:
+            yield _contending(_seen_from_large_ends(found, most_vias), ranking, n_hubs, np.inf)
+
+
+def _seen_from_large_ends(found: dict[str, np.ndarray], most_vias: int) -> dict[str, np.ndarray]:
+    """The pairs of a whole origin and a large target with their ends swapped, ordered by origin and target."""
+    chosen = np.flatnonzero((found["left_size"] <= most_vias) & (found["right_size"] > most_vias))
+    chosen = chosen[np.argsort(found["target"][chosen], kind="stable")]
+    twins = [*PAIR_COLUMNS[3:], *PAIR_COLUMNS[:3], "links"]
+    return {name: found[twin][chosen] for name, twin in zip(found, twins)}
+
+
+def _contending(found: dict[str, np.ndarray], ranking: Ranking, n_hubs: int, split_above: float) -> pa.RecordBatch:
+    """Drop the ordered pairs that `k` others of their origin are sure to beat. Partial counts decide nothing."""
+    origins, targets, sizes = found["origin"], found["target"], (found["left_size"], found["right_size"])
+    most = found["links"] + np.minimum(found["left_hubs"], found["right_hubs"])
+    least = found["links"] + np.maximum(found["left_hubs"] + found["right_hubs"] - n_hubs, 0)
+    assured = np.where(least >= ranking.min_links, ranking.strength(least, *sizes), 0)
+    _, firsts, counts = np.unique(origins, return_index=True, return_counts=True)
+    kth = np.repeat(np.lexsort((-assured, origins))[firsts + np.minimum(counts, ranking.k) - 1], counts)
+    reach = ranking.strength(most, *sizes)
+    contending = (reach > assured[kth]) | (reach == assured[kth]) & (targets <= targets[kth])
+    return pa.record_batch(found).filter(contending | (sizes[0] > split_above))
 
 
 def _hub_entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

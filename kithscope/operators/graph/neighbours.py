@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from kithscope.operators.graph.kernels import Ranking
-from kithscope.operators.graph.overlap import strongest_links
+from kithscope.operators.graph.overlap import most_similar, strongest_links
 from kithscope.operators.network import distinct_follows, distinct_visits
 from kithscope.plans.workspace import materialized
 
@@ -11,8 +11,7 @@ from kithscope.plans.workspace import materialized
 def co_visited_pages(activity: DataFrame, k: int = 5, min_common: int = 3) -> DataFrame:
     """For each page, the `k` pages with the most similar audience (Jaccard) and `min_common` shared visitors."""
     with materialized(distinct_visits(activity)) as visits:
-        ranking = Ranking(k, min_common, jaccard=True)
-        related = strongest_links(visits.toDF("via", "origin"), visits.toDF("via", "target"), ranking)
+        related = most_similar(visits.toDF("via", "target"), k, min_common)
     return related.toDF("what_page", "place", "other_page", "common_visitors", "similarity")
 
 

@@ -36,21 +36,54 @@ _PAIR = ["origin", "target"]
 def strongest_links(first: DataFrame, second: DataFrame, ranking: Ranking) -> DataFrame:
     """A stored table of (origin, place, target, links, strength) for each origin's strongest targets."""
     with small_broadcasts(first.sparkSession):
-        return _strongest_links(first, second, ranking)
+        hubs, n_hubs, n_paths = _hubs_and_paths(rows_per_via(first, second))
+        origins, targets = run_together(
+            first.sparkSession,
+            partial(_ends, first, hubs, "origin", "left", ranking),
+            partial(_ends, second, hubs, "target", "right", ranking),
+        )
+        listed = _sized(lookup(second, hubs, "via", "left_anti"), targets).groupBy("via").agg(_listed(ranking, n_hubs))
+        lists = materialize(listed.select("via", _packed("listed").alias("packed")))
+        sized = _sized(first, origins)
+        counted = _contenders(_with_lists(sized, first, lists, n_paths), ranking, n_hubs, n_paths)
+        if ranking.only_indirect:
+            of_split_origins = sized.where(F.col("left_size") > MOST_LISTED)
+            vetoes = of_split_origins.selectExpr("origin", "via AS target", f"{kernels.RULED_OUT}L AS links")
+            counted = union_all([counted, vetoes])
+        best = _best_with_hubs(counted, first, origins, targets, ranking, n_hubs)
+    release(hubs, origins, targets, lists)
+    return best
 
 
-def _strongest_links(first: DataFrame, second: DataFrame, ranking: Ranking) -> DataFrame:
-    hubs, n_hubs, n_paths = _hubs_and_paths(rows_per_via(first, second))
-    origins, targets = run_together(
-        first.sparkSession,
-        partial(_ends, first, hubs, "origin", "left", ranking),
-        partial(_ends, second, hubs, "target", "right", ranking),
-    )
-    listed = _sized(lookup(second, hubs, "via", "left_anti"), targets).groupBy("via").agg(_listed(ranking, n_hubs))
-    lists = materialize(listed.select("via", _packed("listed").alias("packed")))
-    sized = _sized(first, origins)
-    pairs = _contenders(_with_lists(sized, first, lists, n_paths), sized, ranking, n_hubs, n_paths)
-    steps = [hubs, origins, targets, lists]
+def most_similar(members: DataFrame, k: int, min_links: int) -> DataFrame:
+    """`strongest_links` by Jaccard similarity, when the stored (via, target) rows are both steps.
+
+    A pair then has the same links from either end. So a large origin gets only the large targets of each list,
+    and hears of its other pairs from their small ends, which count them whole.
+    """
+    spark, ranking = members.sparkSession, Ranking(k, min_links, jaccard=True)
+    with small_broadcasts(spark):
+        per_via = members.groupBy("via").count().selectExpr("via", "count AS n_left", "count AS n_right")
+        hubs, n_hubs, n_paths = _hubs_and_paths(per_via)
+        targets = _ends(members, hubs, "target", "right", ranking)
+        sized = _sized(lookup(members, hubs, "via", "left_anti"), targets).where(F.col("right_size") >= min_links)
+        by_via = sized.repartition(tasks_for(spark, n_paths, _PATHS_PER_SENDER), "via").groupBy("via")
+        handed = _handed_to_members(by_via.agg(_listed(ranking, n_hubs)), n_hubs)
+        counted = _contenders(handed, ranking, n_hubs, n_paths, mirrored=True)
+        as_origin = dict(zip(PAIR_COLUMNS[3:], PAIR_COLUMNS[:3]))
+        first, origins = members.withColumnsRenamed(as_origin), targets.withColumnsRenamed(as_origin)
+        best = _best_with_hubs(counted, first, origins, targets, ranking, n_hubs)
+    release(hubs, targets)
+    return best
+
+
+def _best_with_hubs(
+    counted: DataFrame, first: DataFrame, origins: DataFrame, targets: DataFrame, ranking: Ranking, n_hubs: int
+) -> DataFrame:
+    """Add up the contenders' partial counts and their links through hubs, and store each origin's best."""
+    sizes = [F.max(name).alias(name) for name in PAIR_COLUMNS if name not in _PAIR]
+    totals = counted.groupBy(_PAIR).agg(F.sum("links").alias("links"), *sizes)
+    pairs, steps = totals.where(F.col("links") + F.least("left_hubs", "right_hubs") >= ranking.min_links), []
     if n_hubs:
         contending = materialize(pairs)
         near = materialize(_best(count_shared_hubs(contending, origins, targets, n_hubs), ranking))
@@ -60,7 +93,7 @@ def _strongest_links(first: DataFrame, second: DataFrame, ranking: Ranking) -> D
             eligible = eligible.join(first.selectExpr("origin", "via AS target"), _PAIR, "left_anti")
         from_both = union_all([near, eligible]).groupBy(_PAIR)
         pairs = from_both.agg(*[F.max(name).alias(name) for name in ("links", "left_size", "right_size")])
-        steps += [contending, near, far]
+        steps = [contending, near, far]
     best = materialize(_best(pairs, ranking).select("origin", "place", "target", "links", "strength"))
     release(*steps)
     return best
@@ -119,22 +152,30 @@ def _with_lists(sized: DataFrame, first: DataFrame, lists: DataFrame, n_paths: i
     return hot.join(hot.scatter(sized).repartition(senders, *hot.salted_keys), lists, "left")
 
 
-def _contenders(handed: DataFrame, sized: DataFrame, ranking: Ranking, n_hubs: int, n_paths: int) -> DataFrame:
-    """The `kernels.contenders`. A large origin is dealt out in parts, whose counts are added up afterwards."""
+def _handed_to_members(lists: DataFrame, n_hubs: int) -> DataFrame:
+    """Each target in a list as an origin, with the `packed` part of the list that it has to count."""
+    large_ones = F.filter("listed", lambda end: end["right_size"] > MOST_LISTED)
+    packed = lists.withColumns({"whole": _packed("listed"), "large": _packed(large_ones)})
+    is_large = F.col("right_size") > MOST_LISTED
+    return packed.select("via", "whole", "large", F.inline("listed")).select(
+        # The via serves only to split a large origin, and a constant costs next to nothing in the shuffle.
+        F.when(is_large, F.col("via")).otherwise(0).alias("via"),
+        F.col("target").alias("origin"),
+        F.col("right_size").alias("left_size"),
+        (F.col("right_hubs") if n_hubs else F.lit(0).cast("long")).alias("left_hubs"),
+        F.when(is_large, F.col("large")).otherwise(F.col("whole")).alias("packed"),
+    )
+
+
+def _contenders(handed: DataFrame, ranking: Ranking, n_hubs: int, n_paths: int, mirrored: bool = False) -> DataFrame:
+    """The `kernels.contenders`. A large origin is dealt out in parts, whose counts are still to be added up."""
     part = F.pmod(F.xxhash64("via"), F.greatest(F.ceil(F.col("left_size") / MOST_LISTED), F.lit(1)))
-    task = partial(kernels.contenders, ranking=ranking, n_hubs=n_hubs, most_vias=MOST_LISTED)
-    counted = (
+    task = partial(kernels.contenders, ranking=ranking, n_hubs=n_hubs, most_vias=MOST_LISTED, mirrored=mirrored)
+    return (
         handed.repartition(tasks_for(handed.sparkSession, n_paths, PATHS_PER_TASK), "origin", part)
         .sortWithinPartitions("origin")
         .mapInArrow(task, ", ".join(f"{name} bigint" for name in (*PAIR_COLUMNS, "links")))
     )
-    if ranking.only_indirect:
-        of_split_origins = sized.where(F.col("left_size") > MOST_LISTED)
-        vetoes = of_split_origins.selectExpr("origin", "via AS target", f"{kernels.RULED_OUT}L AS links")
-        counted = union_all([counted, vetoes])
-    sizes = [F.max(name).alias(name) for name in PAIR_COLUMNS if name not in _PAIR]
-    totals = counted.groupBy(_PAIR).agg(F.sum("links").alias("links"), *sizes)
-    return totals.where(F.col("links") + F.least("left_hubs", "right_hubs") >= ranking.min_links)
 
 
 def _still_open(origins: DataFrame, near: DataFrame, ranking: Ranking) -> DataFrame:

@@ -129,6 +129,21 @@ def test_paths_are_dealt_by_their_number_however_well_the_follows_compress(spark
     assert 500 * 200 * 200 / int(tasks) < 1_100_000
 
 
+def test_a_page_that_everyone_visits_does_not_pass_on_a_count_for_every_other_page(spark, monkeypatch):
+    passed_on, count_paths = spark.sparkContext.accumulator(0), kernels.contenders
+
+    def counting(batches, **settings):
+        for pairs in count_paths(batches, **settings):
+            passed_on.add(len(pairs))
+            yield pairs
+
+    monkeypatch.setattr(kernels, "contenders", counting)
+    visits = spark.range(3000).selectExpr("id AS by_who", "explode(array(-1L, id div 3, id + 5000)) AS what_page")
+    of_popular = [(-1, page + 1, page, 3, 0.001) for page in range(5)]
+    assert_rows(neighbours.co_visited_pages(visits), [*of_popular, *[(n, 1, -1, 3, 0.001) for n in range(1000)]])
+    assert 1000 < passed_on.value < 1200
+
+
 def test_a_long_chain_of_friends_is_one_group(spark):
     chain = [(n, n + 1) for n in range(499)]
     follows = follows_of(spark, [*chain, *[(b, a) for a, b in chain], (499, 900), (900, 901), (901, 900)])
