@@ -8,7 +8,8 @@ from kithscope.functions.ticks import day_of
 from kithscope.operators.network import distinct_follows, is_view, rows_per_id, with_labels
 from kithscope.plans.ranking import top_per_group, top_ranked
 from kithscope.plans.shapes import with_computed_once
-from kithscope.plans.skew import lookup, narrowed
+from kithscope.plans.sizing import tasks_for_rows
+from kithscope.plans.skew import HotKeys, lookup, narrowed
 from kithscope.plans.workspace import materialize
 from kithscope.schemas import ACTIVITY_HEADER, PROFILE_HEADER
 
@@ -167,15 +168,15 @@ def view_follow_up_rate(activity: DataFrame, within: int = FOLLOW_UP_TICKS) -> D
 
     A follow-up marks the few ticks that it reaches back to, and views meet the marks in a grouping
     by tick. So views are never paired with follow-ups, however many a robot makes on one page.
+
+    A user's actions on a page are shuffled once, to as many tasks as the log's length calls for, and grouped
+    in place. Those too many for one task are not gathered, but spread by action and then by tick.
     """
-    reach = F.when(F.col("is_view"), 0).otherwise(within)
-    ticks = (
-        complete_actions(activity)
-        .distinct()
-        .withColumn("back", F.explode(F.sequence(F.lit(0), reach)))
-        .groupBy("by_who", "what_page", F.try_subtract("action_time", "back").alias("tick"))
-        .agg(F.count_if("is_view").alias("views"), F.bool_or(~F.col("is_view")).alias("marked"))
-    )
+    actions, visit, tasks = complete_actions(activity), ["by_who", "what_page"], tasks_for_rows(activity)
+    busy = HotKeys(activity.select(visit), visit, tasks)
+    ticks = _marked_ticks(actions.where(~busy.matches).repartition(tasks, *visit), within)
+    if busy.found:
+        ticks = ticks.unionByName(_marked_ticks(actions.where(busy.matches), within))
     return (
         ticks.where(F.col("views") > 0)
         .groupBy("what_page")
@@ -185,3 +186,14 @@ def view_follow_up_rate(activity: DataFrame, within: int = FOLLOW_UP_TICKS) -> D
         )
         .withColumn("engaged_share", F.col("engaged_views") / F.col("n_views"))
     )
+
+
+def _marked_ticks(actions: DataFrame, within: int) -> DataFrame:
+    """Per user, page and tick: the number of `views`, and whether a follow-up has `marked` it."""
+    reach = F.when(F.col("is_view"), 0).otherwise(within)
+    return (
+        actions.distinct()
+        .withColumn("back", F.explode(F.sequence(F.lit(0), reach)))
+        .groupBy("by_who", "what_page", F.try_subtract("action_time", "back").alias("tick"))
+        .agg(F.count_if("is_view").alias("views"), F.bool_or(~F.col("is_view")).alias("marked"))
+    )

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithscope.session import spark_settings
 
+# Narrow rows that a task sorts or groups in a few hundred MB.
+ROWS_PER_TASK = 400_000
+
 _SMALLEST_USEFUL_TASK = 256 * 1024
 _LARGEST_TASK = 32 * 1024 * 1024
 _SMALLEST_TASK_SHARE = 1 / 32
@@ -98,6 +101,11 @@ def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
     return math.ceil(max(1, busy_cores, amount / per_task))
 
 
+def tasks_for_rows(stored: DataFrame) -> int:
+    """`tasks_for` a table's rows. They are counted, since a file's size says little about what they take in memory."""
+    return tasks_for(stored.sparkSession, stored.count(), ROWS_PER_TASK)
+
+
 def right_sized(rows: DataFrame, growth: float = 1) -> DataFrame:
     """Rows that will be read many times, in a sensible number of partitions whatever their file layout.
 

@@ -139,6 +139,31 @@ def test_sessions_are_the_same_for_busy_and_ordinary_users(spark, odd_dir, monke
     assert_matches_sql(activity_queries.user_sessions(spark, odd_dir), activity_queries.USER_SESSIONS_SQL, odd_dir)
 
 
+def rows_per_first_task(report: DataFrame, n_rows: int) -> float:
+    """What a task gets from the shuffle next to the scan, which must not have grouped or sorted the rows itself."""
+    *_, tasks, below = re.split(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(report))
+    assert not re.search("Aggregate|Sort", below)
+    return n_rows / int(tasks)
+
+
+def long_log(spark, n_rows: int) -> DataFrame:
+    ids = "id AS action_id", "id % 1000 AS by_who", "id % 7 AS what_page"
+    return spark.range(n_rows).selectExpr(*ids, "'viewed' AS action_type", "id AS action_time")
+
+
+@pytest.mark.parametrize("n_rows", [4_000_000, 12_000_000])
+def test_a_longer_log_gives_follow_up_rates_more_tasks_and_no_larger_ones(spark, n_rows):
+    assert rows_per_first_task(pages.view_follow_up_rate(long_log(spark, n_rows)), n_rows) <= 400_000
+
+
+@pytest.mark.parametrize("hot_share", [0.1, 0.9], ids=["one busy visitor", "no busy visitor"])
+def test_follow_up_rates_are_the_same_for_busy_and_ordinary_visitors(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(skew, "HOT_SHARE_BOUNDS", (hot_share, hot_share))
+    ids = "id AS action_id", "if(id < 500, 0, id div 10) AS by_who", "7L AS what_page"
+    log = spark.range(1000).selectExpr(*ids, "if(id % 10 = 9, 'liked', 'viewed') AS action_type", "id AS action_time")
+    assert_rows(pages.view_follow_up_rate(log.union(log)), [(7, 900, 500, 500 / 900)])
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     stored = workspace.materialize(spark.range(3))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
