@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kithscope.functions.ticks import day_of, period_of
+from kithscope.plans.sizing import tasks_for_rows
 from kithscope.plans.skew import HotKeys, lookup
 from kithscope.plans.workspace import materialize
 
@@ -52,12 +53,14 @@ def user_sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
     An ordinary user's actions are shuffled once, then deduplicated, cut and summed in place. Very
     busy users are never gathered: their sessions are numbered on `activity_spans` and looked up.
+    The number of tasks follows the length of the log, so that their memory does not.
     """
     actions = activity.select("action_id", "by_who", "what_page", "action_time").dropna(
         subset=["by_who", "action_time"]
     )
-    busy = HotKeys(actions, "by_who")
-    sessions = _session_totals(_numbered_in_place(actions.where(~busy.matches), gap))
+    tasks = tasks_for_rows(activity)
+    busy = HotKeys(actions, "by_who", tasks)
+    sessions = _session_totals(_numbered_in_place(actions.where(~busy.matches).repartition(tasks, "by_who"), gap))
     if not busy.found:
         return sessions
     return sessions.unionByName(_session_totals(_numbered_by_slot(actions.where(busy.matches), gap)))

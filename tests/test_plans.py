@@ -164,6 +164,11 @@ def test_follow_up_rates_are_the_same_for_busy_and_ordinary_visitors(spark, monk
     assert_rows(pages.view_follow_up_rate(log.union(log)), [(7, 900, 500, 500 / 900)])
 
 
+@pytest.mark.parametrize("n_rows", [4_000_000, 12_000_000])
+def test_a_longer_log_gives_sessions_more_tasks_and_no_larger_ones(spark, n_rows):
+    assert rows_per_first_task(engagement.user_sessions(long_log(spark, n_rows)), n_rows) <= 400_000
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     stored = workspace.materialize(spark.range(3))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
