@@ -35,6 +35,7 @@ from kithscope.llm.arrays import (
 )
 from kithscope.llm.bwt import windows_held_earlier
 from kithscope.llm.corpus import long_id, prepare_workers, staged, text_bytes, text_key, unused_name, with_finding
+from kithscope.plans.shapes import union_all
 from kithscope.plans.skew import lookup, spread
 from kithscope.plans.workspace import materialize_counted, release
 
@@ -56,8 +57,9 @@ class PassageDedup:
     repeated rows do not erase each other. A null text is empty. A row with a null doc_id stays whole and
     removes nothing from others.
 
-    An anchor with more than `max_group` snippets, such as a stock phrase in ever different company, is dealt
-    window by window instead. Neither that nor `block_bytes` changes the result.
+    An anchor with more than `max_group` snippets, such as a stock phrase in ever different company, has its
+    copies settled, and its different snippets dealt again by a longer anchor. Only what is crowded even then is
+    dealt window by window. Neither that nor `block_bytes` changes the result.
     """
 
     min_bytes: int = 50
@@ -91,13 +93,17 @@ class PassageDedup:
             .sortWithinPartitions("likeness")
             .mapInArrow(partial(self._cut_snippets, self._anchor_bytes, SLICE_BYTES // 2), _SNIPPETS)
         )
-        per_anchor = snippets.dropna(subset="anchor").groupBy("anchor").count()
-        crowded, n_crowded = materialize_counted(per_anchor.where(F.col("count") > self.max_group).drop("count"))
-        steps = [stretches, snippets, crowded]
-        if n_crowded:
-            by_window = partial(self._cut_snippets, self.min_bytes, SLICE_BYTES // 8)
-            steps.append(staged(lookup(snippets, crowded, "anchor", "left_semi").mapInArrow(by_window, _SNIPPETS)))
-            snippets = lookup(snippets, crowded, "anchor", "left_anti").unionByName(steps[-1])
+        steps, dealt = [stretches, snippets], []
+        for anchor_bytes in ((self._anchor_bytes + self.min_bytes) // 2, self.min_bytes):
+            per_anchor = snippets.dropna(subset="anchor").groupBy("anchor").count()
+            crowded, n_crowded = materialize_counted(per_anchor.where(F.col("count") > self.max_group).drop("count"))
+            steps.append(crowded)
+            if not n_crowded:
+                break
+            dealt.append(lookup(snippets, crowded, "anchor", "left_anti"))
+            snippets = self._recut(lookup(snippets, crowded, "anchor", "left_semi"), anchor_bytes)
+            steps.append(snippets)
+        snippets = union_all([*dealt, snippets])
         indexed, copies = snippets.dropna(subset="anchor"), snippets.where(F.isnull("anchor"))
         spans = staged(
             spread(indexed, "anchor", growth=_SEARCH_GROWTH)
@@ -110,6 +116,16 @@ class PassageDedup:
         release(*steps)
         return spans
 
+    def _recut(self, crowd: DataFrame, anchor_bytes: int) -> DataFrame:
+        """Store snippets cut by a longer anchor. Only a text's first holder is cut; the others lose the whole span."""
+        holders = staged(crowd.groupBy("text").agg(F.min("doc_id").alias("holder")))
+        held, is_copy = staged(lookup(crowd, holders, "text")), F.col("doc_id") > F.col("holder")
+        firsts = spread(held.where(~is_copy).select(crowd.columns), "text", "start", growth=_SEARCH_GROWTH)
+        cut = firsts.mapInArrow(partial(self._cut_snippets, anchor_bytes, SLICE_BYTES // 8), _SNIPPETS)
+        stored = staged(union_all([cut, held.where(is_copy).select(_SPAN_COLUMNS)]))
+        release(holders, held)
+        return stored
+
     def _cut_stretches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             data, offsets = flatten(batch["text"])

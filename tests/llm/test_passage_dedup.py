@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kithscope.llm import bwt, queries
+from kithscope.llm import bwt, passage_dedup, queries
 from kithscope.llm.anchors import anchored_runs
 from kithscope.llm.arrays import flatten
 from kithscope.llm.passage_dedup import PassageDedup
@@ -80,6 +80,23 @@ def test_nothing_to_remove(spark, rows):
     assert_rows(comparable(PassageDedup().apply(documents(spark, rows)).collect()), brute_force(rows, 50))
 
 
+def test_a_stock_phrase_in_ever_different_company_is_not_dealt_window_by_window(spark, monkeypatch):
+    sizes, store = [], passage_dedup.staged
+
+    def counting(rows):
+        stored = store(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(passage_dedup, "staged", counting)
+    # The random characters around the phrase are made up for the test.
+    draw, phrase = random.Random(0), "all rights are kept by those who wrote this, now and for ever"
+    rows = [(n, draw.randbytes(30).hex() + phrase + draw.randbytes(30).hex()) for n in range(600)]
+    found = PassageDedup(max_group=300).apply(documents(spark, rows)).collect()
+    assert_rows(comparable(found), brute_force(rows, 50))
+    assert max(sizes) < 15 * len(rows)
+
+
 def test_query(spark, small_dir):
     expected = []
     for doc_id, kept, spans in brute_force(stored_rows(small_dir, "documents", "doc_id", "text"), 50):
